@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.functions.text import named, quoted
+from fieldtally.session import estimated_bytes
 
 BROADCAST_BYTES_SETTING = "spark.fieldtally.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.fieldtally.hotKeyRows"
 
 _BROADCAST_BYTES = 32 * 1024 * 1024
+_GROWTH_WHEN_UNPACKED = 32
 _HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _MAX_HOT_KEYS = 1_000
@@ -23,12 +25,17 @@ _SALT = "_salt"
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure `df`, text included, and tell whether it is small enough to send to every executor."""
+    """Whether `df` is small enough to send to every executor.
+
+    Its rows and text are measured, unless the files it comes from are so tiny that they settle the question.
+    """
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    if estimated_bytes(df) * _GROWTH_WHEN_UNPACKED < limit:
+        return True
     fields = [leaf for field in df.schema for leaf in _leaves(quoted(field.name), field.dataType)]
     texts = (f"sum(octet_length(cast({path} as string)))" for path, kind in fields if not isinstance(kind, _FIXED_WIDTH))
     rows, *text_bytes = df.selectExpr("count(*)", *texts).first()
-    size = rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes))
-    return size <= int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= limit
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

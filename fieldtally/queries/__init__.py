@@ -3,3 +3,24 @@
 The folder is never written to. A query that runs a job does so in a scratch warehouse seeded from the folder, under
 the cluster's shared checkpoint folder. The SQL in `sql/` states the same results independently, for DuckDB.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldtally.queries import analysis, dashboards, feeds, files, quality, reports, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (feeds, files, streams, quality, reports, dashboards, analysis)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

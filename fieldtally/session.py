@@ -17,6 +17,7 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_BYTES_TO_BUSY_A_CORE = 32 * 1024 * 1024
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred stages for every micro-batch. They should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,13 +62,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of `df`, which it derives from file sizes without running a job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is compact on disk but costly to decode.
 
-    A scan that already has a split per core is left alone, so large inputs are not shuffled.
+    A scan that is large enough to keep all cores busy by itself is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or estimated_bytes(df) >= cores * _BYTES_TO_BUSY_A_CORE:
         return df
     return df.repartition(cores, key)
 
