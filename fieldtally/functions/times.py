@@ -12,28 +12,27 @@ _SECONDS_PER_DAY = 86_400
 
 # Spark's parsers accept far more than devices write, so the shapes are checked first.
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
+_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_ZONE = r"(Z|[+-]\d\d:\d\d)"
-_MONTH_FORM = rf"^[A-Z][a-z][a-z] \d\d?, {_YEAR}( \d\d?:\d\d:\d\d [AP]M)?"
+_MONTH_FORM = rf"[A-Z][a-z][a-z] \d\d?, {_YEAR}( \d\d?:\d\d:\d\d [AP]M)?"
 
 
-def as_iso_time(text: Column | str) -> Column:
-    """The instant in `2026-03-05`, `2026-03-05 13:02:03` or `2026-03-05T13:02:03.5+01:00`, else null."""
-    value = F.trim(text)
-    to_utc = (
-        F.when(value.rlike(rf"{_ISO_DAY}\z"), "T00:00:00Z")
-        .when(value.rlike(rf"{_ISO_DAY}{_ISO_CLOCK}{_ISO_ZONE}\z"), "")
-        .when(value.rlike(rf"{_ISO_DAY}{_ISO_CLOCK}\z"), "Z")
-    )
-    return F.concat(value, to_utc).try_cast("timestamp")
-
+def as_time(text: Column | str, allow_month_form: Column | bool = True) -> Column:
+    """The instant in an ISO time or in month form, else null.
 
-def as_time(text: Column | str) -> Column:
-    """The instant in `Mar 5, 2026 1:02:03 PM`, `Mar 5, 2026` or an ISO time, else null."""
+    ISO times look like `2026-03-05`, `2026-03-05 13:02:03` or `2026-03-05T13:02:03.5+01:00`, and month form like
+    `Mar 5, 2026` or `Mar 5, 2026 1:02:03 PM`.
+    """
     value = F.trim(text)
     month_form = F.try_to_timestamp(F.concat(value, F.lit("Z")), F.lit("MMM d, yyyy[ h:mm:ss a]X"))
-    return F.when(value.rlike(rf"{_MONTH_FORM}\z"), month_form).otherwise(as_iso_time(text))
+    iso_ending = (
+        F.when(_is_shaped(text, _ISO_DAY), "T00:00:00Z")
+        .when(_is_shaped(text, _ISO_DAY + _ISO_CLOCK + _ISO_ZONE), "")
+        .when(_is_shaped(text, _ISO_DAY + _ISO_CLOCK), "Z")
+    )
+    iso_form = F.concat(value, iso_ending).try_cast("timestamp")
+    return F.when(_is_shaped(text, _MONTH_FORM) & allow_month_form, month_form).otherwise(iso_form)
 
 
 def utc_day(time: Column | str) -> Column:
@@ -61,3 +60,7 @@ def instant(moment: datetime) -> Column:
 
 def day_of(moment: datetime) -> date:
     return in_utc(moment).date()
+
+
+def _is_shaped(text: Column | str, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"^ *{pattern} *\z"))

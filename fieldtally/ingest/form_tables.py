@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.documents import array_field_names, field_texts
-from fieldtally.functions.text import name_value_pairs, named
+from fieldtally.functions.text import quoted
 from fieldtally.ingest.feeds import DELIVERY_ORDER, RECORD_ORDER, record_key
+from fieldtally.operators.joins import attach
+from fieldtally.operators.merge import latest_rows
 from fieldtally.operators.reshape import distinct_names, with_computed
+from fieldtally.session import materialize
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
 SYSTEM_COLUMNS = (*SUBMISSION_KEY, "review_status", "updated_at")
@@ -33,38 +36,32 @@ def record_writes(deliveries: DataFrame) -> DataFrame:
 
 
 def apply_writes(submissions: DataFrame, writes: DataFrame) -> DataFrame:
-    """The new state of every submission that `writes` touch.
+    """The new state of every submission that `writes` touch, whatever order they arrived in.
 
     Each column takes its value from the last write whose delivery had that column, or else keeps the stored one.
-    That is a plain aggregate per column: it does not depend on arrival order, and it combines map-side however
-    many corrections one submission gets. Every write sets the status, to `unknown` if its delivery had none.
+    Every write sets the status, to `unknown` if its delivery had none.
     """
-    written = [name for name in distinct_names(writes, "columns") if name != "review_status"]
-    order, answers = F.struct(*RECORD_ORDER), F.col("answers")
-    status = F.when(F.array_contains("columns", "review_status"), answers["review_status"]).otherwise("unknown")
-    last_values = (
-        F.max_by(F.array(answers[name]), F.when(F.array_contains("columns", name), order)).alias(name)
-        for name in written
-    )
-    patches = writes.groupBy(*SUBMISSION_KEY).agg(
-        F.max_by(status, order).alias("review_status"),
-        F.max("arrived_at").alias("updated_at"),
-        F.struct(*last_values).alias("_patch"),
-    )
+    patches = _patches(writes)
+    stored = answer_columns(submissions)
+    known = {name.lower() for name in submissions.columns}
+    columns = ["review_status", *stored, *(name for name in distinct_names(writes, "columns") if name not in known)]
 
-    stored = {name.lower(): name for name in answer_columns(submissions)}
     # The semi join comes first so that a small load can broadcast its keys instead of shuffling the whole table.
-    touched = submissions.join(writes.select(*SUBMISSION_KEY).distinct(), list(SUBMISSION_KEY), "left_semi")
-    old_answers = F.struct(*(named(name) for name in stored.values()))
-    rows = patches.join(touched.select(*SUBMISSION_KEY, old_answers.alias("_old")), list(SUBMISSION_KEY), "left")
+    touched = attach(submissions, patches.select(*SUBMISSION_KEY), SUBMISSION_KEY, "left_semi")
+    old_names = [quoted(name) for name in ("review_status", *stored)]
+    old_rows = touched.select(*SUBMISSION_KEY, F.struct(*old_names).alias("old"))
+    # The array is made after the join. The optimizer takes any array for tiny, and would broadcast these rows.
+    old_values = F.array(*(f"old.{name}" for name in old_names))
+    rows = with_computed(patches.join(old_rows, list(SUBMISSION_KEY), "left"), old=old_values)
+
+    def merged(name: Column, index: Column) -> Column:
+        unwritten = F.when(index == 0, "unknown").otherwise(F.get("old", index))
+        return F.coalesce(F.try_element_at("answers", name), F.when(~F.array_contains("cleared", name), unwritten))
 
-    old, patch = F.col("_old"), F.col("_patch")
-    merged = {name: old[name] for name in stored.values()}
-    for name in written:
-        value = patch[name]
-        kept = old[stored[name]].cast("string") if name in stored else F.lit(None)
-        merged[stored.get(name, name)] = F.nvl2(value, value[0], kept)
-    return rows.select(*SYSTEM_COLUMNS, *(value.alias(name) for name, value in merged.items()))
+    # One loop over the columns. Spelled out per column, the generated code is too long for the JVM to compile.
+    values = F.transform(F.lit([name.lower() for name in columns]), merged)
+    status, *answers = (f"values[{index}] as {quoted(name)}" for index, name in enumerate(columns))
+    return rows.withColumn("values", values).selectExpr(*SUBMISSION_KEY, status, "arrived_at as updated_at", *answers)
 
 
 def answer_columns(submissions: DataFrame) -> list[str]:
@@ -73,9 +70,35 @@ def answer_columns(submissions: DataFrame) -> list[str]:
 
 def with_answer_list(submissions: DataFrame) -> DataFrame:
     """Fold the answer columns, whatever they are by now, into `answers`: a sorted array of `name=value`."""
-    names = answer_columns(submissions)
-    pairs = name_value_pairs(F.lit(names).cast("array<string>"), F.array(*map(named, names)).cast("array<string>"))
-    return submissions.select(*SYSTEM_COLUMNS, F.sort_array(pairs).alias("answers"))
+    pairs = F.array(*(F.concat(F.lit(f"{name}="), quoted(name)) for name in sorted(answer_columns(submissions))))
+    answers = F.sort_array(F.array_compact(pairs.cast("array<string>")))
+    return submissions.select(*SYSTEM_COLUMNS, answers.alias("answers"))
+
+
+def _patches(writes: DataFrame) -> DataFrame:
+    """Fold each submission's writes into the `answers` that they set and the columns that they leave `cleared`.
+
+    That is the last write, plus the columns that only earlier ones had. Both parts are combined map-side, so no
+    task gathers the history of a submission that is corrected endlessly.
+    """
+    last = materialize(latest_rows(writes, SUBMISSION_KEY, RECORD_ORDER, F.count("*").alias("writes")))
+    covered = F.array_append("columns", "review_status").alias("covered")
+    corrected = last.where(F.col("writes") > 1).select(*SUBMISSION_KEY, covered)
+    earlier_cells = (
+        attach(writes, corrected, SUBMISSION_KEY)
+        .withColumn("name", F.explode(F.array_except("columns", "covered")))
+        .select(*SUBMISSION_KEY, *RECORD_ORDER, "name", F.try_element_at("answers", "name").alias("value"))
+    )
+    leftovers = (
+        latest_rows(earlier_cells, [*SUBMISSION_KEY, "name"], RECORD_ORDER)
+        .groupBy(*SUBMISSION_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("leftovers"))
+    )
+    answers = F.coalesce(F.map_concat("answers", "leftovers"), "answers")
+    nulled = F.map_keys(F.map_filter(answers, lambda _, value: value.isNull()))
+    cleared = F.concat(F.array_except("columns", F.map_keys("answers")), nulled)
+    folded = last.join(leftovers, list(SUBMISSION_KEY), "left")
+    return folded.select(*SUBMISSION_KEY, "arrived_at", answers.alias("answers"), cleared.alias("cleared"))
 
 
 def _answers(record: Column) -> Column:

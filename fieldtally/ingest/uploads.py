@@ -54,7 +54,8 @@ def upload_rows(uploads: DataFrame, loaded_files: DataFrame) -> DataFrame:
     totals = with_running_total(sizes, ["table_name"], ["landed_at", "file_id"], "row_count")
     offset = F.zeroifnull("stored_rows") + F.col("running_total") - F.col("row_count")
     offsets = attach(totals, stored, ["table_name"], "left").select("file_id", offset.alias("offset"))
-    return file_rows(valid.join(offsets, "file_id"), "table_name", "file_id", "column_names", "offset").select(
+    placed = attach(valid, offsets, ["file_id"])
+    return file_rows(placed, "table_name", "file_id", "column_names", "offset").select(
         "table_name",
         (F.col("offset") + F.col("row_no")).alias("file_row_id"),
         "file_id",

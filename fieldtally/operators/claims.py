@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import attach
-from fieldtally.session import materialize
+from fieldtally.session import write_out
 
 _QUEUE_HEAD_CLAIMS = 50_000
 
@@ -24,22 +24,22 @@ def refused_claimants(claims: DataFrame, head_claims: int = _QUEUE_HEAD_CLAIMS)
     overlaps would need a pass for every other link, so when a pass settles little, the next also walks the head of
     the queue in order, at most `head_claims` claims of it.
     """
-    contested = materialize(claims.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    waiting = materialize(attach(claims, contested, ["key"], "left_semi"))
+    contested = write_out(claims.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    waiting = write_out(attach(claims, contested, ["key"], "left_semi"))
     refused = [waiting.select("claimant").limit(0)]
     remaining, stalled = waiting.count(), False
     while remaining:
         won = _first_in_line(waiting)
         if stalled:
             won = won.unionByName(attach(waiting, _head_winners(waiting, head_claims), ["claimant"])).distinct()
-        holders = materialize(won.select("key", F.col("claimant").alias("holder")))
-        settled = materialize(
-            attach(waiting, holders, ["key"])
+        holders = won.select("key", F.col("claimant").alias("holder"))
+        settled = write_out(
+            attach(waiting, holders, ["key"], bounded_by=waiting)
             .groupBy("claimant")
             .agg(F.bool_or(F.col("claimant") != F.col("holder")).alias("lost"))
         )
         refused.append(settled.where("lost").select("claimant"))
-        waiting = materialize(attach(waiting, settled, ["claimant"], "left_anti"))
+        waiting = write_out(attach(waiting, settled, ["claimant"], "left_anti"))
         before, remaining = remaining, waiting.count()
         stalled = remaining * 2 > before
     return reduce(DataFrame.union, refused)
@@ -48,8 +48,8 @@ def refused_claimants(claims: DataFrame, head_claims: int = _QUEUE_HEAD_CLAIMS)
 def _first_in_line(waiting: DataFrame) -> DataFrame:
     """The claims of those claimants that nobody still waiting precedes on any key."""
     fronts = waiting.groupBy("key").agg(F.min("turn").alias("front"))
-    behind = attach(waiting, fronts, ["key"]).where(F.col("turn") != F.col("front")).select("claimant").distinct()
-    return attach(waiting, behind, ["claimant"], "left_anti")
+    behind = attach(waiting, fronts, ["key"], bounded_by=waiting).where(F.col("turn") != F.col("front"))
+    return attach(waiting, behind.select("claimant").distinct(), ["claimant"], "left_anti", bounded_by=waiting)
 
 
 def _head_winners(waiting: DataFrame, head_claims: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import attach
-from fieldtally.session import materialize
+from fieldtally.session import write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,16 +16,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor. A chain of n nodes therefore needs about log n passes. A component's label is one
     of its own nodes.
     """
-    edges = materialize(_simplified(edges))
+    edges = write_out(_simplified(edges))
     renamings = []
     while not edges.isEmpty():
-        renamings.append(materialize(_least_neighbours(edges, seed=len(renamings))))
-        edges = materialize(_simplified(_renamed(_renamed(edges, "left", renamings[-1]), "right", renamings[-1])))
+        renamings.append(write_out(_least_neighbours(edges, seed=len(renamings))))
+        edges = write_out(_simplified(_renamed(_renamed(edges, "left", renamings[-1]), "right", renamings[-1])))
     if not renamings:
         return edges.toDF("node", "component")
     labels = renamings.pop()
     while renamings:
-        labels = materialize(_renamed(renamings.pop(), "component", labels))
+        labels = write_out(_renamed(renamings.pop(), "component", labels))
     return labels
 
 

@@ -19,6 +19,8 @@ _GROWTH_WHEN_UNPACKED = 32
 _HOT_KEY_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _MAX_HOT_KEYS = 1_000
+# Salts are hashed to partitions. With just one salt per partition, some would get several and others none.
+_SALTS_PER_PARTITION = 4
 _BYTES_PER_FIELD = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _SALT = "_salt"
@@ -29,40 +31,52 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     Its rows and text are measured, unless the files it comes from are so tiny that they settle the question.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    if estimated_bytes(df) * _GROWTH_WHEN_UNPACKED < limit:
+    if _is_tiny(df):
         return True
     fields = [leaf for field in df.schema for leaf in _leaves(quoted(field.name), field.dataType)]
     texts = (f"sum(octet_length(cast({path} as string)))" for path, kind in fields if not isinstance(kind, _FIXED_WIDTH))
     rows, *text_bytes = df.selectExpr("count(*)", *texts).first()
-    return rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= limit
+    return rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= _broadcast_limit(df)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bounded_by: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to a lookup with one or a few rows per key, without sending a hot key to a single task.
 
-    The lookup is measured first, so materialize one that is costly to compute. It is broadcast if it is small;
-    otherwise the join is salted. `how` is inner, left, left_semi or left_anti.
+    The lookup is broadcast if it is small; otherwise the join is salted. `how` is inner, left, left_semi or
+    left_anti. Measuring computes the lookup, so either materialize a costly one, or pass as `bounded_by` a cheap
+    frame that has a row for each of its rows.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over all tasks, copying only that key's lookup rows."""
+    if _is_tiny(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     key_hash = F.xxhash64(*(named(key).cast("string") for key in keys))
     hot = _hot_hashes(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot), partitions * _SALTS_PER_PARTITION).otherwise(1)
     # Unlike a random number, the input partition gives a retried task the same salt again.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+def _is_tiny(df: DataFrame) -> bool:
+    return estimated_bytes(df) * _GROWTH_WHEN_UNPACKED < _broadcast_limit(df)
+
+
 def _leaves(path: str, data_type: T.DataType) -> Iterator[tuple[str, T.DataType]]:
     if isinstance(data_type, T.StructType):
         for field in data_type:

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import named
+from fieldtally.operators.joins import attach
+from fieldtally.session import estimated_bytes
+
+_LONG_HISTORY_BYTES = 64 * 1024 * 1024
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
@@ -20,9 +24,20 @@ def earliest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return _one_row_per_key(df, keys, order, extra, F.min_by)
 
 
+def matching_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `target` whose key is in `batch`. For a small batch, the target is scanned but not shuffled."""
+    if estimated_bytes(target) == 0:
+        return target
+    return attach(target, batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def missing_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `target`: what an append-only table has yet to receive."""
-    return batch.join(target.select(*keys), list(keys), "left_anti")
+    known = target.select(*keys)
+    # An anti join can only broadcast its right side, so a long history is first cut down to the keys in question.
+    if estimated_bytes(known) > max(estimated_bytes(batch), _LONG_HISTORY_BYTES):
+        known = matching_rows(known, batch, keys)
+    return batch.join(known, list(keys), "left_anti")
 
 
 def insert_missing(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

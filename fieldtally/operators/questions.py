@@ -7,11 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import clean, named
+from fieldtally.functions.text import clean, named, quoted
 from fieldtally.operators.joins import attach
 from fieldtally.operators.reshape import union_relations
-
-_ASKS = "_asks"
+from fieldtally.session import materialize
 
 
 class Questions:
@@ -42,24 +41,21 @@ class Questions:
         """The raw answer, even a null one, to the first of `names` that the row's form asks."""
         answer = F.lit(None).cast("string")
         for name in reversed(self.present(names)):
-            answer = F.when(F.col(_ASKS)[name], self[name]).otherwise(answer)
+            answer = F.when(named(_asks(name)), self[name]).otherwise(answer)
         return answer
 
     def asks_any(self, names: Iterable[str]) -> Column:
         """Whether the row's form asks any of `names`."""
-        asked = F.lit(False)
-        for name in self.present(names):
-            asked |= F.col(_ASKS)[name]
-        return asked
+        return F.expr(" or ".join(quoted(_asks(name)) for name in self.present(names)) or "false")
 
     def layout(self, names: Iterable[str]) -> DataFrame:
         """One row per form, recording which of `names` it asks."""
-        asks = ((F.count(named(name)) > 0).alias(name) for name in self.present(names))
-        return self._submissions.groupBy("form_id").agg(F.struct(*asks).alias(_ASKS))
+        asks = [F.expr(f"count({quoted(name)}) > 0 as {quoted(_asks(name))}") for name in self.present(names)]
+        return self._submissions.groupBy("form_id").agg(*asks) if asks else self._submissions.select("form_id").distinct()
 
     def with_layout(self, names: Iterable[str]) -> DataFrame:
         """The submissions, each joined to its form's layout."""
-        return attach(self._submissions, self.layout(names), ["form_id"])
+        return attach(self._submissions, materialize(self.layout(names)), ["form_id"])
 
 
 def stack_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,5 +74,9 @@ def stack_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_relations({form: as_answers(table) for form, table in tables.items()}, source_column="form_id")
 
 
+def _asks(name: str) -> str:
+    return f"_asks_{name}"
+
+
 def _first_of(texts: list[Column]) -> Column:
     return F.coalesce(*texts) if texts else F.lit(None).cast("string")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fieldtally.ingest import frames, logs, quotas, registry, uploads
 from fieldtally.operators.joins import attach
-from fieldtally.operators.merge import earliest_rows
+from fieldtally.operators.merge import earliest_rows, replace_rows
 from fieldtally.session import materialize
+from fieldtally.sources.schemas import TABLES
 from fieldtally.sources.warehouse import Changes, Warehouse
 
 
@@ -56,6 +57,16 @@ def load_frames(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return verdicts
 
 
+def import_boundaries(warehouse: Warehouse, paths: list[str]) -> None:
+    """Upsert region codes and boxes from CSV files that have the table's own columns. A bad row fails the import."""
+    table = TABLES["gps_boundaries"]
+    boxes = warehouse.spark.read.csv(paths, table.columns, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    if boxes.count() != boxes.dropna().select(*table.key).distinct().count():
+        raise ValueError("every region needs exactly one row, with a code and all four edges")
+    merged = replace_rows(warehouse.read("gps_boundaries"), boxes, table.key)
+    warehouse.commit(Changes(replace={"gps_boundaries": merged}))
+
+
 def _whole_files(rows: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Split rows that carry a `reason` when they are bad into the rows of flawless files and the rejected files."""
     rows = materialize(rows)

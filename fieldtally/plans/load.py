@@ -12,7 +12,7 @@ from fieldtally.ingest.cursors import advance_sync_state
 from fieldtally.ingest.drift import register_versions, schema_drift, schema_fingerprints
 from fieldtally.ingest.form_tables import apply_writes, record_writes
 from fieldtally.ingest.repeats import repeat_items
-from fieldtally.operators.merge import replace_rows
+from fieldtally.operators.merge import matching_rows, replace_rows
 from fieldtally.session import concurrently, materialize
 from fieldtally.sources.schemas import SUBMISSION_KEY
 from fieldtally.sources.submissions import of_forms, read_submissions
@@ -44,8 +44,7 @@ def form_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
     takes effect as if it had come in order.
     """
     writes = materialize(record_writes(deliveries))
-    touched = writes.select(*SUBMISSION_KEY).distinct()
-    history = warehouse.read("record_writes").join(touched, list(SUBMISSION_KEY), "left_semi")
+    history = matching_rows(warehouse.read("record_writes"), writes, SUBMISSION_KEY)
     rows = apply_writes(read_submissions(warehouse), writes.unionByName(history))
     return Changes(
         replace={"submission_changes": replace_rows(warehouse.read("submission_changes"), rows, SUBMISSION_KEY)},

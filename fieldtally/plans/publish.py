@@ -42,7 +42,7 @@ def publish_star_schema(warehouse: Warehouse, as_of: datetime, names: FieldNames
     reports = Reports(warehouse, as_of, names, shared=True)
     warehouse.commit(Changes(replace=reports.tables(STAR_SCHEMA)))
     warehouse.commit(Changes(replace={"catalog": catalog(warehouse)}))
-    record_test_failures(warehouse, STAR_SCHEMA, "star_test_failures")
+    record_test_failures(warehouse, STAR_SCHEMA)
 
 
 def catalog(warehouse: Warehouse, names: Iterable[str] = STAR_SCHEMA) -> DataFrame:

@@ -58,9 +58,8 @@ def run_quality_control(
 
     logged = warehouse.read("qc_flags")
     findings = materialize(unlogged(checks.findings(submissions, runnable), logged))
-    warehouse.commit(
-        Changes(replace={"qc_coverage": coverage}, append={"qc_flags": as_log_entries(findings, logged, as_of)})
-    )
+    entries = as_log_entries(findings, logged, as_of)
+    warehouse.commit(Changes(append={"qc_flags": entries}), warehouse.replacements(qc_coverage=coverage))
     refresh_scores(warehouse, as_of, forms, names)
     return findings
 

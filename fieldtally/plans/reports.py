@@ -88,17 +88,19 @@ def build_reports(
     Failed tests do not undo the build. They are logged and stored in `report_test_failures`. Returns what was built.
     """
     chosen = _with_dependencies(REPORTS if only is None else only)
-    warehouse.commit(Changes(replace=Reports(warehouse, as_of, names).tables(chosen)))
-    record_test_failures(warehouse, {name: REPORTS[name] for name in chosen}, "report_test_failures")
+    warehouse.commit(Changes(replace=Reports(warehouse, as_of, names, shared=True).tables(chosen)))
+    record_test_failures(warehouse, {name: REPORTS[name] for name in chosen})
     return chosen
 
 
-def record_test_failures(warehouse: Warehouse, tables: Mapping[str, Report], failures_table: str) -> None:
+def record_test_failures(warehouse: Warehouse, tables: Mapping[str, Report]) -> None:
     """Run the declared tests of stored tables, store what fails, and log a line per failing test."""
     failures = failed_tests(warehouse.read, [report.tests(name) for name, report in tables.items()])
-    warehouse.commit(Changes(replace={failures_table: failures}))
-    per_test = warehouse.read(failures_table).groupBy("table_name", "test_name").sum("failing_rows")
-    for table, test, rows in sorted(per_test.collect()):
+    is_retested = F.col("table_name").isin(*tables)
+    others = warehouse.read("report_test_failures").where(~is_retested)
+    warehouse.commit(Changes(replace={"report_test_failures": others.unionByName(failures)}))
+    per_test = warehouse.read("report_test_failures").where(is_retested).groupBy("table_name", "test_name")
+    for table, test, rows in sorted(per_test.sum("failing_rows").collect()):
         log.warning("%s: %s fails for %d row(s)", table, test, rows)
 
 

@@ -9,6 +9,7 @@ from fieldtally.functions.text import digits
 from fieldtally.operators.components import connected_components
 from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
+from fieldtally.operators.reshape import with_computed
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, PLACEHOLDERS, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY
@@ -26,15 +27,13 @@ def linked_groups(submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> Da
     questions = Questions(submissions)
     phone = F.col("phone")
     is_real = (F.length(phone) >= _MIN_PHONE_DIGITS) & ~phone.isin(*PLACEHOLDERS)
-    contacts = materialize(
-        submissions.select(
-            *SUBMISSION_KEY,
-            digits(questions.first_answered(names.phone)).alias("phone"),
-            F.lower(questions.first_answered(names.respondent_id)).alias("respondent_id"),
-        )
-        .withColumn("phone", F.when(is_real, phone))
-        .dropna(how="all", subset=["phone", "respondent_id"])
+    tidied = with_computed(
+        submissions,
+        phone=digits(questions.first_answered(names.phone)),
+        respondent_id=F.lower(questions.first_answered(names.respondent_id)),
     )
+    contacts = tidied.select(*SUBMISSION_KEY, F.when(is_real, phone).alias("phone"), "respondent_id")
+    contacts = materialize(contacts.dropna(how="all", subset=["phone", "respondent_id"]))
 
     respondent = ["form_id", "respondent_id"]
     with_both = contacts.dropna()

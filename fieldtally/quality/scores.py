@@ -45,7 +45,11 @@ def score_enumerators(
     )
 
 
+def with_flag_rate(scores: DataFrame) -> DataFrame:
+    """Add each enumerator's flags per submission, which unlike the score allows for how much they work."""
+    return scores.withColumn("flag_rate", rounded_ratio(F.col("total_flags"), F.col("total_submissions"), 4))
+
+
 def enumerator_scorecard(scores: DataFrame) -> DataFrame:
     """The scores with each enumerator's `flag_rate` and `rank_in_form`."""
-    rated = scores.withColumn("flag_rate", rounded_ratio(F.col("total_flags"), F.col("total_submissions"), 4))
-    return with_rank(rated, ["form_id"], "quality_score", "rank_in_form")
+    return with_rank(with_flag_rate(scores), ["form_id"], "quality_score", "rank_in_form")

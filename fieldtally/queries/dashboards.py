@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.functions.times import day_of
 from fieldtally.operators.reshape import GRAIN, at_grains
 from fieldtally.queries.snapshot import reports
-from fieldtally.reports import dashboards, measures
+from fieldtally.reports import dashboards, measures, star
 
 TREND_PERIOD = timedelta(days=90)
 
@@ -53,13 +53,15 @@ def duplicate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enumerator_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and quality of the field team by project, by quality band and overall."""
-    scorecard = reports(spark, data_dir).fact_enumerator_scorecard
+    model = reports(spark, data_dir)
+    scorecard = star.fact_enumerator_scorecard(model.enumerator_scores, model.dim_enumerator)
     return measures.enumerator_measures(at_grains(scorecard, project="form_id", band="quality_band"), GRAIN)
 
 
 def regional_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many states are worked and how well, by project, by state and overall."""
-    return measures.regional_measures(_by_project_and_state(reports(spark, data_dir).fact_regional_performance), GRAIN)
+    states = star.with_dimension_keys(reports(spark, data_dir).state_approval)
+    return measures.regional_measures(_by_project_and_state(states), GRAIN)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def qc_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count, workload and mean quality of the field team, per project and overall."""
-    return dashboards.field_team_summary(reports(spark, data_dir).enumerator_scorecard)
+    return dashboards.field_team_summary(reports(spark, data_dir).enumerator_scores)
 
 
 def top_enumerators(spark: SparkSession, data_dir: str) -> DataFrame:

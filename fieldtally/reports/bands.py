@@ -22,9 +22,9 @@ def quality_band(percentage: Column) -> Column:
     return band(percentage, QUALITY_BANDS)
 
 
-def needs_review(quality: str) -> Column:
-    """Whether a quality band calls for a supervisor."""
-    return F.col(quality).isin("watch", "needs_review")
+def needs_review(percentage: str) -> Column:
+    """Whether a score or an approval rate is less than good, which calls for a supervisor."""
+    return F.col(percentage) < QUALITY_BANDS["good"]
 
 
 def is_high_risk(risk: str) -> Column:

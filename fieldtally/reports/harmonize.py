@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import clean, digits, named
-from fieldtally.functions.times import as_iso_time, as_time, utc_day
+from fieldtally.functions.times import as_time, utc_day
 from fieldtally.ingest.form_tables import SYSTEM_COLUMNS, answer_columns
 from fieldtally.ingest.registry import active_forms
 from fieldtally.operators.joins import attach
@@ -20,13 +20,14 @@ def harmonize(
     """One row per submission of an active form, with its day, status, state, interviewer and respondent.
 
     The state and the interviewer are a row's first answer among their candidate questions. The day and the
-    respondent come from the first candidate that the form asks, whether or not this row answers it.
+    respondent come from the first candidate that the form asks, whether or not this row answers it. A form without
+    a submission time is dated by the device clock, if that is in ISO form, and one without a clock by its load.
     """
     questions = Questions(submissions)
-    clock = (names.started, names.ended)
-    layout = questions.layout([names.state_code, *names.submitted, *clock, *names.phone, *names.respondent_name])
+    dating = (*names.submitted, names.started, names.ended)
+    layout = questions.layout([names.state_code, *dating, *names.phone, *names.respondent_name])
     forms = active_forms(registry).select("form_id", F.struct("client_schema", "coded_states").alias("_form"))
-    rows = attach(submissions, forms.join(layout, "form_id"), ["form_id"])
+    rows = attach(submissions, forms.join(layout, "form_id"), ["form_id"], bounded_by=forms)
 
     is_coded = F.col("_form.coded_states") & questions.asks_any([names.state_code])
     code = F.when(is_coded, F.ltrim(clean(questions[names.state_code]), F.lit("0")))
@@ -36,10 +37,9 @@ def harmonize(
     stated = questions.first_answered(names.state)
     state = F.when(is_coded, F.coalesce("_decoded", questions.first_answered(names.undecoded_state))).otherwise(stated)
     interviewer = questions.first_answered(names.interviewer)
-    submitted_at = (
-        F.when(questions.asks_any(names.submitted), as_time(questions.first_asked(names.submitted)))
-        .when(questions.asks_any(clock), as_iso_time(questions.first_asked(clock)))
-        .otherwise(F.col("updated_at"))
+    submitted_at = F.coalesce(
+        as_time(questions.first_asked(dating), allow_month_form=questions.asks_any(names.submitted)),
+        F.when(~questions.asks_any(dating), F.col("updated_at")),
     )
     respondent = F.coalesce(
         digits(questions.first_asked(names.phone)), F.lower(clean(questions.first_asked(names.respondent_name)))

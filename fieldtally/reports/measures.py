@@ -88,7 +88,7 @@ def enumerator_measures(scorecard: DataFrame, by: Sequence[str] = ()) -> DataFra
     """The size and quality of the field team. Enumerators are told apart by display name."""
     return scorecard.groupBy(*by).agg(
         F.count_distinct("enumerator_name").alias("enumerator_count"),
-        F.count_if(bands.needs_review("quality_band")).alias("enumerators_needing_review"),
+        F.count_if(bands.needs_review("quality_score")).alias("enumerators_needing_review"),
         F.avg("quality_score").alias("avg_quality_score"),
         F.avg("flag_rate").alias("avg_flag_rate"),
     )
@@ -99,7 +99,7 @@ def regional_measures(regional: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return regional.groupBy(*by).agg(
         F.count_distinct("state_name").alias("states_with_submissions"),
         (F.avg("approval_rate_pct") / 100).alias("avg_state_approval_rate"),
-        F.count_if(bands.needs_review("approval_band")).alias("states_needing_review"),
+        F.count_if(bands.needs_review("approval_rate_pct")).alias("states_needing_review"),
     )
 
 

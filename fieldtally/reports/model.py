@@ -62,11 +62,16 @@ class Reports:
 
     @_table
     def state_totals(self) -> DataFrame:
-        return materialize(progress.state_totals(self.harmonized))
+        return self._keep(progress.state_totals(self.harmonized))
+
+    @_table
+    def state_approval(self) -> DataFrame:
+        return progress.state_approval(self.state_totals)
 
     @_table
     def enumerator_scores(self) -> DataFrame:
-        return scores.score_enumerators(self.submissions, self.forms, self._read("qc_flags"), self._names)
+        scored = scores.score_enumerators(self.submissions, self.forms, self._read("qc_flags"), self._names)
+        return self._keep(scores.with_flag_rate(scored))
 
     # Reporting tables
 
@@ -92,11 +97,11 @@ class Reports:
 
     @_table
     def quota_vs_achievement(self) -> DataFrame:
-        return self._keep(progress.quota_vs_achievement(self.state_totals, self._read("state_quotas")))
+        return progress.quota_vs_achievement(self.state_totals, self._read("state_quotas"))
 
     @_table
     def regional_performance(self) -> DataFrame:
-        return progress.regional_performance(self.state_totals)
+        return progress.regional_performance(self.state_approval)
 
     @_table
     def duplicate_respondents(self) -> DataFrame:
@@ -170,8 +175,8 @@ class Reports:
             self.dim_project,
             self.quota_vs_achievement,
             self.fact_duplicates,
-            self.fact_enumerator_scorecard,
-            self.regional_performance,
+            self.enumerator_scores,
+            self.state_approval,
             self.sync_health,
         )
         return self._keep(summary)

@@ -89,13 +89,15 @@ def states_behind_quota() -> Column:
     return F.count_if(F.col("remaining_to_quota") > 0).alias("states_behind_quota")
 
 
-def regional_performance(totals: DataFrame) -> DataFrame:
-    """Approval rate, its band and the rank by volume of each state in `state_totals`, within its form."""
-    rate = percent(F.col("approved_submissions"), F.col("total_submissions"))
-    states = totals.select(
-        *_PROJECT, "state_name", "total_submissions", "approved_submissions", "rejected_submissions"
-    ).withColumn("approval_rate_pct", rate)
-    ranked = with_rank(states, ["form_id"], "total_submissions", "rank_by_volume")
+def state_approval(totals: DataFrame) -> DataFrame:
+    """The verdicts and the approval rate of each state in `state_totals`."""
+    rate = percent(F.col("approved_submissions"), F.col("total_submissions")).alias("approval_rate_pct")
+    return totals.select(*_PROJECT, "state_name", "total_submissions", "approved_submissions", "rejected_submissions", rate)
+
+
+def regional_performance(approval: DataFrame) -> DataFrame:
+    """`state_approval` with each state's rank by volume within its form, and the band of its rate."""
+    ranked = with_rank(approval, ["form_id"], "total_submissions", "rank_by_volume")
     return ranked.withColumn("approval_band", quality_band(F.col("approval_rate_pct")))
 
 

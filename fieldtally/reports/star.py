@@ -112,8 +112,8 @@ def project_risk_summary(
     projects: DataFrame,
     quota: DataFrame,
     duplicates: DataFrame,
-    scorecard: DataFrame,
-    regional: DataFrame,
+    scores: DataFrame,
+    approval: DataFrame,
     health: DataFrame,
 ) -> DataFrame:
     """The facts rolled up to one row per project of `dim_project`, with a risk score from 0 to 100 and its band."""
@@ -126,15 +126,15 @@ def project_risk_summary(
             F.sum("duplicate_count").alias("duplicate_count"),
             F.count_distinct("respondent_reference").alias("duplicated_respondents"),
         ),
-        scorecard.groupBy("form_id").agg(
+        scores.groupBy("form_id").agg(
             F.count("*").alias("enumerator_count"),
             rounded_mean(F.col("quality_score"), 2).alias("avg_quality_score"),
-            F.count_if(bands.needs_review("quality_band")).alias("enumerators_needing_review"),
+            F.count_if(bands.needs_review("quality_score")).alias("enumerators_needing_review"),
         ),
-        regional.groupBy("form_id").agg(
+        approval.groupBy("form_id").agg(
             F.count("*").alias("states_with_submissions"),
             rounded_mean(F.col("approval_rate_pct"), 2).alias("avg_state_approval_rate"),
-            F.count_if(bands.needs_review("approval_band")).alias("states_needing_review"),
+            F.count_if(bands.needs_review("approval_rate_pct")).alias("states_needing_review"),
         ),
     ]
     summary = projects.select(

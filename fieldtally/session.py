@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets longer methods, which is slower than not fusing the operators over a wide form at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream runs the same few hundred stages for every micro-batch. They should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time it takes to build a wide plan.
@@ -62,6 +64,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_out(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that the optimizer sees the true size. Loops need this.
+
+    A checkpoint keeps its plan's estimate, which every join multiplies, until the number itself is too large to handle.
+    """
+    folder = new_work_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of `df`, which it derives from file sizes without running a job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

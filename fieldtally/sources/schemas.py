@@ -96,6 +96,11 @@ TABLES = {
         "critical_flags bigint, high_flags bigint, medium_flags bigint, quality_score double, computed_at timestamp",
         ("form_id", "enumerator_id"),
     ),
+    "qc_coverage": Table("form_id string, flag_type string, status string", ("form_id", "flag_type")),
+    "report_test_failures": Table(
+        "table_name string, test_name string, scope string, value string, failing_rows bigint",
+        ("table_name", "test_name", "scope", "value"),
+    ),
     # Logs. They also tell each job which input it has dealt with already.
     "deliveries": Table(
         "source string, source_id bigint, form_id string, arrived_at timestamp, outcome string, "

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fieldtally.operators.merge import missing_rows
+from fieldtally.operators.merge import missing_rows, replace_rows
 from fieldtally.session import concurrently, new_work_folder
 from fieldtally.sources.folders import Folder
 from fieldtally.sources.schemas import TABLES
@@ -90,6 +90,10 @@ class Warehouse:
         """Append to each named table the rows that it does not hold yet."""
         return Changes(append={name: self.unseen(name, new) for name, new in rows.items()})
 
+    def replacements(self, **rows: DataFrame) -> Changes:
+        """Put the rows into each named table, in the place of any stored rows with their keys."""
+        return Changes(replace={name: replace_rows(self.read(name), new, TABLES[name].key) for name, new in rows.items()})
+
     def commit(self, *changes: Changes) -> None:
         """Write the changes. Readers see all of them or none."""
         part = f"part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"

@@ -9,8 +9,7 @@ from fieldtally.functions.documents import field_text
 from fieldtally.functions.text import clean
 from fieldtally.functions.times import as_time, utc_day
 from fieldtally.ingest.feeds import RECORD_ORDER, pull_deliveries, records
-from fieldtally.operators.joins import attach
-from fieldtally.operators.merge import latest_rows, missing_rows, replace_rows
+from fieldtally.operators.merge import latest_rows, matching_rows, missing_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.quality.phones import PHONE_GROUP, UNREAL_PHONES, phone_alerts, phone_sightings
 from fieldtally.reports.progress import STATUS_SPLIT, status_counts
@@ -37,7 +36,7 @@ def update_daily_status(warehouse: Warehouse, batches: DataFrame) -> None:
         *SUBMISSION_KEY, *RECORD_ORDER, day.alias("submission_date"), status.alias("review_status")
     )
     arrived = materialize(latest_rows(states, SUBMISSION_KEY, RECORD_ORDER))
-    history = attach(warehouse.read("status_history"), arrived.select(*SUBMISSION_KEY), SUBMISSION_KEY, "left_semi")
+    history = matching_rows(warehouse.read("status_history"), arrived, SUBMISSION_KEY)
     state = F.struct(*RECORD_ORDER, "submission_date", "review_status")
     counted = history.groupBy(*SUBMISSION_KEY).agg(F.max(state).alias("counted"))
     newer = arrived.join(counted, list(SUBMISSION_KEY), "left").where(F.col("counted").isNull() | (state > F.col("counted")))
@@ -69,7 +68,7 @@ def stream_phone_alerts(
 def update_phone_alerts(warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> None:
     """Record the phones of these submissions, and work out afresh the alerts of just the phones and days they touch."""
     arrived = materialize(phone_sightings(submissions, "updated_at", ignore=UNREAL_PHONES, names=names))
-    history = attach(warehouse.read("phone_sightings"), arrived.select(*PHONE_GROUP).distinct(), PHONE_GROUP, "left_semi")
+    history = matching_rows(warehouse.read("phone_sightings"), arrived, PHONE_GROUP)
     new = missing_rows(history, arrived, TABLES["phone_sightings"].key)
-    alerts = replace_rows(warehouse.read("phone_alerts"), phone_alerts(stack([history, new])), PHONE_GROUP)
-    warehouse.commit(Changes(replace={"phone_alerts": alerts}, append={"phone_sightings": new}))
+    alerts = phone_alerts(stack([history, new]))
+    warehouse.commit(warehouse.replacements(phone_alerts=alerts), Changes(append={"phone_sightings": new}))

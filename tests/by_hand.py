@@ -19,7 +19,7 @@ from fieldtally.queries.sql import load_sql
 
 
 def fetch(db, sql: str) -> list[dict]:
-    return db.execute(sql).to_arrow_table().to_pylist()
+    return db.sql(sql).to_arrow_table().to_pylist()
 
 
 def schema_fingerprints(db) -> list[dict]:
@@ -193,7 +193,7 @@ def star_schema_publish(db) -> list[dict]:
 def nightly_run(db) -> list[dict]:
     """Chain the SQL of the three stages, pointing the table names at each stage's result in turn."""
     before = Counter(row["form_id"] for row in fetch(db, "SELECT form_id FROM submissions"))
-    schema = db.execute("FROM submissions LIMIT 0").to_arrow_table().schema
+    schema = db.sql("FROM submissions LIMIT 0").to_arrow_table().schema
     merged = [row | dict(pair.split("=", 1) for pair in row["answers"]) for row in fetch(db, load_sql("pull_sync_run"))]
     db.register("merged", pa.Table.from_pylist(merged, schema))
     db.execute("CREATE OR REPLACE VIEW submissions AS FROM merged")

@@ -73,7 +73,7 @@ def test_continuous_checks_account_for_every_record_of_both_feeds(snapshot, db,
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(snapshot, db, name):
-    expected = db.execute(load_sql(name)).to_arrow_table()
+    expected = db.sql(load_sql(name)).to_arrow_table()
     assert snapshot.result(name).column_names == expected.column_names
     assert_same_rows(snapshot.result(name), expected)
 
