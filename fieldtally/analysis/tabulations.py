@@ -45,5 +45,5 @@ def choice_crosstab(
             F.split(questions[question], " ").alias("picked"),
         )
     )
-    respondents = F.count("*").alias("respondents")
-    return pivot(answers, ["form_id", "state_name"], "picked", choices, respondents, matches=F.array_contains, prefix=prefix)
+    by, respondents = ["form_id", "state_name"], F.count("*").alias("respondents")
+    return pivot(answers, by, "picked", choices, respondents, matches=F.array_contains, prefix=prefix)

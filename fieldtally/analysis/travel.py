@@ -18,7 +18,8 @@ def enumerator_travel(submissions: DataFrame, names: FieldNames = FIELD_NAMES) -
     """Per form, enumerator and day: the stops, and the total and longest straight line between consecutive ones."""
     questions, working_day = Questions(submissions), ["form_id", "enumerator_id", "work_day"]
     enumerator = questions.first_asked(names.enumerator).alias("enumerator_id")
-    points = located(questions.with_layout(names.enumerator), names, enumerator, questions[names.started].alias("started"))
+    started = questions[names.started].alias("started")
+    points = located(questions.with_layout(names.enumerator), names, enumerator, started)
     on_earth = points.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
     stops = with_computed(on_earth, started=as_time("started")).dropna().withColumn("work_day", utc_day("started"))
 

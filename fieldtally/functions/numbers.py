@@ -1,4 +1,4 @@
-"""Reading typed-in numbers, and arithmetic that neither fails nor rounds the wrong way."""
+"""Reading typed-in numbers, and arithmetic with exact rounding that does not fail on nulls or zeros."""
 
 from __future__ import annotations
 

@@ -57,9 +57,8 @@ def push_deliveries(requests: DataFrame, registry: DataFrame, secret: str) -> Da
     A lone object counts as an array of one. A JSON scalar, such as a ping, is accepted and holds no elements.
     """
     routes = registry.where(F.col("active") & F.col("form_id").rlike(r"^[A-Za-z0-9_-]+\z"))
-    routed = attach(
-        requests.dropDuplicates(["request_id"]), routes.select("form_id", F.lit(True).alias("known")), ["form_id"], "left"
-    )
+    known = routes.select("form_id", F.lit(True).alias("known"))
+    routed = attach(requests.dropDuplicates(["request_id"]), known, ["form_id"], "left")
     key = signing_key(requests.sparkSession, secret)
     checked = routed.select(
         F.col("request_id").alias("source_id"),
@@ -87,9 +86,9 @@ def record_key(element: Column | str) -> Column:
     return F.when(documents.is_string(key), key.cast("string"))
 
 
-def records(deliveries: DataFrame, *keep: str) -> DataFrame:
+def records(deliveries: DataFrame) -> DataFrame:
     """One row per delivered record: the variant `record`, its key and its 0-based `position` among the elements."""
-    elements = deliveries.select("form_id", *DELIVERY_ORDER, *keep, F.posexplode("elements").alias("position", "record"))
+    elements = deliveries.select("form_id", *DELIVERY_ORDER, F.posexplode("elements").alias("position", "record"))
     return with_computed(elements, submission_uuid=record_key("record")).dropna(subset="submission_uuid")
 
 

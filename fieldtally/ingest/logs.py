@@ -24,7 +24,7 @@ DEAD_LETTER_ERRORS = {
 
 
 def archived_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Archive rows for the accepted deliveries `with_client`. A download that found nothing new is not worth keeping."""
+    """Archive rows for the accepted deliveries `with_client`, except downloads that found nothing new."""
     worth_keeping = (F.col("outcome") == ACCEPTED) & ((F.col("source") == "push") | (F.size("elements") > 0))
     return _filed(deliveries.where(worth_keeping))
 

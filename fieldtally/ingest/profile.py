@@ -22,7 +22,8 @@ def profile_fields(deliveries: DataFrame) -> DataFrame:
     fields = F.try_variant_get("record", "$", "map<string,variant>")
     values = records(deliveries).select("form_id", F.explode(fields).alias("field", "value"))
 
-    has_choices = F.trim(value.cast("string")).contains(" ") & ~field.isin(*METADATA_FIELDS) & documents.is_string(value)
+    has_inner_space = F.trim(value.cast("string")).contains(" ")
+    has_choices = ~field.isin(*METADATA_FIELDS) & has_inner_space & documents.is_string(value)
     shapes = values.withColumn("items", documents.array_elements(value)).groupBy(
         "form_id",
         "field",

@@ -27,7 +27,9 @@ def registry_entries(files: DataFrame) -> DataFrame:
     """
     text = documents.utf8_text(F.col("content"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = with_computed(files, file=F.from_json(documents.sealed(text), "body map<string,variant>, seal long", strict))
+    # Unlike a variant, a map may name a form twice, and keeps the entries in their order.
+    file = F.from_json(documents.sealed(text), "body map<string,variant>, seal long", strict)
+    parsed = with_computed(files, file=file)
     forms = F.when(documents.is_intact(F.col("file.seal"), text), F.col("file.body"))
     entries = parsed.select(
         "file_id",

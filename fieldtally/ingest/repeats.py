@@ -24,7 +24,7 @@ def repeat_items(deliveries: DataFrame) -> DataFrame:
         *RECORD_ORDER,
         "field",
     )
-    first = earliest_rows(items.where(F.col("answers").isNotNull()), TABLES["repeat_items"].key, [*RECORD_ORDER, "field"])
+    first = earliest_rows(items.dropna(subset="answers"), TABLES["repeat_items"].key, [*RECORD_ORDER, "field"])
     return first.withColumn("child_table", _child_table_name("form_id", "group_name"))
 
 
@@ -41,7 +41,7 @@ def child_table(items: DataFrame, form_id: str, group_name: str) -> DataFrame:
         & (F.col("form_id") == form_id)
         & (F.col("group_name") == group_name)
     )
-    keyed = own.select(F.col("parent_uuid").alias("_parent_uuid"), F.col("repeat_index").alias("_repeat_index"), "answers")
+    keyed = own.select("parent_uuid", "repeat_index", "answers").toDF("_parent_uuid", "_repeat_index", "answers")
     return widen(keyed, "answers")
 
 

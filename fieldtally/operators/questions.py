@@ -50,8 +50,8 @@ class Questions:
 
     def layout(self, names: Iterable[str]) -> DataFrame:
         """One row per form, recording which of `names` it asks."""
-        asks = [F.expr(f"count({quoted(name)}) > 0 as {quoted(_asks(name))}") for name in self.present(names)]
-        return self._submissions.groupBy("form_id").agg(*asks) if asks else self._submissions.select("form_id").distinct()
+        asks = (F.expr(f"count({quoted(name)}) > 0 as {quoted(_asks(name))}") for name in self.present(names))
+        return self._submissions.groupBy("form_id").agg(F.count("*").alias("_rows"), *asks).drop("_rows")
 
     def with_layout(self, names: Iterable[str]) -> DataFrame:
         """The submissions, each joined to its form's layout."""
@@ -59,7 +59,7 @@ class Questions:
 
 
 def stack_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack per-form tables, given by form id, into the shape of `submissions`. A column `KEY` can stand for the key."""
+    """Stack per-form tables, given by form id, into the shape of `submissions`. Their key may be named `KEY`."""
 
     def as_answers(table: DataFrame) -> DataFrame:
         questions = Questions(table)

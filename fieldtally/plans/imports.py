@@ -60,7 +60,8 @@ def load_frames(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def import_boundaries(warehouse: Warehouse, paths: list[str]) -> None:
     """Upsert region codes and boxes from CSV files that have the table's own columns. A bad row fails the import."""
     table = TABLES["gps_boundaries"]
-    boxes = warehouse.spark.read.csv(paths, table.columns, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    reader = warehouse.spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    boxes = reader.csv(paths, table.columns)
     if boxes.count() != boxes.dropna().select(*table.key).distinct().count():
         raise ValueError("every region needs exactly one row, with a code and all four edges")
     merged = replace_rows(warehouse.read("gps_boundaries"), boxes, table.key)
@@ -70,6 +71,6 @@ def import_boundaries(warehouse: Warehouse, paths: list[str]) -> None:
 def _whole_files(rows: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Split rows that carry a `reason` when they are bad into the rows of flawless files and the rejected files."""
     rows = materialize(rows)
-    bad_rows = rows.dropna(subset="reason").select(F.lit(kind).alias("kind"), "file_id", "file_name", "row_no", "reason")
-    rejected = earliest_rows(bad_rows, ["kind", "file_id"], ["row_no"])
+    bad_rows = rows.dropna(subset="reason").select("file_id", "file_name", "row_no", "reason")
+    rejected = earliest_rows(bad_rows, ["file_id"], ["row_no"]).select(F.lit(kind).alias("kind"), "*")
     return attach(rows, rejected.select("file_id"), ["file_id"], "left_anti"), rejected

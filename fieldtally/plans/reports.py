@@ -126,7 +126,7 @@ def key_report(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> DataFram
 
 
 def create_form_views(warehouse: Warehouse) -> None:
-    """Offer every registered form to SQL as `raw_<table name>` and `clean_<table name>`, with only its own questions."""
+    """Offer each registered form to SQL as `raw_<table name>` and `clean_<table name>`, with only its questions."""
     submissions = read_submissions(warehouse)
     questions, names = Questions(submissions), answer_columns(submissions)
     unasked = F.array_compact(F.array(*(F.when(~questions.asks_any([name]).eqNullSafe(True), name) for name in names)))

@@ -17,7 +17,9 @@ from fieldtally.sources.schemas import SUBMISSION_KEY
 _STABLE_DIGITS = 10
 
 
-def flag_outliers(submissions: DataFrame, z: float = THRESHOLDS.outlier_z, names: FieldNames = FIELD_NAMES) -> DataFrame:
+def flag_outliers(
+    submissions: DataFrame, z: float = THRESHOLDS.outlier_z, names: FieldNames = FIELD_NAMES
+) -> DataFrame:
     """One row per submission and numeric field that is more than `z` sample deviations from its form's mean."""
     questions = Questions(submissions)
     measures = submissions.select(*SUBMISSION_KEY, *(questions[name].alias(name) for name in names.measures))
@@ -39,4 +41,5 @@ def flag_rejections(submissions: DataFrame, any_case: bool = False, names: Field
     questions = Questions(submissions)
     status = F.lower("review_status") if any_case else F.col("review_status")
     rejected = questions.with_layout(names.enumerator).where(status == "rejected")
-    return rejected.select(*SUBMISSION_KEY, questions.first_asked(names.enumerator).alias("enumerator_id"), "review_status")
+    enumerator = questions.first_asked(names.enumerator).alias("enumerator_id")
+    return rejected.select(*SUBMISSION_KEY, enumerator, "review_status")

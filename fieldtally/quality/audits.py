@@ -48,7 +48,8 @@ def column_completeness(submissions: DataFrame, min_share: float = 0.95) -> Data
 
     fingerprint = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     filled = cells.groupBy(*question).agg(
-        F.count("value").alias("filled_count"), F.min(fingerprint).eqNullSafe(F.max(fingerprint)).alias("looks_constant")
+        F.count("value").alias("filled_count"),
+        F.min(fingerprint).eqNullSafe(F.max(fingerprint)).alias("looks_constant"),
     )
     share = F.col("filled_count") / F.col("row_count")
     sizes = submissions.groupBy("form_id").agg(F.count("*").alias("row_count"))

@@ -17,7 +17,7 @@ CONSOLE_STATUSES = ("approved", "rejected", "unknown", "APPROVED", "REJECTED", "
 
 @dataclass(frozen=True)
 class TableTests:
-    """The row `rules` of a table, and its `unique` columns by test name. Broken rules are counted per `scope` column."""
+    """A table's row `rules`, whose failures are counted per `scope`, and its `unique` columns by test name."""
 
     table: str
     rules: Sequence[Rule] = ()

@@ -126,7 +126,7 @@ class QualityChecks:
         return forms.select("form_id", F.inline(F.array(*map(verdict, self.checks))))
 
     def findings(self, submissions: DataFrame, flag_types: Collection[str] | None = None) -> DataFrame:
-        """What the checks, or the chosen ones, find in each form's whole history, with the evidence as JSON `detail`."""
+        """What all or the chosen checks find in each form's whole history, with the evidence as JSON `detail`."""
         spark = submissions.sparkSession
         rows = attach(submissions, self._forms.select("form_id"), ["form_id"], "left_semi")
         chosen = [check for check in self.checks if flag_types is None or check.flag_type in flag_types]

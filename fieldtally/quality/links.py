@@ -49,10 +49,10 @@ def linked_groups(submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> Da
         .select(*SUBMISSION_KEY, phone.alias("node"))
         .union(by_id.select(*SUBMISSION_KEY, F.coalesce("anchor", own_node)))
     )
-    members = materialize(
-        attach(nodes, components, ["node"], "left").select(*SUBMISSION_KEY, F.coalesce("component", "node").alias("group"))
-    )
-    groups = members.groupBy("group").agg(F.min(F.struct(*SUBMISSION_KEY)).alias("least"), F.count("*").alias("group_size"))
+    labelled = attach(nodes, components, ["node"], "left")
+    members = materialize(labelled.select(*SUBMISSION_KEY, F.coalesce("component", "node").alias("group")))
+    least = F.min(F.struct(*SUBMISSION_KEY)).alias("least")
+    groups = members.groupBy("group").agg(least, F.count("*").alias("group_size"))
     return attach(members, materialize(groups.where(F.col("group_size") > 1)), ["group"]).select(
         *SUBMISSION_KEY,
         F.col("least.form_id").alias("group_form_id"),

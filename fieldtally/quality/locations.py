@@ -20,9 +20,8 @@ _BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
 def located(submissions: DataFrame, names: FieldNames, *keep: Column) -> DataFrame:
     """The submissions whose coordinates are both numbers, as doubles `latitude` and `longitude`."""
     questions = Questions(submissions)
-    texts = submissions.select(
-        *SUBMISSION_KEY, questions[names.latitude].alias("latitude"), questions[names.longitude].alias("longitude"), *keep
-    )
+    latitude, longitude = questions[names.latitude].alias("latitude"), questions[names.longitude].alias("longitude")
+    texts = submissions.select(*SUBMISSION_KEY, latitude, longitude, *keep)
     points = with_computed(texts, latitude=as_number("latitude"), longitude=as_number("longitude"))
     return points.dropna(subset=["latitude", "longitude"])
 

@@ -89,6 +89,5 @@ def _shared(sightings: DataFrame) -> DataFrame:
 def _first_two(members: DataFrame, order: Column) -> DataFrame:
     """Each group's `submission_count` and its `first` and `second` value of `order`."""
     leaders = first_rows(members, PHONE_GROUP, [order], count=2).groupBy(*PHONE_GROUP)
-    return materialize(
-        leaders.agg(F.max("group_size").alias("submission_count"), F.min(order).alias("first"), F.max(order).alias("second"))
-    )
+    size = F.max("group_size").alias("submission_count")
+    return materialize(leaders.agg(size, F.min(order).alias("first"), F.max(order).alias("second")))

@@ -80,7 +80,8 @@ def _pattern_risks(patterns: DataFrame) -> DataFrame:
     features = _features()
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns.withColumns(features))
     examples = vectors.select(*_SIGNS, "features", F.posexplode(F.array("approved", "rejected")).alias("label", "rows"))
-    regression = LogisticRegression(weightCol="rows", regParam=_RIDGE_ROWS / (approved + rejected), standardization=False)
+    ridge = _RIDGE_ROWS / (approved + rejected)
+    regression = LogisticRegression(weightCol="rows", regParam=ridge, standardization=False)
     # There are fewer than a hundred examples. In one sorted partition, their sums come out the same on every run.
     model = regression.fit(examples.where(F.col("rows") > 0).coalesce(1).sortWithinPartitions(*_SIGNS, "label"))
     return model.transform(vectors).select(*_SIGNS, vector_to_array("probability")[1].alias("risk"))
@@ -89,4 +90,5 @@ def _pattern_risks(patterns: DataFrame) -> DataFrame:
 def _features() -> dict[str, Column]:
     """Steps rather than categories for the pace, so that a rare pace borrows from its neighbours."""
     steps = {f"under_{tenths}": F.col("pace") < tenths for tenths in range(1, _USUAL_PACE + 1)}
-    return steps | {"untimed": F.col("pace") == _UNTIMED, "lacks_point": F.col("lacks_point"), "lacks_phone": F.col("lacks_phone")}
+    gaps = {name: F.col(name) for name in ("lacks_point", "lacks_phone")}
+    return steps | {"untimed": F.col("pace") == _UNTIMED} | gaps

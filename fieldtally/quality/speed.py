@@ -70,7 +70,8 @@ def approx_duration_percentiles(
 ) -> DataFrame:
     """Each form's duration percentiles from one pass with a mergeable sketch, right to 1 / `accuracy` of rank."""
     sketch = F.percentile_approx(_DURATION, [percentile / 100 for percentile in percentiles], accuracy)
-    forms = _durations(submissions, names).groupBy("form_id").agg(F.count("*").alias("duration_count"), sketch.alias("at"))
+    timed = _durations(submissions, names)
+    forms = timed.groupBy("form_id").agg(F.count("*").alias("duration_count"), sketch.alias("at"))
     found = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "at")).alias("percentile", _DURATION)
     return forms.select("*", found).select("form_id", "percentile", "duration_count", _DURATION)
 

@@ -17,7 +17,8 @@ def growth_alerts(sizes: DataFrame, threshold_pct: float = 10) -> DataFrame:
     before = F.col("previous.size_bytes")
     increase = (F.col("size_bytes").cast("decimal(20,0)") - before) * 100
     grown = entries.where((before > 0) & (increase > before * F.lit(Decimal(str(threshold_pct)))))
-    return grown.select(*sizes.columns, before.alias("previous_bytes"), (increase.cast("double") / before).alias("growth_pct"))
+    growth = (increase.cast("double") / before).alias("growth_pct")
+    return grown.select(*sizes.columns, before.alias("previous_bytes"), growth)
 
 
 def size_log_gaps(sizes: DataFrame) -> DataFrame:

@@ -131,6 +131,18 @@ def project_detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def project_quota_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota table of every project's dashboard, with a placeholder for a project that has nothing to show."""
+    model = reports(spark, data_dir)
+    return dashboards.project_quota_table(model.forms, model.quota_vs_achievement)
+
+
+def project_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state performance table of every project's dashboard, with a placeholder for one without submissions."""
+    model = reports(spark, data_dir)
+    return dashboards.project_state_table(model.forms, model.regional_performance)
+
+
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's split into approved, rejected and pending submissions."""
     model = reports(spark, data_dir)

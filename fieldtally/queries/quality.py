@@ -13,9 +13,9 @@ from fieldtally.sources.warehouse import Warehouse
 
 
 def quality_control_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all checks on all active forms, log the findings and rescore the enumerators. Returns what was newly logged."""
-    findings = quality.run_quality_control(Warehouse.scratch(spark, data_dir), report_time(spark))
-    return findings.select("form_id", "client_schema", "submission_uuid", "flag_type", "field", "severity", "flag_count")
+    """Run all checks on all active forms, log the findings and rescore the enumerators, and return the new flags."""
+    found = quality.run_quality_control(Warehouse.scratch(spark, data_dir), report_time(spark))
+    return found.select("form_id", "client_schema", "submission_uuid", "flag_type", "field", "severity", "flag_count")
 
 
 def qc_check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,8 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each form's interviews and its sample frame agree."""
-    return audits.frame_reconciliation(*tables(spark, data_dir, "submissions", "respondent_locations", "registered_forms"))
+    inputs = tables(spark, data_dir, "submissions", "respondent_locations", "registered_forms")
+    return audits.frame_reconciliation(*inputs)
 
 
 def overlapping_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ def stalled_fieldwork(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags, forms and respondents that point at a row which does not exist."""
-    return audits.orphans(*tables(spark, data_dir, "submissions", "qc_flags", "registered_forms", "respondent_locations"))
+    inputs = tables(spark, data_dir, "submissions", "qc_flags", "registered_forms", "respondent_locations")
+    return audits.orphans(*inputs)
 
 
 def repeated_visits(spark: SparkSession, data_dir: str) -> DataFrame:

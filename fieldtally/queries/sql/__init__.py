@@ -1,13 +1,14 @@
 """What the ready-made queries return, stated a second time in SQL for DuckDB with its time zone set to UTC.
 
-Each file holds one SELECT over the tables. A first line `-- uses: a, b` names other files that it reads as tables.
+Each file holds one SELECT over the tables. A line `-- uses: a, b` names other files that it reads as tables.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def sql_names() -> list[str]:
@@ -23,7 +24,7 @@ def load_sql(name: str) -> str:
 def _with_used(name: str) -> dict[str, str]:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
     parts: dict[str, str] = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(","):
-            parts |= _with_used(used.strip())
+    for listed in _USES.findall(text):
+        for used in listed.split(", "):
+            parts |= _with_used(used)
     return parts | {name: text}

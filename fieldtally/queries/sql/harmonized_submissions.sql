@@ -2,8 +2,9 @@
 WITH cleaned AS (
     SELECT
         form_id, submission_uuid,
-        nullif(trim(COLUMNS('^(review_status|state|sta|reg|region|lga|ward|int_name|enumerator_id|deviceid|username)$'), ' '), '')
-            AS "\0",
+        nullif(trim(
+            COLUMNS('^(review_status|state|sta|reg|region|lga|ward|int_name|enumerator_id|deviceid|username)$'), ' '
+        ), '') AS "\0",
         count(s.sta) OVER form > 0 AS has_code,
         CASE
             WHEN count(submissiondate) OVER form > 0 THEN submissiondate_time

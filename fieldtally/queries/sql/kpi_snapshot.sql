@@ -4,7 +4,8 @@ FROM (
     SELECT
         coalesce(sum(quota_target), 0)::BIGINT AS total_quota,
         coalesce(sum(COLUMNS('.*_submissions$')), 0)::BIGINT AS "\0",
-        (20000 * sum(q.achieved_submissions) + total_quota) // (2 * nullif(total_quota, 0)) / 1e2 AS achievement_rate_pct,
+        (20000 * sum(q.achieved_submissions) + total_quota) // (2 * nullif(total_quota, 0)) / 1e2
+            AS achievement_rate_pct,
         coalesce(sum(remaining_to_quota), 0)::BIGINT AS remaining_to_quota,
         count(*) FILTER (q.achieved_submissions < quota_target) AS states_behind_quota
     FROM quota_vs_achievement q

@@ -2,7 +2,9 @@
 -- For each feed on its own, every submission after that feed's records have been merged into the stored ones.
 WITH cells AS (
     SELECT source, source_id, position, lower(field) AS name, value ->> '$' AS text
-    FROM (SELECT *, unnest(json_keys(element)) AS field, unnest(json_extract(element, '$.*')) AS value FROM feed_records)
+    FROM (
+        SELECT *, unnest(json_keys(element)) AS field, unnest(json_extract(element, '$.*')) AS value FROM feed_records
+    )
     WHERE json_type(value) IS DISTINCT FROM 'ARRAY'
         AND lower(field) NOT IN ('key', 'form_id', 'submission_uuid', 'updated_at')
 ),
@@ -16,13 +18,15 @@ batch_columns AS (
     GROUP BY ALL
 ),
 assignments AS (
-    SELECT source, form_id, submission_uuid, name, if(delivered, text, 'unknown') AS text, source_id, arrived_at, position
+    SELECT
+        source, form_id, submission_uuid, name, if(delivered, text, 'unknown') AS text, source_id, arrived_at, position
     FROM feed_records
     JOIN batch_columns USING (source, source_id)
     LEFT JOIN cells USING (source, source_id, position, name)
     UNION ALL
     SELECT unnest(['pull', 'push']), form_id, submission_uuid, name, text, NULL, updated_at, NULL
-    FROM submissions UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (form_id, submission_uuid, updated_at))))
+    FROM submissions
+    UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (form_id, submission_uuid, updated_at))))
 ),
 surviving AS (
     SELECT *, count(DISTINCT source_id) OVER (PARTITION BY source, form_id, submission_uuid) AS writes

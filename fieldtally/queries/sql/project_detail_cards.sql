@@ -1,4 +1,5 @@
--- uses: quota_vs_achievement, regional_performance, achievements_by_interviewer, project_daily_submissions, duplicate_respondents, enumerator_scorecard, qc_flag_summary
+-- uses: quota_vs_achievement, regional_performance, achievements_by_interviewer, project_daily_submissions
+-- uses: duplicate_respondents, enumerator_scorecard, qc_flag_summary
 WITH charts (form_id, card, label, first_value, second_value) AS (
     SELECT form_id, 'quota', state_name, quota_target, achieved_submissions FROM quota_vs_achievement WHERE has_quota
     UNION ALL

@@ -1,7 +1,9 @@
--- uses: dim_project, quota_vs_achievement, fact_duplicates, fact_enumerator_scorecard, regional_performance, sync_health
+-- uses: dim_project, quota_vs_achievement, fact_duplicates, fact_enumerator_scorecard, regional_performance
+-- uses: sync_health
 WITH quotas AS (
     SELECT
-        form_id, sum(quota_target) AS target, sum(achieved_submissions) AS achieved, sum(remaining_to_quota) AS remaining,
+        form_id,
+        sum(quota_target) AS target, sum(achieved_submissions) AS achieved, sum(remaining_to_quota) AS remaining,
         count(*) FILTER (achieved_submissions < quota_target) AS behind
     FROM quota_vs_achievement
     GROUP BY form_id
@@ -20,7 +22,8 @@ team AS (
 ),
 states AS (
     SELECT
-        form_id, (2 * sum((approval_rate_pct * 100)::BIGINT) + count(*)) // (2 * count(*)) / 1e2 AS avg_state_approval_rate,
+        form_id,
+        (2 * sum((approval_rate_pct * 100)::BIGINT) + count(*)) // (2 * count(*)) / 1e2 AS avg_state_approval_rate,
         count(*) FILTER (approval_band IN ('watch', 'needs_review')) AS weak_states
     FROM regional_performance
     GROUP BY form_id

@@ -11,7 +11,8 @@ WITH forms AS (
             count(coalesce(income, amount_spent, household_size, age)) > 0,
             count(review_status) > 0
         ] AS has_columns,
-        EXISTS (FROM respondent_locations l WHERE l.form_id = f.form_id AND l.client_schema = f.client_schema) AS has_frame
+        EXISTS (FROM respondent_locations l WHERE l.form_id = f.form_id AND l.client_schema = f.client_schema)
+            AS has_frame
     FROM registered_forms f
     LEFT JOIN submissions s ON s.form_id = f.form_id
     WHERE active

@@ -1,6 +1,7 @@
 SELECT
     *,
-    (sum(flag_count) OVER (series ORDER BY flag_date NULLS LAST, severity ROWS 6 PRECEDING))::BIGINT AS rolling_7d_count,
+    (sum(flag_count) OVER (series ORDER BY flag_date NULLS LAST, severity ROWS 6 PRECEDING))::BIGINT
+        AS rolling_7d_count,
     CASE WHEN flag_date IS NOT NULL THEN
         sum(flag_count) OVER (series ORDER BY flag_date RANGE INTERVAL 6 DAY PRECEDING)
     END::BIGINT AS calendar_7d_count

@@ -1,4 +1,5 @@
--- uses: flag_duplicate_phones, flag_speeders, flag_out_of_region, flag_wrong_location, flag_clustered_enumerators, flag_outliers, flag_rejections
+-- uses: flag_duplicate_phones, flag_speeders, flag_out_of_region, flag_wrong_location, flag_clustered_enumerators
+-- uses: flag_outliers, flag_rejections
 WITH findings (form_id, submission_uuid, flag_type, field, severity, flag_count) AS (
     SELECT form_id, submission_uuid, 'duplicate_phone', '', 'critical', match_count FROM flag_duplicate_phones
     UNION ALL

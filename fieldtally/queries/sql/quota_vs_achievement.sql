@@ -23,7 +23,7 @@ SELECT
     coalesce(total - approved - rejected, 0) AS pending_or_unknown_submissions,
     (20000 * achieved_submissions + q.quota_target) // (2::BIGINT * nullif(q.quota_target, 0)) / 1e2
         AS achievement_rate_pct,
-    CASE WHEN q.quota_target IS NOT NULL THEN greatest(q.quota_target - achieved_submissions, 0) END AS remaining_to_quota,
+    if(q.quota_target IS NULL, NULL, greatest(q.quota_target - achieved_submissions, 0)) AS remaining_to_quota,
     CASE
         WHEN q.quota_target IS NULL THEN 'no_quota'
         WHEN total IS NULL THEN 'not_started'

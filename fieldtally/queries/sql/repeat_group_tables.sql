@@ -15,4 +15,6 @@ FROM (
     WHERE submission_uuid IS NOT NULL AND json_type(value) = 'ARRAY'
 )
 WHERE json_type(item) = 'OBJECT'
-QUALIFY row_number() OVER (PARTITION BY form_id, group_name, parent_uuid, place ORDER BY started_at, batch_id, position) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY form_id, group_name, parent_uuid, place ORDER BY started_at, batch_id, position
+) = 1

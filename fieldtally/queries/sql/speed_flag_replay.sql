@@ -6,7 +6,8 @@ WITH timed AS (
 ),
 runs AS (
     SELECT DISTINCT
-        form_id, day, round(quantile_cont(duration_seconds, 0.1) OVER (PARTITION BY form_id ORDER BY day), 8) AS threshold
+        form_id, day,
+        round(quantile_cont(duration_seconds, 0.1) OVER (PARTITION BY form_id ORDER BY day), 8) AS threshold
     FROM timed
 )
 SELECT

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import percent, rounded_mean, total
 from fieldtally.functions.times import day_of
+from fieldtally.ingest.quotas import DEFAULT_WAVE
 from fieldtally.operators.joins import attach
 from fieldtally.operators.reshape import GRAIN, at_grains, date_spine, side_by_side, stack, top_rows, unpivot
 from fieldtally.quality.scores import FULL_MARKS
@@ -17,6 +18,8 @@ from fieldtally.reports.health import WEEK
 from fieldtally.reports.progress import STATUS_SPLIT, states_behind_quota
 from fieldtally.session import materialize
 
+NO_SUBMISSIONS = "No submissions yet"
+
 # The cards of the flag dashboard, each with the columns it groups by.
 FLAG_CARDS = {
     "total": (),
@@ -57,11 +60,12 @@ def executive_breakdowns(
         ("recent_flags", recent, "form_id", F.col("severity"), "flag_count"),
         ("daily_trend", daily, "submission_date", F.lit("submissions"), "total_submissions"),
     ]
+    point = ("chart", "label", "series")
     points = stack(
-        report.select(F.lit(chart), F.col(label).cast("string"), series, value).toDF("chart", "label", "series", "value")
+        report.select(F.lit(chart), F.col(label).cast("string"), series, value).toDF(*point, "value")
         for chart, report, label, series, value in lines
     )
-    return points.groupBy("chart", "label", "series").agg(total("value").alias("value"))
+    return points.groupBy(*point).agg(total("value").alias("value"))
 
 
 def portfolio_measures(projects: DataFrame, health: DataFrame, risks: DataFrame) -> DataFrame:
@@ -87,12 +91,13 @@ def qc_overview(flag_summary: DataFrame, as_of: datetime) -> DataFrame:
     `affected_submissions` adds up daily counts, so a submission counts once for each type, severity and day.
     """
     dimensions = ("form_id", "flag_date", "flag_type", "severity")
-    groups = (
-        F.struct(F.lit(card).alias("card"), *(F.when(F.lit(name in by), F.col(name)).alias(name) for name in dimensions))
-        for card, by in FLAG_CARDS.items()
-    )
+
+    def group_in(card: str) -> Column:
+        kept = (F.when(F.lit(name in FLAG_CARDS[card]), F.col(name)).alias(name) for name in dimensions)
+        return F.struct(F.lit(card).alias("card"), *kept)
+
     rows = flag_summary.select(
-        F.inline(F.array(*groups)),
+        F.inline(F.array(*map(group_in, FLAG_CARDS))),
         "flag_count",
         "affected_submissions",
         "rolling_7d_count",
@@ -127,7 +132,8 @@ def field_team_summary(scorecard: DataFrame) -> DataFrame:
 
 def top_enumerators(scorecard: DataFrame, count: int = 25) -> DataFrame:
     """The best scores across all projects; among equals, the busiest enumerators."""
-    return top_rows(scorecard, [F.desc("quality_score"), F.desc("total_submissions"), "form_id", "enumerator_id"], count)
+    order = [F.desc("quality_score"), F.desc("total_submissions"), "form_id", "enumerator_id"]
+    return top_rows(scorecard, order, count)
 
 
 def enumerators_needing_review(scorecard: DataFrame, count: int = 50) -> DataFrame:
@@ -156,7 +162,7 @@ def project_kpis(overview: DataFrame, quota: DataFrame, duplicates: DataFrame) -
         overview.select("form_id", "total_submissions", "executive_status", "total_qc_flags")
         .join(repeats, "form_id", "left")
         .join(progress, "form_id", "left")
-        .fillna(0, ["duplicate_count", "achieved_submissions", "quota_target", "remaining_to_quota", "states_behind_quota"])
+        .fillna(0, ["duplicate_count", *progress.drop("form_id", "achievement_rate_pct").columns])
     )
 
 
@@ -174,18 +180,18 @@ def project_detail_cards(
 
     A chart that would be empty gets a placeholder row, so that the dashboard says why instead of showing nothing.
     """
-    counts, no_submissions = ("total_submissions", "approved_submissions"), "No submissions yet"
+    counts = ("total_submissions", "approved_submissions")
     targeted = quota.where("has_quota").select("form_id", "state_name", "quota_target", "achieved_submissions")
     cards = {
         "quota": (targeted, "No quota loaded"),
-        "state": (achievements.groupBy("form_id", "state_name").sum(*counts), no_submissions),
-        "interviewer": (achievements.groupBy("form_id", "interviewer").sum(*counts), no_submissions),
+        "state": (achievements.groupBy("form_id", "state_name").sum(*counts), NO_SUBMISSIONS),
+        "interviewer": (achievements.groupBy("form_id", "interviewer").sum(*counts), NO_SUBMISSIONS),
         "daily": (daily.select("form_id", F.col("submission_date").cast("string"), *counts), day_of(as_of).isoformat()),
         "duplicates": (
             duplicates.select("form_id", "state_name", "submission_count", "duplicate_count"),
             "No duplicates found",
         ),
-        "scorecard": (scores.select("form_id", "enumerator_id", "total_submissions", "total_flags"), no_submissions),
+        "scorecard": (scores.select("form_id", "enumerator_id", "total_submissions", "total_flags"), NO_SUBMISSIONS),
         "flags": (flag_summary.select("form_id", "flag_type", "flag_count", "affected_submissions"), "No QC flags"),
     }
     rows = stack(
@@ -198,6 +204,24 @@ def project_detail_cards(
     return filled.select("form_id", "card", "label", "first_value", "second_value", "is_placeholder")
 
 
+def project_quota_table(forms: DataFrame, quota: DataFrame) -> DataFrame:
+    """The quota table of each project's dashboard, including states without a quota."""
+    counts = ["achieved_submissions", "approved_submissions"]
+    progress = ("achievement_rate_pct", "remaining_to_quota", "quota_status")
+    rows = quota.select("form_id", "state_name", "wave_name", "quota_target", *counts, *progress)
+    texts = {"state_name": "No quota or submissions yet", "wave_name": DEFAULT_WAVE, "quota_status": "no_data"}
+    placeholders = forms.select("form_id", *(F.lit(text).alias(name) for name, text in texts.items()))
+    return with_placeholders(rows, placeholders, ["form_id"]).fillna(0, counts)
+
+
+def project_state_table(forms: DataFrame, regional: DataFrame) -> DataFrame:
+    """The state performance table of each project's dashboard."""
+    placeholders = forms.select("form_id", F.lit(NO_SUBMISSIONS).alias("state_name"))
+    counts = ["total_submissions", "approved_submissions", "rejected_submissions", "rank_by_volume"]
+    rows = regional.drop("client_schema", "approval_band")
+    return with_placeholders(rows, placeholders, ["form_id"]).fillna(0, counts)
+
+
 def with_placeholders(rows: DataFrame, placeholders: DataFrame, slot: list[str]) -> DataFrame:
     """For each `slot` of `placeholders`, its `rows` or else the placeholder itself, told apart by `is_placeholder`."""
     shown = materialize(attach(rows, placeholders.select(*slot), slot, "left_semi"))

@@ -80,7 +80,9 @@ def sync_health(registry: DataFrame, sync_state: DataFrame, as_of: datetime, agr
     )
 
 
-def executive_overview(health: DataFrame, submissions: DataFrame, flags: DataFrame, versions: DataFrame, as_of: datetime) -> DataFrame:
+def executive_overview(
+    health: DataFrame, submissions: DataFrame, flags: DataFrame, versions: DataFrame, as_of: datetime
+) -> DataFrame:
     """One line per form in `health` on its volume, freshness, flags and schema versions, with an overall status."""
     volumes = submissions.groupBy("form_id").agg(F.count("*").alias("total_submissions"))
     flag_counts = {

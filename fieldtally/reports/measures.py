@@ -24,7 +24,9 @@ QUOTA_STATUS_SORT = {"behind": 1, "not_started": 2, "on_track": 3, "met": 4, "no
 MIXED_STATUS_SORT = 9
 
 
-def sliced(fact: DataFrame, projects: Collection[str] | None = None, states: Collection[str] | None = None) -> DataFrame:
+def sliced(
+    fact: DataFrame, projects: Collection[str] | None = None, states: Collection[str] | None = None
+) -> DataFrame:
     """Apply dashboard slicers: form ids and state keys. The state slicer has no effect on a fact without states."""
     if projects is not None:
         fact = fact.where(F.col("form_id").isin(list(projects)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import percent
-from fieldtally.functions.text import empty_to_null
+from fieldtally.functions.text import empty_to_null, title_case
 from fieldtally.ingest.quotas import DEFAULT_WAVE
 from fieldtally.operators.ordering import with_rank
 from fieldtally.operators.reshape import with_computed
@@ -41,8 +41,13 @@ def achievements_by_interviewer(harmonized: DataFrame) -> DataFrame:
     )
 
 
-def state_totals(harmonized: DataFrame) -> DataFrame:
-    """Status counts and first and latest day, per form and spelling of a state."""
+def state_totals(harmonized: DataFrame, merge_spellings: bool = False) -> DataFrame:
+    """Status counts and first and latest day per form and state.
+
+    Spellings that differ in case stay apart, and are each measured against the full quota, unless they are merged.
+    """
+    if merge_spellings:
+        harmonized = harmonized.withColumn("state_name", title_case("state_name"))
     return harmonized.groupBy(*_PROJECT, "state_name").agg(*status_counts(), *_date_range())
 
 
@@ -92,7 +97,8 @@ def states_behind_quota() -> Column:
 def state_approval(totals: DataFrame) -> DataFrame:
     """The verdicts and the approval rate of each state in `state_totals`."""
     rate = percent(F.col("approved_submissions"), F.col("total_submissions")).alias("approval_rate_pct")
-    return totals.select(*_PROJECT, "state_name", "total_submissions", "approved_submissions", "rejected_submissions", rate)
+    counts = ("total_submissions", "approved_submissions", "rejected_submissions")
+    return totals.select(*_PROJECT, "state_name", *counts, rate)
 
 
 def regional_performance(approval: DataFrame) -> DataFrame:

@@ -50,10 +50,14 @@ def approx_respondent_reach(harmonized: DataFrame, placeholders: Collection[str]
     return (
         at_grains(forms, project="form_id", client="client_schema")
         .groupBy(*GRAIN)
-        .agg(F.sum("interviews").alias("interviews"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"))
+        .agg(
+            F.sum("interviews").alias("interviews"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"),
+        )
     )
 
 
 def _identified(harmonized: DataFrame, placeholders: Collection[str]) -> DataFrame:
     respondent = F.col("respondent")
-    return with_computed(harmonized, respondent=respondent).where(respondent.isNotNull() & ~respondent.isin(*placeholders))
+    is_someone = respondent.isNotNull() & ~respondent.isin(*placeholders)
+    return with_computed(harmonized, respondent=respondent).where(is_someone)

@@ -171,7 +171,8 @@ def kpi_snapshot(quota: DataFrame, risks: DataFrame, as_of: datetime) -> DataFra
         F.count_distinct(project).alias("active_projects"),
         F.count_distinct(F.when(F.col("total_submissions") > 0, project)).alias("loaded_projects"),
         *(total(name).alias(name) for name in ("total_qc_flags", "critical_qc_flags", "high_qc_flags")),
-        *(total(name).alias(name) for name in ("duplicate_count", "enumerators_needing_review", "states_needing_review")),
+        total("duplicate_count").alias("duplicate_count"),
+        *(total(name).alias(name) for name in ("enumerators_needing_review", "states_needing_review")),
         F.zeroifnull(F.max("operational_risk_score")).alias("max_project_risk_score"),
         F.count_if(bands.is_high_risk("operational_risk_band")).alias("high_risk_projects"),
     )

@@ -92,7 +92,8 @@ class Warehouse:
 
     def replacements(self, **rows: DataFrame) -> Changes:
         """Put the rows into each named table, in the place of any stored rows with their keys."""
-        return Changes(replace={name: replace_rows(self.read(name), new, TABLES[name].key) for name, new in rows.items()})
+        merged = {name: replace_rows(self.read(name), new, TABLES[name].key) for name, new in rows.items()}
+        return Changes(replace=merged)
 
     def commit(self, *changes: Changes) -> None:
         """Write the changes. Readers see all of them or none."""
@@ -112,7 +113,7 @@ class Warehouse:
                 tables[name] = _Stored(schema, [part], extends_seed=self._seed_has(name))
 
         commit = {
-            "seed": self._seed.path if self._seed else None,
+            "seed": self._seed.uri() if self._seed else None,
             "tables": {name: asdict(stored) for name, stored in tables.items()},
         }
         self.root.create_text(_commit_file(self._version + 1), json.dumps(commit))
@@ -149,10 +150,11 @@ class Warehouse:
     def _read_stored(self, name: str) -> DataFrame:
         stored, folder = self._tables[name], self.root / f"tables/{name}"
         reader = self.spark.read.schema(self.schema(name))
+        parts = [f"{folder}/{part}" for part in stored.parts]
         if name in TABLES and TABLES[name].partition_by:
-            rows = reader.option("basePath", folder).parquet(*(f"{folder}/{part}" for part in stored.parts)).drop("part")
+            rows = reader.option("basePath", folder).parquet(*parts).drop("part")
         else:
-            rows = reader.parquet(*(f"{folder}/{part}" for part in stored.parts))
+            rows = reader.parquet(*parts)
         return self._read_seed(name).unionByName(rows) if stored.extends_seed else rows
 
     def _write(self, name: str, part: str, rows: DataFrame) -> dict:

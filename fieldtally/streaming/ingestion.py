@@ -66,7 +66,8 @@ def stream_quality_control(
     def load_and_check(arrivals: DataFrame) -> None:
         registry = warehouse.read("registered_forms")
         pulled, pushed = (arrivals.dropna(subset=feed).select(f"{feed}.*") for feed in ("pull", "push"))
-        deliveries = materialize(stack([feeds.pull_deliveries(pulled), feeds.push_deliveries(pushed, registry, secret)]))
+        both_feeds = feeds.pull_deliveries(pulled).unionByName(feeds.push_deliveries(pushed, registry, secret))
+        deliveries = materialize(both_feeds)
         load.load_deliveries(warehouse, deliveries)
 
         with_records = deliveries.where(F.size("elements") > 0).select("form_id").distinct()

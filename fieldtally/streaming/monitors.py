@@ -39,7 +39,8 @@ def update_daily_status(warehouse: Warehouse, batches: DataFrame) -> None:
     history = matching_rows(warehouse.read("status_history"), arrived, SUBMISSION_KEY)
     state = F.struct(*RECORD_ORDER, "submission_date", "review_status")
     counted = history.groupBy(*SUBMISSION_KEY).agg(F.max(state).alias("counted"))
-    newer = arrived.join(counted, list(SUBMISSION_KEY), "left").where(F.col("counted").isNull() | (state > F.col("counted")))
+    supersedes = F.col("counted").isNull() | (state > F.col("counted"))
+    newer = arrived.join(counted, list(SUBMISSION_KEY), "left").where(supersedes)
 
     moves = stack(
         [
@@ -62,7 +63,7 @@ def stream_phone_alerts(
     warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES, every: str | None = None
 ) -> None:
     """Keep `phone_alerts` current: one alert for each real phone number that a form meets twice in a day."""
-    run_stream(warehouse, "phone_alerts", submissions, lambda batch: update_phone_alerts(warehouse, batch, names), every)
+    run_stream(warehouse, "phone_alerts", submissions, lambda rows: update_phone_alerts(warehouse, rows, names), every)
 
 
 def update_phone_alerts(warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> None:

@@ -13,18 +13,21 @@ from pathlib import Path
 from random import Random
 
 from fieldtally.queries.snapshot import SAMPLE_SECRET
-from tests.support import SEED_TABLES, NOW, at, batch, form, request, signature, workbook, write_table
+from tests.support import NOW, SEED_TABLES, at, batch, form, request, signature, workbook, write_table
 
 DAY = 1440
 
 TIMES = (
     "Mar 5, 2026 1:02:03 PM", "Mar 5, 2026", "Mar 5, 2026 12:00:00 AM", "Mar 24, 2026 11:59:59 PM", "2026-03-05",
-    " 2026-03-05 13:02:03 ", "2026-03-06T00:30:00+01:00", "2026-03-05T13:32:03.300Z", "2026-03-25", "1969-12-31 23:59:59",
-    "2026-03-31T23:50:00Z", "2026-04-02T08:00:00-05:30", "2026-02-30", "Feb 30, 2026", "05/03/2026", "2026-3-5", "",
+    " 2026-03-05 13:02:03 ", "2026-03-06T00:30:00+01:00", "2026-03-05T13:32:03.300Z", "2026-03-25",
+    "1969-12-31 23:59:59", "2026-03-31T23:50:00Z", "2026-04-02T08:00:00-05:30",
+    "2026-02-30", "Feb 30, 2026", "05/03/2026", "2026-3-5", "",
 )
 NUMBERS = ("0", "1", "2", "5", " 18 ", "30", "31", "+17.5", "99", "-99", "007", "1,200", "NaN", "1e3", "5.", "n/a", "")
 PHONES = ("0999111222", "0999111222", "0999-111-222", " 0999333444", "+999555", "0", " NONE ", "08000000000", "x", "")
-STATES = ("Alder", "alder", " ALDER ", "Ömra-del o'sur", "ömra-DEL O'SUR", "Two  Words", "two\twords", "unknown", " ", "")
+STATES = (
+    "Alder", "alder", " ALDER ", "Ömra-del o'sur", "ömra-DEL O'SUR", "Two  Words", "two\twords", "unknown", " ", "",
+)
 PEOPLE = ("Ada", "ada ", "Émile", "abcde", "Unknown", "n/a", "Zoë 🙂 Long-Name", "  ", "")
 KEYS = ("hot", "hot", "hot", "e1", " e1", "E2", "Unknown", "")
 IDS = ("r1", "r1", "R1", " r2", "r3", "r4", "r5", "r6", "")
@@ -104,7 +107,8 @@ def _submissions(random: Random) -> list[dict]:
         rows["big_form", f"home{number}"] = home | {"income": "123456789012345.5" if number == 0 else None}
     rows["big_form", "home without a point"] = {"enumerator_id": "at home"}
     for link in range(40):
-        rows["big_form", f"chain{link}"] = {"phone": f"0999{link // 2 * 37 % 101:04}", "household_id": f"c{(link + 1) // 2}"}
+        phone, household = f"0999{link // 2 * 37 % 101:04}", f"c{(link + 1) // 2}"
+        rows["big_form", f"chain{link}"] = {"phone": phone, "household_id": household}
     return [{"form_id": form_id, "submission_uuid": key, **row} for (form_id, key), row in rows.items()]
 
 
@@ -118,7 +122,8 @@ def _element(random: Random):
         "crew-list": [item],
         "age": random.choice([41, True, "41", ["41"]]),
     }
-    unusual = {"q1.other": "a b", "Roof `Type`": "tin", "año 🙂": 1, 'say "hi"\\': "x", "form_id": "no", "Updated_At": "no"}
+    unusual = {"q1.other": "a b", "Roof `Type`": "tin", "año 🙂": 1, 'say "hi"\\': "x"}
+    unusual |= {"form_id": "reserved", "Updated_At": "reserved"}
     common = ("SubmissionDate", "submission_date", "starttime", "members", "crew-list", "age")
     record = {name: value for name, value in fields.items() if random.random() < (0.6 if name in common else 0.2)}
     record |= {name: value for name, value in unusual.items() if random.random() < 0.05}
@@ -134,7 +139,10 @@ def _body(random: Random) -> str:
 
 def _batches(random: Random) -> list[tuple]:
     forms, statuses = [*FORMS, "no_rows", "never seen"], [200] * 12 + [500, None]
-    rows = [batch(n, random.randrange(8), _body(random), random.choice(forms), random.choice(statuses)) for n in range(90)]
+    rows = [
+        batch(number, random.randrange(8), _body(random), random.choice(forms), random.choice(statuses))
+        for number in range(90)
+    ]
     return [*rows, batch(90, 0, None, "big_form")]
 
 
@@ -157,7 +165,8 @@ def _requests(random: Random) -> list[dict]:
 
 def _files(random: Random) -> list[tuple]:
     delimited = [
-        b"a,b\n1,2\n1,2\n", b"\xef\xbb\xbf a ,\xc3\xa9 b\t,c\r\n007,NA\r\n\r\n,,\r\n", b'a,b\n"x\ny","say ""hi"""', b"a,a\n1,2\n",
+        b"a,b\n1,2\n1,2\n", b"\xef\xbb\xbf a ,\xc3\xa9 b\t,c\r\n007,NA\r\n\r\n,,\r\n",
+        b'a,b\n"x\ny","say ""hi"""', b"a,a\n1,2\n",
         b"a\tb\n1\t\n", b"\n\na,b\n \n", b"a,b\n", b"", b"a\n1\n", b"a,b\n1,2,3\n", b'a,b\n1,"2\n', b"a,b\n\xff,2\n",
     ]
     sheets = [
@@ -208,11 +217,10 @@ def _frame_file(random: Random) -> bytes:
 
 
 def _registry_file(random: Random) -> bytes:
-    entries = ["Acme & Co.", {}, {"active": False}, {"active": "false", "client": "", "schema": "_A__b_"}, {"client": "Zoë"}]
-    pairs = (
-        (_mostly(random, ["big_form", "closed", "_New Form.2_", "é1"], ["--"]), _mostly(random, entries, [5, None, "é", [""]]))
-        for _ in range(random.randrange(4))
-    )
+    forms = ["big_form", "closed", "_New Form.2_", "é1"], ["--"]
+    settings = [{}, {"active": False}, {"active": "false", "client": "", "schema": "_A__b_"}, {"client": "Zoë"}]
+    entries = ["Acme & Co.", *settings], [5, None, "é", [""]]
+    pairs = ((_mostly(random, *forms), _mostly(random, *entries)) for _ in range(random.randrange(4)))
     text = "{" + ", ".join(f"{json.dumps(name)}: {json.dumps(entry)}" for name, entry in pairs) + "}"
     return random.choice([text] * 12 + [text[:-1], text + "}", f"[{text}]", "null", "{'a': 'b'}"]).encode()
 
@@ -224,7 +232,8 @@ def _flags(random: Random, stored: list[dict]) -> list[tuple]:
     for number in range(200):
         row = random.choice([stored[0], random.choice(stored), random.choice(stored)])
         key = _mostly(random, [row["submission_uuid"]], ["orphan"])
-        owner = _mostly(random, ["client_acme"], ["client_old"]), _mostly(random, [row["form_id"]], ["no_rows", "gone_form"])
+        client = _mostly(random, ["client_acme"], ["client_old"])
+        owner = client, _mostly(random, [row["form_id"]], ["no_rows", "gone_form"])
         verdict = random.choice(kinds), random.choice(["critical", "high", "medium", "low", "low"])
         flags.append((number, key, *owner, *verdict, random.choice(['{"field": "age"}', "{}"]), random.choice(times)))
     return flags
@@ -269,7 +278,9 @@ def _control_tables(random: Random) -> dict[str, list]:
         "state_quotas": [
             (form_id, client, state, wave, random.choice([0, 5, 10, 20, 160]), random.random() < 0.85, notes, NOW, NOW)
             for form_id in ("big_form", "coded", "closed", "end_only", "quota_only")
-            for client, wave, notes in [("client_acme", "w1", ""), ("client_acme", "w2", "late"), ("client_old", "w1", None)]
+            for client, wave, notes in [
+                ("client_acme", "w1", ""), ("client_acme", "w2", "late"), ("client_old", "w1", None),
+            ]
             for state in random.sample([*STATES, "No quota loaded"], 4)
         ],
         "gps_boundaries": [("Alder", "1", *box), ("Birch", "1", *box), ("Ömra-del o'sur", "2", *box)],

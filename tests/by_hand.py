@@ -26,7 +26,8 @@ def schema_fingerprints(db) -> list[dict]:
     fingerprints = []
     for row in _accepted_batches(db):
         names = sorted({name for element in json.loads(row["body"]) if isinstance(element, dict) for name in element})
-        fingerprints.append(_pick(row, "batch_id", "form_id") | {"column_manifest": names, "version_hash": _hash(names)})
+        fingerprint = {"column_manifest": names, "version_hash": _hash(names)}
+        fingerprints.append(_pick(row, "batch_id", "form_id") | fingerprint)
     return fingerprints
 
 
@@ -41,7 +42,8 @@ def schema_drift_log(db) -> list[dict]:
             current[row["form_id"]] = _hash(names | known), names | known
             events.append(
                 _pick(row, "batch_id", "form_id")
-                | {"event": "extended" if old_hash else "baseline", "old_hash": old_hash, "new_hash": _hash(names | known)}
+                | {"event": "extended" if old_hash else "baseline"}
+                | {"old_hash": old_hash, "new_hash": _hash(names | known)}
                 | {"added_columns": sorted(names - known), "omitted_columns": sorted(known - names)}
             )
     return events
@@ -81,7 +83,8 @@ def workbook_upload_cells(db) -> list[dict]:
 def raw_archive(db) -> list[dict]:
     clients = {row["form_id"]: row["client"] for row in fetch(db, "FROM registered_forms")}
     pushes = fetch(db, f"FROM ({load_sql('push_outcomes')}) WHERE outcome = 'accepted'")
-    payloads = [("pull", b["batch_id"], b["form_id"], b["started_at"], b["body"].encode()) for b in _accepted_batches(db)]
+    pulls = _accepted_batches(db)
+    payloads = [("pull", b["batch_id"], b["form_id"], b["started_at"], b["body"].encode()) for b in pulls]
     payloads += [("push", r["request_id"], r["form_id"], r["received_at"], r["body"]) for r in pushes]
     payloads += [
         ("upload", f["file_id"], "uploads", f["landed_at"], f["content"]) for f in _delimited_uploads(db) if f["rows"]
@@ -198,7 +201,8 @@ def nightly_run(db) -> list[dict]:
     db.register("merged", pa.Table.from_pylist(merged, schema))
     db.execute("CREATE OR REPLACE VIEW submissions AS FROM merged")
     db.execute(f"CREATE TABLE findings AS {load_sql('quality_control_run')}")
-    db.execute("CREATE TABLE log AS FROM qc_flags UNION ALL BY NAME SELECT *, unnest(range(flag_count)) AS flag_id FROM findings")
+    single_flags = "SELECT *, unnest(range(flag_count)) AS flag_id FROM findings"
+    db.execute(f"CREATE TABLE log AS FROM qc_flags UNION ALL BY NAME {single_flags}")
     db.execute("CREATE OR REPLACE VIEW qc_flags AS FROM log")
 
     def per_form(figure: str, table: str) -> dict:
@@ -246,7 +250,7 @@ def _files(db, folder: str, ending: str = "") -> list[dict]:
 def _read_delimited(content: bytes, delimiter: str = ",") -> list[list[str]] | None:
     """The header and the padded rows, or None if the file is unreadable."""
     try:
-        text = content.decode().removeprefix("﻿") + "\n"
+        text = content.decode().removeprefix("\N{BYTE ORDER MARK}") + "\n"
     except UnicodeDecodeError:
         return None
     value = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!")([^{delimiter}\r\n]*))({delimiter}|\r?\n)')

@@ -38,7 +38,8 @@ def at(minutes: float) -> datetime:
 def arrow(schema: str, rows: list) -> pa.Table:
     """A table from tuples, or from dicts in which missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

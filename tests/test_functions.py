@@ -65,7 +65,8 @@ def test_times_are_read_in_utc_whatever_the_session_zone(strained_spark):
         "2026-09-27 02:30:00": datetime(2026, 9, 27, 2, 30, tzinfo=UTC),
         "2026-05-05T00:30:00.25+01:00": datetime(2026, 5, 4, 23, 30, 0, 250_000, tzinfo=UTC),
     }
-    junk = ["05/05/2026", "2026-02-30", "Feb 30, 2026", "May 5, 2026 13:00:00 PM", "2026-05-05 10:00", "2026", "now", None]
+    junk = ["05/05/2026", "2026-02-30", "Feb 30, 2026", "May 5, 2026 13:00:00 PM", "2026-05-05 10:00", "2026", "now"]
+    cases[None] = None
     assert_maps(strained_spark, times.as_time, cases | dict.fromkeys(junk))
 
 
@@ -101,7 +102,8 @@ def test_url_parts_need_no_scheme(spark):
         "a.example?size=": ["a.example", "", None],
         "photo.jpg": ["photo.jpg", "photo.jpg", None],
     }
-    assert_maps(spark, lambda url: F.array(urls.url_host(url), urls.url_path(url), urls.url_parameter(url, "size")), cases)
+    parts = urls.url_host, urls.url_path, lambda url: urls.url_parameter(url, "size")
+    assert_maps(spark, lambda url: F.array(*(part(url) for part in parts)), cases)
 
 
 def test_haversine_handles_short_hops_antipodes_and_nulls(spark):

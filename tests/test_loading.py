@@ -76,12 +76,14 @@ def test_a_late_batch_still_yields_the_current_schema(loaded):
     current = dict(rows_of(latest_versions(loaded.read("form_versions")), "form_id", "column_manifest"))
     assert current["f"] == ["KEY", "age", "kids", "q1.x", "review_status", "roof"]
     audited = rows_of(loaded.read("audit_log"), "source_id", "detail")
-    assert [(batch_id, json.loads(detail)["added_columns"]) for batch_id, detail in audited] == [(2, ["q1.x"]), (5, ["roof"])]
+    added = {batch_id: json.loads(detail)["added_columns"] for batch_id, detail in audited}
+    assert len(audited) == 2 and added == {2: ["q1.x"], 5: ["roof"]}
 
 
 def test_payloads_are_archived_or_quarantined_unchanged(loaded):
     bodies = {row[0]: row[-1].encode() for row in FIRST_RUN + LATE}
-    assert rows_of(loaded.read("dead_letters"), "reason", "status", "payload") == [("malformed", "pending", bodies.pop(3))]
+    letters = rows_of(loaded.read("dead_letters"), "reason", "status", "payload")
+    assert letters == [("malformed", "pending", bodies.pop(3))]
     assert dict(rows_of(loaded.read("raw_archive"), "source_id", "payload")) == bodies
     folders = {path.parts[-4:-1] for path in Path(loaded.root / "tables/raw_archive").rglob("*.parquet")}
     assert folders == {
@@ -105,7 +107,12 @@ def test_compaction_changes_no_row(loaded):
 
 @pytest.mark.parametrize(
     ("overlap", "statuses", "expected"),
-    [(10, "Approved, x", ["edge"]), (10, "*", ["edge", "undated"]), (11, ["all"], ["edge", "old", "undated"]), (0, "", ["undated"])],
+    [
+        (10, "Approved, x", ["edge"]),
+        (10, "*", ["edge", "undated"]),
+        (11, ["all"], ["edge", "old", "undated"]),
+        (0, "", ["undated"]),
+    ],
 )
 def test_incremental_slices_take_an_overlap_and_statuses(spark, overlap, statuses, expected):
     body = [
@@ -114,7 +121,8 @@ def test_incremental_slices_take_an_overlap_and_statuses(spark, overlap, statuse
         {"KEY": "undated"},
     ]
     deliveries = feeds.pull_deliveries(frame(spark, "pull_batches", [batch(1, 0, body)]))
-    due = feeds.incremental_slice(deliveries, frame(spark, "sync_state", [("f", at(0), "success", at(0))]), overlap, statuses)
+    cursors = frame(spark, "sync_state", [("f", at(0), "success", at(0))])
+    due = feeds.incremental_slice(deliveries, cursors, overlap, statuses)
     assert rows_of(due, "submission_uuid") == expected
 
 
@@ -130,18 +138,22 @@ def files(spark, folder: str, contents: dict[int, bytes], name: str = "file.csv"
 
 def test_a_bad_row_rejects_its_quota_file_and_is_named(spark, warehouse):
     header = b"form_id,state_name,quota_target\n"
-    contents = {1: header + b"f,A,1", 2: header + b"f,A,2", 3: header + b"f,A,3\ng,A,3\nf,,3", 4: header + b'"', 5: header + b"f,A,-1"}
+    rows = {1: b"f,A,1", 2: b"f,A,2", 3: b"f,A,3\ng,A,3\nf,,3", 4: b'"', 5: b"f,A,-1"}
+    contents = {file_id: header + text for file_id, text in rows.items()}
     for _ in range(2):
         rejected = imports.import_quotas(warehouse, files(spark, "quotas", contents))
-        assert rows_of(warehouse.read("state_quotas")) == [("f", "client_acme", "A", "default", 2, True, None, at(1), at(2))]
+        quotas = rows_of(warehouse.read("state_quotas"))
+        assert quotas == [("f", "client_acme", "A", "default", 2, True, None, at(1), at(2))]
     reasons = [(3, 2, "missing_client_schema"), (4, None, "unreadable"), (5, 1, "bad_quota_target")]
     for listing in (rejected, warehouse.read("rejected_files")):
         assert rows_of(listing, "file_id", "row_no", "reason") == reasons
 
 
 def test_freshness_rules_follow_the_registry_and_a_new_form_reads_as_empty(spark, warehouse):
-    imports.sync_registry(warehouse, files(spark, "registry", {1: b'{"f": {"active": false}, "New Form": "Acme & Co."}'}))
-    forms = rows_of(warehouse.read("registered_forms"), "form_id", "table_name", "client", "coded_states", "registered_at")
+    content = b'{"f": {"active": false}, "New Form": "Acme & Co."}'
+    imports.sync_registry(warehouse, files(spark, "registry", {1: content}))
+    registry = warehouse.read("registered_forms")
+    forms = rows_of(registry, "form_id", "table_name", "client", "coded_states", "registered_at")
     assert forms == [("New Form", "new_form", "acme_co", False, at(1)), ("f", "f", "client_f", True, at(0))]
     assert rows_of(warehouse.read("freshness_rules")) == [("New Form", 1440, 1800)]
     assert form_table(read_submissions(warehouse), "New Form").isEmpty()

@@ -29,7 +29,10 @@ def night(spark, tmp_path_factory) -> Warehouse:
     seed = write_tables(
         folder / "seed",
         registered_forms=[form("f"), form("quiet")],
-        submissions=[{"form_id": "f", "submission_uuid": "a", **CALL}, {"form_id": "unlisted", "submission_uuid": "a", "age": "5"}],
+        submissions=[
+            {"form_id": "f", "submission_uuid": "a", **CALL},
+            {"form_id": "unlisted", "submission_uuid": "a", "age": "5"},
+        ],
         pull_batches=[batch(1, 0, [{"KEY": "b", "review_status": "rejected", **CALL}, {"KEY": "c", **CALL}])],
         qc_flags=[OLD_FLAG],
         size_history=[(1, "forms", date(2026, 3, 1), 100), (2, "forms", date(2026, 3, 2), 111)],
@@ -52,7 +55,8 @@ def night(spark, tmp_path_factory) -> Warehouse:
 
 def test_restarts_add_no_flag_twice_and_leave_old_flags_alone(night):
     assert rows_of(night.read("qc_flags").where("flag_id = 7")) == [OLD_FLAG]
-    assert rows_of(night.read("qc_flags").where("flag_id > 7"), "flag_id", "submission_uuid", "flag_type", "flag_count", "flagged_at") == [
+    added = night.read("qc_flags").where("flag_id > 7")
+    assert rows_of(added, "flag_id", "submission_uuid", "flag_type", "flag_count", "flagged_at") == [
         (8, "b", "console_rejected", 1, NOW),
         (9, "b", "duplicate_phone", 2, NOW),
         (10, "c", "duplicate_phone", 2, NOW),
@@ -61,7 +65,8 @@ def test_restarts_add_no_flag_twice_and_leave_old_flags_alone(night):
 
 def test_flags_carry_their_evidence(night):
     (detail,) = rows_of(night.read("qc_flags").where("flag_id = 9"), "detail")
-    assert json.loads(detail) == {"phone": "0999111222", "submission_day": "2026-03-05", "match_count": 2, "matched_uuid": "a"}
+    shared = {"phone": "0999111222", "submission_day": "2026-03-05"}
+    assert json.loads(detail) == shared | {"match_count": 2, "matched_uuid": "a"}
 
 
 def test_scores_and_reports_count_every_match_as_a_flag(night):
@@ -82,7 +87,8 @@ def test_a_run_for_one_form_leaves_the_others_alone(night):
 
 
 def test_chosen_reports_are_rebuilt_with_what_they_depend_on(night):
-    assert reports.build_reports(night, NOW, ["regional_performance"]) == ["achievements_by_interviewer", "regional_performance"]
+    built = reports.build_reports(night, NOW, ["regional_performance"])
+    assert built == ["achievements_by_interviewer", "regional_performance"]
     assert rows_of(night.read("regional_performance"), "state_name", "total_submissions") == [("Alder", 3)]
     with pytest.raises(ValueError, match="unknown report"):
         reports.build_reports(night, NOW, ["weather"])
@@ -109,7 +115,11 @@ def test_the_catalog_needs_every_table_and_notes_missing_quotas(night):
     catalog = night.read("catalog")
     assert rows_of(catalog.dropna(subset="note").select("table_name").distinct()) == ["fact_state_quota"]
     described = rows_of(catalog.where("table_name = 'dim_state'"), "position", "column_name", "data_type", "row_count")
-    assert described == [(1, "state_key", "string", 1), (2, "state_name", "string", 1), (3, "is_real_state", "boolean", 1)]
+    assert described == [
+        (1, "state_key", "string", 1),
+        (2, "state_name", "string", 1),
+        (3, "is_real_state", "boolean", 1),
+    ]
 
 
 def test_measures_take_the_callers_grouping_and_slicers(night):

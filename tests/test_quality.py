@@ -36,7 +36,8 @@ def test_a_replayed_flag_stays_when_the_threshold_falls(spark):
 
 def test_five_interviews_in_one_spot_flag_all_of_an_enumerators_work(spark):
     spot = {"latitude": "10", "longitude": "5"}
-    rows = submissions(spark, *[{"deviceid": "five", **spot}] * 5, {"deviceid": "five"}, *[{"deviceid": "four", **spot}] * 4)
+    five, four = [{"deviceid": "five", **spot}] * 5, [{"deviceid": "four", **spot}] * 4
+    rows = submissions(spark, *five, {"deviceid": "five"}, *four)
     assert rows_of(locations.flag_clustered_enumerators(rows), "enumerator_id", "located_count") == [("five", 5)] * 6
 
 
@@ -59,7 +60,8 @@ def test_scores_weigh_severities_and_stop_at_zero(spark):
     flags += [own | {KEY: "u2", "severity": "high", "client_schema": "client_before"}]
     rows = submissions(spark, {"username": "each"}, {"username": "many"}, {"username": "clean"})
     scores = score_enumerators(rows, frame(spark, "registered_forms", [form("f")]), frame(spark, "qc_flags", flags))
-    assert rows_of(scores, "enumerator_id", "total_flags", "quality_score") == [("clean", 0, 100), ("each", 4, 83), ("many", 11, 0)]
+    expected = [("clean", 0, 100), ("each", 4, 83), ("many", 11, 0)]
+    assert rows_of(scores, "enumerator_id", "total_flags", "quality_score") == expected
 
 
 @pytest.fixture(scope="module")
@@ -73,13 +75,14 @@ def risks(history):
 
 
 def area_under_roc(scores, labels) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 def test_held_out_risks_are_calibrated_and_beat_ranking_by_duration(history, risks):
     seconds = F.col("duration_seconds").try_cast("double").alias("seconds")
-    held_out = risks.where("split = 'holdout'").join(history.select("form_id", KEY, seconds), ["form_id", KEY]).toPandas()
+    durations = history.select("form_id", KEY, seconds)
+    held_out = risks.where("split = 'holdout'").join(durations, ["form_id", KEY]).toPandas()
     assert held_out.label.value_counts().min() >= 200
     assert held_out.risk.mean() == pytest.approx(held_out.label.mean(), abs=0.03)
     by_duration = area_under_roc(-held_out.seconds.fillna(float("inf")), held_out.label)

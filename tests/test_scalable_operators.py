@@ -60,7 +60,9 @@ def test_rows_are_numbered_without_a_group(skewed):
     assert rows_of(with_row_number(skewed, [], ["id"], "number"), "id", "number") == [(n, n + 1) for n in range(300)]
 
 
-@pytest.mark.parametrize(("operator", "shift", "name"), [(with_previous, F.lag, "previous"), (with_next, F.lead, "next")])
+@pytest.mark.parametrize(
+    ("operator", "shift", "name"), [(with_previous, F.lag, "previous"), (with_next, F.lead, "next")]
+)
 def test_neighbours_are_found_across_slices(skewed, operator, shift, name):
     expected = skewed.withColumn(name, shift(F.struct("amount")).over(Window.partitionBy("team").orderBy("day", "id")))
     assert_same_rows(operator(skewed, ["team"], ["day", "id"], ["amount"]), expected)

@@ -26,7 +26,8 @@ def test_delimited_text_stays_as_typed():
 
 
 @pytest.mark.parametrize(
-    ("content", "extension"), [(b'a,b\n1,"2\n', "csv"), (b"a,b\n1,2,3", "csv"), (b"a,b\n\xff,2", "csv"), (b"PK", "xlsx")]
+    ("content", "extension"),
+    [(b'a,b\n1,"2\n', "csv"), (b"a,b\n1,2,3", "csv"), (b"a,b\n\xff,2", "csv"), (b"PK", "xlsx")],
 )
 def test_broken_files_are_unreadable(content, extension):
     assert decode(content, extension) == {"error": "unreadable"}
@@ -83,7 +84,8 @@ def test_exports_may_be_arrays_or_lines(spark, tmp_path):
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "seed", frame_files=[(1, "loaded", 1)]))
+    seed = write_tables(tmp_path / "seed", frame_files=[(1, "loaded", 1)])
+    return Warehouse(spark, str(tmp_path / "warehouse"), seed)
 
 
 def verdicts(spark, *ids: int):

@@ -99,7 +99,8 @@ def test_checks_follow_a_load_even_after_a_stop_in_between(spark, tmp_path: Path
     seed = write_tables(tmp_path / "seed", registered_forms=[form("f"), form("quiet")], submissions=[untouched])
     pulled = batch(1, 0, [{"KEY": "a", "review_status": "approved"}, {"KEY": "b", "review_status": "approved"}])
     write_table(tmp_path / "pull_batches.parquet", "pull_batches", [pulled])
-    write_table(tmp_path / "push_requests.parquet", "push_requests", [request(1, 5, {"KEY": "a", "review_status": "rejected"})])
+    pushed = request(1, 5, {"KEY": "a", "review_status": "rejected"})
+    write_table(tmp_path / "push_requests.parquet", "push_requests", [pushed])
 
     def run(warehouse: Warehouse) -> Warehouse:
         feeds = (stream_table(spark, str(tmp_path), table) for table in ("pull_batches", "push_requests"))

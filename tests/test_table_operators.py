@@ -49,13 +49,17 @@ def test_a_long_history_is_not_shuffled_to_check_a_small_batch(spark, capsys):
 
 
 def test_one_row_per_key(marks):
-    assert rows_of(merge.latest_rows(marks, ["team"], ["mark"], F.count("*"))) == [("x", 1, 3), ("y", 5, 2), ("z", None, 1)]
+    counted = merge.latest_rows(marks, ["team"], ["mark"], F.count("*"))
+    assert rows_of(counted) == [("x", 1, 3), ("y", 5, 2), ("z", None, 1)]
     assert rows_of(merge.earliest_rows(marks, ["team"], ["mark"])) == [("x", None), ("y", 1), ("z", None)]
     assert rows_of(reshape.first_rows(marks, ["team"], [F.desc("mark")])) == [("x", 1), ("y", 5), ("z", None)]
 
 
 def test_union_keeps_first_spellings_and_types_unless_told_otherwise(spark):
-    frames = {"one": frame(spark, "Id int, n int, x int", [(1, 2, 0)]), "two": frame(spark, "ID string, m int", [("3", 4)])}
+    frames = {
+        "one": frame(spark, "Id int, n int, x int", [(1, 2, 0)]),
+        "two": frame(spark, "ID string, m int", [("3", 4)]),
+    }
     united = reshape.union_relations(frames, exclude=["X"], types={"N": "string"})
     assert united.dtypes == [("source", "string"), ("Id", "int"), ("n", "string"), ("m", "int")]
     assert rows_of(united) == [("one", 1, "2", None), ("two", 3, None, 4)]
@@ -63,7 +67,8 @@ def test_union_keeps_first_spellings_and_types_unless_told_otherwise(spark):
 
 
 def test_pivot_takes_any_comparison_and_aggregate(marks):
-    reached = reshape.pivot(marks, ["team"], "mark", [1, 5], matches=lambda a, b: a >= b, aggregate=F.bool_or, prefix="min_")
+    options = {"matches": lambda mark, least: mark >= least, "aggregate": F.bool_or, "prefix": "min_"}
+    reached = reshape.pivot(marks, ["team"], "mark", [1, 5], **options)
     assert rows_of(reached, "team", "min_1", "min_5") == [("x", True, False), ("y", True, True), ("z", None, None)]
 
 
@@ -97,12 +102,16 @@ def test_an_absurdly_wide_schema_is_refused(spark):
 def test_a_form_asks_a_question_if_any_row_answers_it(spark):
     questions = Questions(submissions(spark, {"A": "", "b": "1"}, {"b": " 2 "}, {"form_id": "g", "b": "3"}))
     names = ["absent", "a", "B"]
-    rows = questions.with_layout(names).select("submission_uuid", questions.first_asked(names), questions.first_answered(names))
+    choices = questions.first_asked(names), questions.first_answered(names)
+    rows = questions.with_layout(names).select("submission_uuid", *choices)
     assert rows_of(rows) == [("u0", "", "1"), ("u1", None, "2"), ("u2", "3", "3")]
 
 
 def test_separate_form_tables_stack_into_text_answers(spark):
-    tables = {"f": frame(spark, "KEY string, Age int", [("k", 7)]), "g": frame(spark, "submission_uuid string", [("u",)])}
+    tables = {
+        "f": frame(spark, "KEY string, Age int", [("k", 7)]),
+        "g": frame(spark, "submission_uuid string", [("u",)]),
+    }
     assert rows_of(stack_forms(tables)) == [("f", "k", None, None, "7"), ("g", "u", None, None, None)]
 
 
@@ -142,7 +151,8 @@ def test_an_empty_table_has_no_value_but_is_not_stale(marks):
 def test_tables_are_compared_with_a_missing_side_counting_as_zero(spark, marks):
     other = frame(spark, "team string, mark int", [("x", 1), ("x", None), ("y", 1), ("y", 5), ("w", 9)])
     assert rows_of(validation.equal_rowcount(marks, other, ["team"]), "team") == ["w", "x", "z"]
-    assert rows_of(validation.fewer_rows_than(marks, other, ["team"]), "team", "excess") == [("x", 1), ("y", 1), ("z", 1)]
+    too_many = validation.fewer_rows_than(marks, other, ["team"])
+    assert rows_of(too_many, "team", "excess") == [("x", 1), ("y", 1), ("z", 1)]
     assert rows_of(validation.cardinality_equality(marks, other, ["mark"])) == [(None, 2, 1), (1, 3, 2), (9, 0, 1)]
     assert rows_of(validation.equality(marks, other, ["team", "mark"])) == [("w", 9, "right"), ("z", None, "left")]
     assert rows_of(validation.relationships(other, marks, ["mark"])) == [(9, 1)]
