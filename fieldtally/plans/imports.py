@@ -18,6 +18,8 @@ from fieldtally.sources.warehouse import Changes, Warehouse
 def load_uploads(warehouse: Warehouse, files: DataFrame, extensions: Collection[str] = uploads.SUPPORTED) -> DataFrame:
     """Archive and load the new valid uploads, set the others aside, and audit all. Returns the decoded new files."""
     decoded = materialize(uploads.validate_uploads(warehouse.unseen("upload_files", files), extensions))
+    if decoded.isEmpty():
+        return decoded
     appended = {
         "upload_files": decoded,
         "upload_rows": uploads.upload_rows(decoded, warehouse.read("upload_files")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     if fresh.isEmpty():
         return
     steps = (form_changes, schema_changes, repeat_changes, archive_changes, dead_letter_changes, cursor_changes)
-    planned = concurrently(warehouse.spark, {step.__name__: lambda step=step: step(warehouse, fresh) for step in steps})
+    planned = concurrently(warehouse.spark, {step.__name__: partial(step, warehouse, fresh) for step in steps})
     warehouse.commit(*planned.values())
 
 

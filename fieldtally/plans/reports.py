@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
-from fieldtally.functions.text import quoted
-from fieldtally.ingest.form_tables import answer_columns
-from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import stack
 from fieldtally.operators.validation import accepted_values, not_null
 from fieldtally.quality.data_tests import TableTests, failed_tests
-from fieldtally.reports.harmonize import with_clean_status
 from fieldtally.reports.measures import QUOTA_STATUS_SORT
 from fieldtally.reports.model import Reports
 from fieldtally.settings import FIELD_NAMES, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY
-from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -125,19 +120,6 @@ def key_report(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> DataFram
     return stack(map(keys_of, names))
 
 
-def create_form_views(warehouse: Warehouse) -> None:
-    """Offer each registered form to SQL as `raw_<table name>` and `clean_<table name>`, with only its questions."""
-    submissions = read_submissions(warehouse)
-    questions, names = Questions(submissions), answer_columns(submissions)
-    unasked = F.array_compact(F.array(*(F.when(~questions.asks_any([name]).eqNullSafe(True), name) for name in names)))
-    forms = warehouse.read("registered_forms").join(questions.layout(names), "form_id", "left")
-    layers = {"raw": submissions, "clean": with_clean_status(submissions)}
-    for form_id, table_name, hidden in forms.select("form_id", "table_name", unasked).toLocalIterator():
-        of_form = F.col("form_id") == form_id
-        for layer, rows in layers.items():
-            rows.where(of_form).drop(*hidden).createOrReplaceTempView(quoted(f"{layer}_{table_name}"))
-
-
 def _with_dependencies(names: Iterable[str]) -> list[str]:
     ordered: list[str] = []
     for name in names:

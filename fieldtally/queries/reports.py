@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.plans import nightly, publish
-from fieldtally.plans.reports import build_reports, create_form_views, key_report
+from fieldtally.plans.reports import build_reports, key_report
+from fieldtally.plans.views import create_form_views
 from fieldtally.queries.snapshot import report_time, reports
 from fieldtally.reports import respondents
 from fieldtally.sources.warehouse import Warehouse

@@ -30,7 +30,7 @@ def harmonize(
     rows = attach(submissions, forms.join(layout, "form_id"), ["form_id"], bounded_by=forms)
 
     is_coded = F.col("_form.coded_states") & questions.asks_any([names.state_code])
-    code = F.when(is_coded, F.ltrim(clean(questions[names.state_code]), F.lit("0")))
+    code = F.when(is_coded, F.regexp_replace(clean(questions[names.state_code]), "^0+", ""))
     code_list = boundaries.groupBy(F.col("state_code").alias("_code")).agg(F.min("region").alias("_decoded"))
     rows = attach(rows.withColumn("_code", code), code_list, ["_code"], "left")
 

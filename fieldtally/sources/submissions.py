@@ -20,6 +20,11 @@ def read_submissions(warehouse: Warehouse) -> DataFrame:
     return replace_rows(base, warehouse.read("submission_changes"), SUBMISSION_KEY)
 
 
+def read_current(warehouse: Warehouse, name: str) -> DataFrame:
+    """Any table as its users should see it, which for `submissions` includes the changes."""
+    return read_submissions(warehouse) if name == "submissions" else warehouse.read(name)
+
+
 def of_forms(df: DataFrame, forms: Collection[str] | None) -> DataFrame:
     """The rows of the given forms, or of all forms for None."""
     return df if forms is None else df.where(F.col("form_id").isin(list(forms)))

@@ -19,6 +19,10 @@ from fieldtally.sources.schemas import TABLES
 _COMMITS = "commits"
 
 
+class CommitConflict(RuntimeError):
+    """Another job committed first. Nothing was changed; refresh the warehouse and run the job again."""
+
+
 @dataclass(frozen=True)
 class Changes:
     """Rows to `replace` some tables with, and rows to `append` to others, by table name."""
@@ -40,8 +44,8 @@ class Warehouse:
     """Tables under `root`, starting from the read-only `<name>.parquet` tables in the folder `seed`.
 
     Spark writes every change to a new folder. A commit then creates one small file that lists the folders of each
-    table, so a job that stops half way leaves nothing visible and no file is ever overwritten. One job writes at a
-    time: a commit fails if another was made since this object last looked.
+    table, so a job that stops half way leaves nothing visible and no file is ever overwritten. A commit fails if
+    another was made since this object last looked.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -69,6 +73,10 @@ class Warehouse:
         if self._seed is None and commit["seed"]:
             self._seed = Folder(self.spark, commit["seed"])
 
+    def names(self) -> list[str]:
+        """Every table that can be read: the declared ones and all that have been written."""
+        return sorted({*TABLES, *self._tables})
+
     def has(self, name: str) -> bool:
         return name in self._tables or self._seed_has(name)
 
@@ -116,7 +124,10 @@ class Warehouse:
             "seed": self._seed.uri() if self._seed else None,
             "tables": {name: asdict(stored) for name, stored in tables.items()},
         }
-        self.root.create_text(_commit_file(self._version + 1), json.dumps(commit))
+        try:
+            self.root.create_text(_commit_file(self._version + 1), json.dumps(commit))
+        except FileExistsError as taken:
+            raise CommitConflict(f"another job has written to {self.root.path} in the meantime") from taken
         self._version += 1
         self._tables = tables
         self._frames = {name: frame for name, frame in self._frames.items() if name not in writes}

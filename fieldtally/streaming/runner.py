@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import CommitConflict, Warehouse
+
+# How often a micro-batch is tried while other jobs keep committing to the warehouse first.
+_ATTEMPTS = 5
 
 
 def run_stream(
@@ -20,8 +23,14 @@ def run_stream(
     """
 
     def on_micro_batch(rows: DataFrame, _: int) -> None:
-        warehouse.refresh()
-        apply(rows)
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            warehouse.refresh()
+            try:
+                apply(rows)
+                return
+            except CommitConflict:
+                if not attempts_left:
+                    raise
 
     writer = stream.writeStream.option("checkpointLocation", warehouse.root / f"streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

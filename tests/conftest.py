@@ -17,6 +17,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             # Thousands of tiny stages each run once, so the optimizing compiler costs far more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from fieldtally.plans import nightly, publish, quality, reports
+from fieldtally.plans import nightly, publish, quality, reports, views
 from fieldtally.reports import measures
 from fieldtally.reports.model import Reports
 from fieldtally.sources.warehouse import Warehouse
@@ -102,7 +102,7 @@ def test_failing_report_tests_stay_on_record_until_their_report_is_rebuilt(night
 
 
 def test_each_form_is_offered_as_views_of_its_own_questions(spark, night):
-    reports.create_form_views(night)
+    views.create_form_views(night)
     assert set(spark.table("raw_f").columns) == {"form_id", "submission_uuid", "review_status", "updated_at", *CALL}
     assert rows_of(spark.sql("SELECT submission_uuid FROM clean_f WHERE is_rejected")) == ["b"]
     assert spark.table("raw_quiet").isEmpty()

@@ -14,7 +14,7 @@ from fieldtally.ingest.feeds import pull_deliveries, records
 from fieldtally.session import shared_folder
 from fieldtally.sources.decoders import decode
 from fieldtally.sources.landing import read_exports, read_files
-from fieldtally.sources.warehouse import Changes, Warehouse
+from fieldtally.sources.warehouse import Changes, CommitConflict, Warehouse
 from tests.support import frame, rows_of, workbook, write_tables
 
 
@@ -118,7 +118,7 @@ def test_a_commit_that_fails_changes_no_table(spark, warehouse):
 def test_a_writer_with_a_stale_view_is_refused_until_it_refreshes(spark, warehouse):
     rival = Warehouse(spark, warehouse.root.path)
     warehouse.commit(Changes(append={"frame_files": verdicts(spark, 2)}))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(CommitConflict):
         rival.commit(Changes(append={"frame_files": verdicts(spark, 3)}))
     rival.refresh()
     rival.commit(Changes(append={"frame_files": verdicts(spark, 3)}))

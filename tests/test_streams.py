@@ -13,8 +13,9 @@ from fieldtally.ingest.uploads import DELIMITED
 from fieldtally.queries.snapshot import SAMPLE_SECRET
 from fieldtally.queries.sql import load_sql
 from fieldtally.sources.landing import stream_table
-from fieldtally.sources.warehouse import Warehouse
+from fieldtally.sources.warehouse import Changes, Warehouse
 from fieldtally.streaming import ingestion, monitors
+from fieldtally.streaming.runner import run_stream
 from tests import by_hand
 from tests.awkward import write_awkward_tables
 from tests.by_hand import fetch
@@ -94,6 +95,18 @@ def test_phone_alerts_join_up_across_micro_batches(interrupted, db):
     assert_same_rows(warehouse.read("phone_alerts"), fetch(db, load_sql("duplicate_phone_stream")))
 
 
+def test_a_micro_batch_is_retried_when_another_job_commits_first(spark, seed, tmp_path):
+    warehouse, rival = (Warehouse(spark, str(tmp_path), seed) for _ in range(2))
+
+    def store_sizes(rows) -> None:
+        if not rival.has("rival"):
+            rival.commit(Changes(replace={"rival": spark.range(1)}))
+        warehouse.commit(Changes(append={"sizes": rows}))
+
+    run_stream(warehouse, "sizes", stream_table(spark, seed, "size_history"), store_sizes)
+    assert warehouse.has("rival") and warehouse.read("sizes").count() == warehouse.read("size_history").count()
+
+
 def test_checks_follow_a_load_even_after_a_stop_in_between(spark, tmp_path: Path):
     untouched = {"form_id": "quiet", "submission_uuid": "c", "review_status": "rejected"}
     seed = write_tables(tmp_path / "seed", registered_forms=[form("f"), form("quiet")], submissions=[untouched])
