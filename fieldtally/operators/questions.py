@@ -54,8 +54,11 @@ class Questions:
         return self._submissions.groupBy("form_id").agg(F.count("*").alias("_rows"), *asks).drop("_rows")
 
     def with_layout(self, names: Iterable[str]) -> DataFrame:
-        """The submissions, each joined to its form's layout."""
-        return attach(self._submissions, materialize(self.layout(names)), ["form_id"])
+        """The submissions, each joined to its form's layout of `names`, unless they have been already."""
+        missing = [name for name in self.present(names) if _asks(name) not in self._submissions.columns]
+        if not missing:
+            return self._submissions
+        return attach(self._submissions, materialize(self.layout(missing)), ["form_id"])
 
 
 def stack_forms(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,24 +1,36 @@
-"""Keeping reads fast as loads pile up."""
+"""Keeping reads fast as loads pile up. No reader sees a difference in the rows."""
 
 from __future__ import annotations
 
 from fieldtally.ingest.form_tables import SYSTEM_COLUMNS
+from fieldtally.operators.joins import fits_broadcast
+from fieldtally.sources.schemas import SUBMISSION_KEY
 from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
 
 
 def compact(warehouse: Warehouse, max_parts: int = 50) -> list[str]:
-    """Fold the changed submissions into their base table, and rewrite the logs that have over `max_parts` folders.
+    """Fold in the changed submissions, and rewrite tables of over `max_parts` folders. Returns the tables' names."""
+    rewritten = [name for name, parts in warehouse.part_counts().items() if parts > max_parts]
+    if rewritten:
+        warehouse.commit(Changes(replace={name: warehouse.read(name) for name in rewritten}))
+    if not warehouse.read("submission_changes").isEmpty():
+        _fold_changes(warehouse)
+        rewritten.append("submissions")
+    return rewritten
+
+
+def prepare_for_scans(warehouse: Warehouse) -> None:
+    """Fold in the changed submissions if their keys are too many to broadcast.
 
-    No reader sees a difference. Returns the tables that were rewritten.
+    From then on, every scan would shuffle the base table to overlay them. Rewriting it once is cheaper.
     """
-    fragmented = (name for name, parts in warehouse.part_counts().items() if parts > max_parts)
-    rewritten = {name: warehouse.read(name) for name in fragmented}
-    changes = warehouse.read("submission_changes")
-    if not changes.isEmpty():
-        # Sorted files let a scan for one form skip the row groups of the others.
-        rewritten["submissions"] = read_submissions(warehouse).sortWithinPartitions("form_id")
-        rewritten["submission_changes"] = changes.select(*SYSTEM_COLUMNS).limit(0)
-    if rewritten:
-        warehouse.commit(Changes(replace=rewritten))
-    return list(rewritten)
+    if not fits_broadcast(warehouse.read("submission_changes").select(*SUBMISSION_KEY)):
+        _fold_changes(warehouse)
+
+
+def _fold_changes(warehouse: Warehouse) -> None:
+    # Sorted files let a scan for one form skip the row groups of the others.
+    current = read_submissions(warehouse).sortWithinPartitions("form_id")
+    no_changes = current.select(*SYSTEM_COLUMNS).limit(0)
+    warehouse.commit(Changes(replace={"submissions": current, "submission_changes": no_changes}))

@@ -32,7 +32,8 @@ def quality_checks(
 ) -> QualityChecks:
     """The checks for the given active forms, or for all, with the warehouse's boundaries and sample frames."""
     lookups = warehouse.read("gps_boundaries"), of_forms(warehouse.read("respondent_locations"), forms)
-    return QualityChecks(_active(warehouse, forms), *lookups, limits, names)
+    submissions = of_forms(read_submissions(warehouse), forms)
+    return QualityChecks(submissions, _active(warehouse, forms), *lookups, limits, names)
 
 
 def run_quality_control(
@@ -47,8 +48,7 @@ def run_quality_control(
     Returns the new flags. The table `qc_coverage` records which checks the run had to skip for which form.
     """
     checks = quality_checks(warehouse, forms, limits, names)
-    submissions = of_forms(read_submissions(warehouse), forms)
-    coverage = materialize(checks.coverage(submissions))
+    coverage = materialize(checks.coverage())
     runnable = set()
     for flag_type, status, form_count in coverage.groupBy("flag_type", "status").count().collect():
         if status == "runs":
@@ -57,7 +57,7 @@ def run_quality_control(
             log.info("skipping %s for %d form(s): %s", flag_type, form_count, status)
 
     logged = warehouse.read("qc_flags")
-    findings = materialize(unlogged(checks.findings(submissions, runnable), logged))
+    findings = materialize(unlogged(checks.findings(runnable), logged))
     entries = as_log_entries(findings, logged, as_of)
     warehouse.commit(Changes(append={"qc_flags": entries}), warehouse.replacements(qc_coverage=coverage))
     refresh_scores(warehouse, as_of, forms, names)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from fieldtally.quality.answers import flag_outliers, flag_rejections
 from fieldtally.quality.locations import flag_clustered_enumerators, flag_out_of_region, flag_wrong_location
 from fieldtally.quality.phones import flag_duplicate_phones
 from fieldtally.quality.speed import flag_speeders
-from fieldtally.session import concurrently
+from fieldtally.session import concurrently, empty_frame, materialize
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames, Thresholds
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
@@ -34,104 +36,61 @@ _FINDING = (
 
 @dataclass(frozen=True)
 class Check:
-    """A check, the questions it needs (one of each group) and, if it needs a lookup, whether a form has one."""
+    """A check, the questions it needs (one of each group), and the name of the lookup it needs, if any."""
 
     flag_type: str
     severity: str
     find: Callable[[DataFrame], DataFrame]
     needs: Sequence[Sequence[str]]
-    lookup: str | None = None
+    lookup: Literal["boundaries", "frame"] | None = None
 
 
 class QualityChecks:
-    """The checks, set up for the forms in `forms`: rows of the registry, normally the active ones."""
+    """The checks on the whole history of `forms`, which are rows of the registry, normally the active ones."""
 
     def __init__(
         self,
+        submissions: DataFrame,
         forms: DataFrame,
         boundaries: DataFrame,
         locations: DataFrame,
         limits: Thresholds = THRESHOLDS,
         names: FieldNames = FIELD_NAMES,
     ):
+        self._submissions = submissions
         self._forms = forms.select("form_id", "client_schema")
         self._boundaries = boundaries
         self._locations = locations
-        point = [[names.latitude], [names.longitude]]
-        self.checks = (
-            Check(
-                "duplicate_phone",
-                "critical",
-                lambda rows: flag_duplicate_phones(rows, limits.ignored_phones, names),
-                needs=[[names.checked_phone], [names.checked_date]],
-            ),
-            Check(
-                "speed_violation",
-                "high",
-                lambda rows: flag_speeders(rows, limits.speed_percentile, names),
-                needs=[[names.duration]],
-            ),
-            Check(
-                "gps_out_of_region",
-                "high",
-                lambda rows: flag_out_of_region(rows, boundaries, names),
-                needs=[*point, [names.region]],
-                lookup="has_boundaries",
-            ),
-            Check(
-                "gps_wrong_field_location",
-                "critical",
-                lambda rows: flag_wrong_location(rows, locations, forms, names).drop("client_schema"),
-                needs=[*point, names.respondent_id],
-                lookup="has_frame",
-            ),
-            Check(
-                "gps_enumerator_clustering",
-                "critical",
-                lambda rows: flag_clustered_enumerators(
-                    rows, limits.cluster_min_located, limits.cluster_radius_metres, names
-                ),
-                needs=[*point, names.enumerator],
-            ),
-            Check(OUTLIER, "medium", lambda rows: flag_outliers(rows, limits.outlier_z, names), needs=[names.measures]),
-            Check(
-                "console_rejected",
-                "high",
-                lambda rows: flag_rejections(rows, limits.rejections_in_any_case, names),
-                needs=[["review_status"]],
-            ),
-        )
+        self._checks = _standard_checks(forms, boundaries, locations, limits, names)
+        self._questions = Questions(submissions)
+        needed = (name for check in self._checks for group in check.needs for name in group)
+        self._layout = materialize(self._questions.layout(needed).join(self._forms, "form_id", "left_semi"))
 
-    def coverage(self, submissions: DataFrame) -> DataFrame:
+    def coverage(self) -> DataFrame:
         """For each form and check, whether it `runs` or is skipped for `missing_columns` or a `missing_lookup`."""
-        questions = Questions(submissions)
-        layout = questions.layout(name for check in self.checks for group in check.needs for name in group)
-        frames = self._locations.select("form_id", "client_schema", F.lit(True).alias("has_frame")).distinct()
+        frames = self._locations.select("form_id", "client_schema", F.lit(True).alias("frame")).distinct()
         forms = (
-            self._forms.join(layout, "form_id", "left")
+            self._forms.join(self._layout, "form_id", "left")
             .join(frames, ["form_id", "client_schema"], "left")
-            .withColumn("has_boundaries", F.lit(not self._boundaries.isEmpty()))
+            .withColumn("boundaries", F.lit(not self._boundaries.isEmpty()))
         )
+        return forms.select("form_id", F.inline(F.array(*map(self._verdict, self._checks))))
 
-        def verdict(check: Check) -> Column:
-            has_columns = F.array_min(F.array(*map(questions.asks_any, check.needs)))
-            has_lookup = F.col(check.lookup) if check.lookup else F.lit(True)
-            status = (
-                F.when(~has_columns.eqNullSafe(True), "missing_columns")
-                .when(has_lookup, "runs")
-                .otherwise("missing_lookup")
-            )
-            return F.struct(F.lit(check.flag_type).alias("flag_type"), status.alias("status"))
-
-        return forms.select("form_id", F.inline(F.array(*map(verdict, self.checks))))
-
-    def findings(self, submissions: DataFrame, flag_types: Collection[str] | None = None) -> DataFrame:
-        """What all or the chosen checks find in each form's whole history, with the evidence as JSON `detail`."""
-        spark = submissions.sparkSession
-        rows = attach(submissions, self._forms.select("form_id"), ["form_id"], "left_semi")
-        chosen = [check for check in self.checks if flag_types is None or check.flag_type in flag_types]
+    def findings(self, flag_types: Collection[str] | None = None) -> DataFrame:
+        """What all or the chosen checks find, with the evidence as JSON `detail`."""
+        spark = self._submissions.sparkSession
+        rows = attach(self._submissions, self._layout, ["form_id"])
+        chosen = [check for check in self._checks if flag_types is None or check.flag_type in flag_types]
         found = concurrently(spark, {check.flag_type: partial(_run_check, check, rows) for check in chosen})
-        return attach(stack([spark.createDataFrame([], _FINDING).limit(0), *found.values()]), self._forms, ["form_id"])
+        return attach(stack([empty_frame(spark, _FINDING), *found.values()]), self._forms, ["form_id"])
+
+    def _verdict(self, check: Check) -> Column:
+        has_columns = reduce(operator.and_, map(self._questions.asks_any, check.needs))
+        has_lookup = F.col(check.lookup) if check.lookup else F.lit(True)
+        status = (
+            F.when(has_columns & has_lookup, "runs").when(has_columns, "missing_lookup").otherwise("missing_columns")
+        )
+        return F.struct(F.lit(check.flag_type).alias("flag_type"), status.alias("status"))
 
 
 def unlogged(findings: DataFrame, flags: DataFrame) -> DataFrame:
@@ -154,6 +113,59 @@ def count_flags(condition: Column | None = None) -> Column:
     return total(weight if condition is None else F.when(condition, weight))
 
 
+def _standard_checks(
+    forms: DataFrame, boundaries: DataFrame, locations: DataFrame, limits: Thresholds, names: FieldNames
+) -> list[Check]:
+    point = [[names.latitude], [names.longitude]]
+    cluster_limits = limits.cluster_min_located, limits.cluster_radius_metres
+    return [
+        Check(
+            "duplicate_phone",
+            "critical",
+            lambda rows: flag_duplicate_phones(rows, limits.ignored_phones, names),
+            needs=[[names.checked_phone], [names.checked_date]],
+        ),
+        Check(
+            "speed_violation",
+            "high",
+            lambda rows: flag_speeders(rows, limits.speed_percentile, names),
+            needs=[[names.duration]],
+        ),
+        Check(
+            "gps_out_of_region",
+            "high",
+            lambda rows: flag_out_of_region(rows, boundaries, names),
+            needs=[*point, [names.region]],
+            lookup="boundaries",
+        ),
+        Check(
+            "gps_wrong_field_location",
+            "critical",
+            lambda rows: flag_wrong_location(rows, locations, forms, names).drop("client_schema"),
+            needs=[*point, names.respondent_id],
+            lookup="frame",
+        ),
+        Check(
+            "gps_enumerator_clustering",
+            "critical",
+            lambda rows: flag_clustered_enumerators(rows, *cluster_limits, names),
+            needs=[*point, names.enumerator],
+        ),
+        Check(
+            OUTLIER,
+            "medium",
+            lambda rows: flag_outliers(rows, limits.outlier_z, names),
+            needs=[names.measures],
+        ),
+        Check(
+            "console_rejected",
+            "high",
+            lambda rows: flag_rejections(rows, limits.rejections_in_any_case, names),
+            needs=[["review_status"]],
+        ),
+    ]
+
+
 def _run_check(check: Check, submissions: DataFrame) -> DataFrame:
     found = check.find(submissions)
     evidence = found.drop(*SUBMISSION_KEY).columns

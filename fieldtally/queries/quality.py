@@ -20,8 +20,7 @@ def quality_control_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which checks can run on each active form, so that a lack of flags is not mistaken for clean data."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    return quality.quality_checks(warehouse).coverage(warehouse.read("submissions"))
+    return quality.quality_checks(Warehouse.scratch(spark, data_dir)).coverage()
 
 
 def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

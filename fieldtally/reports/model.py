@@ -33,7 +33,7 @@ class _table(cached_property):
 class Reports:
     """Every reporting and star schema table of a warehouse at the time `as_of`, as an attribute of the same name.
 
-    Asking for one builds only what it depends on. With `shared`, the aggregates that several tables are made from
+    Asking for one builds only what it depends on. With `shared`, the frames that several tables are made from
     are computed once and kept, which pays off when more than one table is going to be read.
     """
 
@@ -58,7 +58,7 @@ class Reports:
 
     @_table
     def harmonized(self) -> DataFrame:
-        return harmonize(self.submissions, self.forms, self._read("gps_boundaries"), self._names)
+        return self._keep(harmonize(self.submissions, self.forms, self._read("gps_boundaries"), self._names))
 
     @_table
     def state_totals(self) -> DataFrame:
@@ -77,7 +77,7 @@ class Reports:
 
     @_table
     def response_facts(self) -> DataFrame:
-        return responses.response_facts(self.submissions, self._names)
+        return self._keep(responses.response_facts(self.submissions, self._names))
 
     @_table
     def daily_response_stats(self) -> DataFrame:

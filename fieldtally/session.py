@@ -58,6 +58,11 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fieldtally-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows. The limit tells the optimizer so, which then removes joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where the result outlives any executor."""
     shared_folder(df.sparkSession)

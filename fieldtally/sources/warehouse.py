@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.merge import missing_rows, replace_rows
-from fieldtally.session import concurrently, new_work_folder
+from fieldtally.session import concurrently, empty_frame, new_work_folder
 from fieldtally.sources.folders import Folder
 from fieldtally.sources.schemas import TABLES
 
@@ -156,7 +156,7 @@ class Warehouse:
             return reader.parquet(self._seed / f"{name}.parquet")
         if table is None:
             raise LookupError(f"the warehouse has no table {name!r}")
-        return self.spark.createDataFrame([], table.columns).limit(0)
+        return empty_frame(self.spark, table.columns)
 
     def _read_stored(self, name: str) -> DataFrame:
         stored, folder = self._tables[name], self.root / f"tables/{name}"

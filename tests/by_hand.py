@@ -253,14 +253,14 @@ def _read_delimited(content: bytes, delimiter: str = ",") -> list[list[str]] | N
         text = content.decode().removeprefix("\N{BYTE ORDER MARK}") + "\n"
     except UnicodeDecodeError:
         return None
-    value = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!")([^{delimiter}\r\n]*))({delimiter}|\r?\n)')
+    value = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!"))([^{delimiter}\r\n]*)({delimiter}|\r?\n)')
     rows, row, place = [], [], 0
     while place < len(text):
         if not (match := value.match(text, place)):
             return None
         place, (inside_quotes, plain, ending) = match.end(), match.groups()
-        if row or plain != "" or ending == delimiter:
-            row.append(plain if inside_quotes is None else inside_quotes.replace('""', '"'))
+        if row or plain or inside_quotes is not None or ending == delimiter:
+            row.append((inside_quotes or "").replace('""', '"') + plain)
         if row and ending != delimiter:
             rows, row = [*rows, row], []
     if any(len(row) > len(rows[0]) for row in rows):
