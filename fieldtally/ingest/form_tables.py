@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.documents import array_field_names, field_texts
 from fieldtally.functions.text import quoted
 from fieldtally.ingest.feeds import DELIVERY_ORDER, RECORD_ORDER, record_key
-from fieldtally.operators.joins import attach
+from fieldtally.operators.joins import attach, broadcast_if_small
 from fieldtally.operators.merge import latest_rows
 from fieldtally.operators.reshape import distinct_names, with_computed
 from fieldtally.session import materialize
@@ -47,7 +47,7 @@ def apply_writes(submissions: DataFrame, writes: DataFrame) -> DataFrame:
     columns = ["review_status", *stored, *(name for name in distinct_names(writes, "columns") if name not in known)]
 
     # The semi join comes first so that a small load can broadcast its keys instead of shuffling the whole table.
-    touched = attach(submissions, patches.select(*SUBMISSION_KEY), SUBMISSION_KEY, "left_semi")
+    touched = submissions.join(broadcast_if_small(patches.select(*SUBMISSION_KEY)), list(SUBMISSION_KEY), "left_semi")
     old_names = [quoted(name) for name in ("review_status", *stored)]
     old_rows = touched.select(*SUBMISSION_KEY, F.struct(*old_names).alias("old"))
     # The array is made after the join. The optimizer takes any array for tiny, and would broadcast these rows.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import folder_name, safe_name, strip_white_space
-from fieldtally.operators.joins import attach
+from fieldtally.operators.joins import attach, broadcast_if_small
 from fieldtally.operators.ordering import with_running_total
 from fieldtally.operators.reshape import widen
 from fieldtally.sources.tabular import decode_files, extension_of, file_rows
@@ -54,7 +54,7 @@ def upload_rows(uploads: DataFrame, loaded_files: DataFrame) -> DataFrame:
     totals = with_running_total(sizes, ["table_name"], ["landed_at", "file_id"], "row_count")
     offset = F.zeroifnull("stored_rows") + F.col("running_total") - F.col("row_count")
     offsets = attach(totals, stored, ["table_name"], "left").select("file_id", offset.alias("offset"))
-    placed = attach(valid, offsets, ["file_id"])
+    placed = valid.join(broadcast_if_small(offsets), "file_id", "left")
     return file_rows(placed, "table_name", "file_id", "column_names", "offset").select(
         "table_name",
         (F.col("offset") + F.col("row_no")).alias("file_row_id"),

@@ -39,6 +39,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= _broadcast_limit(df)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark `df` for broadcast if it fits. That is all a join needs when no key is repeated on its other side."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", bounded_by: DataFrame | None = None
 ) -> DataFrame:

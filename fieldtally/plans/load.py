@@ -13,7 +13,8 @@ from fieldtally.ingest.cursors import advance_sync_state
 from fieldtally.ingest.drift import register_versions, schema_drift, schema_fingerprints
 from fieldtally.ingest.form_tables import apply_writes, record_writes
 from fieldtally.ingest.repeats import repeat_items
-from fieldtally.operators.merge import matching_rows, replace_rows
+from fieldtally.operators.merge import matching_rows
+from fieldtally.operators.reshape import stack
 from fieldtally.session import concurrently, materialize
 from fieldtally.sources.schemas import SUBMISSION_KEY
 from fieldtally.sources.submissions import of_forms, read_submissions
@@ -47,10 +48,9 @@ def form_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
     writes = materialize(record_writes(deliveries))
     history = matching_rows(warehouse.read("record_writes"), writes, SUBMISSION_KEY)
     rows = apply_writes(read_submissions(warehouse), writes.unionByName(history))
-    return Changes(
-        replace={"submission_changes": replace_rows(warehouse.read("submission_changes"), rows, SUBMISSION_KEY)},
-        append={"record_writes": writes},
-    )
+    written = writes.select(*SUBMISSION_KEY).distinct()
+    earlier = warehouse.read("submission_changes").join(written, list(SUBMISSION_KEY), "left_anti")
+    return Changes(replace={"submission_changes": stack([rows, earlier])}, append={"record_writes": writes})
 
 
 def detect_drift(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A record with both `Age` and `age` must not stop a load.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # The JVM interprets longer methods, which is slower than not fusing the operators over a wide form at all.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream runs the same few hundred stages for every micro-batch. They should be compiled only once.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,15 @@ FIELD_NAMES = FieldNames()
 THRESHOLDS = Thresholds()
 
 
+def read_settings(path: str) -> tuple[Thresholds, FieldNames]:
+    """The defaults as changed by a file like `{"thresholds": {"outlier_z": 4}, "field_names": {"region": "zone"}}`."""
+    overrides = json.loads(Path(path).read_text(encoding="utf-8"))
+    thresholds, names = overrides.pop("thresholds", {}), overrides.pop("field_names", {})
+    if overrides:
+        raise ValueError(f"unknown settings in {path}: {', '.join(overrides)}")
+    return Thresholds(**thresholds), FieldNames(**names)
+
+
 def push_secret(spark: SparkSession, fallback: str | None = None) -> str:
     """The secret shared with the collection server. Spark redacts settings with "secret" in their name."""
     secret = spark.conf.get(PUSH_SECRET_SETTING, None) or fallback

@@ -69,7 +69,9 @@ def stream_phone_alerts(
 def update_phone_alerts(warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> None:
     """Record the phones of these submissions, and work out afresh the alerts of just the phones and days they touch."""
     arrived = materialize(phone_sightings(submissions, "updated_at", ignore=UNREAL_PHONES, names=names))
-    history = matching_rows(warehouse.read("phone_sightings"), arrived, PHONE_GROUP)
+    # Sightings are appended roughly in date order, so this range lets the scan skip most of their files.
+    days = F.col("submission_day").between(*arrived.agg(F.min("submission_day"), F.max("submission_day")).first())
+    history = matching_rows(warehouse.read("phone_sightings").where(days), arrived, PHONE_GROUP)
     new = missing_rows(history, arrived, TABLES["phone_sightings"].key)
     alerts = phone_alerts(stack([history, new]))
     warehouse.commit(warehouse.replacements(phone_alerts=alerts), Changes(append={"phone_sightings": new}))

@@ -44,6 +44,7 @@ def strained_spark(spark):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.ansi.enabled": "false",
+        "spark.sql.mapKeyDedupPolicy": "EXCEPTION",
     }
     for name, value in settings.items():
         session.conf.set(name, value)
