@@ -81,6 +81,12 @@ def schema_drift(fingerprints: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def schema_mismatches(fingerprints: DataFrame, versions: DataFrame) -> DataFrame:
+    """For forms that must not change at all: the deliveries whose fields are not exactly the current version's."""
+    current = latest_versions(versions).select("form_id", F.col("version_hash").alias("expected_hash"))
+    return attach(fingerprints, current, ["form_id"]).where(F.col("version_hash") != F.col("expected_hash"))
+
+
 def register_versions(versions: DataFrame, drift: DataFrame) -> DataFrame:
     """The version table with the schema that each drift event led to."""
     registered = drift.select(

@@ -13,7 +13,7 @@ from fieldtally.ingest.cursors import advance_sync_state
 from fieldtally.ingest.drift import register_versions, schema_drift, schema_fingerprints
 from fieldtally.ingest.form_tables import apply_writes, record_writes
 from fieldtally.ingest.repeats import repeat_items
-from fieldtally.operators.merge import matching_rows
+from fieldtally.operators.merge import matching_rows, missing_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.session import concurrently, materialize
 from fieldtally.sources.schemas import SUBMISSION_KEY
@@ -23,15 +23,26 @@ from fieldtally.sources.warehouse import Changes, Warehouse
 
 def sync_pulls(warehouse: Warehouse, batches: DataFrame, forms: Collection[str] | None = None) -> None:
     """The scheduled load of downloaded batches, for the given forms or for all."""
-    load_deliveries(warehouse, feeds.pull_deliveries(of_forms(batches, forms)))
+    load_deliveries(warehouse, new_pulls(warehouse, of_forms(batches, forms)))
+
+
+def new_pulls(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+    """The deliveries of the batches that have not been loaded. The others are not even parsed."""
+    return feeds.pull_deliveries(_not_loaded(warehouse, batches, "pull", "batch_id"))
+
+
+def new_pushes(warehouse: Warehouse, requests: DataFrame, secret: str) -> DataFrame:
+    """The deliveries of the requests that have not been loaded."""
+    new = _not_loaded(warehouse, requests, "push", "request_id")
+    return feeds.push_deliveries(new, warehouse.read("registered_forms"), secret)
 
 
 def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Archive, quarantine, version, merge and log the deliveries that the warehouse has not seen, in one commit.
+    """Archive, quarantine, version, merge and log `new_pulls`, `new_pushes` or both, in one commit.
 
     Because the commit is atomic, a cursor never moves without its rows, and a stopped load can simply be rerun.
     """
-    fresh = materialize(warehouse.unseen("deliveries", deliveries))
+    fresh = materialize(deliveries)
     if fresh.isEmpty():
         return
     steps = (form_changes, schema_changes, repeat_changes, archive_changes, dead_letter_changes, cursor_changes)
@@ -67,6 +78,7 @@ def drift_changes(warehouse: Warehouse, drift: DataFrame) -> Changes:
 
 
 def schema_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
+    """Detect drift and act on it."""
     return drift_changes(warehouse, detect_drift(warehouse, deliveries))
 
 
@@ -88,7 +100,7 @@ def dead_letter_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
 
 
 def cursor_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
-    """Log unseen deliveries as loaded, and set each form's cursor and status from its whole log.
+    """Log new deliveries as loaded, and set each form's cursor and status from its whole log.
 
     A push that was turned away is not a run: anybody can send one.
     """
@@ -98,3 +110,8 @@ def cursor_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
     return Changes(
         replace={"sync_state": advance_sync_state(warehouse.read("sync_state"), runs)}, append={"deliveries": entries}
     )
+
+
+def _not_loaded(warehouse: Warehouse, feed: DataFrame, source: str, id_column: str) -> DataFrame:
+    logged = warehouse.read("deliveries").where(F.col("source") == source)
+    return missing_rows(logged.withColumnRenamed("source_id", id_column), feed, [id_column])

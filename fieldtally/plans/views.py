@@ -25,7 +25,7 @@ def create_form_views(warehouse: Warehouse) -> None:
     unasked = F.array_compact(F.array(*(F.when(~questions.asks_any([name]).eqNullSafe(True), name) for name in names)))
     forms = warehouse.read("registered_forms").join(questions.layout(names), "form_id", "left")
     layers = {"raw": submissions, "clean": with_clean_status(submissions)}
-    for form_id, table_name, hidden in forms.select("form_id", "table_name", unasked).toLocalIterator():
+    for form_id, table_name, hidden in forms.select("form_id", "table_name", unasked).collect():
         of_form = F.col("form_id") == form_id
         for layer, rows in layers.items():
             rows.where(of_form).drop(*hidden).createOrReplaceTempView(quoted(f"{layer}_{table_name}"))

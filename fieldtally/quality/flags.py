@@ -36,13 +36,19 @@ _FINDING = (
 
 @dataclass(frozen=True)
 class Check:
-    """A check, the questions it needs (one of each group), and the name of the lookup it needs, if any."""
+    """A check, the questions it `needs` (one of each group), and the `lookup` it needs, if any.
+
+    `find` returns the submission's key and any evidence. A finding is one flag on the whole submission, unless
+    `weight` names the evidence that says how many flags it is, or `field` the evidence that says on which answer.
+    """
 
     flag_type: str
     severity: str
     find: Callable[[DataFrame], DataFrame]
     needs: Sequence[Sequence[str]]
     lookup: Literal["boundaries", "frame"] | None = None
+    weight: str | None = None
+    field: str | None = None
 
 
 class QualityChecks:
@@ -124,6 +130,7 @@ def _standard_checks(
             "critical",
             lambda rows: flag_duplicate_phones(rows, limits.ignored_phones, names),
             needs=[[names.checked_phone], [names.checked_date]],
+            weight="match_count" if limits.flag_per_phone_match else None,
         ),
         Check(
             "speed_violation",
@@ -156,6 +163,7 @@ def _standard_checks(
             "medium",
             lambda rows: flag_outliers(rows, limits.outlier_z, names),
             needs=[names.measures],
+            field="field",
         ),
         Check(
             "console_rejected",
@@ -172,8 +180,8 @@ def _run_check(check: Check, submissions: DataFrame) -> DataFrame:
     return found.select(
         *SUBMISSION_KEY,
         F.lit(check.flag_type).alias("flag_type"),
-        (F.col("field") if "field" in evidence else F.lit("")).alias("field"),
+        (F.col(check.field) if check.field else F.lit("")).alias("field"),
         F.lit(check.severity).alias("severity"),
-        (F.col("match_count") if "match_count" in evidence else F.lit(1)).alias("flag_count"),
+        (F.col(check.weight) if check.weight else F.lit(1)).alias("flag_count"),
         F.to_json(F.struct(*evidence), {"ignoreNullFields": "false"}).alias("detail"),
     )

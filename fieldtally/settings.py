@@ -61,6 +61,7 @@ class Thresholds:
     cluster_radius_metres: float = 50.0
     outlier_z: float = 3.0
     ignored_phones: tuple[str, ...] = ()
+    flag_per_phone_match: bool = True
     rejections_in_any_case: bool = False
 
 

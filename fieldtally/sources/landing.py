@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally.functions.documents import utf8_text
 from fieldtally.sources.schemas import TABLES
@@ -12,9 +13,13 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_files(spark: SparkSession, path: str | list[str], folder: str, streaming: bool = False) -> DataFrame:
-    """The files at `path` in the shape of `landed_files`, filed under `folder`. Subfolders are not entered."""
-    return _binary_files(spark, path, streaming).select(
-        _file_id().alias("file_id"),
+    """The files at `path` in the shape of `landed_files`, filed under `folder`. Subfolders are not entered.
+
+    The same file always gets the same id. Handing it in again, with a new time, makes it a new file.
+    """
+    files = _reader(spark, streaming).load(path, "binaryFile", _BINARY_FILE)
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         F.lit(folder).alias("folder"),
         _path_part(-1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
@@ -23,16 +28,26 @@ def read_files(spark: SparkSession, path: str | list[str], folder: str, streamin
 
 
 def read_exports(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The exports `<folder>/<form id>/*.json` (an array) and `*.jsonl` (a record a line) as `pull_batches`."""
-    text = utf8_text(F.col("content"))
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
-    as_array = F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
-    return _binary_files(spark, f"{folder}/*/*.{{json,jsonl}}", streaming).select(
-        _file_id().alias("batch_id"),
+    """The exports in `<folder>/<form id>/` in the shape of `pull_batches`.
+
+    A `.json` file holds an array and is one batch. A `.jsonl` file can be of any size, because Spark splits it:
+    each of its lines is a batch of one record. Lines have no order, so it should hold a submission only once.
+    """
+    arrays = _reader(spark, streaming).load(f"{folder}/*", "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
+    lines = _reader(spark, streaming).text(f"{folder}/*", pathGlobFilter="*.jsonl")
+    # Unlike `path`, this one is percent-encoded, though with a plus sign standing for itself.
+    line_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    bodies = arrays.select("path", "modificationTime", utf8_text(F.col("content")).alias("body")).union(
+        lines.where(F.trim("value") != "").select(
+            line_path, "_metadata.file_modification_time", utf8_text(F.concat(F.lit("["), "value", F.lit("]")))
+        )
+    )
+    return bodies.select(
+        F.xxhash64("path", "modificationTime", "body").alias("batch_id"),
         _path_part(-2).alias("form_id"),
         F.col("modificationTime").alias("started_at"),
         F.lit(200).alias("http_status"),
-        F.when(F.col("path").endswith(".jsonl"), as_array).otherwise(text).alias("body"),
+        "body",
     )
 
 
@@ -40,22 +55,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """Follow the declared table `<folder>/<name>.parquet`: one file, or a folder that new files keep arriving in."""
     table = TABLES[name]
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema if table.is_open else table.columns
-    # By default a file source skips files that are a week older than its newest. Late data must not be lost.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = _reader(spark, streaming=True).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def _binary_files(spark: SparkSession, path: str | list[str], streaming: bool) -> DataFrame:
-    reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
-    return reader.format("binaryFile").schema(_BINARY_FILE).load(path)
-
-
-def _file_id() -> Column:
-    """The same file always gets the same id. Handing it in again, with a new time, makes it a new file."""
-    return F.xxhash64("path", "modificationTime")
+def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    # By default a stream skips files that are a week older than its newest. Late data must not be lost.
+    return spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
 
 
 def _path_part(index: int) -> Column:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from fieldtally.ingest import feeds, uploads
 from fieldtally.ingest.registry import active_forms
+from fieldtally.operators.merge import matching_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.plans import load
 from fieldtally.plans.imports import load_uploads
 from fieldtally.plans.nightly import check_and_report
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames, Thresholds
+from fieldtally.sources.schemas import DELIVERY_KEY
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import run_stream
 
@@ -39,11 +41,16 @@ def stream_push_load(warehouse: Warehouse, requests: DataFrame, secret: str, eve
     """Load the authentic, valid pushed requests into the form tables, just as downloads are loaded."""
 
     def load_requests(batch: DataFrame) -> None:
-        load.load_deliveries(warehouse, feeds.push_deliveries(batch, warehouse.read("registered_forms"), secret))
+        load.load_deliveries(warehouse, load.new_pushes(warehouse, batch, secret))
 
     run_stream(warehouse, "push_load", requests, load_requests, every)
 
 
+def stream_pull_load(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:
+    """Load downloads as they land. Unlike the batch load, this does not open the files it has loaded before."""
+    run_stream(warehouse, "pull_load", batches, lambda batch: load.sync_pulls(warehouse, batch), every)
+
+
 def stream_uploads(
     warehouse: Warehouse, files: DataFrame, extensions: Collection[str] = uploads.SUPPORTED, every: str | None = None
 ) -> None:
@@ -64,16 +71,20 @@ def stream_quality_control(
     """Follow both feeds. After each micro-batch is loaded, check the forms it brought records for and report."""
 
     def load_and_check(arrivals: DataFrame) -> None:
-        registry = warehouse.read("registered_forms")
         pulled, pushed = (arrivals.dropna(subset=feed).select(f"{feed}.*") for feed in ("pull", "push"))
-        both_feeds = feeds.pull_deliveries(pulled).unionByName(feeds.push_deliveries(pushed, registry, secret))
-        deliveries = materialize(both_feeds)
-        load.load_deliveries(warehouse, deliveries)
-
-        with_records = deliveries.where(F.size("elements") > 0).select("form_id").distinct()
-        touched = active_forms(registry).join(with_records, "form_id", "left_semi").select("form_id").collect()
-        if touched:
-            check_and_report(warehouse, clock(), [form.form_id for form in touched], limits, names)
+        new = stack([load.new_pulls(warehouse, pulled), load.new_pushes(warehouse, pushed, secret)])
+        load.load_deliveries(warehouse, new)
+        if forms := _forms_with_records(warehouse, arrivals):
+            check_and_report(warehouse, clock(), forms, limits, names)
 
     both = stack([batches.select(F.struct("*").alias("pull")), requests.select(F.struct("*").alias("push"))])
     run_stream(warehouse, "quality_control", both, load_and_check, every)
+
+
+def _forms_with_records(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
+    """The active forms that the arrivals brought records for. The log knows even if an earlier attempt loaded them."""
+    source = F.when(F.col("pull").isNotNull(), "pull").otherwise("push").alias("source")
+    ids = arrivals.select(source, F.coalesce("pull.batch_id", "push.request_id").alias("source_id"))
+    loaded = matching_rows(warehouse.read("deliveries").where(F.col("record_count") > 0), ids, DELIVERY_KEY)
+    forms = matching_rows(active_forms(warehouse.read("registered_forms")), loaded, ["form_id"])
+    return [form.form_id for form in forms.select("form_id").collect()]

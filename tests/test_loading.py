@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from fieldtally.ingest import feeds
-from fieldtally.ingest.drift import latest_versions
+from fieldtally.ingest.drift import latest_versions, schema_fingerprints, schema_mismatches
 from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.repeats import child_table
 from fieldtally.ingest.uploads import upload_table
@@ -126,6 +126,14 @@ def test_incremental_slices_take_an_overlap_and_statuses(spark, overlap, statuse
     assert rows_of(due, "submission_uuid") == expected
 
 
+def test_a_strict_form_tolerates_not_even_an_omitted_field(spark):
+    bodies = [[{"age": 1, "KEY": "a"}], [{"KEY": "a"}], [{"KEY": "a", "age": 1}, {"state": None}]]
+    batches = frame(spark, "pull_batches", [batch(number, 0, body) for number, body in enumerate(bodies)])
+    versions = frame(spark, "form_versions", [("f", "d98f26d81dadf772", ["KEY", "age"], at(0))])
+    mismatches = schema_mismatches(schema_fingerprints(feeds.pull_deliveries(batches)), versions)
+    assert rows_of(mismatches, "source_id", "column_manifest") == [(1, ["KEY"]), (2, ["KEY", "age", "state"])]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     seed = write_tables(tmp_path / "seed", registered_forms=[form("f", coded_states=True, max_lag_minutes=600)])

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from fieldtally.operators.reshape import first_rows
+from fieldtally.plans.load import new_pulls
 from fieldtally.queries import all_queries
 from fieldtally.sources.submissions import of_forms, read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
+from tests.support import frame
 
 
 @pytest.fixture
@@ -61,6 +63,13 @@ def test_first_rows_are_cut_down_before_the_shuffle(spark, plan_of):
     assert re.search(r"row_number\(\), 2, Partial", plan_of(first_rows(rows, ["key"], ["id"], count=2)))
 
 
+def test_batches_that_are_loaded_already_are_dropped_before_parsing(spark, data_dir, plan_of):
+    warehouse = Warehouse.scratch(spark, str(data_dir / "sf0.001"))
+    warehouse.commit(Changes(append={"deliveries": frame(spark, "deliveries", [("pull", 1)])}))
+    operators_in_order = plan_of(new_pulls(warehouse, warehouse.read("pull_batches"))).partition("\n\n")[2]
+    assert operators_in_order.index("LeftAnti") < operators_in_order.index("parseJson")
+
+
 def test_a_choice_of_forms_reaches_both_the_base_table_and_the_changes(spark, data_dir, plan_of):
     warehouse = Warehouse.scratch(spark, str(data_dir / "sf0.001"))
     warehouse.commit(Changes(replace={"submission_changes": warehouse.read("submissions").limit(3)}))

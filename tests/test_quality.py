@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.quality import answers, locations, phones, speed
+from fieldtally.quality.flags import QualityChecks
 from fieldtally.quality.rejection_risk import HELD_OUT_ENDINGS, rejection_risks
 from fieldtally.quality.scores import score_enumerators
-from fieldtally.settings import FieldNames
+from fieldtally.settings import FieldNames, Thresholds
 from tests.support import at, form, frame, rows_of, submissions
 
 KEY = "submission_uuid"
@@ -21,6 +22,15 @@ def test_each_member_of_a_phone_group_matches_all_the_others(spark):
     assert phones.flag_duplicate_phones(rows, ignore=phones.UNREAL_PHONES).isEmpty()
 
 
+@pytest.mark.parametrize(("per_match", "flags"), [(True, 2), (False, 1)])
+def test_a_shared_phone_costs_a_flag_per_match_or_just_one(spark, per_match, flags):
+    rows = submissions(spark, *[{"respondent_phone": "1", "submission_date": "2026-03-05"}] * 3)
+    lookups = frame(spark, "gps_boundaries", []), frame(spark, "respondent_locations", [])
+    limits = Thresholds(flag_per_phone_match=per_match)
+    checks = QualityChecks(rows, frame(spark, "registered_forms", [form("f")]), *lookups, limits)
+    assert rows_of(checks.findings(["duplicate_phone"]), "flag_count") == [flags] * 3
+
+
 def test_speeders_are_strictly_below_the_interpolated_percentile(spark):
     spread, equal = [{"Secs": str(n)} for n in (10, 20, 30, 40)], [{"form_id": "g", "Secs": "0.1"}] * 4
     flags = speed.flag_speeders(submissions(spark, *spread, *equal), names=FieldNames(duration="secs"))

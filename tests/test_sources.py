@@ -73,13 +73,15 @@ def test_files_are_read_from_the_folder_itself_only(spark, tmp_path):
     assert rows_of(files, "folder", "file_name", "content") == [("uploads", "Back Checks.csv", b"b")]
 
 
-def test_exports_may_be_arrays_or_lines(spark, tmp_path):
-    (tmp_path / "f").mkdir()
-    (tmp_path / "f" / "monday.json").write_text('[{"KEY": "a"}]')
-    (tmp_path / "f" / "tuesday.jsonl").write_text('{"KEY": "b"}\r\n\n{"KEY": "c"}\n')
-    (tmp_path / "f" / "notes.txt").write_text("ignored")
-    found = records(pull_deliveries(read_exports(spark, str(tmp_path))))
-    assert rows_of(found, "form_id", "submission_uuid", "position") == [("f", "a", 0), ("f", "b", 0), ("f", "c", 1)]
+def test_exports_may_be_arrays_or_lines_and_a_broken_line_fails_alone(spark, tmp_path):
+    folder = tmp_path / "a+b c"
+    folder.mkdir()
+    (folder / "monday.json").write_text('[{"KEY": "a"}, {"KEY": "b"}]')
+    (folder / "tuesday.jsonl").write_text('{"KEY": "c"}\r\n\n{"KEY": \n{"KEY": "d"}\n')
+    (folder / "notes.txt").write_text("ignored")
+    deliveries = pull_deliveries(read_exports(spark, str(tmp_path)))
+    assert rows_of(deliveries, "outcome") == ["accepted"] * 3 + ["malformed"]
+    assert rows_of(records(deliveries), "form_id", "submission_uuid") == [("a+b c", key) for key in "abcd"]
 
 
 @pytest.fixture
