@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from fieldtally.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from fieldtally.queries import all_queries
 from fieldtally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +58,42 @@ def strained_spark(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@dataclass
+class Snapshot:
+    """A folder of tables, and the ready-made queries that have been started on it."""
+
+    spark: SparkSession
+    folder: str
+    runs: dict[str, Future] = field(default_factory=dict)
+
+    def start(self, name: str, pool: ThreadPoolExecutor) -> None:
+        if name not in self.runs:
+            self.runs[name] = pool.submit(lambda: all_queries()[name](self.spark, self.folder).toArrow())
+
+    def result(self, name: str) -> pa.Table:
+        return self.runs[name].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def snapshots(request, spark, strained_spark, data_dir, tmp_path_factory):
+    """Start the selected query tests' queries in the background. On small data each mostly waits for its planning."""
+    by_kind = {
+        "sample": Snapshot(spark, str(data_dir / "sf0.01")),
+        "awkward": Snapshot(strained_spark, write_awkward_tables(tmp_path_factory.mktemp("awkward"))),
+        "empty": Snapshot(spark, write_empty_tables(tmp_path_factory.mktemp("empty"))),
+    }
+    pool = ThreadPoolExecutor(4)
+    for item in filter(_is_query_test, request.session.items):
+        by_kind[item.callspec.params["snapshot"]].start(item.callspec.params["name"], pool)
+    yield by_kind
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_is_query_test)
+
+
+def _is_query_test(item) -> bool:
+    return "snapshot" in item.fixturenames

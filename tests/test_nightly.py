@@ -18,8 +18,15 @@ CALL = {"respondent_phone": "0999111222", "submission_date": "2026-03-05", "devi
 OLD_FLAG = (7, "a", "client_acme", "f", "duplicate_phone", "low", "{}", at(-60), None)
 
 
-def fail(*_, **__):
-    raise RuntimeError("stopped")
+class Faulty(Warehouse):
+    """Cannot commit to the table `broken`."""
+
+    broken: str | None = None
+
+    def commit(self, *changes) -> None:
+        if any(self.broken in change.replace for change in changes):
+            raise RuntimeError("stopped")
+        super().commit(*changes)
 
 
 @pytest.fixture(scope="module")
@@ -38,16 +45,14 @@ def night(spark, tmp_path_factory) -> Warehouse:
         size_history=[(1, "forms", date(2026, 3, 1), 100), (2, "forms", date(2026, 3, 2), 111)],
     )
 
-    def run() -> bool:
-        warehouse = Warehouse(spark, str(folder / "warehouse"), seed)
+    def run(broken: str | None = None) -> bool:
+        warehouse = Faulty(spark, str(folder / "warehouse"), seed)
+        warehouse.broken = broken
         return nightly.run_night(warehouse, warehouse.read("pull_batches"), NOW)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(quality, "refresh_scores", fail)
-        run()
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(nightly, "build_reports", fail)
-        assert not run()
+    with pytest.raises(RuntimeError, match="stopped"):
+        run(broken="enumerator_scores")
+    assert not run(broken="executive_overview")
     assert Warehouse(spark, str(folder / "warehouse")).has("enumerator_scores")
     assert run()
     return Warehouse(spark, str(folder / "warehouse"))

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fieldtally.queries import all_queries
 from fieldtally.queries.sql import load_sql, sql_names
 from tests import by_hand
-from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.by_hand import fetch
 from tests.support import assert_same_rows, connect
 
@@ -21,29 +19,9 @@ BY_HAND = sorted(QUERIES.keys() & vars(by_hand).keys())
 FREE_FORM_COLUMNS = {"audit_events": ["detail"], "rejected_control_files": ["row_no", "reason"]}
 
 
-class Snapshot:
-    """A folder of tables on which the selected queries run side by side, since each mostly waits for its planning."""
-
-    def __init__(self, spark, folder: str, pool: ThreadPoolExecutor, names: list[str]):
-        self.folder = folder
-        self._runs = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
-
-    def result(self, name: str):
-        return self._runs[name].result()
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def snapshot(request, spark, strained_spark, data_dir, tmp_path_factory):
-    session, folder = spark, str(data_dir / "sf0.01")
-    if request.param == "awkward":
-        session, folder = strained_spark, write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    elif request.param == "empty":
-        folder = write_empty_tables(tmp_path_factory.mktemp("empty"))
-    selected = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
-    names = dict.fromkeys(case["name"] for case in selected if case.get("snapshot") == request.param)
-    pool = ThreadPoolExecutor(6)
-    yield Snapshot(session, folder, pool, list(names))
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def snapshot(request, snapshots):
+    return snapshots[request.param]
 
 
 @pytest.fixture
