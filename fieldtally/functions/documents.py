@@ -26,10 +26,12 @@ def is_intact(seal: Column, text: Column) -> Column:
 
 
 def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string, rather than a value that merely casts to one."""
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
 def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
     return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 

@@ -21,6 +21,7 @@ def named(name: str) -> Column:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for empty text. Spaces count as text."""
     return F.nullif(text, F.lit(""))
 
 

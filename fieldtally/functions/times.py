@@ -46,6 +46,7 @@ def midnight(day: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The exact, possibly negative, time from `start` to `end`."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -55,10 +56,12 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A literal timestamp that does not depend on the zone of this machine."""
     return F.lit(in_utc(moment))
 
 
 def day_of(moment: datetime) -> date:
+    """The UTC date of a moment."""
     return in_utc(moment).date()
 
 

@@ -18,11 +18,11 @@ from fieldtally.functions.documents import field_text
 from fieldtally.functions.signatures import is_authentic, signing_key
 from fieldtally.functions.text import clean, translated
 from fieldtally.functions.times import as_time
+from fieldtally.operators import validation
 from fieldtally.operators.joins import attach
 from fieldtally.operators.merge import latest_rows
-from fieldtally.operators.reshape import with_computed
-from fieldtally.operators.validation import equality
-from fieldtally.session import spread
+from fieldtally.operators.reshape import stack, union_relations, with_computed
+from fieldtally.session import materialize, spread
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
 KEY_FIELD = "KEY"
@@ -149,7 +149,40 @@ def latest_records(deliveries: DataFrame) -> DataFrame:
 def feed_differences(pulled: DataFrame, pushed: DataFrame) -> DataFrame:
     """The (submission, review status) pairs that only one of the two feeds delivered."""
     columns = [*SUBMISSION_KEY, "review_status"]
-    return equality(_record_statuses(pulled), _record_statuses(pushed), columns, sides=("pull", "push"))
+    return validation.equality(_record_statuses(pulled), _record_statuses(pushed), columns, sides=("pull", "push"))
+
+
+def feed_reconciliation(pulled: DataFrame, pushed: DataFrame) -> DataFrame:
+    """Where the feeds' counts of records disagree, with the `test_name` and the `pushed` and `pulled` counts.
+
+    `record_count` is a form with different totals, `status_count` a review status with different totals in a form,
+    and `pull_ahead` a form whose downloads, which should hold everything, do not outnumber its pushes.
+    """
+    form, status = ["form_id"], ["form_id", "review_status"]
+    pushes, pulls = (materialize(_record_statuses(feed).select(*status)) for feed in (pushed, pulled))
+    failures = {
+        "record_count": validation.equal_rowcount(pushes, pulls, form),
+        "status_count": validation.cardinality_equality(pushes, pulls, status),
+        "pull_ahead": validation.fewer_rows_than(pushes, pulls, form),
+    }
+    named = stack(groups.withColumn("test_name", F.lit(name)) for name, groups in failures.items())
+    return named.select("test_name", *status, F.col("left_rows").alias("pushed"), F.col("right_rows").alias("pulled"))
+
+
+def arrivals(batches: DataFrame, requests: DataFrame, files: DataFrame) -> DataFrame:
+    """One timeline of everything that came in, valid or not, with its size but without payloads or credentials."""
+
+    def timed(feed: DataFrame, id_column: str, time_column: str, payload: str) -> DataFrame:
+        size = F.octet_length(payload).cast("long").alias("size_bytes")
+        renamed = feed.withColumnsRenamed({id_column: "source_id", time_column: "arrived_at"})
+        return renamed.select("*", size).drop(payload)
+
+    sources = {
+        "pull": timed(batches, "batch_id", "started_at", "body"),
+        "push": timed(requests, "request_id", "received_at", "body").dropDuplicates(["source_id"]),
+        "file": timed(files, "file_id", "landed_at", "content"),
+    }
+    return union_relations(sources, exclude=["signature", "token"])
 
 
 def _record_statuses(deliveries: DataFrame) -> DataFrame:

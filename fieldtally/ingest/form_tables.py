@@ -65,6 +65,7 @@ def apply_writes(submissions: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def answer_columns(submissions: DataFrame) -> list[str]:
+    """The columns that hold answers rather than bookkeeping."""
     return [name for name in submissions.columns if name not in SYSTEM_COLUMNS]
 
 

@@ -16,6 +16,7 @@ MAX_LAG_MINUTES = 1800
 
 
 def active_forms(registry: DataFrame) -> DataFrame:
+    """The forms that are still being collected, checked and reported on."""
     return registry.where("active")
 
 

@@ -23,10 +23,14 @@ SUPPORTED = (*DELIMITED, *WORKBOOKS, *LEGACY)
 _MIN_COLUMNS = 2
 
 
+def dropped_files(files: DataFrame, extensions: Collection[str] = SUPPORTED) -> DataFrame:
+    """The files of the given types that lie in the upload folder itself."""
+    return files.where((F.col("folder") == UPLOAD_FOLDER) & extension_of("file_name").isin(*extensions))
+
+
 def validate_uploads(files: DataFrame, extensions: Collection[str] = SUPPORTED) -> DataFrame:
-    """Decode the files of the given types in the upload folder itself, and give each a `status` and an `error`."""
-    extension = extension_of("file_name")
-    decoded = decode_files(files.where((F.col("folder") == UPLOAD_FOLDER) & extension.isin(*extensions)), extension)
+    """Decode the `dropped_files`, and give each a `status` and, if it failed, an `error`."""
+    decoded = decode_files(dropped_files(files, extensions), extension_of("file_name"))
     shape_error = F.when(F.size("rows") == 0, "empty").when(F.size("header") < _MIN_COLUMNS, "too_few_columns")
     valid = F.col("error").isNull()
     return decoded.withColumn("error", F.coalesce("error", shape_error)).select(

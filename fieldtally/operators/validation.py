@@ -26,18 +26,22 @@ class Rule:
 
 
 def not_null(name: str, column: str) -> Rule:
+    """The value is there."""
     return Rule(name, column, lambda value: value.isNotNull())
 
 
 def accepted_values(name: str, column: str, values: Collection[object]) -> Rule:
+    """The value is one of `values`."""
     return Rule(name, column, lambda value: value.isin(*values))
 
 
 def not_accepted_values(name: str, column: str, values: Collection[object]) -> Rule:
+    """The value is none of `values`."""
     return Rule(name, column, lambda value: ~value.isin(*values))
 
 
 def not_empty_string(name: str, column: str, trim: bool = True) -> Rule:
+    """The text is not empty, nor, with `trim`, only spaces."""
     return Rule(name, column, lambda value: (F.trim(value) if trim else value) != "")
 
 

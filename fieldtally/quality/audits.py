@@ -18,6 +18,7 @@ from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import stack, unpivot
 from fieldtally.operators.validation import Rule
+from fieldtally.quality.phones import UNREAL_PHONES
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY
@@ -72,6 +73,36 @@ def column_completeness(submissions: DataFrame, min_share: float = 0.95) -> Data
     )
 
 
+def enumerator_habits(
+    submissions: DataFrame, min_interviews: int = 5, min_phone_share: float = 0.9, names: FieldNames = FIELD_NAMES
+) -> DataFrame:
+    """Enumerators with `min_interviews` in a form whose work there shows a `habit` that no single interview does.
+
+    The habits are `never_located`, `same_duration` in every interview, and `few_phones` of real respondents.
+    """
+    questions, by = Questions(submissions), ["form_id", "enumerator_id"]
+    phone = F.lower(F.trim(questions.first_asked(names.phone)))
+    work = materialize(
+        questions.with_layout([*names.enumerator, names.latitude, *names.phone]).select(
+            "form_id",
+            questions.first_asked(names.enumerator).alias("enumerator_id"),
+            questions.asks_any([names.latitude]).alias("asks_point"),
+            questions.asks_any(names.phone).alias("asks_phone"),
+            as_number(questions[names.latitude]).alias("latitude"),
+            as_number(questions[names.duration]).alias("duration"),
+            F.when(~phone.isin(*UNREAL_PHONES), phone).alias("phone"),
+        )
+    )
+    habits = {
+        "never_located": validation.at_least_one(work.where("asks_point"), "latitude", by),
+        "same_duration": validation.not_constant(work, "duration", by),
+        "few_phones": validation.not_null_proportion(work.where("asks_phone"), "phone", min_phone_share, by=by),
+    }
+    found = stack(enumerators.select(*by, F.lit(habit).alias("habit")) for habit, enumerators in habits.items())
+    workloads = work.groupBy(*by).agg(F.count("*").alias("interviews"))
+    return found.join(workloads.where(F.col("interviews") >= min_interviews), by)
+
+
 def frame_reconciliation(
     submissions: DataFrame, locations: DataFrame, registry: DataFrame, names: FieldNames = FIELD_NAMES
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from fieldtally.ingest.profile import profile_fields
 from fieldtally.ingest.repeats import item_listing
 from fieldtally.plans import load
 from fieldtally.plans.quality import watch_growth
-from fieldtally.queries.snapshot import pulled, pushed
+from fieldtally.queries.snapshot import pulled, pushed, tables
 from fieldtally.session import materialize
 from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
@@ -50,6 +50,13 @@ def schema_drift_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_batch(events, "form_id", "event", "old_hash", "new_hash", "added_columns", "omitted_columns")
 
 
+def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded batches that a strict policy would refuse, because their fields are not the registered ones."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    differing = drift.schema_mismatches(drift.schema_fingerprints(pulled(warehouse)), warehouse.read("form_versions"))
+    return _by_batch(differing, "form_id", "version_hash", "expected_hash")
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every accepted download, push and delimited upload, and list the archive with sizes and checksums."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -98,6 +105,17 @@ def feed_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_differences(pulled(warehouse), pushed(warehouse))
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms and review statuses for which the two feeds delivered different numbers of records."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return feeds.feed_reconciliation(pulled(warehouse), pushed(warehouse))
+
+
+def arrival_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download, push and file in one list, for tracing what came in when."""
+    return feeds.arrivals(*tables(spark, data_dir, "pull_batches", "push_requests", "landed_files"))
+
+
 def latest_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivery of each submission over both feeds, and how often it was delivered."""
     return feeds.latest_records(_both_feeds(Warehouse.scratch(spark, data_dir)))

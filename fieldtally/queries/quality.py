@@ -118,6 +118,11 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_completeness(table(spark, data_dir, "submissions"))
 
 
+def enumerator_habits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enumerators who never record a location, always report one duration, or too rarely take a phone number."""
+    return audits.enumerator_habits(table(spark, data_dir, "submissions"))
+
+
 def frame_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each form's interviews and its sample frame agree."""
     inputs = tables(spark, data_dir, "submissions", "respondent_locations", "registered_forms")

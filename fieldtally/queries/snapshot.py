@@ -31,14 +31,17 @@ def secret(spark: SparkSession) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder."""
     return Warehouse.scratch(spark, data_dir).read(name)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, in the order named."""
     return list(map(Warehouse.scratch(spark, data_dir).read, names))
 
 
 def reports(spark: SparkSession, data_dir: str) -> Reports:
+    """The reports on the folder's tables at the report time."""
     return Reports(Warehouse.scratch(spark, data_dir), report_time(spark))
 
 

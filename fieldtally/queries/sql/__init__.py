@@ -12,6 +12,7 @@ _USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def sql_names() -> list[str]:
+    """The names of all SQL files, both those of queries and those that only others use."""
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 

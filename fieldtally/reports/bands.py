@@ -19,6 +19,7 @@ def band(value: Column, floors: Mapping[str, int]) -> Column:
 
 
 def quality_band(percentage: Column) -> Column:
+    """The band of a score or an approval rate."""
     return band(percentage, QUALITY_BANDS)
 
 
@@ -28,4 +29,5 @@ def needs_review(percentage: str) -> Column:
 
 
 def is_high_risk(risk: str) -> Column:
+    """Whether a risk band is one of the two worst."""
     return F.col(risk).isin("critical", "high")

@@ -37,14 +37,17 @@ def qc_flag_summary(flags: DataFrame) -> DataFrame:
 
 
 def last_run_failed() -> Column:
+    """Whether a form's latest download failed."""
     return F.col("last_run_status").eqNullSafe("failed")
 
 
 def last_run_succeeded() -> Column:
+    """Whether a form's latest download went through, with or without new data."""
     return F.col("last_run_status").isin("success", "success_no_data")
 
 
 def never_synced() -> Column:
+    """Whether no download has ever brought data for a form."""
     return F.col("last_successful_sync").isNull()
 
 

@@ -55,7 +55,8 @@ def stream_uploads(
     warehouse: Warehouse, files: DataFrame, extensions: Collection[str] = uploads.SUPPORTED, every: str | None = None
 ) -> None:
     """Validate, archive, load and audit each file that is dropped into the upload folder."""
-    run_stream(warehouse, "uploads", files, lambda batch: load_uploads(warehouse, batch, extensions), every)
+    dropped = uploads.dropped_files(files, extensions)
+    run_stream(warehouse, "uploads", dropped, lambda batch: load_uploads(warehouse, batch, extensions), every)
 
 
 def stream_quality_control(

@@ -63,12 +63,14 @@ def stream_phone_alerts(
     warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES, every: str | None = None
 ) -> None:
     """Keep `phone_alerts` current: one alert for each real phone number that a form meets twice in a day."""
-    run_stream(warehouse, "phone_alerts", submissions, lambda rows: update_phone_alerts(warehouse, rows, names), every)
+    # Columns are not pruned through a micro-batch function, so the wide rows are narrowed while they are a stream.
+    sightings = phone_sightings(submissions, "updated_at", ignore=UNREAL_PHONES, names=names)
+    run_stream(warehouse, "phone_alerts", sightings, lambda batch: update_phone_alerts(warehouse, batch), every)
 
 
-def update_phone_alerts(warehouse: Warehouse, submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> None:
-    """Record the phones of these submissions, and work out afresh the alerts of just the phones and days they touch."""
-    arrived = materialize(phone_sightings(submissions, "updated_at", ignore=UNREAL_PHONES, names=names))
+def update_phone_alerts(warehouse: Warehouse, sightings: DataFrame) -> None:
+    """Record these `phone_sightings`, and work out afresh the alerts of just the phones and days they touch."""
+    arrived = materialize(sightings)
     # Sightings are appended roughly in date order, so this range lets the scan skip most of their files.
     days = F.col("submission_day").between(*arrived.agg(F.min("submission_day"), F.max("submission_day")).first())
     history = matching_rows(warehouse.read("phone_sightings").where(days), arrived, PHONE_GROUP)

@@ -106,6 +106,8 @@ def _submissions(random: Random) -> list[dict]:
         home = {"latitude": f"-10.00000{number % 2}", "longitude": f"20.00000{number}", "enumerator_id": "at home"}
         rows["big_form", f"home{number}"] = home | {"income": "123456789012345.5" if number == 0 else None}
     rows["big_form", "home without a point"] = {"enumerator_id": "at home"}
+    for number in range(5):
+        rows["big_form", f"hasty{number}"] = {"enumerator_id": "hasty", "duration_seconds": "60", "latitude": "n/a"}
     for link in range(40):
         phone, household = f"0999{link // 2 * 37 % 101:04}", f"c{(link + 1) // 2}"
         rows["big_form", f"chain{link}"] = {"phone": phone, "household_id": household}

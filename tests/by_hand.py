@@ -49,6 +49,16 @@ def schema_drift_log(db) -> list[dict]:
     return events
 
 
+def schema_mismatches(db) -> list[dict]:
+    stored = fetch(db, "FROM form_versions ORDER BY detected_at NULLS LAST, version_hash")
+    current = {row["form_id"]: row["version_hash"] for row in stored}
+    return [
+        _pick(row, "batch_id", "form_id", "version_hash") | {"expected_hash": current[row["form_id"]]}
+        for row in schema_fingerprints(db)
+        if current.get(row["form_id"]) not in (None, row["version_hash"])
+    ]
+
+
 def file_drop_stream(db) -> list[dict]:
     columns = ("file_id", "file_name", "table_name", "status", "error", "row_count", "column_names")
     return [_pick(file, *columns) for file in _delimited_uploads(db)]
