@@ -20,13 +20,13 @@ def analyst_extract(submissions: DataFrame, names: FieldNames = FIELD_NAMES) ->
     `respondent_key` lets analysts follow a respondent. It is a plain hash: whoever has the frame can reverse it.
     """
     questions = Questions(submissions)
-    income, spent = (as_number(questions[name], EXACT) for name in ("income", "amount_spent"))
+    income, spent, people = (questions[name] for name in ("income", "amount_spent", "household_size"))
     enriched = submissions.withColumns(
         {
             "row_key": surrogate_key(*SUBMISSION_KEY),
             "respondent_key": surrogate_key("form_id", questions["respondent_id"], questions["household_id"]),
-            "income_left": safe_subtract(income, spent).cast("double"),
-            "spend_per_person": F.try_divide(spent.cast("double"), as_number(questions["household_size"])),
+            "income_left": safe_subtract(as_number(income, EXACT), as_number(spent, EXACT)).cast("double"),
+            "spend_per_person": F.try_divide(as_number(spent), as_number(people)),
         }
     )
     personal = [*names.respondent_id, *names.respondent_name, *names.phone, names.latitude, names.longitude]

@@ -27,12 +27,13 @@ def as_integer(text: Column) -> Column:
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     """An integer or decimal over a non-negative integer, halves rounded away from zero; null over zero.
 
-    The rounding is done in integers. In floating point, 2300 / 160 can land just under 14.375 and lose its half.
+    The rounding is done in decimals. In floating point, 2300 / 160 can land just under 14.375 and lose its half.
     """
     whole = F.nullif(divisor, F.lit(0)).cast("decimal(30,0)")
     doubled = dividend * F.lit(2 * 10**places).cast(f"decimal({places + 1},0)")
-    units = F.call_function("div", doubled + F.when(dividend < 0, -whole).otherwise(whole), whole * 2)
-    return units / 10**places
+    shifted, step = doubled + F.when(dividend < 0, -whole).otherwise(whole), whole * 2
+    units = (shifted - shifted % step) / step
+    return units.cast("double") / 10**places
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -88,6 +89,8 @@ def _holds_percentile(fraction: float) -> Column:
 def _interpolate(placed: DataFrame, by: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     _, remainder, divisor = _position(fraction)
     low, high, share = F.min(value), F.max(value), F.max(remainder)
-    between = (low * (divisor - share) + high * share) / divisor
+    weighted = (low * (divisor - share) + high * share) / divisor
+    # When the neighbours are very close, floating point must not carry the result onto the lower or past the higher.
+    between = F.least(F.greatest(weighted, low + F.abs(low) * sys.float_info.epsilon), high)
     neighbours = placed.where(_holds_percentile(fraction))
     return neighbours.groupBy(*by).agg(F.when(low == high, low).otherwise(between).alias(name))
