@@ -11,7 +11,9 @@ from fieldtally.functions.text import named
 from fieldtally.operators.joins import attach
 from fieldtally.session import estimated_bytes
 
-_LONG_HISTORY_BYTES = 64 * 1024 * 1024
+_LONG_HISTORY_BYTES = 64 * 1024**2
+_LARGE_TABLE_BYTES = 4 * 1024**3
+_MAX_LISTED_FILES = 10_000
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
@@ -24,6 +26,22 @@ def earliest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return _one_row_per_key(df, keys, order, extra, F.min_by)
 
 
+def files_with_keys(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], min_bytes: int = _LARGE_TABLE_BYTES
+) -> DataFrame:
+    """Narrow a wide table, read straight from files, to the files that hold any key of `batch`.
+
+    Finding them reads only the key columns. Corrections mostly concern recent rows, so few files remain to be read
+    in full. A small table is left as it is, and so is one whose matches are spread over very many files.
+    """
+    if estimated_bytes(table) < min_bytes:
+        return table
+    path = F.col("_metadata.file_path")
+    holders = matching_rows(table.select(*keys, path), batch, keys).select("file_path").distinct()
+    files = [row.file_path for row in holders.limit(_MAX_LISTED_FILES + 1).collect()]
+    return table if len(files) > _MAX_LISTED_FILES else table.where(path.isin(files))
+
+
 def matching_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `target` whose key is in `batch`. For a small batch, the target is scanned but not shuffled."""
     if estimated_bytes(target) == 0:

@@ -13,7 +13,7 @@ from fieldtally.ingest.cursors import advance_sync_state
 from fieldtally.ingest.drift import register_versions, schema_drift, schema_fingerprints
 from fieldtally.ingest.form_tables import apply_writes, record_writes
 from fieldtally.ingest.repeats import repeat_items
-from fieldtally.operators.merge import matching_rows, missing_rows
+from fieldtally.operators.merge import files_with_keys, matching_rows, missing_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.session import concurrently, materialize
 from fieldtally.sources.schemas import SUBMISSION_KEY
@@ -57,8 +57,9 @@ def form_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
     takes effect as if it had come in order.
     """
     writes = materialize(record_writes(deliveries))
-    history = matching_rows(warehouse.read("record_writes"), writes, SUBMISSION_KEY)
-    rows = apply_writes(read_submissions(warehouse), writes.unionByName(history))
+    logged = files_with_keys(warehouse.read("record_writes"), writes, SUBMISSION_KEY)
+    history = matching_rows(logged, writes, SUBMISSION_KEY)
+    rows = apply_writes(read_submissions(warehouse, covering=writes), writes.unionByName(history))
     written = writes.select(*SUBMISSION_KEY).distinct()
     earlier = warehouse.read("submission_changes").join(written, list(SUBMISSION_KEY), "left_anti")
     return Changes(replace={"submission_changes": stack([rows, earlier])}, append={"record_writes": writes})

@@ -7,14 +7,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.merge import replace_rows
+from fieldtally.operators.merge import files_with_keys, replace_rows
 from fieldtally.sources.schemas import SUBMISSION_KEY
 from fieldtally.sources.warehouse import Warehouse
 
 
-def read_submissions(warehouse: Warehouse) -> DataFrame:
-    """The current row of every submission."""
+def read_submissions(warehouse: Warehouse, covering: DataFrame | None = None) -> DataFrame:
+    """The current row of every submission or, more cheaply, of at least those whose keys are in `covering`."""
     base = warehouse.read("submissions")
+    if covering is not None:
+        base = files_with_keys(base, covering, SUBMISSION_KEY)
     if not warehouse.has("submission_changes"):
         return base
     return replace_rows(base, warehouse.read("submission_changes"), SUBMISSION_KEY)

@@ -48,6 +48,15 @@ def test_a_long_history_is_not_shuffled_to_check_a_small_batch(spark, capsys):
     assert "LeftSemi, BuildRight" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("wanted", "files"), [([5, 31, 99], [0, 3]), ([99], [])])
+def test_only_the_files_that_hold_a_key_are_read_in_full(strained_spark, tmp_path, wanted, files):
+    folder = str(tmp_path / "ten rows a file")
+    strained_spark.range(0, 40, numPartitions=4).write.parquet(folder)
+    batch = frame(strained_spark, "id long", [(key,) for key in wanted])
+    narrowed = merge.files_with_keys(strained_spark.read.parquet(folder), batch, ["id"], min_bytes=0)
+    assert rows_of(narrowed) == [key for key in range(40) if key // 10 in files]
+
+
 def test_one_row_per_key(marks):
     counted = merge.latest_rows(marks, ["team"], ["mark"], F.count("*"))
     assert rows_of(counted) == [("x", 1, 3), ("y", 5, 2), ("z", None, 1)]
