@@ -71,9 +71,10 @@ def answer_columns(submissions: DataFrame) -> list[str]:
 
 def with_answer_list(submissions: DataFrame) -> DataFrame:
     """Fold the answer columns, whatever they are by now, into `answers`: a sorted array of `name=value`."""
-    pairs = F.array(*(F.concat(F.lit(f"{name}="), quoted(name)) for name in sorted(answer_columns(submissions))))
-    answers = F.sort_array(F.array_compact(pairs.cast("array<string>")))
-    return submissions.select(*SYSTEM_COLUMNS, answers.alias("answers"))
+    unanswered = F.lit("")
+    pairs = (F.concat(F.lit(f"{name}="), quoted(name)) for name in sorted(answer_columns(submissions)))
+    answers = F.array_remove(F.array(unanswered, *(F.coalesce(pair, unanswered) for pair in pairs)), unanswered)
+    return submissions.select(*SYSTEM_COLUMNS, F.sort_array(answers).alias("answers"))
 
 
 def _patches(writes: DataFrame) -> DataFrame:
