@@ -44,9 +44,10 @@ def files_with_keys(
 
 def matching_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `target` whose key is in `batch`. For a small batch, the target is scanned but not shuffled."""
-    if estimated_bytes(target) == 0:
-        return target
-    return attach(target, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys).distinct()
+    if estimated_bytes(target) == 0:  # There is no need to measure the batch for a target that is still empty.
+        return target.join(wanted, list(keys), "left_semi")
+    return attach(target, wanted, keys, "left_semi")
 
 
 def missing_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

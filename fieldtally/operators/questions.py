@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import clean, named, quoted
+from fieldtally.functions.text import clean, quoted
 from fieldtally.operators.joins import attach
 from fieldtally.operators.reshape import union_relations
 from fieldtally.session import materialize
@@ -30,19 +30,16 @@ class Questions:
 
     def __getitem__(self, name: str) -> Column:
         """The raw answer as text, or null if no form has the question."""
-        spelling = self._spellings.get(name.lower())
-        return (F.lit(None) if spelling is None else named(spelling)).cast("string")
+        return F.expr(_text(self._spellings.get(name.lower())))
 
     def first_answered(self, names: Iterable[str]) -> Column:
         """The row's first answer among `names` that is not blank, trimmed."""
-        return _first_of([clean(self[name]) for name in self.present(names)])
+        return F.coalesce(*(clean(self[name]) for name in self.present(names)), F.expr(_text(None)))
 
     def first_asked(self, names: Iterable[str]) -> Column:
         """The raw answer, even a null one, to the first of `names` that the row's form asks."""
-        answer = F.lit(None).cast("string")
-        for name in reversed(self.present(names)):
-            answer = F.when(named(_asks(name)), self[name]).otherwise(answer)
-        return answer
+        cases = " ".join(f"when {quoted(_asks(name))} then {_text(name)}" for name in self.present(names))
+        return F.expr(f"case {cases} end" if cases else _text(None))
 
     def asks_any(self, names: Iterable[str]) -> Column:
         """Whether the row's form asks any of `names`."""
@@ -81,5 +78,5 @@ def _asks(name: str) -> str:
     return f"_asks_{name}"
 
 
-def _first_of(texts: list[Column]) -> Column:
-    return F.coalesce(*texts) if texts else F.lit(None).cast("string")
+def _text(column: str | None) -> str:
+    return f"string({'null' if column is None else quoted(column)})"

@@ -1,3 +1,5 @@
+"""Column expressions on the values where they are most likely to go wrong."""
+
 from __future__ import annotations
 
 import hashlib
@@ -86,6 +88,7 @@ def test_names_are_made_safe(spark):
     assert_maps(spark, text.folder_name, {"../up": "___up", "": hashlib.md5(b"").hexdigest()})
 
 
+# The phone number is made up for the test.
 def test_masks_hide_the_middle(spark):
     assert_maps(spark, text.mask, {"abcd": "****", "abcde": "abc*de", "09991234567": "099******67"})
     assert_maps(spark, lambda value: text.mask(value, hide_up_to=5), {"abcde": "*****"})

@@ -1,4 +1,7 @@
-"""Boundary cases and options of the reports, with expected values worked out by hand."""
+"""Boundary cases and options of the reports, with expected values worked out by hand.
+
+The names and phone numbers are made up for the tests.
+"""
 
 from __future__ import annotations
 
