@@ -35,6 +35,7 @@ def profile_fields(deliveries: DataFrame) -> DataFrame:
         "array_count": F.count(items),
         "multi_select_count": F.count_if(has_choices),
     }
+    # Each shape is repeated once per child to gather their names, so only its first copy adds to the tallies.
     profile = (
         shapes.agg(*(tally.alias(name) for name, tally in tallies.items()))
         .select("*", F.posexplode_outer("children").alias("child_no", "child"))

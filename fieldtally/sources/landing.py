@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,63 +12,79 @@ from pyspark.sql.streaming import DataStreamReader
 from fieldtally.functions.documents import utf8_text
 from fieldtally.sources.schemas import TABLES
 
+Reader = DataFrameReader | DataStreamReader
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, path: str | list[str], folder: str, streaming: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, path: str | list[str], folder: str) -> DataFrame:
     """The files at `path` in the shape of `landed_files`, filed under `folder`. Subfolders are not entered.
 
     The same file always gets the same id. Handing it in again, with a new time, makes it a new file.
     """
-    files = _reader(spark, streaming).load(path, "binaryFile", _BINARY_FILE)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.lit(folder).alias("folder"),
-        _path_part(-1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
-    )
+    return _files(spark.read, path, folder)
+
 
+def stream_files(spark: SparkSession, path: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """`read_files` as a stream."""
+    return _files(_stream_reader(spark, files_per_batch), path, folder)
 
-def read_exports(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The exports in `<folder>/<form id>/` in the shape of `pull_batches`.
 
     A `.json` file holds an array and is one batch. A `.jsonl` file can be of any size, because Spark splits it:
-    each of its lines is a batch of one record. Lines have no order, so it should hold a submission only once.
+    each distinct line is a batch of one record. Lines have no order, so it should hold one version of a submission.
     """
-    arrays = _reader(spark, streaming).load(f"{folder}/*", "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
-    lines = _reader(spark, streaming).text(f"{folder}/*", pathGlobFilter="*.jsonl")
-    # Unlike `path`, this one is percent-encoded, though with a plus sign standing for itself.
-    line_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    bodies = arrays.select("path", "modificationTime", utf8_text(F.col("content")).alias("body")).union(
-        lines.where(F.trim("value") != "").select(
-            line_path, "_metadata.file_modification_time", utf8_text(F.concat(F.lit("["), "value", F.lit("]")))
-        )
-    )
-    return bodies.select(
-        F.xxhash64("path", "modificationTime", "body").alias("batch_id"),
-        _path_part(-2).alias("form_id"),
-        F.col("modificationTime").alias("started_at"),
-        F.lit(200).alias("http_status"),
-        "body",
-    )
+    arrays, lines = _exports(lambda: spark.read, folder)
+    return arrays.unionByName(lines.dropDuplicates(["batch_id"]))
+
+
+def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """`read_exports` as a stream, except that a repeated line repeats its batch within the micro-batch."""
+    arrays, lines = _exports(partial(_stream_reader, spark, files_per_batch), folder)
+    return arrays.unionByName(lines)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the declared table `<folder>/<name>.parquet`: one file, or a folder that new files keep arriving in."""
     table = TABLES[name]
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema if table.is_open else table.columns
-    reader = _reader(spark, streaming=True).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the plain path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _stream_reader(spark, files_per_batch).schema(schema).parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a stream skips files that are a week older than its newest. Late data must not be lost.
-    return spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
+def _files(reader: Reader, path: str | list[str], folder: str) -> DataFrame:
+    return reader.load(path, "binaryFile", _BINARY_FILE).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.lit(folder).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        "content",
+    )
 
-def _path_part(index: int) -> Column:
-    return F.element_at(F.split("path", "/"), index)
+
+def _exports(new_reader: Callable[[], Reader], folder: str) -> tuple[DataFrame, DataFrame]:
+    """The batches of the array files, and those of the line files."""
+    arrays = new_reader().load(f"{folder}/*", "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
+    lines = new_reader().text(f"{folder}/*", pathGlobFilter="*.jsonl").where(F.trim("value") != "")
+    return _batches(arrays, F.col("content")), _batches(lines, F.concat(F.lit("["), "value", F.lit("]")))
+
+
+def _batches(files: DataFrame, body: Column) -> DataFrame:
+    path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    # The path is percent-encoded, but unlike in a URL's query a plus sign stands for itself.
+    form_id = F.url_decode(F.replace(F.element_at(F.split(path, "/"), -2), F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.xxhash64(path, written_at, body).alias("batch_id"),
+        form_id.alias("form_id"),
+        written_at.alias("started_at"),
+        F.lit(200).alias("http_status"),
+        utf8_text(body).alias("body"),
+    )

@@ -48,7 +48,11 @@ def stream_push_load(warehouse: Warehouse, requests: DataFrame, secret: str, eve
 
 def stream_pull_load(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:
     """Load downloads as they land. Unlike the batch load, this does not open the files it has loaded before."""
-    run_stream(warehouse, "pull_load", batches, lambda batch: load.sync_pulls(warehouse, batch), every)
+
+    def load_batches(arrived: DataFrame) -> None:
+        load.sync_pulls(warehouse, arrived.dropDuplicates(["batch_id"]))
+
+    run_stream(warehouse, "pull_load", batches, load_batches, every)
 
 
 def stream_uploads(

@@ -77,7 +77,7 @@ def test_exports_may_be_arrays_or_lines_and_a_broken_line_fails_alone(spark, tmp
     folder = tmp_path / "a+b c"
     folder.mkdir()
     (folder / "monday.json").write_text('[{"KEY": "a"}, {"KEY": "b"}]')
-    (folder / "tuesday.jsonl").write_text('{"KEY": "c"}\r\n\n{"KEY": \n{"KEY": "d"}\n')
+    (folder / "tuesday.jsonl").write_text('{"KEY": "c"}\r\n\n{"KEY": \n{"KEY": "d"}\n{"KEY": "d"}')
     (folder / "notes.txt").write_text("ignored")
     deliveries = pull_deliveries(read_exports(spark, str(tmp_path)))
     assert rows_of(deliveries, "outcome") == ["accepted"] * 3 + ["malformed"]
