@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from functools import partial
 
@@ -20,6 +21,8 @@ from fieldtally.sources.schemas import SUBMISSION_KEY
 from fieldtally.sources.submissions import of_forms, read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def sync_pulls(warehouse: Warehouse, batches: DataFrame, forms: Collection[str] | None = None) -> None:
     """The scheduled load of downloaded batches, for the given forms or for all."""
@@ -43,7 +46,9 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     Because the commit is atomic, a cursor never moves without its rows, and a stopped load can simply be rerun.
     """
     fresh = materialize(deliveries)
-    if fresh.isEmpty():
+    outcomes = dict(fresh.groupBy("outcome").count().collect())
+    log.info("new deliveries by outcome: %s", outcomes)
+    if not outcomes:
         return
     steps = (form_changes, schema_changes, repeat_changes, archive_changes, dead_letter_changes, cursor_changes)
     planned = concurrently(warehouse.spark, {step.__name__: partial(step, warehouse, fresh) for step in steps})
