@@ -78,7 +78,8 @@ def enumerator_habits(
 ) -> DataFrame:
     """Enumerators with `min_interviews` in a form whose work there shows a `habit` that no single interview does.
 
-    The habits are `never_located`, `same_duration` in every interview, and `few_phones` of real respondents.
+    The habits are `never_located`, `same_duration` in every timed interview, and `few_phones` of real respondents.
+    For `same_duration`, only timed interviews count towards `min_interviews`.
     """
     questions, by = Questions(submissions), ["form_id", "enumerator_id"]
     phone = F.lower(F.trim(questions.first_asked(names.phone)))
@@ -99,8 +100,9 @@ def enumerator_habits(
         "few_phones": validation.not_null_proportion(work.where("asks_phone"), "phone", min_phone_share, by=by),
     }
     found = stack(enumerators.select(*by, F.lit(habit).alias("habit")) for habit, enumerators in habits.items())
-    workloads = work.groupBy(*by).agg(F.count("*").alias("interviews"))
-    return found.join(workloads.where(F.col("interviews") >= min_interviews), by)
+    workloads = work.groupBy(*by).agg(F.count("*").alias("interviews"), F.count("duration").alias("timed"))
+    evidence = F.when(F.col("habit") == "same_duration", F.col("timed")).otherwise(F.col("interviews"))
+    return found.join(workloads, by).where(evidence >= min_interviews).drop("timed")
 
 
 def frame_reconciliation(

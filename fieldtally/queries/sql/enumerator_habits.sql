@@ -16,7 +16,10 @@ SELECT form_id, enumerator AS enumerator_id, unnest([habit FOR habit IN habits I
 FROM (
     SELECT form_id, enumerator, count(*) AS interviews, [
         CASE WHEN asks_point AND count(latitude_number) = 0 THEN 'never_located' END,
-        CASE WHEN count(DISTINCT duration_seconds_number) = 1 THEN 'same_duration' END,
+        CASE
+            WHEN count(DISTINCT duration_seconds_number) = 1 AND count(duration_seconds_number) >= 5
+            THEN 'same_duration'
+        END,
         CASE WHEN asks_phone AND count(*) FILTER (is_real) < 0.9 * count(*) THEN 'few_phones' END
     ] AS habits
     FROM (SELECT *, number <> '' AND number NOT IN (FROM placeholders) AS is_real FROM work)

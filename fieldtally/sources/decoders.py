@@ -1,4 +1,4 @@
-"""Turning one file's bytes into rows of text. This is the only Python that runs on executors.
+"""Turning one file's bytes into rows of text, on executors.
 
 The module is sent to executors by value, so it must not import anything from this package.
 """
@@ -16,6 +16,7 @@ from xml.etree import ElementTree
 Rows = list[list[str]]
 
 _END_OF_TEXT = "\ud800"  # A lone surrogate, which no valid UTF-8 decodes to.
+_SHEET_ROWS = 2**20
 _BUILT_IN_DATE_FORMATS = {str(number) for number in (*range(14, 23), 45, 46, 47)}
 
 
@@ -44,7 +45,10 @@ def _delimited(content: bytes, delimiter: str) -> Rows:
 
 
 def _workbook(content: bytes) -> Rows:
-    """The first sheet of an XLSX file. Elements are found by local name, since namespaces vary between producers."""
+    """The first sheet of an XLSX file. Elements are found by local name, since namespaces vary between producers.
+
+    Cells to the right of the header are left out. A blank row between others counts, whether or not it was stored.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -58,17 +62,19 @@ def _workbook(content: bytes) -> Rows:
 
     rows = []
     for row in sheet.iterfind("{*}sheetData/{*}row"):
+        if (number := int(row.get("r", 0))) > _SHEET_ROWS:
+            raise ValueError(f"no sheet has a row {number}")
+        rows += [[]] * (number - 1 - len(rows))
         values: list[str] = []
         for cell in row.iterfind("{*}c"):
             values += [""] * (_column_number(cell.get("r", "")) - 1 - len(values))
             values.append(_cell_text(cell, shared, epoch if cell.get("s") in date_styles else None))
+        values = values[: len(rows[0])] if rows else values
         while values and not values[-1]:
             values.pop()
         rows.append(values)
     while rows and not rows[-1]:
         rows.pop()
-    if rows:
-        rows[0] += [f"Unnamed: {index}" for index in range(len(rows[0]), max(map(len, rows)))]
     return rows
 
 
