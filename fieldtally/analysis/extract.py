@@ -11,7 +11,7 @@ from fieldtally.functions.urls import url_host, url_parameter, url_path
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import blanks_to_null, select_except
 from fieldtally.settings import FIELD_NAMES, FieldNames
-from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.sources.schemas import OTHER_ANSWERS, SUBMISSION_KEY
 
 
 def analyst_extract(submissions: DataFrame, names: FieldNames = FIELD_NAMES) -> DataFrame:
@@ -30,6 +30,10 @@ def analyst_extract(submissions: DataFrame, names: FieldNames = FIELD_NAMES) ->
         }
     )
     personal = [*names.respondent_id, *names.respondent_name, *names.phone, names.latitude, names.longitude]
+    if OTHER_ANSWERS in submissions.columns:
+        hidden = [name.lower() for name in personal]
+        shown = F.map_filter(OTHER_ANSWERS, lambda name, text: ~name.isin(hidden) & (text != ""))
+        enriched = enriched.withColumn(OTHER_ANSWERS, shown)
     return blanks_to_null(select_except(enriched, personal), keep=SUBMISSION_KEY)
 
 

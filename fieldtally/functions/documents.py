@@ -1,9 +1,19 @@
-"""Strict JSON parsing into variants, which can tell an array from a string that looks like one."""
+"""Reading and writing JSON."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from fieldtally.sources import payloads
+
+cloudpickle.register_pickle_by_value(payloads)
 
 
 def utf8_text(content: Column) -> Column:
@@ -11,67 +21,33 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def sealed(text: Column) -> Column:
-    """Wrap JSON text as `{"body": text, "seal": its hash}`.
-
-    Spark's parsers stop after the first value and ignore what follows it. The seal is only read back when the
-    text holds one value and nothing else.
-    """
-    return F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-
-
-def is_intact(seal: Column, text: Column) -> Column:
-    """Whether `seal`, parsed from `sealed(text)`, shows that the text was a single JSON value."""
-    return seal.eqNullSafe(F.xxhash64(text))
-
-
-def is_string(value: Column) -> Column:
-    """Whether a variant is a JSON string, rather than a value that merely casts to one."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
-
+def parsed_document(payload: Column | str) -> Column:
+    """What `payloads.parse_document` makes of these bytes. Everything after this one parse stays in the JVM."""
+    return _for_each_payload(payloads.parse_document, payloads.DOCUMENT, payload)
 
-def array_elements(value: Column) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
 
+def parsed_members(payload: Column | str) -> Column:
+    """What `payloads.parse_members` makes of these bytes."""
+    return _for_each_payload(payloads.parse_members, payloads.MEMBERS, payload)
 
-def field_text(value: Column | str, name: str) -> Column:
-    """One field of an object: the content of a string, null for JSON null, else its compact JSON."""
-    return F.try_variant_get(value, f'$["{name}"]', "string")
 
+def field_text(element: str, name: str) -> Column:
+    """One field of a parsed element: the content of a string, null for JSON null, else its compact JSON."""
+    return F.col(element)["texts"][name]
 
-def field_texts(value: Column | str) -> Column:
-    """All fields of an object as a map from name to text, or null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,string>")
 
-
-def field_items(value: Column | str) -> Column:
-    """A map from each field of an object to the items of its array, each a map from name to text.
-
-    Fields that hold no array map to null, and so do array elements that are not objects.
-    """
-    return F.try_variant_get(value, "$", "map<string,array<map<string,string>>>")
-
-
-def field_names(value: Column | str) -> Column:
-    """The names of an object's fields, or null for any other value."""
-    return F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+def ascii_json_list(texts: Column | str) -> Column:
+    """An array of strings as JSON, with `", "` between items and everything but printable ASCII escaped."""
+    return F.concat(F.lit("["), F.array_join(F.transform(texts, _ascii_json_string), ", "), F.lit("]"))
 
 
-def array_field_names(value: Column | str) -> Column:
-    """The names of those fields of an object that hold an array."""
-    arrays = F.try_variant_get(value, "$", "map<string,array<variant>>")
-    return F.map_keys(F.map_filter(arrays, lambda _, elements: elements.isNotNull()))
+def _for_each_payload(parse: Callable[[bytes | None], object], result_type: str, payload: Column | str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
+    def parse_batch(batch: pa.Array) -> pa.Array:
+        return pa.array((parse(value.as_py()) for value in batch), arrow_type, size=len(batch))
 
-def ascii_json_list(texts: Column | str) -> Column:
-    """An array of strings as JSON, with `", "` between items and everything but printable ASCII escaped."""
-    return F.concat(F.lit("["), F.array_join(F.transform(texts, _ascii_json_string), ", "), F.lit("]"))
+    return F.arrow_udf(parse_batch, result_type)(payload)
 
 
 def _ascii_json_string(text: Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.ingest.feeds import ACCEPTED, DELIVERY_ORDER
+from fieldtally.operators.merge import latest_rows, replace_rows
+from fieldtally.sources.schemas import DELIVERY_KEY
 
 
 def advance_sync_state(sync_state: DataFrame, delivery_log: DataFrame) -> DataFrame:
@@ -35,3 +37,12 @@ def advance_sync_state(sync_state: DataFrame, delivery_log: DataFrame) -> DataFr
         F.coalesce("attempted_at", "updated_at").alias("updated_at"),
         *(F.zeroifnull(count).alias(count) for count in ("runs", "failed_runs", "skipped_elements")),
     )
+
+
+def deciding_runs(earlier: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each form's latest run with records and its latest without, among the `earlier` such runs and the new ones.
+
+    These two give the same cursor and status as the form's whole log. A retried run takes the place of its failure.
+    """
+    all_runs = replace_rows(earlier, runs, DELIVERY_KEY).withColumn("has_records", F.col("record_count") > 0)
+    return latest_rows(all_runs, ["form_id", "has_records"], DELIVERY_ORDER).drop("has_records")

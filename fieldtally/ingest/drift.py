@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions.documents import ascii_json_list, field_names
-from fieldtally.ingest.feeds import DELIVERY_ORDER
+from fieldtally.functions.documents import ascii_json_list
+from fieldtally.ingest.feeds import DELIVERY_ORDER, has_elements
 from fieldtally.operators.joins import attach
 from fieldtally.operators.merge import latest_rows, replace_rows
 from fieldtally.sources.schemas import TABLES
@@ -21,9 +21,9 @@ def version_hash(manifest: Column | str) -> Column:
 
 def schema_fingerprints(deliveries: DataFrame) -> DataFrame:
     """For each delivery with elements, the sorted field names of all its objects and their hash."""
-    names = F.array_distinct(F.flatten(F.array_compact(F.transform("elements", field_names))))
+    names = F.array_distinct(F.flatten(F.array_compact(F.transform("elements.texts", F.map_keys))))
     return (
-        deliveries.where(F.size("elements") > 0)
+        deliveries.where(has_elements())
         .select("form_id", *DELIVERY_ORDER, F.sort_array(names).alias("column_manifest"))
         .withColumn("version_hash", version_hash("column_manifest"))
     )

@@ -1,14 +1,15 @@
 """The two feeds of submissions, brought into one shape.
 
 A *delivery* is a downloaded batch or a pushed request: `source`, `source_id`, `form_id`, `arrived_at`, the raw
-`payload`, an `outcome` and, if that is `accepted`, the JSON `elements` it holds. A *record* is an element that is
-an object with a string `KEY`.
+`payload`, an `outcome`, the parsed `elements` if that is `accepted`, and the `error` if it is `load_error`. A *record*
+is an element that is an object with a string `KEY`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from fieldtally.operators.reshape import stack, union_relations, with_computed
 from fieldtally.session import materialize, spread
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
-KEY_FIELD = "KEY"
 ACCEPTED = "accepted"
+LOAD_ERROR = "load_error"
 
 DELIVERY_ORDER = ("arrived_at", "source", "source_id")
 RECORD_ORDER = (*DELIVERY_ORDER, "position")
@@ -34,21 +35,20 @@ RECORD_ORDER = (*DELIVERY_ORDER, "position")
 HTTP_STATUS = {ACCEPTED: 202, "unknown_form": 400, "malformed": 400, "unauthorized": 401, "missing_key": 422}
 
 _ANY_STATUS = {"all", "*"}
-_DELIVERY = ("source", "source_id", "form_id", "arrived_at", "payload", "outcome", "elements")
+_DELIVERY = ("source", "source_id", "form_id", "arrived_at", "payload", "outcome", "elements", "error")
 
 
 def pull_deliveries(batches: DataFrame) -> DataFrame:
     """Validate downloaded batches. A good one is a JSON array that is empty or starts with a record."""
-    parsed = _parsed(spread(batches, "batch_id").withColumnRenamed("body", "text"))
+    renamed = spread(batches, "batch_id").withColumnsRenamed({"batch_id": "source_id", "started_at": "arrived_at"})
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.col("elements").isNull(), "not_array")
-        .when((F.size("elements") > 0) & record_key(F.get("elements", 0)).isNull(), "missing_key")
+        .when(F.isnull("document.kind"), "malformed")
+        .when(F.col("document.kind") != "array", "not_array")
+        .when((F.size("document.elements") > 0) & ~_starts_with_record(), "missing_key")
         .otherwise(ACCEPTED)
     )
-    renamed = parsed.withColumnsRenamed({"batch_id": "source_id", "started_at": "arrived_at"})
-    return _deliveries(renamed.withColumn("payload", F.col("text").cast("binary")), "pull", outcome)
+    return _deliveries(renamed.withColumn("payload", F.col("body").cast("binary")), F.lit("pull"), outcome)
 
 
 def push_deliveries(requests: DataFrame, registry: DataFrame, secret: str) -> DataFrame:
@@ -67,37 +67,52 @@ def push_deliveries(requests: DataFrame, registry: DataFrame, secret: str) -> Da
         F.col("body").alias("payload"),
         "known",
         is_authentic(F.col("body"), F.col("signature"), F.col("token"), key).alias("authentic"),
-        documents.utf8_text(F.col("body")).alias("text"),
     )
-    lone_object = F.when(documents.is_object(F.col("document")), F.array("document"))
     outcome = (
         F.when(~F.col("authentic"), "unauthorized")
-        .when(F.col("known").isNull(), "unknown_form")
-        .when(F.col("document").isNull(), "malformed")
-        .when(F.col("elements").isNotNull() & record_key(F.get("elements", 0)).isNull(), "missing_key")
+        .when(F.isnull("known"), "unknown_form")
+        .when(F.isnull("document.kind"), "malformed")
+        .when((F.col("document.kind") != "scalar") & ~_starts_with_record(), "missing_key")
         .otherwise(ACCEPTED)
     )
-    return _deliveries(with_computed(_parsed(checked), elements=F.coalesce("elements", lone_object)), "push", outcome)
+    return _deliveries(checked, F.lit("push"), outcome)
 
 
-def record_key(element: Column | str) -> Column:
-    """The key of a record, or null for an element that is not one."""
-    key = F.try_variant_get(element, f"$.{KEY_FIELD}", "variant")
-    return F.when(documents.is_string(key), key.cast("string"))
+def redeliveries(letters: DataFrame) -> DataFrame:
+    """The deliveries in dead letters that had been accepted before their load failed."""
+    return _deliveries(letters.withColumnRenamed("received_at", "arrived_at"), F.col("source"), F.lit(ACCEPTED))
+
+
+def set_aside(deliveries: DataFrame, errors: Mapping[str, str]) -> DataFrame:
+    """Turn the deliveries that hold anything for these forms into failures, each with its form's error."""
+    if not errors:
+        return deliveries
+    loadable = F.isnull("error")
+    return deliveries.withColumn("error", F.when(has_elements(), translated("form_id", errors))).withColumns(
+        {
+            "outcome": F.when(loadable, F.col("outcome")).otherwise(LOAD_ERROR),
+            "elements": F.when(loadable, F.col("elements")),
+        }
+    )
+
+
+def has_elements() -> Column:
+    """Whether a delivery was accepted and holds anything."""
+    return F.size("elements.key") > 0
 
 
 def records(deliveries: DataFrame) -> DataFrame:
-    """One row per delivered record: the variant `record`, its key and its 0-based `position` among the elements."""
+    """One row per delivered record: the parsed `record`, its key and its 0-based `position` among the elements."""
     elements = deliveries.select("form_id", *DELIVERY_ORDER, F.posexplode("elements").alias("position", "record"))
-    return with_computed(elements, submission_uuid=record_key("record")).dropna(subset="submission_uuid")
+    return elements.withColumn("submission_uuid", F.col("record.key")).dropna(subset="submission_uuid")
 
 
 def delivery_log(deliveries: DataFrame) -> DataFrame:
     """What is kept of every delivery: its outcome, its `record_count` and its `skipped_elements`."""
-    record_count = F.array_size(F.array_compact(F.transform("elements", record_key)))
+    record_count = F.array_size(F.array_compact("elements.key"))
     counted = deliveries.withColumn("record_count", F.zeroifnull(record_count).cast("long"))
-    skipped = F.zeroifnull(F.array_size("elements")) - F.col("record_count")
-    return counted.withColumn("skipped_elements", skipped).drop("payload", "elements")
+    skipped = F.zeroifnull(F.array_size("elements.key")) - F.col("record_count")
+    return counted.withColumn("skipped_elements", skipped).drop("payload", "elements", "error")
 
 
 def with_client(deliveries: DataFrame, registry: DataFrame) -> DataFrame:
@@ -152,19 +167,24 @@ def feed_differences(pulled: DataFrame, pushed: DataFrame) -> DataFrame:
     return validation.equality(_record_statuses(pulled), _record_statuses(pushed), columns, sides=("pull", "push"))
 
 
-def feed_reconciliation(pulled: DataFrame, pushed: DataFrame) -> DataFrame:
-    """Where the feeds' counts of records disagree, with the `test_name` and the `pushed` and `pulled` counts.
+def feed_reconciliation(
+    pulled: DataFrame, pushed: DataFrame, expected: Literal["equal", "pull_ahead"] = "equal"
+) -> DataFrame:
+    """Where the feeds' counts of records are not as `expected`, with the `test_name` and both counts.
 
-    `record_count` is a form with different totals, `status_count` a review status with different totals in a form,
-    and `pull_ahead` a form whose downloads, which should hold everything, do not outnumber its pushes.
+    If the feeds should be `equal`, `record_count` is a form with different totals and `status_count` a review status
+    with different totals in a form. If only some devices push, `pull_ahead` is a form whose downloads do not
+    outnumber its pushes.
     """
     form, status = ["form_id"], ["form_id", "review_status"]
     pushes, pulls = (materialize(_record_statuses(feed).select(*status)) for feed in (pushed, pulled))
     failures = {
-        "record_count": validation.equal_rowcount(pushes, pulls, form),
-        "status_count": validation.cardinality_equality(pushes, pulls, status),
-        "pull_ahead": validation.fewer_rows_than(pushes, pulls, form),
-    }
+        "equal": {
+            "record_count": validation.equal_rowcount(pushes, pulls, form),
+            "status_count": validation.cardinality_equality(pushes, pulls, status),
+        },
+        "pull_ahead": {"pull_ahead": stack([validation.fewer_rows_than(pushes, pulls, form), pushes.limit(0)])},
+    }[expected]
     named = stack(groups.withColumn("test_name", F.lit(name)) for name, groups in failures.items())
     return named.select("test_name", *status, F.col("left_rows").alias("pushed"), F.col("right_rows").alias("pulled"))
 
@@ -189,16 +209,13 @@ def _record_statuses(deliveries: DataFrame) -> DataFrame:
     return records(deliveries).withColumn("review_status", field_text("record", "review_status")).drop("record")
 
 
-def _parsed(rows: DataFrame) -> DataFrame:
-    """Parse `text` into `document`, null unless it is valid JSON, and `elements`, null unless it is an array."""
-    text, envelope = F.col("text"), F.col("envelope")
-    intact = documents.is_intact(F.try_variant_get(envelope, "$.seal", "long"), text)
-    document = F.when(intact, F.try_variant_get(envelope, "$.body", "variant"))
-    opened = with_computed(rows, envelope=F.try_parse_json(documents.sealed(text)))
-    return with_computed(opened, document=document, elements=documents.array_elements(document))
+def _starts_with_record() -> Column:
+    return F.isnotnull(F.get("document.elements", 0)["key"])
 
 
-def _deliveries(parsed: DataFrame, source: str, outcome: Column) -> DataFrame:
-    accepted_elements = F.when(F.col("outcome") == ACCEPTED, F.col("elements"))
-    judged = with_computed(parsed, outcome=outcome)
-    return judged.withColumns({"source": F.lit(source), "elements": accepted_elements}).select(*_DELIVERY)
+def _deliveries(rows: DataFrame, source: Column, outcome: Column) -> DataFrame:
+    """Parse each `payload` once, into the `document` that `outcome` judges."""
+    judged = with_computed(rows, document=documents.parsed_document("payload")).withColumn("outcome", outcome)
+    elements = F.when(F.col("outcome") == ACCEPTED, F.col("document.elements"))
+    added = {"source": source, "elements": elements, "error": F.lit(None).cast("string")}
+    return judged.withColumns(added).select(*_DELIVERY)

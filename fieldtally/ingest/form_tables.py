@@ -1,18 +1,22 @@
-"""Merging delivered records into the form tables, which are stacked in one wide table of text answers."""
+"""Merging delivered records into the form tables, which are stacked in one table of text answers.
+
+The questions that the table began with, and those that the checks and reports know, have columns of their own, so
+that scans read only what they need. All others share one map, so no form can make the table too wide for the rest.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.documents import array_field_names, field_texts
-from fieldtally.functions.text import quoted
-from fieldtally.ingest.feeds import DELIVERY_ORDER, RECORD_ORDER, record_key
-from fieldtally.operators.joins import attach, broadcast_if_small
+from fieldtally.functions.text import name_value_pairs, named
+from fieldtally.ingest.feeds import DELIVERY_ORDER, RECORD_ORDER
+from fieldtally.operators.joins import attach
 from fieldtally.operators.merge import latest_rows
 from fieldtally.operators.reshape import distinct_names, with_computed
 from fieldtally.session import materialize
-from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.settings import STANDARD_QUESTIONS
+from fieldtally.sources.schemas import OTHER_ANSWERS, REVISION, SUBMISSION_KEY
 
 SYSTEM_COLUMNS = (*SUBMISSION_KEY, "review_status", "updated_at")
 
@@ -22,11 +26,10 @@ _RESERVED_FIELDS = ("key", "form_id", "submission_uuid", "updated_at")
 def record_writes(deliveries: DataFrame) -> DataFrame:
     """What each record writes: its `answers`, and the `columns` of its whole delivery, which it sets even to null."""
     parsed = F.transform(
-        "elements", lambda element: F.struct(record_key(element).alias("key"), _answers(element).alias("answers"))
+        "elements", lambda element: F.struct(element["key"].alias("key"), _answers(element).alias("answers"))
     )
     rows = with_computed(deliveries.select("form_id", *DELIVERY_ORDER, "elements"), elements=parsed)
-    records = F.filter("elements", lambda element: element["key"].isNotNull())
-    columns = F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record["answers"]))))
+    columns = F.array_distinct(F.flatten(F.transform(F.array_compact("elements.answers"), F.map_keys)))
     return (
         rows.withColumn("columns", columns)
         .select("form_id", *DELIVERY_ORDER, "columns", F.posexplode("elements").alias("position", "record"))
@@ -35,46 +38,68 @@ def record_writes(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def apply_writes(submissions: DataFrame, writes: DataFrame) -> DataFrame:
-    """The new state of every submission that `writes` touch, whatever order they arrived in.
+def apply_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The next revision of every submission that `writes` touch, given the `stored` rows of those that have one.
 
-    Each column takes its value from the last write whose delivery had that column, or else keeps the stored one.
-    Every write sets the status, to `unknown` if its delivery had none.
+    Each column takes its value from the last write whose delivery had that column, or else keeps the stored one,
+    whatever order the writes arrived in. Every write sets the status, to `unknown` if its delivery had none.
     """
-    patches = _patches(writes)
-    stored = answer_columns(submissions)
-    known = {name.lower() for name in submissions.columns}
-    columns = ["review_status", *stored, *(name for name in distinct_names(writes, "columns") if name not in known)]
-
-    # The semi join comes first so that a small load can broadcast its keys instead of shuffling the whole table.
-    touched = submissions.join(broadcast_if_small(patches.select(*SUBMISSION_KEY)), list(SUBMISSION_KEY), "left_semi")
-    old_names = [quoted(name) for name in ("review_status", *stored)]
-    old_rows = touched.select(*SUBMISSION_KEY, F.struct(*old_names).alias("old"))
+    old_names = ["review_status", *answer_columns(stored)]
+    lacking = sorted(STANDARD_QUESTIONS.difference(map(str.lower, old_names)))
+    columns = [*old_names, *distinct_names(writes, F.array_intersect("columns", F.lit(lacking)))]
+    lower_names = [name.lower() for name in columns]
+
+    old = F.struct(*map(named, old_names)).alias("old")
+    old_rows = stored.select(*SUBMISSION_KEY, REVISION, old, other_answers(stored).alias("old_others"))
     # The array is made after the join. The optimizer takes any array for tiny, and would broadcast these rows.
-    old_values = F.array(*(f"old.{name}" for name in old_names))
-    rows = with_computed(patches.join(old_rows, list(SUBMISSION_KEY), "left"), old=old_values)
+    old_values = F.array(*(F.col("old")[name] for name in old_names))
+    rows = with_computed(_patches(writes).join(old_rows, list(SUBMISSION_KEY), "left"), old=old_values)
 
     def merged(name: Column, index: Column) -> Column:
         unwritten = F.when(index == 0, "unknown").otherwise(F.get("old", index))
         return F.coalesce(F.try_element_at("answers", name), F.when(~F.array_contains("cleared", name), unwritten))
 
     # One loop over the columns. Spelled out per column, the generated code is too long for the JVM to compile.
-    values = F.transform(F.lit([name.lower() for name in columns]), merged)
-    status, *answers = (f"values[{index}] as {quoted(name)}" for index, name in enumerate(columns))
-    return rows.withColumn("values", values).selectExpr(*SUBMISSION_KEY, status, "arrived_at as updated_at", *answers)
+    values = F.transform(F.lit(lower_names), merged)
+    status, *answers = (F.col("values")[index].alias(name) for index, name in enumerate(columns))
+    return rows.withColumn("values", values).select(
+        *SUBMISSION_KEY,
+        status,
+        F.col("arrived_at").alias("updated_at"),
+        *answers,
+        _other_answers(lower_names).alias(OTHER_ANSWERS),
+        F.zeroifnull(F.col(REVISION) + 1).alias(REVISION),
+    )
 
 
 def answer_columns(submissions: DataFrame) -> list[str]:
-    """The columns that hold answers rather than bookkeeping."""
-    return [name for name in submissions.columns if name not in SYSTEM_COLUMNS]
+    """The columns that each hold the answers to one question."""
+    return [name for name in submissions.columns if name not in (*SYSTEM_COLUMNS, OTHER_ANSWERS, REVISION)]
+
+
+def other_answers(submissions: DataFrame) -> Column:
+    """The map of the answers that have no column. It is never null."""
+    nothing = F.create_map().cast("map<string,string>")
+    return F.coalesce(OTHER_ANSWERS, nothing) if OTHER_ANSWERS in submissions.columns else nothing
 
 
 def with_answer_list(submissions: DataFrame) -> DataFrame:
-    """Fold the answer columns, whatever they are by now, into `answers`: a sorted array of `name=value`."""
-    unanswered = F.lit("")
-    pairs = (F.concat(F.lit(f"{name}="), quoted(name)) for name in sorted(answer_columns(submissions)))
+    """Fold all answers, whatever they are by now, into `answers`: a sorted array of `name=value`."""
+    unanswered, others = F.lit(""), other_answers(submissions)
+    pairs = (F.concat(F.lit(f"{name}="), named(name)) for name in sorted(answer_columns(submissions)))
     answers = F.array_remove(F.array(unanswered, *(F.coalesce(pair, unanswered) for pair in pairs)), unanswered)
-    return submissions.select(*SYSTEM_COLUMNS, F.sort_array(answers).alias("answers"))
+    all_answers = F.concat(answers, name_value_pairs(F.map_keys(others), F.map_values(others)))
+    return submissions.select(*SYSTEM_COLUMNS, F.sort_array(all_answers).alias("answers"))
+
+
+def _other_answers(columns: list[str]) -> Column:
+    """The stored map less what is `cleared`, plus the new `answers` that are none of the columns."""
+    cleared = F.filter("cleared", lambda name: ~name.isin(columns))
+    new = F.map_filter("answers", lambda name, _: ~name.isin(columns))
+    old = F.coalesce("old_others", F.create_map())
+    kept = F.map_zip_with(old, F.map_from_arrays(cleared, cleared), lambda _, text, gone: F.when(gone.isNull(), text))
+    merged = F.map_zip_with(kept, new, lambda _, text, new_text: F.coalesce(new_text, text))
+    return F.map_filter(merged, lambda _, text: text.isNotNull())
 
 
 def _patches(writes: DataFrame) -> DataFrame:
@@ -105,10 +130,7 @@ def _patches(writes: DataFrame) -> DataFrame:
 
 def _answers(record: Column) -> Column:
     """A record's fields that become columns, by lower-cased name. Arrays go to child tables instead."""
-
-    def is_column(name: Column, text: Column) -> Column:
-        is_array = text.startswith("[").eqNullSafe(True) & F.array_contains(array_field_names(record), name)
-        return ~is_array & ~F.lower(name).isin(*_RESERVED_FIELDS)
-
-    scalars = F.map_filter(field_texts(record), is_column)
-    return F.when(record_key(record).isNotNull(), F.transform_keys(scalars, lambda name, _: F.lower(name)))
+    scalars = F.map_filter(
+        record["texts"], lambda name, _: F.isnull(record["arrays"][name]) & ~F.lower(name).isin(*_RESERVED_FIELDS)
+    )
+    return F.when(F.isnotnull(record["key"]), F.transform_keys(scalars, lambda name, _: F.lower(name)))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import folder_name, translated
-from fieldtally.functions.times import midnight, utc_day
-from fieldtally.ingest.feeds import ACCEPTED
+from fieldtally.functions.times import instant, midnight, utc_day
+from fieldtally.ingest.feeds import ACCEPTED, LOAD_ERROR, has_elements
 from fieldtally.operators.joins import attach
+from fieldtally.sources.schemas import DELIVERY_KEY
 
 # Uploads belong to no client or form. They are filed under these names.
 UPLOAD_CLIENT = "internal"
@@ -25,7 +28,7 @@ DEAD_LETTER_ERRORS = {
 
 def archived_deliveries(deliveries: DataFrame) -> DataFrame:
     """Archive rows for the accepted deliveries `with_client`, except downloads that found nothing new."""
-    worth_keeping = (F.col("outcome") == ACCEPTED) & ((F.col("source") == "push") | (F.size("elements") > 0))
+    worth_keeping = (F.col("outcome") == ACCEPTED) & ((F.col("source") == "push") | has_elements())
     return _filed(deliveries.where(worth_keeping))
 
 
@@ -53,7 +56,7 @@ def archive_listing(archive: DataFrame) -> DataFrame:
 
 def dead_letters(deliveries: DataFrame) -> DataFrame:
     """Pending dead letters for the deliveries `with_client` that could not be loaded."""
-    return deliveries.where(F.col("outcome").isin(*DEAD_LETTER_ERRORS)).select(
+    return deliveries.where(F.col("outcome").isin(*DEAD_LETTER_ERRORS, LOAD_ERROR)).select(
         "source",
         "source_id",
         "form_id",
@@ -61,11 +64,31 @@ def dead_letters(deliveries: DataFrame) -> DataFrame:
         F.col("outcome").alias("reason"),
         F.lit("pending").alias("status"),
         F.col("arrived_at").alias("received_at"),
-        translated("outcome", DEAD_LETTER_ERRORS).alias("error"),
+        F.coalesce("error", translated("outcome", DEAD_LETTER_ERRORS)).alias("error"),
         "payload",
+        F.lit(0).alias("retry_count"),
+        F.lit(None).cast("timestamp").alias("retried_at"),
     )
 
 
+def replayable(queue: DataFrame) -> DataFrame:
+    """The pending letters that are valid in themselves, and wait only because their load failed."""
+    return queue.where((F.col("status") == "pending") & (F.col("reason") == LOAD_ERROR))
+
+
+def after_retries(queue: DataFrame, deliveries: DataFrame, as_of: datetime) -> DataFrame:
+    """The queue once these deliveries have been tried again. Those that failed again stay pending."""
+    attempts = deliveries.select(*DELIVERY_KEY, "outcome", F.col("error").alias("new_error"))
+    was_retried = F.isnotnull("outcome")
+    updates = {
+        "status": F.when(F.col("outcome") == ACCEPTED, "replayed").otherwise(F.col("status")),
+        "error": F.coalesce("new_error", "error"),
+        "retry_count": F.col("retry_count") + was_retried.cast("int"),
+        "retried_at": F.when(was_retried, instant(as_of)).otherwise(F.col("retried_at")),
+    }
+    return attach(queue, attempts, DELIVERY_KEY, "left").withColumns(updates).select(queue.columns)
+
+
 def with_backlog(queue: DataFrame) -> DataFrame:
     """Add to each dead letter the number of letters that are pending for its form."""
     backlogs = queue.groupBy("form_id").agg(F.count_if(F.col("status") == "pending").alias("backlog"))

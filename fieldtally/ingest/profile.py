@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldtally.functions import documents
 from fieldtally.ingest.feeds import records
 
 # Fields that the collection app fills in. A space in one of them does not separate choices.
@@ -19,19 +18,22 @@ DATE_FIELDS = ("SubmissionDate", "submissiondate", "submission_date")
 def profile_fields(deliveries: DataFrame) -> DataFrame:
     """Classify each field of each form as `repeat_group`, likely `multi_select` or `scalar`, over all records."""
     field, value, items = F.col("field"), F.col("value"), F.col("items")
-    fields = F.try_variant_get("record", "$", "map<string,variant>")
-    values = records(deliveries).select("form_id", F.explode(fields).alias("field", "value"))
+    record = F.col("record")
 
-    has_inner_space = F.trim(value.cast("string")).contains(" ")
-    has_choices = ~field.isin(*METADATA_FIELDS) & has_inner_space & documents.is_string(value)
-    shapes = values.withColumn("items", documents.array_elements(value)).groupBy(
-        "form_id",
-        "field",
-        F.array_distinct(F.flatten(F.array_compact(F.transform(items, documents.field_names)))).alias("children"),
-    )
+    def described(name: Column, text: Column) -> Column:
+        is_object = F.array_contains(record["objects"], name)
+        return F.struct(text.alias("value"), record["arrays"][name].alias("items"), is_object.alias("is_object"))
+
+    fields = F.explode(F.transform_values(record["texts"], described)).alias("field", "described")
+    values = records(deliveries).select("form_id", fields).select("form_id", "field", "described.*")
+
+    has_inner_space = F.trim(value).contains(" ") & items.isNull() & ~F.col("is_object")
+    has_choices = ~field.isin(*METADATA_FIELDS) & has_inner_space
+    children = F.array_distinct(F.flatten(F.array_compact(F.transform(items, F.map_keys))))
+    shapes = values.groupBy("form_id", "field", children.alias("children"))
     tallies = {
         "record_count": F.count("*"),
-        "null_count": F.count_if(F.is_variant_null(value)),
+        "null_count": F.count_if(value.isNull()),
         "array_count": F.count(items),
         "multi_select_count": F.count_if(has_choices),
     }

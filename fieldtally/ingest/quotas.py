@@ -10,7 +10,7 @@ from fieldtally.functions.text import empty_to_null, squeeze_white_space
 from fieldtally.operators.joins import attach
 from fieldtally.operators.merge import latest_rows, upsert
 from fieldtally.sources.schemas import TABLES
-from fieldtally.sources.tabular import decode_files
+from fieldtally.sources.tabular import csv_rows, named_cell
 
 DEFAULT_WAVE = "default"
 
@@ -25,14 +25,12 @@ def quota_rows(files: DataFrame, registry: DataFrame) -> DataFrame:
 
     An unreadable file gives one row, with a reason and no `row_no`.
     """
-    decoded = decode_files(files, F.lit("csv"))
-    lines = decoded.select("*", F.posexplode_outer("rows").alias("index", "cells"))
-    rows = lines.where(F.col("cells").isNotNull() | F.col("error").isNotNull()).select(
+    rows = csv_rows(files).select(
         "file_id",
         "file_name",
         "landed_at",
         "error",
-        (F.col("index") + 1).alias("row_no"),
+        "row_no",
         _cell("form_id").alias("form_id"),
         _cell("client_schema").alias("client_schema"),
         _cell("state_name").alias("state_name"),
@@ -67,5 +65,4 @@ def merge_quotas(quotas: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _cell(column: str) -> Column:
     """The tidied value under a header name; null if it is empty or the file has no such column."""
-    index = F.array_position("header", column).cast("int") - 1
-    return empty_to_null(squeeze_white_space(F.get("cells", index)))
+    return empty_to_null(squeeze_white_space(named_cell(column)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions import documents
+from fieldtally.functions.documents import parsed_members
 from fieldtally.functions.text import empty_to_null, identifier
 from fieldtally.operators.merge import latest_rows, upsert
 from fieldtally.operators.reshape import with_computed
@@ -26,21 +26,15 @@ def registry_entries(files: DataFrame) -> DataFrame:
     An entry is a settings object, or a string that names both the client and its schema. A file that is not a
     JSON object gives one row, with a reason and no `row_no`.
     """
-    text = documents.utf8_text(F.col("content"))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # Unlike a variant, a map may name a form twice, and keeps the entries in their order.
-    file = F.from_json(documents.sealed(text), "body map<string,variant>, seal long", strict)
-    parsed = with_computed(files, file=file)
-    forms = F.when(documents.is_intact(F.col("file.seal"), text), F.col("file.body"))
-    entries = parsed.select(
+    members = with_computed(files, members=parsed_members("content")).select(
         "file_id",
         "file_name",
         "landed_at",
-        forms.isNull().alias("unreadable"),
-        F.posexplode_outer(forms).alias("index", "form_id", "entry"),
-    ).where(F.col("unreadable") | F.col("form_id").isNotNull())
+        F.isnull("members").alias("unreadable"),
+        F.posexplode_outer("members").alias("index", "entry"),
+    )
+    entries = members.withColumn("form_id", F.col("entry.name")).where(F.col("unreadable") | F.isnotnull("form_id"))
 
-    entry = F.col("entry")
     schema = identifier(F.coalesce(_setting("schema"), _setting("client"), F.concat(F.lit("client_"), "form_id")))
     names = {
         "client": F.coalesce(identifier(_setting("client")), schema),
@@ -49,10 +43,10 @@ def registry_entries(files: DataFrame) -> DataFrame:
     }
     reason = (
         F.when(F.col("unreadable"), "not_a_json_object")
-        .when(~documents.is_string(entry) & ~documents.is_object(entry), "bad_entry")
+        .when(F.isnull("entry.text") & F.isnull("entry.settings"), "bad_entry")
         .when(F.array_contains(F.array(*names), ""), "empty_name")
     )
-    switched_off = F.to_json(F.try_variant_get(entry, "$.active", "variant")).eqNullSafe("false")
+    switched_off = F.array_contains("entry.switched_off", "active")
     return entries.withColumns(names).select(
         "file_id",
         "file_name",
@@ -88,6 +82,4 @@ def freshness_rules(registry: DataFrame) -> DataFrame:
 
 
 def _setting(name: str) -> Column:
-    entry = F.col("entry")
-    given = F.when(documents.is_string(entry), entry.cast("string")).otherwise(documents.field_text(entry, name))
-    return empty_to_null(given)
+    return empty_to_null(F.coalesce("entry.text", F.col("entry.settings")[name]))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.documents import field_items
 from fieldtally.functions.text import folder_name, name_value_pairs, safe_name
 from fieldtally.ingest.feeds import RECORD_ORDER, records
 from fieldtally.operators.merge import earliest_rows
@@ -15,7 +14,7 @@ from fieldtally.sources.schemas import TABLES
 
 def repeat_items(deliveries: DataFrame) -> DataFrame:
     """One row per parent, group and index, as it was first delivered. Elements that are not objects use up an index."""
-    groups = records(deliveries).select("*", F.explode(field_items("record")).alias("field", "items"))
+    groups = records(deliveries).select("*", F.explode("record.arrays").alias("field", "items"))
     items = groups.select(
         "form_id",
         safe_name("field").alias("group_name"),

@@ -34,8 +34,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     if _is_tiny(df):
         return True
     fields = [leaf for field in df.schema for leaf in _leaves(quoted(field.name), field.dataType)]
-    texts = [path for path, data_type in fields if not isinstance(data_type, _FIXED_WIDTH)]
-    rows, *text_bytes = df.selectExpr("count(*)", *(f"sum(octet_length(string({text})))" for text in texts)).first()
+    texts = [F.col(path).cast("string") for path, data_type in fields if not isinstance(data_type, _FIXED_WIDTH)]
+    rows, *text_bytes = df.select(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
     return rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= _broadcast_limit(df)
 
 

@@ -1,23 +1,34 @@
-"""Finding a question in a table that stacks many forms, each of which may ask it under another name or not at all."""
+"""Finding a question in a table that stacks many forms, each of which may ask it under another name or not at all.
+
+Names come from outside, so they are never put into SQL text, where Spark would expand `${...}` even in backticks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import operator
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import clean, quoted
+from fieldtally.functions.numbers import as_number
+from fieldtally.functions.text import clean, named
+from fieldtally.functions.times import as_time
 from fieldtally.operators.joins import attach
-from fieldtally.operators.reshape import union_relations
+from fieldtally.operators.reshape import stack
 from fieldtally.session import materialize
+from fieldtally.settings import STANDARD_QUESTIONS
+from fieldtally.sources.schemas import OTHER_ANSWERS, SUBMISSION_KEY
+
+ROW_COUNT = "_rows"
 
 
 class Questions:
     """Column expressions over `submissions` for question names that match in any case and need not exist.
 
-    A form *asks* a question if any of its rows is non-null there. Expressions that depend on this need rows that
-    are joined to the `layout` of those questions.
+    An answer is a column of its own or an entry of the map of other answers. A form *asks* a question if any of its
+    rows is non-null there. Expressions that depend on this need rows joined to the `layout` of those questions.
     """
 
     def __init__(self, submissions: DataFrame):
@@ -25,58 +36,108 @@ class Questions:
         self._spellings = {name.lower(): name for name in submissions.columns}
 
     def present(self, names: Iterable[str]) -> list[str]:
-        """Those of the names that are columns of the table, as the table spells them."""
-        return list(dict.fromkeys(self._spellings[name.lower()] for name in names if name.lower() in self._spellings))
+        """Those of the names that the table may hold answers to, as it spells them."""
+        has_others = OTHER_ANSWERS in self._spellings
+        return [
+            self._spellings.get(name, name)
+            for name in dict.fromkeys(map(str.lower, names))
+            if name in self._spellings or (has_others and name not in STANDARD_QUESTIONS)
+        ]
 
     def __getitem__(self, name: str) -> Column:
         """The raw answer as text, or null if no form has the question."""
-        return F.expr(_text(self._spellings.get(name.lower())))
+        if name.lower() in self._spellings:
+            return named(self._spellings[name.lower()]).cast("string")
+        return F.col(OTHER_ANSWERS)[name.lower()] if self.present([name]) else _no_answer()
+
+    def number(self, name: str) -> Column:
+        """The answer as a double, or null unless it is a plain number."""
+        return self._parsed(name, as_number)
+
+    def time(self, name: str) -> Column:
+        """The answer as an instant, or null unless it is a time."""
+        return self._parsed(name, as_time)
 
     def first_answered(self, names: Iterable[str]) -> Column:
         """The row's first answer among `names` that is not blank, trimmed."""
-        return F.coalesce(*(clean(self[name]) for name in self.present(names)), F.expr(_text(None)))
+        return F.coalesce(*(clean(self[name]) for name in self.present(names)), _no_answer())
 
     def first_asked(self, names: Iterable[str]) -> Column:
         """The raw answer, even a null one, to the first of `names` that the row's form asks."""
-        cases = " ".join(f"when {quoted(_asks(name))} then {_text(name)}" for name in self.present(names))
-        return F.expr(f"case {cases} end" if cases else _text(None))
+        answer = _no_answer()
+        for name in reversed(self.present(names)):
+            answer = F.when(named(_asks(name)), self[name]).otherwise(answer)
+        return answer
 
     def asks_any(self, names: Iterable[str]) -> Column:
         """Whether the row's form asks any of `names`."""
-        return F.expr(" or ".join(quoted(_asks(name)) for name in self.present(names)) or "false")
+        return reduce(operator.or_, [named(_asks(name)) for name in self.present(names)] or [F.lit(False)])
 
     def layout(self, names: Iterable[str]) -> DataFrame:
         """One row per form, recording which of `names` it asks."""
-        asks = (F.expr(f"count({quoted(name)}) > 0 as {quoted(_asks(name))}") for name in self.present(names))
-        return self._submissions.groupBy("form_id").agg(F.count("*").alias("_rows"), *asks).drop("_rows")
+        return self.counted_layout(names).drop(ROW_COUNT)
 
-    def with_layout(self, names: Iterable[str]) -> DataFrame:
-        """The submissions, each joined to its form's layout of `names`, unless they have been already."""
-        missing = [name for name in self.present(names) if _asks(name) not in self._submissions.columns]
-        if not missing:
-            return self._submissions
-        return attach(self._submissions, materialize(self.layout(missing)), ["form_id"])
+    def counted_layout(self, names: Iterable[str]) -> DataFrame:
+        """The `layout`, and in the column `ROW_COUNT` each form's number of rows."""
+        asks = ((F.count(self[name]) > 0).alias(_asks(name)) for name in self.present(names))
+        return self._submissions.groupBy("form_id").agg(F.count("*").alias(ROW_COUNT), *asks)
 
+    def without_layout(self, names: Iterable[str]) -> list[str]:
+        """Those of the names whose layout the rows have not been joined to yet."""
+        return [name for name in self.present(names) if _asks(name) not in self._spellings]
 
-def stack_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack per-form tables, given by form id, into the shape of `submissions`. Their key may be named `KEY`."""
+    def with_layout(self, names: Iterable[str]) -> DataFrame:
+        """The submissions, each joined to its form's layout of `names`, unless they have been already."""
+        missing = self.without_layout(names)
+        return attach(
+            self._submissions, materialize(self.layout(missing)), ["form_id"]
+        ) if missing else self._submissions
+
+    def narrowed(self, texts: Iterable[str], numbers: Iterable[str], times: Iterable[str]) -> DataFrame:
+        """Just the keys, any layout, and the given answers, with `numbers` and `times` parsed once and for all."""
+        return self._submissions.select(
+            *SUBMISSION_KEY,
+            *(named(name) for name in self._spellings if name.startswith(_asks(""))),
+            *(self[name].alias(name) for name in self.present(texts)),
+            *(self.number(name).alias(_parsed_name(name, as_number)) for name in self.present(numbers)),
+            *(self.time(name).alias(_parsed_name(name, as_time)) for name in self.present(times)),
+        )
+
+    def _parsed(self, name: str, parse: Callable[[Column], Column]) -> Column:
+        ready = _parsed_name(name, parse)
+        return named(ready) if ready in self._spellings else parse(self[name])
+
+
+def stack_forms(tables: Mapping[str, DataFrame], laid_out: Iterable[str] = ()) -> DataFrame:
+    """Stack per-form tables, given by form id, into the shape of `submissions`. Their key may be named `KEY`.
+
+    A form asks the questions in `laid_out` if its table has their columns, whether or not any row answers them.
+    """
+    anywhere = {name.lower() for table in tables.values() for name in table.columns}
+    layout = [name for name in dict.fromkeys(map(str.lower, laid_out)) if name in anywhere]
 
-    def as_answers(table: DataFrame) -> DataFrame:
+    def as_answers(form_id: str, table: DataFrame) -> DataFrame:
         questions = Questions(table)
         system = {
+            "form_id": F.lit(form_id),
             "submission_uuid": questions.first_answered(["submission_uuid", "key"]),
             "review_status": questions["review_status"],
-            "updated_at": questions["updated_at"].try_cast("timestamp"),
+            "updated_at": F.coalesce(*questions.present(["updated_at"]), F.lit(None)).try_cast("timestamp"),
         }
-        answers = {name: questions[name] for name in table.columns if name.lower() not in (*system, "key")}
-        return table.select(*(value.alias(name.lower()) for name, value in {**system, **answers}.items()))
+        answers = {name.lower(): questions[name] for name in table.columns if name.lower() not in (*system, "key")}
+        asks = {_asks(name): F.lit(name in answers) for name in layout}
+        return table.select(*(value.alias(name) for name, value in (system | answers | asks).items()))
 
-    return union_relations({form: as_answers(table) for form, table in tables.items()}, source_column="form_id")
+    return stack(as_answers(form_id, table) for form_id, table in tables.items())
 
 
 def _asks(name: str) -> str:
-    return f"_asks_{name}"
+    return f"_asks_{name.lower()}"
+
+
+def _parsed_name(name: str, parse: Callable) -> str:
+    return f"_{name.lower()}_{parse.__name__}"
 
 
-def _text(column: str | None) -> str:
-    return f"string({'null' if column is None else quoted(column)})"
+def _no_answer() -> Column:
+    return F.lit(None).cast("string")

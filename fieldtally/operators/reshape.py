@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from fieldtally.functions.text import empty_to_null, named
 from fieldtally.operators.ordering import with_row_number
 
-MAX_COLUMNS = 10_000
 GRAIN = ("grain", "member")
 
 
@@ -120,18 +119,15 @@ def unpivot(
 
 
 def distinct_names(df: DataFrame, names: Column | str) -> list[str]:
-    """The sorted names found in an array column, to build a table's schema from. Fails if no table could be so wide."""
-    found = df.select(F.explode(names).alias("name")).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the data names more than {MAX_COLUMNS} different columns")
-    return sorted(row.name for row in found)
+    """The sorted names found in an array column, to build one table's schema from."""
+    return sorted(row.name for row in df.select(F.explode(names).alias("name")).distinct().collect())
 
 
 def widen(df: DataFrame, cells: str) -> DataFrame:
     """Replace the map column `cells` by a column for every key in it, null in the rows that lack the key."""
     names = distinct_names(df, F.map_keys(cells))
     kept = df.drop(cells).columns
-    return df.select(*kept, *(F.col(cells)[name].alias(name) for name in names))
+    return df.select(*map(named, kept), *map(F.col(cells).getItem, names)).toDF(*kept, *names)
 
 
 def date_spine(spark: SparkSession, start: date, end: date, unit: str = "day", name: str = "period") -> DataFrame:

@@ -7,11 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.ingest import frames, logs, quotas, registry, uploads
+from fieldtally.ingest import boundaries, frames, logs, quotas, registry, uploads
 from fieldtally.operators.joins import attach
-from fieldtally.operators.merge import earliest_rows, replace_rows
+from fieldtally.operators.merge import earliest_rows
 from fieldtally.session import materialize
-from fieldtally.sources.schemas import TABLES
 from fieldtally.sources.warehouse import Changes, Warehouse
 
 
@@ -59,15 +58,12 @@ def load_frames(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return verdicts
 
 
-def import_boundaries(warehouse: Warehouse, paths: list[str]) -> None:
-    """Upsert region codes and boxes from CSV files that have the table's own columns. A bad row fails the import."""
-    table = TABLES["gps_boundaries"]
-    reader = warehouse.spark.read.options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    boxes = reader.csv(paths, table.columns)
-    if boxes.count() != boxes.dropna().select(*table.key).distinct().count():
-        raise ValueError("every region needs exactly one row, with a code and all four edges")
-    merged = replace_rows(warehouse.read("gps_boundaries"), boxes, table.key)
-    warehouse.commit(Changes(replace={"gps_boundaries": merged}))
+def import_boundaries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Upsert the regions of the valid boundary files. Returns the rejected ones, each with its first bad row."""
+    accepted, rejected = _whole_files(boundaries.boundary_rows(files), "boundaries")
+    merged = boundaries.merge_boundaries(warehouse.read("gps_boundaries"), accepted)
+    warehouse.commit(Changes(replace={"gps_boundaries": merged}), warehouse.additions(rejected_files=rejected))
+    return rejected
 
 
 def _whole_files(rows: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:

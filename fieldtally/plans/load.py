@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.ingest import feeds, logs
-from fieldtally.ingest.cursors import advance_sync_state
+from fieldtally.ingest.cursors import advance_sync_state, deciding_runs
 from fieldtally.ingest.drift import register_versions, schema_drift, schema_fingerprints
 from fieldtally.ingest.form_tables import apply_writes, record_writes
 from fieldtally.ingest.repeats import repeat_items
-from fieldtally.operators.merge import files_with_keys, matching_rows, missing_rows
-from fieldtally.operators.reshape import stack
-from fieldtally.session import concurrently, materialize
+from fieldtally.operators.merge import matching_rows, missing_rows
+from fieldtally.session import concurrently, materialize, write_out
 from fieldtally.sources.schemas import SUBMISSION_KEY
-from fieldtally.sources.submissions import of_forms, read_submissions
-from fieldtally.sources.warehouse import Changes, Warehouse
+from fieldtally.sources.submissions import (
+    current_revisions,
+    form_ids,
+    in_form_folders,
+    of_forms,
+    read_covering,
+    read_submissions,
+)
+from fieldtally.sources.warehouse import Changes, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[Warehouse, DataFrame], Changes]
 
-def sync_pulls(warehouse: Warehouse, batches: DataFrame, forms: Collection[str] | None = None) -> None:
-    """The scheduled load of downloaded batches, for the given forms or for all."""
-    load_deliveries(warehouse, new_pulls(warehouse, of_forms(batches, forms)))
+_ERROR_LENGTH = 2_000
+
+
+def sync_pulls(warehouse: Warehouse, batches: DataFrame, forms: Collection[str] | None = None) -> dict[str, str]:
+    """The scheduled load of downloaded batches, for the given forms or for all. Returns the errors of failed forms."""
+    return load_deliveries(warehouse, new_pulls(warehouse, of_forms(batches, forms)))
 
 
 def new_pulls(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -40,34 +51,49 @@ def new_pushes(warehouse: Warehouse, requests: DataFrame, secret: str) -> DataFr
     return feeds.push_deliveries(new, warehouse.read("registered_forms"), secret)
 
 
-def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+def load_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> dict[str, str]:
     """Archive, quarantine, version, merge and log `new_pulls`, `new_pushes` or both, in one commit.
 
     Because the commit is atomic, a cursor never moves without its rows, and a stopped load can simply be rerun.
+    A form on which any step fails keeps its rows and its cursor, and its deliveries wait as dead letters for
+    `replay_dead_letters`; all other forms load. Returns the error of each such form.
     """
-    fresh = materialize(deliveries)
-    outcomes = dict(fresh.groupBy("outcome").count().collect())
-    log.info("new deliveries by outcome: %s", outcomes)
-    if not outcomes:
-        return
-    steps = (form_changes, schema_changes, repeat_changes, archive_changes, dead_letter_changes, cursor_changes)
-    planned = concurrently(warehouse.spark, {step.__name__: partial(step, warehouse, fresh) for step in steps})
-    warehouse.commit(*planned.values())
+    return _load(warehouse, deliveries, dead_letter_changes)
+
+
+def replay_dead_letters(warehouse: Warehouse, as_of: datetime, forms: Collection[str] | None = None) -> dict[str, str]:
+    """Load the valid deliveries that a failed load has queued, as if they had come in order. Returns new errors.
+
+    Letters that are themselves at fault, such as malformed ones, stay pending for someone to look into.
+    """
+    waiting = logs.replayable(of_forms(warehouse.read("dead_letters"), forms))
+    return _load(warehouse, feeds.redeliveries(waiting), partial(_retry_changes, as_of))
+
+
+def sync_status(warehouse: Warehouse) -> DataFrame:
+    """For each form that has had a run: its stored submissions, its dead letters by status, and its cursor."""
+    rows = read_submissions(warehouse).groupBy("form_id").agg(F.count("*").alias("total_submissions"))
+    counts = (F.count_if(F.col("status") == status).alias(f"{status}_letters") for status in ("pending", "replayed"))
+    cursors = warehouse.read("sync_state").select("form_id", "last_run_status", "last_successful_sync")
+    status = warehouse.read("deciding_runs").select("form_id").distinct()
+    for figures in (rows, warehouse.read("dead_letters").groupBy("form_id").agg(*counts), cursors):
+        status = status.join(figures, "form_id", "left")
+    return status.fillna(0)
 
 
 def form_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
-    """Upsert the form tables.
+    """Upsert the form tables, by appending the new state of each touched submission.
 
     The earlier writes to each touched submission are merged again with the new ones, so a delivery that comes late
     takes effect as if it had come in order.
     """
-    writes = materialize(record_writes(deliveries))
-    logged = files_with_keys(warehouse.read("record_writes"), writes, SUBMISSION_KEY)
-    history = matching_rows(logged, writes, SUBMISSION_KEY)
-    rows = apply_writes(read_submissions(warehouse, covering=writes), writes.unionByName(history))
-    written = writes.select(*SUBMISSION_KEY).distinct()
-    earlier = warehouse.read("submission_changes").join(written, list(SUBMISSION_KEY), "left_anti")
-    return Changes(replace={"submission_changes": stack([rows, earlier])}, append={"record_writes": writes})
+    writes = write_out(record_writes(deliveries))
+    forms = form_ids(writes)
+    history = matching_rows(read_covering(warehouse, "record_writes", forms, writes), writes, SUBMISSION_KEY)
+    touched = matching_rows(current_revisions(warehouse, forms, covering=writes), writes, SUBMISSION_KEY)
+    rows = apply_writes(touched, writes.unionByName(history.select(writes.columns)))
+    appended = {"submissions": in_form_folders(rows), "superseded": touched, "record_writes": in_form_folders(writes)}
+    return Changes(append=appended, forms=forms) if forms else Changes()
 
 
 def detect_drift(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -106,18 +132,69 @@ def dead_letter_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
 
 
 def cursor_changes(warehouse: Warehouse, deliveries: DataFrame) -> Changes:
-    """Log new deliveries as loaded, and set each form's cursor and status from its whole log.
+    """Log the attempts, and set each form's cursor and status from them and the two runs that decided so far.
 
     A push that was turned away is not a run: anybody can send one.
     """
     entries = feeds.delivery_log(deliveries)
-    log = warehouse.read("deliveries").unionByName(entries)
-    runs = log.where((F.col("source") == "pull") | (F.col("outcome") == feeds.ACCEPTED))
+    runs = entries.where((F.col("source") == "pull") | F.col("outcome").isin(feeds.ACCEPTED, feeds.LOAD_ERROR))
+    deciding = materialize(deciding_runs(warehouse.read("deciding_runs"), runs))
     return Changes(
-        replace={"sync_state": advance_sync_state(warehouse.read("sync_state"), runs)}, append={"deliveries": entries}
+        replace={"sync_state": advance_sync_state(warehouse.read("sync_state"), deciding), "deciding_runs": deciding},
+        append={"deliveries": entries},
     )
 
 
+def _retry_changes(as_of: datetime, warehouse: Warehouse, deliveries: DataFrame) -> Changes:
+    forms = form_ids(deliveries)
+    queue = logs.after_retries(of_forms(warehouse.read("dead_letters"), forms), deliveries, as_of)
+    return Changes(replace={"dead_letters": queue}, forms=forms)
+
+
+def _load(warehouse: Warehouse, deliveries: DataFrame, queue_step: Step) -> dict[str, str]:
+    parsed = write_out(deliveries)
+    outcomes = dict(parsed.groupBy("outcome").count().collect())
+    log.info("new deliveries by outcome: %s", outcomes)
+    if not outcomes:
+        return {}
+    steps = (form_changes, schema_changes, repeat_changes, archive_changes, cursor_changes, queue_step)
+    errors: dict[str, str] = {}
+    while True:
+        loadable = feeds.set_aside(parsed, errors)
+        results = concurrently(warehouse.spark, {step: partial(_attempt, warehouse, step, loadable) for step in steps})
+        failed = next((step for step in steps if isinstance(results[step], Exception)), None)
+        if failed is None:
+            warehouse.commit(*(written for step in steps for written in results[step]))
+            return errors
+        if not (blamed := _failing_forms(warehouse, failed, loadable)):
+            raise results[failed]
+        log.error("setting aside the deliveries of %s", ", ".join(blamed))
+        errors |= blamed
+
+
+def _attempt(warehouse: Warehouse, step: Step, deliveries: DataFrame) -> list[Written] | Exception:
+    try:
+        return warehouse.write_all(step(warehouse, deliveries))
+    except Exception as error:
+        return error
+
+
+def _failing_forms(warehouse: Warehouse, step: Step, deliveries: DataFrame) -> dict[str, str]:
+    """Find by halving the forms on which a step fails alone. Nothing that these trials write is committed."""
+    errors, suspects = {}, _halves(tuple(form_ids(deliveries.where(feeds.has_elements()))))
+    while suspects:
+        trials = {forms: partial(_attempt, warehouse, step, of_forms(deliveries, forms)) for forms in suspects}
+        results = concurrently(warehouse.spark, trials)
+        failures = {forms: result for forms, result in results.items() if isinstance(result, Exception)}
+        errors |= {forms[0]: str(error)[:_ERROR_LENGTH] for forms, error in failures.items() if len(forms) == 1}
+        suspects = [half for forms in failures if len(forms) > 1 for half in _halves(forms)]
+    return errors
+
+
+def _halves(forms: Sequence[str]) -> list[Sequence[str]]:
+    return [half for half in (forms[: len(forms) // 2], forms[len(forms) // 2 :]) if half]
+
+
 def _not_loaded(warehouse: Warehouse, feed: DataFrame, source: str, id_column: str) -> DataFrame:
     logged = warehouse.read("deliveries").where(F.col("source") == source)
     return missing_rows(logged.withColumnRenamed("source_id", id_column), feed, [id_column])

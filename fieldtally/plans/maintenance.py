@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-from fieldtally.ingest.form_tables import SYSTEM_COLUMNS
-from fieldtally.operators.joins import fits_broadcast
-from fieldtally.sources.schemas import SUBMISSION_KEY
-from fieldtally.sources.submissions import read_submissions
-from fieldtally.sources.warehouse import Changes, Warehouse
+from collections.abc import Collection
 
+from pyspark.sql import functions as F
 
-def compact(warehouse: Warehouse, max_parts: int = 50) -> list[str]:
-    """Fold in the changed submissions, and rewrite tables of over `max_parts` folders. Returns the tables' names."""
-    rewritten = [name for name, parts in warehouse.part_counts().items() if parts > max_parts]
-    if rewritten:
-        warehouse.commit(Changes(replace={name: warehouse.read(name) for name in rewritten}))
-    if not warehouse.read("submission_changes").isEmpty():
-        _fold_changes(warehouse)
-        rewritten.append("submissions")
-    return rewritten
+from fieldtally.operators.joins import fits_broadcast
+from fieldtally.operators.validation import compare_counts
+from fieldtally.sources.submissions import current_revisions, form_ids, in_form_folders, of_forms
+from fieldtally.sources.warehouse import Changes, Warehouse
 
+MAX_PARTS = 50
+# A form is rewritten once this share of its rows is superseded, so a correction costs at most five rows in the end.
+FOLD_AT_SHARE = 0.2
 
-def prepare_for_scans(warehouse: Warehouse) -> None:
-    """Fold in the changed submissions if their keys are too many to broadcast.
 
-    From then on, every scan would shuffle the base table to overlay them. Rewriting it once is cheaper.
-    """
-    if not fits_broadcast(warehouse.read("submission_changes").select(*SUBMISSION_KEY)):
-        _fold_changes(warehouse)
+def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
+    """Fold every form that has superseded rows, and merge small folders. Returns the rewritten tables' names."""
+    corrected = form_ids(warehouse.read("superseded"))
+    fold_corrections(warehouse, corrected)
+    return sorted({*merge_small_parts(warehouse, max_parts), *(["submissions"] if corrected else [])})
 
 
-def _fold_changes(warehouse: Warehouse) -> None:
-    # Sorted files let a scan for one form skip the row groups of the others.
-    current = read_submissions(warehouse).sortWithinPartitions("form_id")
-    no_changes = current.select(*SYSTEM_COLUMNS).limit(0)
-    warehouse.commit(Changes(replace={"submissions": current, "submission_changes": no_changes}))
+def prepare_for_scans(warehouse: Warehouse) -> None:
+    """Do the upkeep that has become due. Forms are folded only when their superseded keys are too many to broadcast."""
+    superseded = warehouse.read("superseded")
+    if not fits_broadcast(superseded):
+        counts = compare_counts(superseded, of_forms(warehouse.read("submissions"), form_ids(superseded)), ["form_id"])
+        fold_corrections(warehouse, form_ids(counts.where(F.col("left_rows") >= FOLD_AT_SHARE * F.col("right_rows"))))
+    merge_small_parts(warehouse)
+
+
+def fold_corrections(warehouse: Warehouse, forms: Collection[str]) -> None:
+    """Rewrite the given forms without their superseded rows. The files of other forms stay as they are."""
+    if forms:
+        current, none = in_form_folders(current_revisions(warehouse, forms)), warehouse.read("superseded").limit(0)
+        warehouse.commit(Changes(replace={"submissions": current, "superseded": none}, forms=forms))
+
+
+def merge_small_parts(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
+    """Bring every table down to `max_parts` folders. Returns the names of those that had more."""
+    scattered = [name for name, parts in warehouse.part_counts().items() if parts > max_parts]
+    for name in scattered:
+        while warehouse.part_counts()[name] > max(max_parts, 1):
+            warehouse.merge_small_parts(name)
+    return scattered

@@ -32,7 +32,7 @@ def quality_checks(
 ) -> QualityChecks:
     """The checks for the given active forms, or for all, with the warehouse's boundaries and sample frames."""
     lookups = warehouse.read("gps_boundaries"), of_forms(warehouse.read("respondent_locations"), forms)
-    submissions = of_forms(read_submissions(warehouse), forms)
+    submissions = read_submissions(warehouse, forms)
     return QualityChecks(submissions, _active(warehouse, forms), *lookups, limits, names)
 
 
@@ -60,7 +60,7 @@ def run_quality_control(
     findings = materialize(unlogged(checks.findings(runnable), logged))
     entries = as_log_entries(findings, logged, as_of)
     warehouse.commit(Changes(append={"qc_flags": entries}), warehouse.replacements(qc_coverage=coverage))
-    refresh_scores(warehouse, as_of, forms, names)
+    _store_scores(warehouse, checks.rows, as_of, forms, names)
     return findings
 
 
@@ -68,11 +68,7 @@ def refresh_scores(
     warehouse: Warehouse, as_of: datetime, forms: Collection[str] | None = None, names: FieldNames = FIELD_NAMES
 ) -> None:
     """Upsert the enumerator scores of the given active forms, or of all, from the flag log as it stands."""
-    submissions, flags = (of_forms(table, forms) for table in (read_submissions(warehouse), warehouse.read("qc_flags")))
-    scores = score_enumerators(submissions, _active(warehouse, forms), flags, names)
-    stored, key = warehouse.read("enumerator_scores"), TABLES["enumerator_scores"].key
-    merged = upsert(stored, scores.withColumn("computed_at", instant(as_of)), key)
-    warehouse.commit(Changes(replace={"enumerator_scores": merged}))
+    _store_scores(warehouse, read_submissions(warehouse, forms), as_of, forms, names)
 
 
 def watch_growth(warehouse: Warehouse, threshold_pct: float = 10) -> DataFrame:
@@ -82,5 +78,14 @@ def watch_growth(warehouse: Warehouse, threshold_pct: float = 10) -> DataFrame:
     return alerts
 
 
+def _store_scores(
+    warehouse: Warehouse, submissions: DataFrame, as_of: datetime, forms: Collection[str] | None, names: FieldNames
+) -> None:
+    flags, stored = (of_forms(warehouse.read(table), forms) for table in ("qc_flags", "enumerator_scores"))
+    scores = score_enumerators(submissions, _active(warehouse, forms), flags, names)
+    merged = upsert(stored, scores.withColumn("computed_at", instant(as_of)), TABLES["enumerator_scores"].key)
+    warehouse.commit(Changes(replace={"enumerator_scores": merged}, forms=forms))
+
+
 def _active(warehouse: Warehouse, forms: Collection[str] | None) -> DataFrame:
     return of_forms(active_forms(warehouse.read("registered_forms")), forms)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from fieldtally.operators.validation import accepted_values, not_null
 from fieldtally.quality.data_tests import TableTests, failed_tests
 from fieldtally.reports.measures import QUOTA_STATUS_SORT
 from fieldtally.reports.model import Reports
+from fieldtally.session import concurrently
 from fieldtally.settings import FIELD_NAMES, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY
-from fieldtally.sources.warehouse import Changes, Warehouse
+from fieldtally.sources.warehouse import Changes, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +76,9 @@ REPORTS = {
     "executive_overview": Report(("form_id",), filled=("form_id", "executive_status"), unique=("form_id",)),
 }
 
+# These reports change with the clock and with every download attempt, even one that brings nothing.
+CLOCKED = ("sync_health", "executive_overview")
+
 
 def build_reports(
     warehouse: Warehouse, as_of: datetime, only: Iterable[str] | None = None, names: FieldNames = FIELD_NAMES
@@ -83,11 +88,27 @@ def build_reports(
     Failed tests do not undo the build. They are logged and stored in `report_test_failures`. Returns what was built.
     """
     chosen = _with_dependencies(REPORTS if only is None else only)
-    warehouse.commit(Changes(replace=Reports(warehouse, as_of, names, shared=True).tables(chosen)))
+    _store(Reports(warehouse, as_of, names, shared=True), chosen, None)
     record_test_failures(warehouse, {name: REPORTS[name] for name in chosen})
     return chosen
 
 
+def refresh_reports(
+    warehouse: Warehouse, as_of: datetime, forms: Collection[str], names: FieldNames = FIELD_NAMES
+) -> None:
+    """Replace the rows of the changed `forms` in every report, and bring every form's freshness up to date.
+
+    The other forms' submissions are not read, and their rows are not rewritten. The tests span all forms, so they
+    wait for the next full build. Reports that were never built are built in full.
+    """
+    if all(map(warehouse.has, REPORTS)):
+        _store(
+            Reports(warehouse, as_of, names, shared=bool(forms), only_forms=forms), REPORTS if forms else CLOCKED, forms
+        )
+    else:
+        build_reports(warehouse, as_of, names=names)
+
+
 def record_test_failures(warehouse: Warehouse, tables: Mapping[str, Report]) -> None:
     """Run the declared tests of stored tables, store what fails, and log a line per failing test."""
     failures = failed_tests(warehouse.read, [report.tests(name) for name, report in tables.items()])
@@ -120,6 +141,21 @@ def key_report(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> DataFram
     return stack(map(keys_of, names))
 
 
+def _store(reports: Reports, chosen: Collection[str], forms: Collection[str] | None) -> None:
+    """Write the reports side by side, and commit them together. The daily figures read the facts just written."""
+    warehouse = reports.warehouse
+
+    def write(name: str) -> list[Written]:
+        written = [warehouse.write(name, getattr(reports, name), True, None if name in CLOCKED else forms)]
+        if name == "response_facts" and "daily_response_stats" in chosen:
+            reports.response_facts = warehouse.read_written(*written)
+            written += write("daily_response_stats")
+        return written
+
+    steps = {name: partial(write, name) for name in chosen if name != "daily_response_stats"}
+    warehouse.commit(*(table for written in concurrently(warehouse.spark, steps).values() for table in written))
+
+
 def _with_dependencies(names: Iterable[str]) -> list[str]:
     ordered: list[str] = []
     for name in names:

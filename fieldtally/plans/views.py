@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import quoted
-from fieldtally.ingest.form_tables import answer_columns
+from fieldtally.ingest.form_tables import answer_columns, other_answers
 from fieldtally.operators.questions import Questions
 from fieldtally.reports.harmonize import with_clean_status
+from fieldtally.sources.schemas import OTHER_ANSWERS
 from fieldtally.sources.submissions import read_current, read_submissions
 from fieldtally.sources.warehouse import Warehouse
 
@@ -24,8 +25,13 @@ def create_form_views(warehouse: Warehouse) -> None:
     questions, names = Questions(submissions), answer_columns(submissions)
     unasked = F.array_compact(F.array(*(F.when(~questions.asks_any([name]).eqNullSafe(True), name) for name in names)))
     forms = warehouse.read("registered_forms").join(questions.layout(names), "form_id", "left")
+    others = submissions.select("form_id", F.explode(F.map_keys(other_answers(submissions))).alias("name"))
+    others = others if OTHER_ANSWERS in submissions.columns else others.limit(0)
+    forms = forms.join(others.groupBy("form_id").agg(F.collect_set("name").alias("others")), "form_id", "left")
     layers = {"raw": submissions, "clean": with_clean_status(submissions)}
-    for form_id, table_name, hidden in forms.select("form_id", "table_name", unasked).collect():
+    for form_id, table_name, hidden, widened in forms.select("form_id", "table_name", unasked, "others").collect():
         of_form = F.col("form_id") == form_id
+        added = [F.col(OTHER_ANSWERS)[name].alias(name) for name in sorted(widened or ())]
         for layer, rows in layers.items():
-            rows.where(of_form).drop(*hidden).createOrReplaceTempView(quoted(f"{layer}_{table_name}"))
+            wide = rows.select("*", *added) if added else rows
+            wide.where(of_form).drop(*hidden, OTHER_ANSWERS).createOrReplaceTempView(quoted(f"{layer}_{table_name}"))

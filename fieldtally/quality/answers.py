@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import as_number
 from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
-from fieldtally.operators.reshape import unpivot, with_computed
+from fieldtally.operators.reshape import unpivot
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY
@@ -22,8 +21,8 @@ def flag_outliers(
 ) -> DataFrame:
     """One row per submission and numeric field that is more than `z` sample deviations from its form's mean."""
     questions = Questions(submissions)
-    measures = submissions.select(*SUBMISSION_KEY, *(questions[name].alias(name) for name in names.measures))
-    numbers = with_computed(unpivot(measures, SUBMISSION_KEY, "field"), value=as_number("value")).dropna(subset="value")
+    measures = submissions.select(*SUBMISSION_KEY, *(questions.number(name).alias(name) for name in names.measures))
+    numbers = unpivot(measures, SUBMISSION_KEY, "field", cast_to="double").dropna(subset="value")
 
     deviation = F.when(F.min("value") < F.max("value"), F.stddev_samp("value"))
     norms = numbers.groupBy("form_id", "field").agg(F.avg("value").alias("mean"), deviation.alias("deviation"))

@@ -6,7 +6,8 @@ import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +16,20 @@ from pyspark.sql import functions as F
 from fieldtally.functions.numbers import total
 from fieldtally.functions.times import instant
 from fieldtally.operators.joins import attach
-from fieldtally.operators.ordering import with_row_number
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import stack
 from fieldtally.quality.answers import flag_outliers, flag_rejections
 from fieldtally.quality.locations import flag_clustered_enumerators, flag_out_of_region, flag_wrong_location
 from fieldtally.quality.phones import flag_duplicate_phones
 from fieldtally.quality.speed import flag_speeders
-from fieldtally.session import concurrently, empty_frame, materialize
+from fieldtally.session import concurrently, empty_frame, materialize, write_out
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames, Thresholds
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
 OUTLIER = "statistical_outlier"
 
+# The range that `monotonically_increasing_id` gives each partition.
+_IDS_PER_PARTITION = 2**33
 _FINDING = (
     "form_id string, submission_uuid string, flag_type string, field string, severity string, flag_count bigint, "
     "detail string"
@@ -67,11 +69,21 @@ class QualityChecks:
         self._forms = forms.select("form_id", "client_schema")
         self._boundaries = boundaries
         self._locations = locations
+        self._names = names
         self._checks = _standard_checks(forms, boundaries, locations, limits, names)
         self._questions = Questions(submissions)
         needed = (name for check in self._checks for group in check.needs for name in group)
         self._layout = materialize(self._questions.layout(needed).join(self._forms, "form_id", "left_semi"))
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The forms' submissions with only what checks and scores read, parsed once and written as a narrow table."""
+        names = self._names
+        point = (names.latitude, names.longitude)
+        texts = ("review_status", names.checked_phone, names.region, *point, *names.respondent_id, *names.enumerator)
+        laid_out = Questions(attach(self._submissions, self._layout, ["form_id"], bounded_by=self._forms))
+        return write_out(laid_out.narrowed(texts, [*point, names.duration, *names.measures], [names.checked_date]))
+
     def coverage(self) -> DataFrame:
         """For each form and check, whether it `runs` or is skipped for `missing_columns` or a `missing_lookup`."""
         frames = self._locations.select("form_id", "client_schema", F.lit(True).alias("frame")).distinct()
@@ -84,8 +96,7 @@ class QualityChecks:
 
     def findings(self, flag_types: Collection[str] | None = None) -> DataFrame:
         """What all or the chosen checks find, with the evidence as JSON `detail`."""
-        spark = self._submissions.sparkSession
-        rows = attach(self._submissions, self._layout, ["form_id"])
+        spark, rows = self._submissions.sparkSession, self.rows
         chosen = [check for check in self._checks if flag_types is None or check.flag_type in flag_types]
         found = concurrently(spark, {check.flag_type: partial(_run_check, check, rows) for check in chosen})
         return attach(stack([empty_frame(spark, _FINDING), *found.values()]), self._forms, ["form_id"])
@@ -107,10 +118,17 @@ def unlogged(findings: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def as_log_entries(findings: DataFrame, flags: DataFrame, as_of: datetime) -> DataFrame:
-    """Findings as rows to append to the log `flags`, numbered on from its last id."""
+    """Materialized findings as rows to append to the log `flags`, numbered on from its last id.
+
+    Ids need only be unique, so nothing is sorted: each partition counts on from the sizes of those before it.
+    """
     last_id = flags.agg(F.max("flag_id")).first()[0] or 0
-    numbered = with_row_number(findings, [], [*SUBMISSION_KEY, "flag_type", "field"], "flag_id")
-    return numbered.withColumns({"flag_id": F.col("flag_id") + last_id, "flagged_at": instant(as_of)})
+    placed = findings.withColumn("partition", F.spark_partition_id())
+    sizes = dict(placed.groupBy("partition").count().collect())
+    firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=last_id + 1)
+    first_id = F.lit(list(firsts))[F.col("partition")]
+    in_partition = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return placed.withColumns({"flag_id": first_id + in_partition, "flagged_at": instant(as_of)})
 
 
 def count_flags(condition: Column | None = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.geo import METRES_PER_DEGREE, haversine
-from fieldtally.functions.numbers import EXACT, as_number, rounded_mean
+from fieldtally.functions.numbers import EXACT, rounded_mean
 from fieldtally.operators.joins import attach, salted_join
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import with_computed
@@ -20,9 +20,9 @@ _BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
 def located(submissions: DataFrame, names: FieldNames, *keep: Column) -> DataFrame:
     """The submissions whose coordinates are both numbers, as doubles `latitude` and `longitude`."""
     questions = Questions(submissions)
-    latitude, longitude = questions[names.latitude].alias("latitude"), questions[names.longitude].alias("longitude")
-    texts = submissions.select(*SUBMISSION_KEY, latitude, longitude, *keep)
-    points = with_computed(texts, latitude=as_number("latitude"), longitude=as_number("longitude"))
+    latitude, longitude = questions.number(names.latitude), questions.number(names.longitude)
+    parsed = submissions.select(*SUBMISSION_KEY, *keep, latitude.alias("latitude"), longitude.alias("longitude"))
+    points = with_computed(parsed, latitude=F.col("latitude"), longitude=F.col("longitude"))
     return points.dropna(subset=["latitude", "longitude"])
 
 

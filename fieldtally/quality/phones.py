@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.times import as_time, utc_day
+from fieldtally.functions.times import utc_day
 from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import first_rows, with_computed
@@ -26,9 +26,10 @@ def phone_sightings(
     questions = Questions(submissions)
     phone = questions[names.checked_phone]
     usable = submissions.where(phone.isNotNull() & ~F.lower(F.trim(phone)).isin(list(ignore)))
-    sightings = usable.select(*SUBMISSION_KEY, phone.alias("phone"), questions[names.checked_date].alias("time"), *keep)
-    dated = with_computed(sightings, submission_day=utc_day(as_time("time")))
-    return dated.drop("time").dropna(subset="submission_day")
+    sightings = usable.select(
+        *SUBMISSION_KEY, phone.alias("phone"), *keep, questions.time(names.checked_date).alias("time")
+    )
+    return with_computed(sightings, submission_day=utc_day("time")).drop("time").dropna(subset="submission_day")
 
 
 def flag_duplicate_phones(

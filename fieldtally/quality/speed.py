@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.numbers import as_number
 from fieldtally.functions.times import utc_day
 from fieldtally.operators.joins import attach
 from fieldtally.operators.quantiles import exact_percentile, running_percentile
@@ -77,5 +76,5 @@ def approx_duration_percentiles(
 
 
 def _durations(submissions: DataFrame, names: FieldNames, *keep: Column) -> DataFrame:
-    texts = submissions.select(*SUBMISSION_KEY, Questions(submissions)[names.duration].alias(_DURATION), *keep)
-    return with_computed(texts.dropna(subset=_DURATION), **{_DURATION: as_number(_DURATION)}).dropna(subset=_DURATION)
+    parsed = submissions.select(*SUBMISSION_KEY, *keep, Questions(submissions).number(names.duration).alias(_DURATION))
+    return with_computed(parsed, **{_DURATION: F.col(_DURATION)}).dropna(subset=_DURATION)

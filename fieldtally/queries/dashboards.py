@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.functions.times import day_of
 from fieldtally.operators.reshape import GRAIN, at_grains
 from fieldtally.queries.snapshot import reports
-from fieldtally.reports import dashboards, measures, star
+from fieldtally.reports import dashboards, measures, project_tables, star
 
 TREND_PERIOD = timedelta(days=90)
 
@@ -29,7 +29,7 @@ def quota_gap_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects, flags, freshness and risk by client and overall."""
-    model = reports(spark, data_dir)
+    model = reports(spark, data_dir, shared=True)
     return dashboards.portfolio_measures(model.dim_project, model.sync_health, model.project_risk_summary)
 
 
@@ -143,6 +143,36 @@ def project_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.project_state_table(model.forms, model.regional_performance)
 
 
+def project_interviewer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interviews per interviewer of every project's dashboard, with a placeholder for one without submissions."""
+    model = reports(spark, data_dir)
+    return project_tables.interviewer_table(model.forms, model.achievements_by_interviewer)
+
+
+def project_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals of every project's dashboard, with a placeholder for one without dated submissions."""
+    model = reports(spark, data_dir)
+    return project_tables.daily_table(model.forms, model.project_daily_submissions, model.as_of)
+
+
+def project_duplicates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated respondents of every project's dashboard, with a placeholder for one that has none."""
+    model = reports(spark, data_dir)
+    return project_tables.duplicates_table(model.forms, model.duplicate_respondents)
+
+
+def project_scorecard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enumerator scorecard of every project's dashboard, with a placeholder for one without enumerators."""
+    model = reports(spark, data_dir)
+    return project_tables.scorecard_table(model.forms, model.enumerator_scorecard)
+
+
+def project_flags_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags by day, type and severity of every project's dashboard, with a placeholder for one that has none."""
+    model = reports(spark, data_dir)
+    return project_tables.flags_table(model.forms, model.qc_flag_summary, model.as_of)
+
+
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's split into approved, rejected and pending submissions."""
     model = reports(spark, data_dir)

@@ -86,7 +86,7 @@ def dead_letter_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the downloads and pushes that cannot be loaded, and list them with reasons and each form's backlog."""
     warehouse = Warehouse.scratch(spark, data_dir)
     warehouse.commit(load.dead_letter_changes(warehouse, _both_feeds(warehouse)))
-    return logs.with_backlog(warehouse.read("dead_letters").drop("error", "payload"))
+    return logs.with_backlog(warehouse.read("dead_letters").drop("error", "payload", "retry_count", "retried_at"))
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:

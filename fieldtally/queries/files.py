@@ -31,6 +31,14 @@ def sample_frame_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.load_frames(warehouse, _files_in(warehouse, "frames"))
 
 
+def boundary_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the boundary files, each whole or not at all, and return every region with the file that last wrote it."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    imports.import_boundaries(warehouse, warehouse.read("boundary_files").where(F.col("folder") == "boundaries"))
+    regions = warehouse.read("gps_boundaries")
+    return regions.withColumns({name: F.col(name).cast("double") for name, kind in regions.dtypes if "decimal" in kind})
+
+
 def upload_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV and TSV files, and return the numbered rows of the tables named after them."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -177,7 +177,7 @@ def fact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk score per project, with the quota, duplicate, quality and freshness figures behind it."""
-    return reports(spark, data_dir).project_risk_summary.select(
+    return reports(spark, data_dir, shared=True).project_risk_summary.select(
         "form_id",
         "project_name",
         "sync_status",
@@ -199,7 +199,7 @@ def project_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole portfolio in a single row."""
-    return reports(spark, data_dir).kpi_snapshot
+    return reports(spark, data_dir, shared=True).kpi_snapshot
 
 
 def _published(spark: SparkSession, data_dir: str) -> Warehouse:

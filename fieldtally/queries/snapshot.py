@@ -40,9 +40,9 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return list(map(Warehouse.scratch(spark, data_dir).read, names))
 
 
-def reports(spark: SparkSession, data_dir: str) -> Reports:
-    """The reports on the folder's tables at the report time."""
-    return Reports(Warehouse.scratch(spark, data_dir), report_time(spark))
+def reports(spark: SparkSession, data_dir: str, shared: bool = False) -> Reports:
+    """The reports on the folder's tables at the report time. `shared` suits a query that draws on many of them."""
+    return Reports(Warehouse.scratch(spark, data_dir), report_time(spark), shared=shared)
 
 
 def pulled(warehouse: Warehouse) -> DataFrame:

@@ -10,5 +10,3 @@ WITH counts AS (
 SELECT if(whole_form, 'record_count', 'status_count') AS test_name, * EXCLUDE (whole_form)
 FROM counts
 WHERE pushed <> pulled
-UNION ALL
-SELECT 'pull_ahead', * EXCLUDE (whole_form) FROM counts WHERE whole_form AND pushed >= pulled

@@ -1,2 +1,2 @@
 -- uses: merged_submissions
-SELECT * EXCLUDE (source, writes) FROM merged_submissions WHERE source = 'pull'
+SELECT * EXCLUDE (feed, writes) FROM merged_submissions WHERE feed = 'pull'

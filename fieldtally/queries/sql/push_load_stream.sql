@@ -1,2 +1,2 @@
 -- uses: merged_submissions
-SELECT * EXCLUDE (source) FROM merged_submissions WHERE source = 'push' AND writes > 0
+SELECT * EXCLUDE (feed) FROM merged_submissions WHERE feed = 'push' AND writes > 0

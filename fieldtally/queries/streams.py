@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.uploads import DELIMITED
+from fieldtally.operators.merge import matching_rows
 from fieldtally.plans.nightly import run_summary, stock
 from fieldtally.queries.snapshot import report_time, secret
 from fieldtally.sources.landing import stream_table
 from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming import ingestion, monitors
 
@@ -26,8 +28,9 @@ def push_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state of every submission that a pushed request wrote, and how many requests wrote it."""
     warehouse = Warehouse.scratch(spark, data_dir)
     ingestion.stream_push_load(warehouse, stream_table(spark, data_dir, "push_requests"), secret(spark))
+    written = matching_rows(read_submissions(warehouse), warehouse.read("record_writes"), SUBMISSION_KEY)
     writes = warehouse.read("record_writes").groupBy(*SUBMISSION_KEY).agg(F.count_distinct("source_id").alias("writes"))
-    return with_answer_list(warehouse.read("submission_changes")).join(writes, list(SUBMISSION_KEY))
+    return with_answer_list(written).join(writes, list(SUBMISSION_KEY))
 
 
 def file_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:

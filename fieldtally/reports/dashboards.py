@@ -19,6 +19,8 @@ from fieldtally.reports.progress import STATUS_SPLIT, states_behind_quota
 from fieldtally.session import materialize
 
 NO_SUBMISSIONS = "No submissions yet"
+NO_DUPLICATES = "No duplicates found"
+NO_FLAGS = "No QC flags"
 
 # The cards of the flag dashboard, each with the columns it groups by.
 FLAG_CARDS = {
@@ -189,10 +191,10 @@ def project_detail_cards(
         "daily": (daily.select("form_id", F.col("submission_date").cast("string"), *counts), day_of(as_of).isoformat()),
         "duplicates": (
             duplicates.select("form_id", "state_name", "submission_count", "duplicate_count"),
-            "No duplicates found",
+            NO_DUPLICATES,
         ),
         "scorecard": (scores.select("form_id", "enumerator_id", "total_submissions", "total_flags"), NO_SUBMISSIONS),
-        "flags": (flag_summary.select("form_id", "flag_type", "flag_count", "affected_submissions"), "No QC flags"),
+        "flags": (flag_summary.select("form_id", "flag_type", "flag_count", "affected_submissions"), NO_FLAGS),
     }
     rows = stack(
         chart.toDF("form_id", "label", "first_value", "second_value").withColumn("card", F.lit(card))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.text import clean, digits, named
 from fieldtally.functions.times import as_time, utc_day
-from fieldtally.ingest.form_tables import SYSTEM_COLUMNS, answer_columns
+from fieldtally.ingest.form_tables import SYSTEM_COLUMNS, answer_columns, other_answers
 from fieldtally.ingest.registry import active_forms
 from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
+from fieldtally.operators.reshape import widen
 from fieldtally.settings import FIELD_NAMES, UNKNOWN, FieldNames
+from fieldtally.sources.schemas import OTHER_ANSWERS
 
 
 def harmonize(
@@ -24,10 +26,11 @@ def harmonize(
     a submission time is dated by the device clock, if that is in ISO form, and one without a clock by its load.
     """
     questions = Questions(submissions)
-    dating = (*names.submitted, names.started, names.ended)
-    layout = questions.layout([names.state_code, *dating, *names.phone, *names.respondent_name])
+    dating = dating_questions(names)
     forms = active_forms(registry).select("form_id", F.struct("client_schema", "coded_states").alias("_form"))
-    rows = attach(submissions, forms.join(layout, "form_id"), ["form_id"], bounded_by=forms)
+    missing = questions.without_layout([names.state_code, *dating, *names.phone, *names.respondent_name])
+    laid_out = forms.join(questions.layout(missing), "form_id") if missing else forms
+    rows = attach(submissions, laid_out, ["form_id"], bounded_by=forms)
 
     is_coded = F.col("_form.coded_states") & questions.asks_any([names.state_code])
     code = F.when(is_coded, F.regexp_replace(clean(questions[names.state_code]), "^0+", ""))
@@ -58,6 +61,11 @@ def harmonize(
     )
 
 
+def dating_questions(names: FieldNames) -> tuple[str, ...]:
+    """The questions that can date a submission, most trusted first."""
+    return *names.submitted, names.started, names.ended
+
+
 def with_clean_status(submissions: DataFrame) -> DataFrame:
     """Add `review_status_clean`, which is a verdict in lower case or null, and `is_approved` and `is_rejected`."""
     status = F.lower("review_status")
@@ -71,8 +79,9 @@ def with_clean_status(submissions: DataFrame) -> DataFrame:
 
 
 def form_table(submissions: DataFrame, form_id: str) -> DataFrame:
-    """One form's rows with only the questions it asks. Before its first load, that is an empty table."""
+    """One form's rows with a column for each question it asks. Before its first load, that is an empty table."""
     rows = submissions.where(F.col("form_id") == form_id)
     questions = answer_columns(submissions)
     _, *answered = rows.agg(F.count("*"), *(F.count(named(name)) for name in questions)).first()
-    return rows.select(*SYSTEM_COLUMNS, *(named(name) for name, count in zip(questions, answered) if count))
+    asked = (named(name) for name, count in zip(questions, answered) if count)
+    return widen(rows.select(*SYSTEM_COLUMNS, *asked, other_answers(rows).alias(OTHER_ANSWERS)), OTHER_ANSWERS)

@@ -83,19 +83,22 @@ def sync_health(registry: DataFrame, sync_state: DataFrame, as_of: datetime, agr
     )
 
 
-def executive_overview(
-    health: DataFrame, submissions: DataFrame, flags: DataFrame, versions: DataFrame, as_of: datetime
-) -> DataFrame:
+def form_tallies(volumes: DataFrame, flags: DataFrame, as_of: datetime) -> DataFrame:
+    """Each form's `total_submissions` from `volumes`, and the counts of its flags."""
+    flagged = flags.groupBy("form_id").agg(*(count.alias(name) for name, count in _flag_counts(as_of).items()))
+    return volumes.join(flagged, "form_id", "full")
+
+
+def aged_tallies(overview: DataFrame, flags: DataFrame, as_of: datetime) -> DataFrame:
+    """The `form_tallies` of forms that have not changed since a stored overview. Only last week's flags are read."""
+    recent = flags.where(_is_recent(as_of)).groupBy("form_id").agg(count_flags().alias("qc_flags_last_7d"))
+    lasting = overview.select("form_id", "total_submissions", *_flag_counts(as_of)).drop("qc_flags_last_7d")
+    return lasting.join(recent, "form_id", "left")
+
+
+def executive_overview(health: DataFrame, tallies: DataFrame, versions: DataFrame, as_of: datetime) -> DataFrame:
     """One line per form in `health` on its volume, freshness, flags and schema versions, with an overall status."""
-    volumes = submissions.groupBy("form_id").agg(F.count("*").alias("total_submissions"))
-    flag_counts = {
-        "total_qc_flags": count_flags(),
-        "critical_qc_flags": count_flags(F.col("severity") == "critical"),
-        "high_qc_flags": count_flags(F.col("severity") == "high"),
-        "qc_flags_last_7d": count_flags(F.col("flagged_at") >= instant(as_of - WEEK)),
-        "flagged_submissions": F.count_distinct("submission_uuid"),
-    }
-    flagged = flags.groupBy("form_id").agg(*(count.alias(name) for name, count in flag_counts.items()))
+    flag_counts = list(_flag_counts(as_of))
     schemas = versions.groupBy("form_id").agg(
         F.count("*").alias("schema_version_count"), F.max("detected_at").alias("schema_last_seen_at")
     )
@@ -109,8 +112,7 @@ def executive_overview(
         .otherwise("attention")
     )
     return (
-        health.join(volumes, "form_id", "left")
-        .join(flagged, "form_id", "left")
+        health.join(tallies, "form_id", "left")
         .join(schemas, "form_id", "left")
         .fillna(0, ["total_submissions", *flag_counts, "schema_version_count"])
         .select(
@@ -129,3 +131,17 @@ def executive_overview(
             status.alias("executive_status"),
         )
     )
+
+
+def _flag_counts(as_of: datetime) -> dict[str, Column]:
+    return {
+        "total_qc_flags": count_flags(),
+        "critical_qc_flags": count_flags(F.col("severity") == "critical"),
+        "high_qc_flags": count_flags(F.col("severity") == "high"),
+        "qc_flags_last_7d": count_flags(_is_recent(as_of)),
+        "flagged_submissions": F.count_distinct("submission_uuid"),
+    }
+
+
+def _is_recent(as_of: datetime) -> Column:
+    return F.col("flagged_at") >= instant(as_of - WEEK)

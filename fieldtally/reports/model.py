@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally.ingest.registry import active_forms
 from fieldtally.operators.joins import attach
+from fieldtally.operators.questions import ROW_COUNT, Questions
 from fieldtally.quality import scores
 from fieldtally.reports import health, progress, respondents, responses, star
 from fieldtally.reports.harmonize import harmonize
-from fieldtally.session import concurrently, materialize
+from fieldtally.session import concurrently, materialize, write_out
 from fieldtally.settings import FIELD_NAMES, FieldNames
-from fieldtally.sources.submissions import read_submissions
+from fieldtally.sources.submissions import of_forms, read_submissions
 from fieldtally.sources.warehouse import Warehouse
 
 
@@ -35,30 +37,63 @@ class Reports:
 
     Asking for one builds only what it depends on. With `shared`, the frames that several tables are made from
     are computed once and kept, which pays off when more than one table is going to be read.
+
+    With `only_forms`, tables hold just those forms' rows. `sync_health` and `executive_overview` still hold all
+    forms, since they change with the clock; the latter takes the other forms' counts from its stored version.
     """
 
-    def __init__(self, warehouse: Warehouse, as_of: datetime, names: FieldNames = FIELD_NAMES, shared: bool = False):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        as_of: datetime,
+        names: FieldNames = FIELD_NAMES,
+        shared: bool = False,
+        only_forms: Collection[str] | None = None,
+    ):
         self.as_of = as_of
         self.warehouse = warehouse
-        self._read = warehouse.read
         self._names = names
-        self._keep = materialize if shared else lambda df: df
+        self._shared = shared
+        self._only_forms = only_forms
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name, prepared side by side."""
         return concurrently(self.warehouse.spark, {name: partial(getattr, self, name) for name in names})
 
+    def _read(self, name: str) -> DataFrame:
+        return of_forms(self.warehouse.read(name), self._only_forms)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._shared else df
+
     @_table
     def forms(self) -> DataFrame:
-        return active_forms(self._read("registered_forms"))
+        return active_forms(self.warehouse.read("registered_forms"))
 
     @_table
     def submissions(self) -> DataFrame:
-        return read_submissions(self.warehouse)
+        return read_submissions(self.warehouse, self._only_forms)
+
+    @_table
+    def _layout(self) -> DataFrame:
+        """Each form's size and questions, from the one scan that all shared tables rely on."""
+        return write_out(
+            Questions(self.submissions).counted_layout([*self._names.questions(), *responses.BRAND_SCORES])
+        )
+
+    @_table
+    def _laid_out(self) -> DataFrame:
+        return attach(self.submissions, self._layout, ["form_id"]) if self._shared else self.submissions
+
+    @_table
+    def _volumes(self) -> DataFrame:
+        counted = self._layout if self._shared else Questions(self.submissions).counted_layout([])
+        return counted.select("form_id", F.col(ROW_COUNT).alias("total_submissions"))
 
     @_table
     def harmonized(self) -> DataFrame:
-        return self._keep(harmonize(self.submissions, self.forms, self._read("gps_boundaries"), self._names))
+        rows = harmonize(self._laid_out, self.forms, self.warehouse.read("gps_boundaries"), self._names)
+        return write_out(rows) if self._shared else rows
 
     @_table
     def state_totals(self) -> DataFrame:
@@ -70,14 +105,14 @@ class Reports:
 
     @_table
     def enumerator_scores(self) -> DataFrame:
-        scored = scores.score_enumerators(self.submissions, self.forms, self._read("qc_flags"), self._names)
+        scored = scores.score_enumerators(self._laid_out, self.forms, self._read("qc_flags"), self._names)
         return self._keep(scores.with_flag_rate(scored))
 
     # Reporting tables
 
     @_table
     def response_facts(self) -> DataFrame:
-        return self._keep(responses.response_facts(self.submissions, self._names))
+        return responses.response_facts(self.submissions, self._names)
 
     @_table
     def daily_response_stats(self) -> DataFrame:
@@ -85,7 +120,7 @@ class Reports:
 
     @_table
     def brand_tracker(self) -> DataFrame:
-        return responses.brand_tracker(self.submissions, names=self._names)
+        return responses.brand_tracker(self._laid_out, names=self._names)
 
     @_table
     def project_daily_submissions(self) -> DataFrame:
@@ -117,14 +152,18 @@ class Reports:
 
     @_table
     def sync_health(self) -> DataFrame:
-        return health.sync_health(self.forms, self._read("sync_state"), self.as_of)
+        return health.sync_health(self.forms, self.warehouse.read("sync_state"), self.as_of)
 
     @_table
     def executive_overview(self) -> DataFrame:
-        freshness = health.sync_health(self.forms, self._read("sync_state"), self.as_of, agreed_limits=True)
-        flags = scores.own_flags(self._read("qc_flags"), self.forms)
-        versions = self._read("form_versions")
-        return self._keep(health.executive_overview(freshness, self.submissions, flags, versions, self.as_of))
+        read = self.warehouse.read
+        freshness = health.sync_health(self.forms, read("sync_state"), self.as_of, agreed_limits=True)
+        flags = scores.own_flags(read("qc_flags"), self.forms)
+        tallies = health.form_tallies(self._volumes, of_forms(flags, self._only_forms), self.as_of)
+        if self._only_forms is not None:
+            unchanged = read("executive_overview").where(~F.col("form_id").isin(list(self._only_forms)))
+            tallies = tallies.unionByName(health.aged_tallies(unchanged, flags, self.as_of))
+        return self._keep(health.executive_overview(freshness, tallies, read("form_versions"), self.as_of))
 
     # Star schema
 

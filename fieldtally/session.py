@@ -14,6 +14,9 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.sources.folders import Folder
+
+K = TypeVar("K")
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -74,13 +77,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_out(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that the optimizer sees the true size. Loops need this.
+def write_out(df: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that readers skip columns and the optimizer sees the true size.
 
-    A checkpoint keeps its plan's estimate, which every join multiplies, until the number itself is too large to handle.
+    Loops need this: a checkpoint keeps its plan's estimate, which every join multiplies, until the number itself is
+    too large to handle. The new folder is removed when the application ends.
     """
     folder = new_work_folder(df.sparkSession)
-    df.write.parquet(folder)
+    df.write.options(**(options or {})).parquet(folder)
+    Folder(df.sparkSession, folder).delete_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -100,7 +105,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(spark: SparkSession, steps: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent steps side by side, so that the tail of one job does not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}

@@ -51,6 +51,11 @@ class FieldNames:
     region: str = "region"
     measures: tuple[str, ...] = ("income", "amount_spent", "household_size", "age")
 
+    def questions(self) -> list[str]:
+        """All of these names, each once and in lower case."""
+        groups = ([names] if isinstance(names, str) else names for names in vars(self).values())
+        return list(dict.fromkeys(name.lower() for group in groups for name in group))
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -68,6 +73,9 @@ class Thresholds:
 FIELD_NAMES = FieldNames()
 THRESHOLDS = Thresholds()
 
+# Loads give these questions columns of their own.
+STANDARD_QUESTIONS = frozenset(FIELD_NAMES.questions())
+
 
 def read_settings(path: str) -> tuple[Thresholds, FieldNames]:
     """The defaults as changed by a file like `{"thresholds": {"outlier_z": 4}, "field_names": {"region": "zone"}}`."""

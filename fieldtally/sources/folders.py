@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The schemes of object stores, where a file appears whole when it is closed but a rename is a copy.
+_OBJECT_STORES = ("s3", "s3a", "gs", "wasb", "wasbs", "oss")
+
 
 class Folder:
     """A folder on any Hadoop file system, reached with the session's own credentials."""
@@ -33,17 +38,44 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / name)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
+    def delete_on_exit(self) -> None:
+        """Have this folder, which the caller has just made, removed when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._hadoop_path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Raises FileExistsError if the name is taken."""
-        draft = self._hadoop_path(self / f".draft-{uuid.uuid4().hex}")
+        """Create a file that readers see whole or not at all. Raises FileExistsError if the name is taken.
+
+        The file system itself decides who is first. An object store must be set up for conditional writes to do so.
+        """
         target = self._hadoop_path(self / name)
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+        scheme = self._files.getUri().getScheme()
+        if scheme in _OBJECT_STORES:
+            return self._create(name, text)
+        draft_name = f".draft-{uuid.uuid4().hex}"
+        draft = self._hadoop_path(self / draft_name)
+        self._create(draft_name, text)
         self._files.mkdirs(target.getParent())
-        if self.has(name) or not self._files.rename(draft, target):
+        try:
+            if scheme == "file":  # A POSIX rename would replace the target, but a link refuses to.
+                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            elif not self._files.rename(draft, target):
+                raise FileExistsError(self / name)
+        finally:
             self._files.delete(draft, False)
-            raise FileExistsError(self / name)
+
+    def _create(self, name: str, text: str) -> None:
+        try:
+            with closing(self._files.create(self._hadoop_path(self / name), False)) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError as error:
+            if self.has(name):
+                raise FileExistsError(self / name) from error
+            raise

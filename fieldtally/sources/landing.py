@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fieldtally.functions.documents import utf8_text
+from fieldtally.operators.ordering import with_row_number
 from fieldtally.sources.schemas import TABLES
 
 Reader = DataFrameReader | DataStreamReader
@@ -34,16 +34,29 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The exports in `<folder>/<form id>/` in the shape of `pull_batches`.
 
     A `.json` file holds an array and is one batch. A `.jsonl` file can be of any size, because Spark splits it:
-    each distinct line is a batch of one record. Lines have no order, so it should hold one version of a submission.
+    each distinct line is a batch of one record, and the lines of one submission load in the order of the file.
     """
-    arrays, lines = _exports(lambda: spark.read, folder)
-    return arrays.unionByName(lines.dropDuplicates(["batch_id"]))
+    return export_batches(_exports(lambda: spark.read, folder))
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_exports` as a stream, except that a repeated line repeats its batch within the micro-batch."""
-    arrays, lines = _exports(partial(_stream_reader, spark, files_per_batch), folder)
-    return arrays.unionByName(lines)
+    """The exports as a stream, whose micro-batches `export_batches` turns into batches."""
+    return _exports(partial(_stream_reader, spark, files_per_batch), folder)
+
+
+def export_batches(exports: DataFrame) -> DataFrame:
+    """Give ids to files and lines straight from their scan. The same file always gets the same ids, however it is
+    split, and those of a submission's lines count up in their order.
+    """
+    file = ["path", "form_id", "started_at"]
+    arrays = exports.where(~F.col("is_line")).withColumn("batch_id", F.xxhash64(*file, "body"))
+    places = exports.where("is_line").withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
+    distinct = places.groupBy(*file, "body").agg(F.max("place").alias("place"))
+    submission = F.xxhash64(*file, F.coalesce(F.get_json_object("body", "$[0].KEY"), "body"))
+    versions = with_row_number(distinct.withColumn("submission", submission), ["submission"], ["place"], "version")
+    lines = versions.withColumn("batch_id", F.shiftright("submission", 1) + F.col("version"))
+    columns = ["batch_id", "form_id", "started_at", F.lit(200).alias("http_status"), "body"]
+    return arrays.select(columns).union(lines.select(columns))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,21 +83,22 @@ def _files(reader: Reader, path: str | list[str], folder: str) -> DataFrame:
     )
 
 
-def _exports(new_reader: Callable[[], Reader], folder: str) -> tuple[DataFrame, DataFrame]:
-    """The batches of the array files, and those of the line files."""
+def _exports(new_reader: Callable[[], Reader], folder: str) -> DataFrame:
     arrays = new_reader().load(f"{folder}/*", "binaryFile", _BINARY_FILE, pathGlobFilter="*.json")
     lines = new_reader().text(f"{folder}/*", pathGlobFilter="*.jsonl").where(F.trim("value") != "")
-    return _batches(arrays, F.col("content")), _batches(lines, F.concat(F.lit("["), "value", F.lit("]")))
+    as_array = F.concat(F.lit("["), "value", F.lit("]"))
+    return _bodies(arrays, F.col("content").cast("string"), is_line=False).union(_bodies(lines, as_array, is_line=True))
 
 
-def _batches(files: DataFrame, body: Column) -> DataFrame:
-    path, written_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+def _bodies(files: DataFrame, body: Column, is_line: bool) -> DataFrame:
+    path = F.col("_metadata.file_path")
     # The path is percent-encoded, but unlike in a URL's query a plus sign stands for itself.
     form_id = F.url_decode(F.replace(F.element_at(F.split(path, "/"), -2), F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.xxhash64(path, written_at, body).alias("batch_id"),
+        path.alias("path"),
         form_id.alias("form_id"),
-        written_at.alias("started_at"),
-        F.lit(200).alias("http_status"),
-        utf8_text(body).alias("body"),
+        F.col("_metadata.file_modification_time").alias("started_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.lit(is_line).alias("is_line"),
+        body.alias("body"),
     )

@@ -21,7 +21,17 @@ class Table:
 SUBMISSION_KEY = ("form_id", "submission_uuid")
 DELIVERY_KEY = ("source", "source_id")
 
+# The columns that loads add to `submissions`: a map of the answers that have no column, and their own bookkeeping.
+OTHER_ANSWERS = "other_answers"
+REVISION = "_revision"
+FORM_FOLDER = "form_folder"
+
 _SUBMISSION = "form_id string, submission_uuid string, review_status string, updated_at timestamp"
+_FILE = "file_id bigint, folder string, file_name string, landed_at timestamp, content binary"
+_RUN = (
+    "source string, source_id bigint, form_id string, arrived_at timestamp, outcome string, record_count bigint, "
+    "skipped_elements bigint"
+)
 
 TABLES = {
     # Feeds
@@ -32,17 +42,17 @@ TABLES = {
         "request_id bigint, form_id string, received_at timestamp, body binary, signature string, token string",
         ("request_id",),
     ),
-    "landed_files": Table(
-        "file_id bigint, folder string, file_name string, landed_at timestamp, content binary", ("file_id",)
-    ),
+    "landed_files": Table(_FILE, ("file_id",)),
+    "boundary_files": Table(_FILE, ("file_id",)),
     "size_history": Table("entry_id bigint, dataset string, logged_on date, size_bytes bigint", ("entry_id",)),
     # Interviews
-    "submissions": Table(_SUBMISSION, SUBMISSION_KEY, is_open=True),
-    "submission_changes": Table(_SUBMISSION, SUBMISSION_KEY, is_open=True),
+    "submissions": Table(_SUBMISSION, SUBMISSION_KEY, partition_by=(FORM_FOLDER,), is_open=True),
+    "superseded": Table(f"form_id string, submission_uuid string, {REVISION} int", (*SUBMISSION_KEY, REVISION)),
     "record_writes": Table(
         "form_id string, submission_uuid string, arrived_at timestamp, source string, source_id bigint, "
-        "position int, columns array<string>, answers map<string,string>",
+        "position int, columns array<string>, answers map<string,string>, form_folder string",
         (*DELIVERY_KEY, "position"),
+        partition_by=(FORM_FOLDER,),
     ),
     "repeat_items": Table(
         "form_id string, group_name string, parent_uuid string, repeat_index int, source string, source_id bigint, "
@@ -77,7 +87,7 @@ TABLES = {
     ),
     "gps_boundaries": Table(
         "region string, state_code string, min_lat decimal(9,6), max_lat decimal(9,6), min_lon decimal(9,6), "
-        "max_lon decimal(9,6)",
+        "max_lon decimal(9,6), file_id bigint",
         ("region",),
     ),
     "respondent_locations": Table(
@@ -102,11 +112,9 @@ TABLES = {
         ("table_name", "test_name", "scope", "value"),
     ),
     # Logs. They also tell each job which input it has dealt with already.
-    "deliveries": Table(
-        "source string, source_id bigint, form_id string, arrived_at timestamp, outcome string, "
-        "record_count bigint, skipped_elements bigint",
-        DELIVERY_KEY,
-    ),
+    "deliveries": Table(_RUN, DELIVERY_KEY),
+    "deciding_runs": Table(_RUN, DELIVERY_KEY),
+    "unreported_forms": Table("form_id string", ("form_id",)),
     "push_receipts": Table(
         "request_id bigint, form_id string, client_schema string, outcome string, http_status int, "
         "record_count bigint",
@@ -120,7 +128,7 @@ TABLES = {
     ),
     "dead_letters": Table(
         "source string, source_id bigint, form_id string, client_schema string, reason string, status string, "
-        "received_at timestamp, error string, payload binary",
+        "received_at timestamp, error string, payload binary, retry_count int, retried_at timestamp",
         DELIVERY_KEY,
     ),
     "audit_log": Table(

@@ -1,4 +1,9 @@
-"""The stored interviews: a large base table, overlaid by the rows that loads have changed since it was written."""
+"""The stored interviews.
+
+A load only appends. A corrected submission gets a new row with the next revision, and the table `superseded` lists
+the key and revision of its old one, which readers leave out until the form is rewritten. New submissions supersede
+nothing, so they cost readers nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +12,57 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.merge import files_with_keys, replace_rows
-from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.functions.text import folder_name
+from fieldtally.operators.joins import broadcast_if_small
+from fieldtally.operators.merge import files_with_keys
+from fieldtally.sources.schemas import FORM_FOLDER, REVISION, SUBMISSION_KEY, TABLES
 from fieldtally.sources.warehouse import Warehouse
 
 
-def read_submissions(warehouse: Warehouse, covering: DataFrame | None = None) -> DataFrame:
-    """The current row of every submission or, more cheaply, of at least those whose keys are in `covering`."""
-    base = warehouse.read("submissions")
-    if covering is not None:
-        base = files_with_keys(base, covering, SUBMISSION_KEY)
-    if not warehouse.has("submission_changes"):
-        return base
-    return replace_rows(base, warehouse.read("submission_changes"), SUBMISSION_KEY)
+def read_submissions(warehouse: Warehouse, forms: Collection[str] | None = None) -> DataFrame:
+    """The current row of every submission of the given forms, or of all."""
+    return current_revisions(warehouse, forms).drop(REVISION)
+
+
+def current_revisions(
+    warehouse: Warehouse, forms: Collection[str] | None = None, covering: DataFrame | None = None
+) -> DataFrame:
+    """The current rows with their revisions or, more cheaply, at least those whose keys are in `covering`."""
+    if covering is None:
+        rows = of_forms(warehouse.read("submissions"), forms)
+    else:
+        rows = read_covering(warehouse, "submissions", forms, covering)
+    if REVISION not in rows.columns:
+        return rows.withColumn(REVISION, F.lit(0))
+    numbered = rows.drop(FORM_FOLDER).fillna(0, REVISION)
+    superseded = broadcast_if_small(of_forms(warehouse.read("superseded"), forms))
+    return numbered.join(superseded, list(TABLES["superseded"].key), "left_anti")
+
+
+def read_covering(warehouse: Warehouse, name: str, forms: Collection[str] | None, keyed: DataFrame) -> DataFrame:
+    """The forms' rows of a table, from as few files as hold all that share a submission with `keyed`."""
+    return warehouse.scan(name, lambda files: files_with_keys(of_forms(files, forms), keyed, SUBMISSION_KEY))
 
 
 def read_current(warehouse: Warehouse, name: str) -> DataFrame:
-    """Any table as its users should see it, which for `submissions` includes the changes."""
+    """Any table as its users should see it, which for `submissions` is without superseded rows."""
     return read_submissions(warehouse) if name == "submissions" else warehouse.read(name)
 
 
+def in_form_folders(df: DataFrame) -> DataFrame:
+    """Add the folder that each row is stored in. Form ids come from outside, so they are not paths as they are."""
+    return df.withColumn(FORM_FOLDER, folder_name("form_id"))
+
+
 def of_forms(df: DataFrame, forms: Collection[str] | None) -> DataFrame:
-    """The rows of the given forms, or of all forms for None."""
-    return df if forms is None else df.where(F.col("form_id").isin(list(forms)))
+    """The rows of the given forms, or of all forms for None. The folders of other forms are not opened."""
+    if forms is None:
+        return df
+    if FORM_FOLDER in df.columns:
+        df = df.where(F.isnull(FORM_FOLDER) | F.col(FORM_FOLDER).isin([folder_name(F.lit(form)) for form in forms]))
+    return df.where(F.col("form_id").isin(list(forms)))
+
+
+def form_ids(df: DataFrame) -> list[str]:
+    """The sorted forms that occur in `df`. Forms are few, however many rows they have."""
+    return sorted(row.form_id for row in df.select("form_id").distinct().collect())

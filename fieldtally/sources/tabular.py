@@ -34,3 +34,14 @@ def file_rows(decoded: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per data row of the decoded files: `keep`, `row_no` from 1 and the array of `cells`."""
     rows = decoded.select(*keep, F.posexplode("rows").alias("row_no", "cells"))
     return rows.withColumn("row_no", F.col("row_no") + 1)
+
+
+def csv_rows(files: DataFrame) -> DataFrame:
+    """One row per data row of CSV files, with `row_no` from 1. An unreadable file gives one row, with its `error`."""
+    lines = decode_files(files, F.lit("csv")).select("*", F.posexplode_outer("rows").alias("row_no", "cells"))
+    return lines.where(F.isnotnull("cells") | F.isnotnull("error")).withColumn("row_no", F.col("row_no") + 1)
+
+
+def named_cell(column: str) -> Column:
+    """The value of a row of `csv_rows` under a header name, or null if its file has no such column."""
+    return F.get("cells", F.array_position("header", column).cast("int") - 1)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldtally.operators.merge import missing_rows, replace_rows
+from fieldtally.operators.reshape import stack
 from fieldtally.session import concurrently, empty_frame, new_work_folder
 from fieldtally.sources.folders import Folder
 from fieldtally.sources.schemas import TABLES
@@ -25,19 +29,33 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows to `replace` some tables with, and rows to `append` to others, by table name."""
+    """Rows to `replace` some tables with, and rows to `append` to others, by table name.
+
+    If all the rows belong to some `forms`, saying so replaces just those forms and leaves the others' files alone.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    forms: Collection[str] | None = None
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A table's `folder`, or its seed for None; the `forms` in it, if known; and those that were `replaced` since."""
+
+    folder: str | None
+    forms: list[str] | None = None
+    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
-class _Stored:
-    """Where a table's rows are: in the folders of its parts and, if it has only been appended to, in the seed."""
+class Written:
+    """Rows for a table that are on storage, but that no reader sees until they are committed."""
 
+    table: str
     schema: dict
-    parts: list[str]
-    extends_seed: bool
+    part: _Part
+    replaces: bool
 
 
 class Warehouse:
@@ -53,7 +71,8 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._seed = Folder(spark, seed) if seed else None
         self._version = 0
-        self._tables: dict[str, _Stored] = {}
+        self._schemas: dict[str, dict] = {}
+        self._parts: dict[str, list[_Part]] = {}
         self._frames: dict[str, DataFrame] = {}
         self.refresh()
 
@@ -68,27 +87,40 @@ class Warehouse:
             return
         self._version = int(self.root.names_in(_COMMITS)[-1].removesuffix(".json"))
         commit = json.loads(self.root.read_text(_commit_file(self._version)))
-        self._tables = {name: _Stored(**stored) for name, stored in commit["tables"].items()}
+        self._schemas = commit["schemas"]
+        self._parts = {name: [_Part(**part) for part in parts] for name, parts in commit["parts"].items()}
         self._frames = {}
         if self._seed is None and commit["seed"]:
             self._seed = Folder(self.spark, commit["seed"])
 
     def names(self) -> list[str]:
         """Every table that can be read: the declared ones and all that have been written."""
-        return sorted({*TABLES, *self._tables})
+        return sorted({*TABLES, *self._parts})
 
     def has(self, name: str) -> bool:
-        return name in self._tables or self._seed_has(name)
+        return bool(self._parts_of(name))
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit. A declared table that nobody has written yet is empty."""
         if name not in self._frames:
-            self._frames[name] = self._read_stored(name) if name in self._tables else self._read_seed(name)
+            self._frames[name] = self.scan(name, lambda files: files)
         return self._frames[name]
 
+    def scan(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like `read`, with `narrow` applied right to each scan of files, where `_metadata` is still at hand."""
+        if parts := self._parts_of(name):
+            return self._scan_parts(name, parts, narrow)
+        if name not in TABLES:
+            raise LookupError(f"the warehouse has no table {name!r}")
+        return empty_frame(self.spark, TABLES[name].columns)
+
+    def read_written(self, written: Written) -> DataFrame:
+        """Rows that have been written, whether or not they are committed."""
+        return self._read_folders(written.table, written.schema, [written.part.folder])
+
     def schema(self, name: str) -> StructType:
         """The schema that a table was written with. Unlike that of `read`, it knows which columns cannot be null."""
-        return StructType.fromJson(self._tables[name].schema) if name in self._tables else self.read(name).schema
+        return StructType.fromJson(self._schemas[name]) if name in self._schemas else self.read(name).schema
 
     def unseen(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key the declared table `name` does not hold yet."""
@@ -103,81 +135,114 @@ class Warehouse:
         merged = {name: replace_rows(self.read(name), new, TABLES[name].key) for name, new in rows.items()}
         return Changes(replace=merged)
 
-    def commit(self, *changes: Changes) -> None:
-        """Write the changes. Readers see all of them or none."""
-        part = f"part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        changed = [item for change in changes for item in (*change.replace.items(), *change.append.items())]
-        writes = {name: partial(self._write, name, part, rows) for name, rows in changed}
-        if len(writes) < len(changed):
+    def write(self, name: str, rows: DataFrame, replaces: bool, forms: Collection[str] | None = None) -> Written:
+        """Write rows to a new folder of a table, for a later commit."""
+        table, folder = TABLES.get(name), f"_part=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        partition_by = table.partition_by if table else ()
+        if table and not table.is_open:
+            rows = rows.to(StructType.fromDDL(table.columns))
+        if partition_by:
+            # Unlike a repartition, a rebalance splits a folder that is too large for one task.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self.root / f"tables/{name}/{folder}")
+        return Written(name, rows.schema.jsonValue(), _Part(folder, None if forms is None else sorted(forms)), replaces)
+
+    def write_all(self, *changes: Changes) -> list[Written]:
+        """Write all tables of the changes side by side, for a later commit."""
+        writes = [
+            partial(self.write, name, rows, tables is change.replace, change.forms)
+            for change in changes
+            for tables in (change.replace, change.append)
+            for name, rows in tables.items()
+        ]
+        return list(concurrently(self.spark, dict(enumerate(writes))).values())
+
+    def commit(self, *changes: Changes | Written) -> None:
+        """Write what is not written yet, and show it. Readers see all of the changes or none."""
+        written = [change for change in changes if isinstance(change, Written)]
+        written += self.write_all(*(change for change in changes if isinstance(change, Changes)))
+        parts = {rows.table: [*self._parts_beside(rows), rows.part] for rows in written}
+        if len(parts) < len(written):
             raise ValueError("a commit can change a table only once")
-
-        tables = dict(self._tables)
-        for name, schema in concurrently(self.spark, writes).items():
-            if any(name in change.replace for change in changes):
-                tables[name] = _Stored(schema, [part], extends_seed=False)
-            elif name in tables:
-                tables[name] = _Stored(schema, [*tables[name].parts, part], tables[name].extends_seed)
-            else:
-                tables[name] = _Stored(schema, [part], extends_seed=self._seed_has(name))
-
-        commit = {
-            "seed": self._seed.uri() if self._seed else None,
-            "tables": {name: asdict(stored) for name, stored in tables.items()},
-        }
-        try:
-            self.root.create_text(_commit_file(self._version + 1), json.dumps(commit))
-        except FileExistsError as taken:
-            raise CommitConflict(f"another job has written to {self.root.path} in the meantime") from taken
-        self._version += 1
-        self._tables = tables
-        self._frames = {name: frame for name, frame in self._frames.items() if name not in writes}
+        self._publish({rows.table: rows.schema for rows in written}, parts)
+
+    def merge_small_parts(self, name: str) -> None:
+        """Rewrite a table's smallest folders as one. A folder is left alone while it outweighs all smaller ones
+        together, so a row is rewritten only about once for each doubling of its table.
+        """
+        own = [part for part in self._parts[name] if part.folder]
+        sizes = {part.folder: self.root.size_of(f"tables/{name}/{part.folder}") for part in own}
+        own.sort(key=lambda part: sizes[part.folder])
+        totals = list(accumulate(sorted(sizes.values()), initial=0))
+        small = own[: max([2, *(count for count in range(2, len(totals)) if totals[count] <= 2 * totals[count - 1])])]
+        merged = self.write(name, self._scan_parts(name, small, lambda files: files), replaces=False)
+        self._publish({}, {name: [*(part for part in self._parts[name] if part not in small), merged.part]})
 
     def part_counts(self) -> dict[str, int]:
         """How many folders each written table is made of."""
-        return {name: len(stored.parts) for name, stored in self._tables.items()}
+        return {name: sum(part.folder is not None for part in parts) for name, parts in self._parts.items()}
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of stopped jobs. Nothing here deletes them; a retention policy may."""
-        in_use = {(name, part) for name, stored in self._tables.items() for part in stored.parts}
+        in_use = {(name, part.folder) for name, parts in self._parts.items() for part in parts}
         return [
-            self.root / f"tables/{name}/{part}"
+            self.root / f"tables/{name}/{folder}"
             for name in self.root.names_in("tables")
-            for part in self.root.names_in(f"tables/{name}")
-            if (name, part) not in in_use
+            for folder in self.root.names_in(f"tables/{name}")
+            if (name, folder) not in in_use
         ]
 
-    def _seed_has(self, name: str) -> bool:
-        return self._seed is not None and self._seed.has(f"{name}.parquet")
+    def _parts_of(self, name: str) -> list[_Part]:
+        if name in self._parts:
+            return self._parts[name]
+        return [_Part(None)] if self._seed and self._seed.has(f"{name}.parquet") else []
+
+    def _parts_beside(self, written: Written) -> list[_Part]:
+        """What remains of a table's parts once `written` joins them."""
+        if not written.replaces:
+            return self._parts_of(written.table)
+        remaining = []
+        for part in self._parts_of(written.table) if written.part.forms is not None else ():
+            gone = {*part.replaced, *written.part.forms}
+            if part.forms is None or not gone.issuperset(part.forms):
+                remaining.append(replace(part, replaced=sorted(gone.intersection(part.forms or gone))))
+        return remaining
+
+    def _publish(self, schemas: dict[str, dict], parts: dict[str, list[_Part]]) -> None:
+        commit = {
+            "seed": self._seed.uri() if self._seed else None,
+            "schemas": self._schemas | schemas,
+            "parts": self._parts | parts,
+        }
+        try:
+            self.root.create_text(_commit_file(self._version + 1), json.dumps(commit, default=asdict))
+        except FileExistsError as taken:
+            raise CommitConflict(f"another job has written to {self.root.path} in the meantime") from taken
+        self._version += 1
+        self._schemas, self._parts = commit["schemas"], commit["parts"]
+        self._frames = {name: frame for name, frame in self._frames.items() if name not in parts}
+
+    def _scan_parts(self, name: str, parts: list[_Part], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.folder is None, *part.replaced].append(part.folder)
+        scans = []
+        for (is_seed, *replaced), folders in alike.items():
+            files = self._read_seed(name) if is_seed else self._read_folders(name, self._schemas[name], folders)
+            scans.append(narrow(files.where(~F.col("form_id").isin(replaced)) if replaced else files))
+        return stack(scans)
 
     def _read_seed(self, name: str) -> DataFrame:
         table = TABLES.get(name)
-        if self._seed_has(name):
-            reader = self.spark.read if table is None or table.is_open else self.spark.read.schema(table.columns)
-            return reader.parquet(self._seed / f"{name}.parquet")
-        if table is None:
-            raise LookupError(f"the warehouse has no table {name!r}")
-        return empty_frame(self.spark, table.columns)
+        reader = self.spark.read if table is None or table.is_open else self.spark.read.schema(table.columns)
+        return reader.parquet(self._seed / f"{name}.parquet")
 
-    def _read_stored(self, name: str) -> DataFrame:
-        stored, folder = self._tables[name], self.root / f"tables/{name}"
-        reader = self.spark.read.schema(self.schema(name))
-        parts = [f"{folder}/{part}" for part in stored.parts]
+    def _read_folders(self, name: str, schema: dict, folders: list[str]) -> DataFrame:
+        reader, base = self.spark.read.schema(StructType.fromJson(schema)), self.root / f"tables/{name}"
+        paths = [f"{base}/{folder}" for folder in folders]
         if name in TABLES and TABLES[name].partition_by:
-            rows = reader.option("basePath", folder).parquet(*parts).drop("part")
-        else:
-            rows = reader.parquet(*parts)
-        return self._read_seed(name).unionByName(rows) if stored.extends_seed else rows
-
-    def _write(self, name: str, part: str, rows: DataFrame) -> dict:
-        table = TABLES.get(name)
-        partition_by = table.partition_by if table else ()
-        if table and not table.is_open:
-            rows = rows.to(StructType.fromDDL(table.columns))
-        if partition_by:
-            # Unlike a repartition, a rebalance splits a folder that is too large for one task.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self.root / f"tables/{name}/{part}")
-        return rows.schema.jsonValue()
+            return reader.option("basePath", base).parquet(*paths).drop("_part")
+        return reader.parquet(*paths)
 
 
 def _commit_file(version: int) -> str:

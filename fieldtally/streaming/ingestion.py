@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.ingest import feeds, uploads
-from fieldtally.ingest.registry import active_forms
 from fieldtally.operators.merge import matching_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.plans import load
@@ -17,7 +16,9 @@ from fieldtally.plans.imports import load_uploads
 from fieldtally.plans.nightly import check_and_report
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames, Thresholds
+from fieldtally.sources.landing import export_batches
 from fieldtally.sources.schemas import DELIVERY_KEY
+from fieldtally.sources.submissions import form_ids
 from fieldtally.sources.warehouse import Warehouse
 from fieldtally.streaming.runner import run_stream
 
@@ -46,13 +47,9 @@ def stream_push_load(warehouse: Warehouse, requests: DataFrame, secret: str, eve
     run_stream(warehouse, "push_load", requests, load_requests, every)
 
 
-def stream_pull_load(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:
-    """Load downloads as they land. Unlike the batch load, this does not open the files it has loaded before."""
-
-    def load_batches(arrived: DataFrame) -> None:
-        load.sync_pulls(warehouse, arrived.dropDuplicates(["batch_id"]))
-
-    run_stream(warehouse, "pull_load", batches, load_batches, every)
+def stream_pull_load(warehouse: Warehouse, exports: DataFrame, every: str | None = None) -> None:
+    """Load `stream_exports` as they land. Unlike the batch load, this does not open the files it has loaded before."""
+    run_stream(warehouse, "pull_load", exports, lambda new: load.sync_pulls(warehouse, export_batches(new)), every)
 
 
 def stream_uploads(
@@ -73,23 +70,24 @@ def stream_quality_control(
     names: FieldNames = FIELD_NAMES,
     every: str | None = None,
 ) -> None:
-    """Follow both feeds. After each micro-batch is loaded, check the forms it brought records for and report."""
+    """Follow both feeds. After each micro-batch is loaded, check and report on the forms it brought records for.
+
+    Every micro-batch refreshes the health of all forms, so a failed or empty download shows at once.
+    """
 
     def load_and_check(arrivals: DataFrame) -> None:
         pulled, pushed = (arrivals.dropna(subset=feed).select(f"{feed}.*") for feed in ("pull", "push"))
         new = stack([load.new_pulls(warehouse, pulled), load.new_pushes(warehouse, pushed, secret)])
         load.load_deliveries(warehouse, new)
-        if forms := _forms_with_records(warehouse, arrivals):
-            check_and_report(warehouse, clock(), forms, limits, names)
+        check_and_report(warehouse, clock(), _forms_with_records(warehouse, arrivals), limits, names)
 
     both = stack([batches.select(F.struct("*").alias("pull")), requests.select(F.struct("*").alias("push"))])
     run_stream(warehouse, "quality_control", both, load_and_check, every)
 
 
 def _forms_with_records(warehouse: Warehouse, arrivals: DataFrame) -> list[str]:
-    """The active forms that the arrivals brought records for. The log knows even if an earlier attempt loaded them."""
+    """The forms that the arrivals brought records for. The log knows even if an earlier attempt loaded them."""
     source = F.when(F.col("pull").isNotNull(), "pull").otherwise("push").alias("source")
     ids = arrivals.select(source, F.coalesce("pull.batch_id", "push.request_id").alias("source_id"))
     loaded = matching_rows(warehouse.read("deliveries").where(F.col("record_count") > 0), ids, DELIVERY_KEY)
-    forms = matching_rows(active_forms(warehouse.read("registered_forms")), loaded, ["form_id"])
-    return [form.form_id for form in forms.select("form_id").collect()]
+    return form_ids(loaded)

@@ -9,13 +9,14 @@ from fieldtally.functions.documents import field_text
 from fieldtally.functions.text import clean
 from fieldtally.functions.times import as_time, utc_day
 from fieldtally.ingest.feeds import RECORD_ORDER, pull_deliveries, records
-from fieldtally.operators.merge import latest_rows, matching_rows, missing_rows
+from fieldtally.operators.merge import latest_rows, matching_rows, missing_rows, replace_rows
 from fieldtally.operators.reshape import stack
 from fieldtally.quality.phones import PHONE_GROUP, UNREAL_PHONES, phone_alerts, phone_sightings
 from fieldtally.reports.progress import STATUS_SPLIT, status_counts
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, FieldNames
 from fieldtally.sources.schemas import SUBMISSION_KEY, TABLES
+from fieldtally.sources.submissions import form_ids, of_forms
 from fieldtally.sources.warehouse import Changes, Warehouse
 from fieldtally.streaming.runner import run_stream
 
@@ -76,4 +77,6 @@ def update_phone_alerts(warehouse: Warehouse, sightings: DataFrame) -> None:
     history = matching_rows(warehouse.read("phone_sightings").where(days), arrived, PHONE_GROUP)
     new = missing_rows(history, arrived, TABLES["phone_sightings"].key)
     alerts = phone_alerts(stack([history, new]))
-    warehouse.commit(warehouse.replacements(phone_alerts=alerts), Changes(append={"phone_sightings": new}))
+    forms = form_ids(alerts)
+    merged = replace_rows(of_forms(warehouse.read("phone_alerts"), forms), alerts, TABLES["phone_alerts"].key)
+    warehouse.commit(Changes(replace={"phone_alerts": merged}, forms=forms), Changes(append={"phone_sightings": new}))

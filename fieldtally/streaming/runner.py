@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fieldtally.plans.maintenance import merge_small_parts
 from fieldtally.sources.warehouse import CommitConflict, Warehouse
 
 # How often a micro-batch is tried while other jobs keep committing to the warehouse first.
@@ -26,6 +27,7 @@ def run_stream(
         for attempts_left in reversed(range(_ATTEMPTS)):
             warehouse.refresh()
             try:
+                merge_small_parts(warehouse)
                 apply(rows)
                 return
             except CommitConflict:

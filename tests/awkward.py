@@ -77,6 +77,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "qc_flags": _flags(random, stored),
         "size_history": _sizes(random),
         **_control_tables(random),
+        "boundary_files": _boundary_files(random),
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, random.sample(rows, len(rows)), ANSWERS)
@@ -189,6 +190,20 @@ def _mostly(random: Random, good: list, bad: list):
     return random.choice(bad if random.random() < 0.04 else good)
 
 
+def _boundary_files(random: Random) -> list[tuple]:
+    edges = (["1", " -2.5 ", "+0.0000005", "999.9999994"], ["", "999.9999995", "1e2", "x"])
+    pools = {"region": (["Alder", "alder", " Alder", "New"], [""]), "state_code": (["1", "01"], ["", '"open'])}
+    pools |= {name: edges for name in ("min_lat", "max_lat", "min_lon", "max_lon", "further")}
+
+    def content() -> bytes:
+        header = random.sample(list(pools), random.choice([6, 7, 7, 7]))
+        rows = ([_mostly(random, *pools[name]) for name in header] for _ in range(random.randint(0, 3)))
+        return "\n".join(map(",".join, [header, *rows])).encode()
+
+    folders = ["boundaries"] * 5 + ["boundaries/old"]
+    return [(n, random.choice(folders), "b.csv", at(random.randrange(4)), content() if n else b"") for n in range(30)]
+
+
 def _quota_file(random: Random) -> bytes:
     pools = {
         "form_id": (["big_form", " closed\t", "coded"], ["", "unlisted"]),

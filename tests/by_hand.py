@@ -141,6 +141,24 @@ def rejected_control_files(db) -> list[dict]:
     ]
 
 
+def boundary_import(db) -> list[dict]:
+    edges = ("min_lat", "max_lat", "min_lon", "max_lon")
+    rows = [row | {"file_id": None} for row in fetch(db, "FROM gps_boundaries")]
+    for file in fetch(db, "FROM boundary_files WHERE folder = 'boundaries' ORDER BY landed_at, file_id"):
+        header, *lines = _read_delimited(file["content"]) or [[]]
+        cells = [defaultdict(str, zip(header, line), file_id=file["file_id"]) for line in lines]
+        if all(
+            row["region"] and row["state_code"] and all(_is_coordinate(row[edge]) for edge in edges) for row in cells
+        ):
+            rows += cells
+    return [
+        _pick(row, "region", "state_code")
+        | {edge: float(_degrees(row[edge])) for edge in edges}
+        | _pick(row, "file_id")
+        for row in {row["region"]: row for row in rows}.values()
+    ]
+
+
 def sample_frame_load(db) -> list[dict]:
     taken = {tuple(row.values())[:3] for row in fetch(db, "FROM respondent_locations")}
     verdicts = []
@@ -203,11 +221,31 @@ def star_schema_publish(db) -> list[dict]:
     ]
 
 
+def catalog_entries(db) -> list[dict]:
+    """What the catalog must say at least: the stored tables may have further columns."""
+    tables = {name: db.sql(load_sql(name)).to_arrow_table() for name in STAR_SCHEMA}
+    return [
+        {"table_name": name, "column_name": column, "row_count": len(table)}
+        for name, table in tables.items()
+        for column in table.column_names
+    ]
+
+
+def continuous_qc_stream(db) -> list[dict]:
+    """Both feeds arrive in one micro-batch, so this is a night that loads them both."""
+    return _night(db, "both")
+
+
 def nightly_run(db) -> list[dict]:
+    return _night(db, "pull")
+
+
+def _night(db, feed: str) -> list[dict]:
     """Chain the SQL of the three stages, pointing the table names at each stage's result in turn."""
     before = Counter(row["form_id"] for row in fetch(db, "SELECT form_id FROM submissions"))
     schema = db.sql("FROM submissions LIMIT 0").to_arrow_table().schema
-    merged = [row | dict(pair.split("=", 1) for pair in row["answers"]) for row in fetch(db, load_sql("pull_sync_run"))]
+    loaded = fetch(db, f"FROM ({load_sql('merged_submissions')}) WHERE feed = '{feed}'")
+    merged = [row | dict(pair.split("=", 1) for pair in row["answers"]) for row in loaded]
     db.register("merged", pa.Table.from_pylist(merged, schema))
     db.execute("CREATE OR REPLACE VIEW submissions AS FROM merged")
     db.execute(f"CREATE TABLE findings AS {load_sql('quality_control_run')}")
@@ -319,12 +357,16 @@ def _is_integer(text: str, low: int) -> bool:
     return bool(re.fullmatch("[+-]?[0-9]+", text.strip(" "))) and low <= int(text) < 2**31
 
 
-def _is_frame_row(row: list[str]) -> bool:
-    def is_coordinate(text: str) -> bool:
-        is_number = re.fullmatch(r"[+-]?[0-9]{1,15}(\.[0-9]+)?", text.strip(" "))
-        return bool(is_number) and abs(Decimal(text).quantize(Decimal("0.000001"), ROUND_HALF_UP)) < 1000
+def _degrees(number: str | Decimal) -> Decimal:
+    return Decimal(number).quantize(Decimal("0.000001"), ROUND_HALF_UP)
 
-    return all(row[:3]) and is_coordinate(row[3]) and is_coordinate(row[4]) and _is_integer(row[6], -(2**31))
+
+def _is_coordinate(text: str) -> bool:
+    return bool(re.fullmatch(r"[+-]?[0-9]{1,15}(\.[0-9]+)?", text.strip(" "))) and abs(_degrees(text)) < 1000
+
+
+def _is_frame_row(row: list[str]) -> bool:
+    return all(row[:3]) and _is_coordinate(row[3]) and _is_coordinate(row[4]) and _is_integer(row[6], -(2**31))
 
 
 def _quota_files(db):

@@ -27,7 +27,7 @@ NOW = SAMPLE_REPORT_TIME
 
 SEED_TABLES = (
     "submissions", "pull_batches", "push_requests", "landed_files", "qc_flags", "respondent_locations", "size_history",
-    "registered_forms", "sync_state", "form_versions", "state_quotas", "gps_boundaries",
+    "registered_forms", "sync_state", "form_versions", "state_quotas", "gps_boundaries", "boundary_files",
 )
 
 
@@ -96,9 +96,9 @@ def request(request_id: int, minute: float, body, form_id: str = "f", **credenti
     return row | (credentials or {"signature": signature(body)})
 
 
-def workbook(rows: list[list], styles: str | None = None) -> bytes:
-    """An XLSX file. None is an absent cell, and a tuple is (attributes, inner XML) for anything unusual."""
-    shared = list(dict.fromkeys(value for row in rows for value in row if isinstance(value, str)))
+def workbook(rows: list[list | None], styles: str | None = None) -> bytes:
+    """An XLSX file. None is an absent cell or row, and a tuple is (attributes, inner XML) for anything unusual."""
+    shared = list(dict.fromkeys(value for row in rows for value in row or () if isinstance(value, str)))
 
     def cell(address: str, value) -> str:
         if isinstance(value, str):
@@ -106,15 +106,16 @@ def workbook(rows: list[list], styles: str | None = None) -> bytes:
         attributes, inner = value if isinstance(value, tuple) else ("", f"<v>{value}</v>")
         return f'<c r="{address}" {attributes}>{inner}</c>'
 
-    lines = (
-        "".join(cell(f"{chr(65 + column)}{number}", value) for column, value in enumerate(row) if value is not None)
+    lines = {
+        number: "".join(cell(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row) if value is not None)
         for number, row in enumerate(rows, start=1)
-    )
+        if row is not None
+    }
     parts = {
         "xl/workbook.xml": '<workbook xmlns="urn:a" xmlns:r="urn:b"><sheets><sheet r:id="first"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<links><link Id="first" Target="worksheets/data.xml"/></links>',
         "xl/worksheets/data.xml": '<worksheet xmlns="urn:a"><sheetData>'
-        + "".join(f"<row>{line}</row>" for line in lines)
+        + "".join(f'<row r="{number}">{line}</row>' for number, line in lines.items())
         + "</sheetData></worksheet>",
         "xl/sharedStrings.xml": "<sst>" + "".join(f"<si><t>{escape(text)}</t></si>" for text in shared) + "</sst>",
         "xl/styles.xml": styles,

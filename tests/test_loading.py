@@ -9,6 +9,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldtally.ingest import feeds
@@ -17,12 +18,13 @@ from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.repeats import child_table
 from fieldtally.ingest.uploads import upload_table
 from fieldtally.plans import imports
-from fieldtally.plans.load import sync_pulls
-from fieldtally.plans.maintenance import compact
+from fieldtally.plans.load import replay_dead_letters, sync_pulls, sync_status
+from fieldtally.plans.maintenance import compact, prepare_for_scans
+from fieldtally.queries.snapshot import SAMPLE_SECRET
 from fieldtally.reports.harmonize import form_table
 from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Warehouse
-from tests.support import at, batch, form, frame, rows_of, workbook, write_tables
+from tests.support import at, batch, form, frame, request, rows_of, workbook, write_tables
 
 STORED = [
     {"form_id": "f", "submission_uuid": "a", "review_status": "approved", "Age": "30", "ward": "north"},
@@ -105,6 +107,74 @@ def test_compaction_changes_no_row(loaded):
     assert set(loaded.part_counts().values()) == {1} and compact(loaded, max_parts=1) == []
 
 
+def stored_rows(warehouse: Warehouse) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root.path).rglob("*.parquet"))
+
+
+def test_the_tenth_equal_load_writes_no_more_than_the_first(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "seed", submissions=STORED))
+    totals = [0]
+    for number in range(10):
+        body = [{"KEY": "a", "age": number}, {"KEY": f"new {number}"}]
+        sync_pulls(warehouse, frame(spark, "pull_batches", [batch(number, number, body)]))
+        totals.append(stored_rows(warehouse))
+    assert totals[10] - totals[9] <= totals[1]
+    assert answers(warehouse)[0] == ("a", "unknown", ["Age=9", "ward=north"]) and len(answers(warehouse)) == 12
+
+
+def test_only_a_much_corrected_form_is_rewritten(strained_spark, tmp_path):
+    warehouse = Warehouse(strained_spark, str(tmp_path))
+
+    def load(number: int, **keys: str) -> None:
+        bodies = {form_id: [{"KEY": key, "n": number} for key in own] for form_id, own in keys.items()}
+        batches = [batch(10 * number + place, number, bodies[form_id], form_id) for place, form_id in enumerate(keys)]
+        sync_pulls(warehouse, frame(strained_spark, "pull_batches", batches))
+
+    def files_of(*forms: str) -> list[str]:
+        rows = warehouse.scan("submissions", lambda files: files.select("form_id", "_metadata.file_path"))
+        return rows_of(rows.where(rows.form_id.isin(*forms)), "file_path")
+
+    load(1, quiet="ab", little="abcdefghij", much="ab")
+    quiet = files_of("quiet")
+    load(2, little="a", much="a")
+    before, unfolded = answers(warehouse), files_of("little")
+    prepare_for_scans(warehouse)
+    assert (answers(warehouse), files_of("quiet"), files_of("little")) == (before, quiet, unfolded)
+    assert len(files_of("much")) == 2 and rows_of(warehouse.read("superseded"), "form_id") == ["little"]
+
+
+def test_one_forms_error_leaves_the_others_loaded_and_can_be_replayed(spark, strained_spark, tmp_path):
+    # This session refuses a record whose names differ only in case.
+    warehouse = Warehouse(strained_spark, str(tmp_path))
+    batches = [batch(1, 1, [{"KEY": "a", "Age": 1, "age": 2}]), batch(2, 0, "["), batch(3, 2, [{"KEY": "b"}], "g")]
+    assert list(sync_pulls(warehouse, frame(strained_spark, "pull_batches", batches))) == ["f"]
+    assert rows_of(sync_status(warehouse)) == [("f", 0, 2, 0, "failed", None), ("g", 1, 0, 0, "success", at(2))]
+    assert "DUPLICATED_MAP_KEY" in replay_dead_letters(warehouse, at(10))["f"]
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    for minute in (20, 30):
+        assert replay_dead_letters(warehouse, at(minute)) == {}
+    assert answers(warehouse) == [("a", "unknown", ["age=2"]), ("b", "unknown", [])]
+    assert rows_of(sync_status(warehouse))[0] == ("f", 1, 1, 1, "success", at(1))
+    letters = rows_of(warehouse.read("dead_letters"), "reason", "status", "retry_count", "retried_at")
+    assert letters == [("load_error", "replayed", 2, at(20)), ("malformed", "pending", 0, None)]
+
+
+@pytest.mark.parametrize(
+    ("expected", "failures"),
+    [
+        ("equal", [("record_count", "g", None, 0, 1), ("status_count", "g", "approved", 0, 1)]),
+        ("pull_ahead", [("pull_ahead", "f", None, 1, 1)]),
+    ],
+)
+def test_feeds_are_held_to_one_expected_relation(spark, expected, failures):
+    body = [{"KEY": "a", "review_status": "approved"}]
+    pulled = feeds.pull_deliveries(frame(spark, "pull_batches", [batch(1, 0, body), batch(2, 0, body, "g")]))
+    registry = frame(spark, "registered_forms", [form("f")])
+    pushed = feeds.push_deliveries(frame(spark, "push_requests", [request(1, 0, body)]), registry, SAMPLE_SECRET)
+    assert rows_of(feeds.feed_reconciliation(pulled, pushed, expected)) == failures
+
+
 @pytest.mark.parametrize(
     ("overlap", "statuses", "expected"),
     [

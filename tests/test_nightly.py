@@ -7,11 +7,14 @@ from datetime import date
 
 import pytest
 
-from fieldtally.plans import nightly, publish, quality, reports, views
-from fieldtally.reports import measures
+from fieldtally.plans import nightly, publish, quality, reports, separate_tables, views
+from fieldtally.reports import measures, project_tables
+from fieldtally.reports.harmonize import form_table
 from fieldtally.reports.model import Reports
+from fieldtally.settings import FieldNames
+from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Warehouse
-from tests.support import NOW, at, batch, form, rows_of, write_tables
+from tests.support import NOW, at, batch, form, frame, rows_of, write_tables
 
 # The phone number is made up for the test.
 CALL = {"respondent_phone": "0999111222", "submission_date": "2026-03-05", "deviceid": "d1", "state": "Alder"}
@@ -19,14 +22,14 @@ OLD_FLAG = (7, "a", "client_acme", "f", "duplicate_phone", "low", "{}", at(-60),
 
 
 class Faulty(Warehouse):
-    """Cannot commit to the table `broken`."""
+    """Cannot write to the table `broken`."""
 
     broken: str | None = None
 
-    def commit(self, *changes) -> None:
-        if any(self.broken in change.replace for change in changes):
+    def write(self, name, *arguments):
+        if name == self.broken:
             raise RuntimeError("stopped")
-        super().commit(*changes)
+        return super().write(name, *arguments)
 
 
 @pytest.fixture(scope="module")
@@ -61,15 +64,16 @@ def night(spark, tmp_path_factory) -> Warehouse:
 def test_restarts_add_no_flag_twice_and_leave_old_flags_alone(night):
     assert rows_of(night.read("qc_flags").where("flag_id = 7")) == [OLD_FLAG]
     added = night.read("qc_flags").where("flag_id > 7")
-    assert rows_of(added, "flag_id", "submission_uuid", "flag_type", "flag_count", "flagged_at") == [
-        (8, "b", "console_rejected", 1, NOW),
-        (9, "b", "duplicate_phone", 2, NOW),
-        (10, "c", "duplicate_phone", 2, NOW),
+    assert rows_of(added, "flag_id") == [8, 9, 10]
+    assert rows_of(added, "submission_uuid", "flag_type", "flag_count", "flagged_at") == [
+        ("b", "console_rejected", 1, NOW),
+        ("b", "duplicate_phone", 2, NOW),
+        ("c", "duplicate_phone", 2, NOW),
     ]
 
 
 def test_flags_carry_their_evidence(night):
-    (detail,) = rows_of(night.read("qc_flags").where("flag_id = 9"), "detail")
+    (detail,) = rows_of(night.read("qc_flags").where("submission_uuid = 'c'"), "detail")
     shared = {"phone": "0999111222", "submission_day": "2026-03-05"}
     assert json.loads(detail) == shared | {"match_count": 2, "matched_uuid": "a"}
 
@@ -138,3 +142,56 @@ def test_growth_is_audited_once(night):
     for _ in range(2):
         assert rows_of(quality.watch_growth(night), "entry_id", "growth_pct") == [(2, 11.0)]
     assert night.read("audit_log").where("action = 'high_db_growth'").count() == 1
+
+
+def test_a_projects_table_comes_in_display_order_or_as_a_placeholder(night):
+    model = Reports(night, NOW)
+    shown, quiet = (
+        project_tables.flags_table(model.forms, model.qc_flag_summary, NOW, name) for name in ("f", "quiet")
+    )
+    assert [(row.flag_date.day, row.severity) for row in shown.collect()] == [(1, "critical"), (1, "high"), (31, "low")]
+    assert rows_of(quiet) == [("quiet", NOW.date(), "No QC flags", "low", 0, 0, 0, True)]
+
+
+def test_the_summary_is_tonights_after_a_failed_build_and_the_next_refresh_catches_up(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", registered_forms=[form("f")])
+    warehouse = Faulty(spark, str(tmp_path / "warehouse"), seed)
+    reports.build_reports(warehouse, NOW)
+    before, warehouse.broken = nightly.stock(warehouse), "brand_tracker"
+    batches = frame(spark, "pull_batches", [batch(1, 0, [{"KEY": key, **CALL} for key in "ab"])])
+    assert not nightly.run_night(warehouse, batches, NOW)
+    assert rows_of(nightly.run_summary(warehouse, before, NOW)) == [("f", 2, 2, 2, 2, 80.0, 1, 0)]
+
+    warehouse.broken = None
+    assert nightly.check_and_report(warehouse, NOW, forms=[])
+    assert rows_of(warehouse.read("executive_overview"), "total_submissions", "total_qc_flags") == [(2, 2)]
+
+
+def test_field_names_that_look_like_settings_pass_through_a_night_unchanged(spark, tmp_path):
+    stored = [{"form_id": "f", "submission_uuid": "a", "deviceid": "d1"}]
+    seed = write_tables(tmp_path / "seed", registered_forms=[form("f")])
+    wide = spark.read.parquet(write_tables(tmp_path / "plain", submissions=stored))
+    wide.withColumnRenamed("deviceid", "q_${w}").write.parquet(f"{seed}/submissions.parquet")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
+    answers = {"q_${x}": "Alder", "q_${y}": "2", "${spark.app.name}": "3", "other_answers": "4", "_revision": "5"}
+    batches = frame(spark, "pull_batches", [batch(1, 0, [{"KEY": "a", **answers}])])
+    assert nightly.run_night(warehouse, batches, NOW, names=FieldNames(state=("q_${x}",), interviewer=("q_${w}",)))
+    assert (answers | {"q_${w}": "d1"}).items() <= form_table(read_submissions(warehouse), "f").first().asDict().items()
+    assert rows_of(warehouse.read("achievements_by_interviewer"), "state_name", "interviewer") == [("Alder", "d1")]
+
+
+def test_reports_from_separate_tables_go_by_each_tables_own_columns(spark, tmp_path):
+    tables = {
+        "f": ("KEY string, RPN string, Phone string, RN string", [("a", None, "1", "Ada"), ("b", None, "2", "ada")]),
+        "g": ("submission_uuid string, StartTime string", [("c", "2026-03-05")]),
+    }
+    for name, table in tables.items():
+        frame(spark, *table).write.parquet(str(tmp_path / "forms/client_schema=client_acme" / f"table_name={name}"))
+    seed = write_tables(tmp_path / "seed", registered_forms=[form("f"), form("g"), form("absent")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed)
+    separate_tables.report_from_tables(warehouse, str(tmp_path / "forms"))
+    assert rows_of(separate_tables.table_report_summary(warehouse)) == [
+        ("absent", False, None, None, None, 0, 0, 0, 0, 0, 0),
+        ("f", True, None, "RPN", "RN", 2, 2, 2, 1, 0, 1),
+        ("g", True, "StartTime", None, None, 1, 1, 1, 1, 1, 0),
+    ]

@@ -7,11 +7,11 @@ import re
 import pytest
 
 from fieldtally.operators.reshape import first_rows
-from fieldtally.plans.load import new_pulls
+from fieldtally.plans.load import new_pulls, sync_pulls
 from fieldtally.queries import all_queries
-from fieldtally.sources.submissions import of_forms, read_submissions
+from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
-from tests.support import frame
+from tests.support import batch, frame
 
 
 @pytest.fixture
@@ -53,9 +53,12 @@ def test_row_level_results_are_produced_without_a_shuffle(query, plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(query(name)))
 
 
-@pytest.mark.parametrize("name", ["latest_feed_records", "payload_field_profile", "harmonized_submissions"])
-def test_payloads_and_answers_are_parsed_without_python(query, plan_of, name):
-    assert "EvalPython" not in plan_of(query(name))
+@pytest.mark.parametrize(
+    ("name", "feeds"),
+    [("latest_feed_records", 2), ("payload_field_profile", 1), ("incremental_slice", 1), ("harmonized_submissions", 0)],
+)
+def test_python_runs_once_per_feed_and_never_on_answers(query, plan_of, name, feeds):
+    assert re.findall(r"\) (\w*EvalPython)", plan_of(query(name))) == ["ArrowEvalPython"] * feeds
 
 
 def test_first_rows_are_cut_down_before_the_shuffle(spark, plan_of):
@@ -67,11 +70,42 @@ def test_batches_that_are_loaded_already_are_dropped_before_parsing(spark, data_
     warehouse = Warehouse.scratch(spark, str(data_dir / "sf0.001"))
     warehouse.commit(Changes(append={"deliveries": frame(spark, "deliveries", [("pull", 1)])}))
     operators_in_order = plan_of(new_pulls(warehouse, warehouse.read("pull_batches"))).partition("\n\n")[2]
-    assert operators_in_order.index("LeftAnti") < operators_in_order.index("parseJson")
+    assert operators_in_order.index("LeftAnti") < operators_in_order.index("ArrowEvalPython")
 
 
-def test_a_choice_of_forms_reaches_both_the_base_table_and_the_changes(spark, data_dir, plan_of):
+def test_a_choice_of_forms_reaches_both_the_seed_and_the_loaded_folders(spark, data_dir, plan_of):
     warehouse = Warehouse.scratch(spark, str(data_dir / "sf0.001"))
-    warehouse.commit(Changes(replace={"submission_changes": warehouse.read("submissions").limit(3)}))
-    scans = submission_scans(plan_of(of_forms(read_submissions(warehouse), ["water_access"])))
-    assert len(scans) == 3 and all("EqualTo(form_id,water_access)" in scan for scan in scans)
+    sync_pulls(warehouse, frame(spark, "pull_batches", [batch(1, 0, [{"KEY": "a"}])]))
+    seed, loaded = submission_scans(plan_of(read_submissions(warehouse, ["water_access"])))
+    assert "EqualTo(form_id,water_access)" in seed and re.search(r"PartitionFilters: .*= water_access", loaded)
+
+
+def scans_run(spark, location: str) -> int:
+    """How many scans of a location have run, by the record that Spark keeps of its finished statements."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    store, as_list = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    counters = set()
+    for statement in as_list.asJava(store.executionsList()):
+        if location in (statement.physicalPlanDescription() or ""):
+            for node in as_list.asJava(store.planGraph(statement.executionId()).allNodes()):
+                if node.name().startswith("Scan") and location in node.desc():
+                    counters.add(node.metrics().head().accumulatorId())
+    return len(counters)
+
+
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [
+        ("quality_control_run", 2),
+        ("project_risk_summary", 3),
+        ("kpi_snapshot", 3),
+        ("portfolio_measures", 3),
+        ("report_build", 6),
+    ],
+)
+def test_jobs_share_their_scans_of_the_submissions(spark, data_dir, tmp_path, name, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    (tmp_path / "tables").symlink_to(data_dir / "sf0.001")
+    all_queries()[name](session, str(tmp_path / "tables")).collect()
+    assert 0 < scans_run(session, f"{tmp_path}/tables/submissions.parquet") <= most

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fieldtally.quality import answers, locations, phones, speed
+from fieldtally.quality import answers, audits, locations, phones, speed
 from fieldtally.quality.flags import QualityChecks
 from fieldtally.quality.rejection_risk import HELD_OUT_ENDINGS, rejection_risks
 from fieldtally.quality.scores import score_enumerators
@@ -63,6 +63,14 @@ def test_rejections_match_the_exact_word_unless_told_otherwise(spark):
     assert answers.flag_rejections(rows, any_case=True).count() == 2
 
 
+def test_one_duration_is_a_habit_only_over_five_timed_interviews(spark):
+    durations = {"once": ["60", None, None, None, "n/a"], "always": ["60"] * 5, "varied": ["60"] * 4 + ["61"]}
+    rows = submissions(
+        spark, *({"deviceid": name, "duration_seconds": n} for name in durations for n in durations[name])
+    )
+    assert rows_of(audits.enumerator_habits(rows)) == [("f", "always", "same_duration", 5)]
+
+
 def test_scores_weigh_severities_and_stop_at_zero(spark):
     own = {"form_id": "f", "client_schema": "client_acme"}
     flags = [own | {KEY: "u0", "severity": severity} for severity in ("critical", "high", "medium", "low")]

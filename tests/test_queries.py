@@ -36,17 +36,10 @@ def test_query_matches_the_version_by_hand(snapshot, db, name):
     assert_same_rows(result, getattr(by_hand, name)(db))
 
 
-@pytest.mark.parametrize("name", ["continuous_qc_stream"])
-def test_continuous_checks_account_for_every_record_of_both_feeds(snapshot, db, name):
-    expected = f"""
-        WITH keys AS (
-            SELECT form_id, submission_uuid FROM submissions
-            UNION SELECT form_id, submission_uuid FROM ({load_sql("feed_records")})
-        )
-        SELECT form_id, count(submission_uuid) AS total_submissions
-        FROM registered_forms LEFT JOIN keys USING (form_id) WHERE active GROUP BY form_id
-    """
-    assert_same_rows(snapshot.result(name).select(["form_id", "total_submissions"]), fetch(db, expected))
+@pytest.mark.parametrize("name", ["star_schema_catalog"])
+def test_the_catalog_lists_every_published_column_with_its_tables_size(snapshot, db, name):
+    listed = snapshot.result(name).select(["table_name", "column_name", "row_count"]).to_pylist()
+    assert [entry for entry in by_hand.catalog_entries(db) if entry not in listed] == []
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

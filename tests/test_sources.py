@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fieldtally.ingest.feeds import pull_deliveries, records
+from fieldtally.ingest.feeds import RECORD_ORDER, pull_deliveries, records
+from fieldtally.operators.merge import latest_rows
 from fieldtally.session import shared_folder
 from fieldtally.sources.decoders import decode
+from fieldtally.sources.folders import Folder
 from fieldtally.sources.landing import read_exports, read_files
 from fieldtally.sources.warehouse import Changes, CommitConflict, Warehouse
 from tests.support import frame, rows_of, workbook, write_tables
@@ -48,9 +54,18 @@ def test_workbook_cells_of_every_kind_become_text():
         ('s="1"', "<v>46113.5</v>"): "2026-04-01 12:00:00",
         ('s="2"', "<v>3</v>"): "3",
     }
-    decoded = decode(workbook([["first"], list(cells)], styles), "xlsx")
-    assert decoded["header"][:2] == ["first", "Unnamed: 1"]
-    assert decoded["rows"] == [list(cells.values())]
+    decoded = decode(workbook([list("abcdefgh"), list(cells)], styles), "xlsx")
+    assert decoded == {"header": list("abcdefgh"), "rows": [list(cells.values())]}
+
+
+def test_cells_beyond_a_workbooks_header_make_no_column():
+    assert decode(workbook([["a"], ["1", "stray"], [None, "stray"]]), "xlsx") == {"header": ["a"], "rows": [["1"]]}
+
+
+@pytest.mark.parametrize("blank", [None, [], [None, ""]])
+def test_a_blank_workbook_row_counts_the_same_however_it_was_stored(blank):
+    decoded = decode(workbook([["a", "b"], [1, 2], blank, [3], blank]), "xlsx")
+    assert decoded["rows"] == [["1", "2"], ["", ""], ["3", ""]]
 
 
 def test_legacy_files_say_when_their_decoder_is_missing(monkeypatch):
@@ -84,6 +99,34 @@ def test_exports_may_be_arrays_or_lines_and_a_broken_line_fails_alone(spark, tmp
     assert rows_of(records(deliveries), "form_id", "submission_uuid") == [("a+b c", key) for key in "abcd"]
 
 
+def test_the_last_line_for_a_submission_wins_however_the_file_is_split(spark, tmp_path):
+    (tmp_path / "f").mkdir()
+    lines = (f'{{"KEY": "{key}", "n": {number}}}\n' for number in (*range(40), 7) for key in "abc")
+    (tmp_path / "f" / "all.jsonl").write_text("".join(lines))
+    split = spark.newSession()
+    split.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    batches = read_exports(split, str(tmp_path))
+    assert rows_of(batches) == rows_of(read_exports(spark, str(tmp_path)))
+    last = latest_rows(records(pull_deliveries(batches)), ["submission_uuid"], RECORD_ORDER)
+    assert rows_of(last, "submission_uuid", "record.texts.n") == [(key, "7") for key in "abc"]
+
+
+def test_exactly_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
+    folder, start = Folder(spark, str(tmp_path)), Barrier(8)
+
+    def wins(name: str, writer: int) -> bool:
+        start.wait()
+        with suppress(FileExistsError):
+            folder.create_text(name, str(writer))
+            return True
+        return False
+
+    with ThreadPoolExecutor(8) as pool:
+        for name in (f"commits/{number}" for number in range(25)):
+            outcomes = list(pool.map(partial(wins, name), range(8)))
+            assert sum(outcomes) == 1 and folder.read_text(name) == str(outcomes.index(True))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     seed = write_tables(tmp_path / "seed", frame_files=[(1, "loaded", 1)])
@@ -109,6 +152,22 @@ def test_a_replaced_table_stays_readable_for_those_who_began_before(spark, wareh
     assert rows_of(spark.read.parquet(unused), "file_id") == [2]
 
 
+def test_replacing_some_forms_keeps_the_others_and_frees_what_is_wholly_replaced(spark, warehouse):
+    for forms, value in (("fgh", 1), ("fg", 2), ("f", 3), ("g", 4)):
+        rows = frame(spark, "form_id string, n int", [(form_id, value) for form_id in forms])
+        warehouse.commit(Changes(replace={"report": rows}, forms=None if value == 1 else list(forms)))
+    assert rows_of(Warehouse(spark, warehouse.root.path).read("report")) == [("f", 3), ("g", 4), ("h", 1)]
+    assert [rows_of(spark.read.parquet(folder), "n") for folder in warehouse.unused_folders()] == [[2, 2]]
+
+
+def test_merging_small_folders_leaves_a_large_one_alone(spark, warehouse):
+    for count in (1, 200_000, 1, 1):
+        warehouse.commit(Changes(append={"numbers": spark.range(count).coalesce(1)}))
+    warehouse.merge_small_parts("numbers")
+    assert warehouse.read("numbers").count() == 200_003 and warehouse.part_counts() == {"numbers": 2}
+    assert spark.read.parquet(*warehouse.unused_folders()).count() == 3
+
+
 def test_a_commit_that_fails_changes_no_table(spark, warehouse):
     doomed = spark.range(1).select(F.raise_error("disk full").cast("int").alias("n"))
     with pytest.raises(Exception, match="disk full"):

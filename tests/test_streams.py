@@ -10,16 +10,22 @@ from pyspark.errors import StreamingQueryException
 
 from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.uploads import DELIMITED
+from fieldtally.operators.merge import matching_rows
+from fieldtally.plans import nightly
+from fieldtally.plans.reports import REPORTS
 from fieldtally.queries.snapshot import SAMPLE_SECRET
 from fieldtally.queries.sql import load_sql
+from fieldtally.reports.model import Reports
 from fieldtally.sources.landing import stream_table
+from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
 from fieldtally.streaming import ingestion, monitors
 from fieldtally.streaming.runner import run_stream
 from tests import by_hand
 from tests.awkward import write_awkward_tables
 from tests.by_hand import fetch
-from tests.support import NOW, assert_same_rows, batch, connect, form, request, rows_of, write_table, write_tables
+from tests.support import NOW, assert_same_rows, at, batch, connect, form, request, rows_of, write_table, write_tables
 
 
 class Crashing(Warehouse):
@@ -71,7 +77,8 @@ def test_every_push_gets_one_receipt_and_one_resting_place(interrupted, db):
 def test_pushes_take_effect_in_order_of_receipt(interrupted, db):
     warehouse = interrupted("push_requests", lambda *args: ingestion.stream_push_load(*args, SAMPLE_SECRET))
     expected = fetch(db, f"SELECT * EXCLUDE (writes) FROM ({load_sql('push_load_stream')})")
-    assert_same_rows(with_answer_list(warehouse.read("submission_changes")), expected)
+    written = matching_rows(read_submissions(warehouse), warehouse.read("record_writes"), SUBMISSION_KEY)
+    assert_same_rows(with_answer_list(written), expected)
     cursors = dict(rows_of(warehouse.read("sync_state"), "form_id", "last_successful_sync"))
     newest = db.execute(f"SELECT form_id, max(received_at) FROM ({load_sql('push_records')}) GROUP BY ALL").fetchall()
     assert newest and dict(newest).items() <= cursors.items()
@@ -126,3 +133,34 @@ def test_checks_follow_a_load_even_after_a_stop_in_between(spark, tmp_path: Path
     assert rows_of(warehouse.read("qc_flags"), "submission_uuid", "flag_type") == [("a", "console_rejected")]
     overview = rows_of(warehouse.read("executive_overview"), "form_id", "total_submissions", "total_qc_flags")
     assert overview == [("f", 2, 1), ("quiet", 1, 0)]
+
+
+def test_each_micro_batch_rebuilds_its_own_forms_and_the_health_of_all(spark, tmp_path: Path):
+    # The phone number is made up for the test.
+    call = {"respondent_phone": "0999111222", "submission_date": "2026-03-05", "deviceid": "d1", "state": "Alder"}
+    quotas = [(form_id, "client_acme", "Alder", "default", 5, True) for form_id in "fg"]
+    seed = write_tables(tmp_path / "seed", registered_forms=[form("f"), form("g")], state_quotas=quotas)
+    write_table(tmp_path / "push_requests.parquet", "push_requests", [])
+    before = nightly.stock(Warehouse(spark, str(tmp_path / "warehouse"), seed))
+
+    def run(minute: int, *batches: tuple, kind: type[Warehouse] = Warehouse) -> Warehouse:
+        if batches:
+            write_table(tmp_path / "pull_batches.parquet" / f"{minute}.parquet", "pull_batches", list(batches))
+        warehouse = kind(spark, str(tmp_path / "warehouse"), seed)
+        feeds = (stream_table(spark, str(tmp_path), table) for table in ("pull_batches", "push_requests"))
+        ingestion.stream_quality_control(warehouse, *feeds, SAMPLE_SECRET, clock=lambda: at(minute))
+        return warehouse
+
+    run(0, batch(1, 0, [{"KEY": "a", **call}]), batch(2, 0, [{"KEY": "z", "review_status": "rejected", **call}], "g"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run(1, batch(3, 1, [{"KEY": "b", **call}]), kind=Crashing)
+    assert rows_of(run(2).read("sync_health"), "health_status") == ["healthy", "healthy"]
+    later = 8 * 1440
+    warehouse = run(later, batch(4, later, None, http_status=500))
+
+    assert rows_of(warehouse.read("sync_health"), "form_id", "health_status") == [("f", "failed"), ("g", "stale")]
+    summary = nightly.run_summary(warehouse, before, at(later))
+    assert rows_of(summary) == [("f", 2, 2, 2, 2, 80.0, 1, 3), ("g", 1, 1, 1, 1, 95.0, 0, 4)]
+    assert rows_of(spark.read.parquet(warehouse.root / "tables/response_facts"), "submission_uuid") == list("aabz")
+    for name, rebuilt in Reports(warehouse, at(later), shared=True).tables(REPORTS).items():
+        assert_same_rows(warehouse.read(name), rebuilt)

@@ -103,9 +103,12 @@ def test_blanks_and_unwanted_columns_are_removed(spark):
     assert (tidy.columns, rows_of(tidy)) == (["q_a", "q_b", "q_n"], [(None, " ", 0)])
 
 
-def test_an_absurdly_wide_schema_is_refused(spark):
-    with pytest.raises(ValueError, match="columns"):
-        reshape.distinct_names(spark.range(reshape.MAX_COLUMNS + 1), F.array("id"))
+def test_question_names_are_never_read_as_sql(spark):
+    names = ["q_${x}", "q_${y}", "a`b.c"]
+    rows = frame(spark, "form_id string, a string, b string, c string", [("f", None, "2", "3")]).toDF("form_id", *names)
+    questions = Questions(rows)
+    choices = questions[names[2]], questions.first_asked(names), questions.asks_any(names[:1])
+    assert rows_of(questions.with_layout(names).select(*choices)) == [("3", "2", False)]
 
 
 def test_a_form_asks_a_question_if_any_row_answers_it(spark):
