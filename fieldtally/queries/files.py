@@ -54,12 +54,11 @@ def workbook_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_binary_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the uploaded XLS and SPSS files, and return each file's verdict.
-
-    Decoding them takes the optional packages xlrd and pyreadstat. Without those, a file fails as `decoder_missing`.
-    """
+    """Load the XLS and SPSS files among the landed and the older uploads, and return each file's verdict."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    imports.load_uploads(warehouse, warehouse.read("landed_files"), uploads.LEGACY)
+    imports.load_uploads(
+        warehouse, warehouse.read("landed_files").union(warehouse.read("legacy_files")), uploads.LEGACY
+    )
     return warehouse.read("upload_files")
 
 

@@ -1,6 +1,6 @@
 """Turning one file's bytes into rows of text, on executors.
 
-The module is sent to executors by value, so it must not import anything from this package.
+The module is sent to executors by value, as is `legacy`, so it must import nothing else from this package.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import zipfile
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
-Rows = list[list[str]]
+from fieldtally.sources.legacy import Rows, read_sav, read_xls
 
 _END_OF_TEXT = "\ud800"  # A lone surrogate, which no valid UTF-8 decodes to.
 _SHEET_ROWS = 2**20
@@ -24,11 +24,9 @@ def decode(content: bytes, extension: str) -> dict:
     """A file's `header` and its `rows`, each as long as the header, or the `error` that prevents reading it."""
     try:
         header, *rows = _DECODERS[extension](content) or [[]]
-    except ImportError:
-        return {"error": "decoder_missing"}
     except MemoryError:
         raise
-    except Exception:  # Third-party decoders raise their own types, and a bad file must not fail the other files.
+    except Exception:  # A damaged file can fail in many ways, and must not fail the other files.
         return {"error": "unreadable"}
     if any(len(row) > len(header) for row in rows):
         return {"error": "unreadable"}
@@ -45,10 +43,7 @@ def _delimited(content: bytes, delimiter: str) -> Rows:
 
 
 def _workbook(content: bytes) -> Rows:
-    """The first sheet of an XLSX file. Elements are found by local name, since namespaces vary between producers.
-
-    Cells to the right of the header are left out. A blank row between others counts, whether or not it was stored.
-    """
+    """The first sheet of an XLSX file. Elements are found by local name, since namespaces vary between producers."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -69,7 +64,15 @@ def _workbook(content: bytes) -> Rows:
         for cell in row.iterfind("{*}c"):
             values += [""] * (_column_number(cell.get("r", "")) - 1 - len(values))
             values.append(_cell_text(cell, shared, epoch if cell.get("s") in date_styles else None))
-        values = values[: len(rows[0])] if rows else values
+        rows.append(values)
+    return _trimmed(rows)
+
+
+def _trimmed(sheet: Rows) -> Rows:
+    """Without the cells to the right of the header. A blank row between others counts, even if it was not stored."""
+    rows: Rows = []
+    for values in sheet:
+        values = values[: len(rows[0]) if rows else None]
         while values and not values[-1]:
             values.pop()
         rows.append(values)
@@ -121,26 +124,10 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], date_epoch: datetim
     return str(int(number)) if number.is_integer() and not value.lstrip("-").isdigit() else value
 
 
-def _legacy_workbook(content: bytes) -> Rows:
-    """The first sheet of an XLS file. Needs the optional package xlrd."""
-    import pandas as pd
-
-    sheet = pd.read_excel(io.BytesIO(content), engine="xlrd", header=None, dtype=str, na_filter=False)
-    return sheet.to_numpy().tolist()
-
-
-def _statistics_file(content: bytes) -> Rows:
-    """The cases of an SPSS file, with missing values empty. Needs the optional package pyreadstat."""
-    import pyreadstat
-
-    cases, _ = pyreadstat.read_sav(io.BytesIO(content))
-    return [list(cases.columns), *cases.astype(str).where(cases.notna(), "").to_numpy().tolist()]
-
-
 _DECODERS = {
     "csv": lambda content: _delimited(content, ","),
     "tsv": lambda content: _delimited(content, "\t"),
     "xlsx": _workbook,
-    "xls": _legacy_workbook,
-    "sav": _statistics_file,
+    "xls": lambda content: _trimmed(read_xls(content)),
+    "sav": read_sav,
 }

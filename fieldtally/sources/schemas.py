@@ -43,6 +43,7 @@ TABLES = {
         ("request_id",),
     ),
     "landed_files": Table(_FILE, ("file_id",)),
+    "legacy_files": Table(_FILE, ("file_id",)),
     "boundary_files": Table(_FILE, ("file_id",)),
     "size_history": Table("entry_id bigint, dataset string, logged_on date, size_bytes bigint", ("entry_id",)),
     # Interviews

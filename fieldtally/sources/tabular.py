@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.session import spread
-from fieldtally.sources import decoders
+from fieldtally.sources import decoders, legacy
 
 cloudpickle.register_pickle_by_value(decoders)
+cloudpickle.register_pickle_by_value(legacy)
 
 _DECODED = "error string, header array<string>, rows array<array<string>>"
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial
@@ -10,7 +9,6 @@ from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,18 +66,6 @@ def test_a_blank_workbook_row_counts_the_same_however_it_was_stored(blank):
     assert decoded["rows"] == [["1", "2"], ["", ""], ["3", ""]]
 
 
-def test_legacy_files_say_when_their_decoder_is_missing(monkeypatch):
-    monkeypatch.setitem(sys.modules, "xlrd", None)
-    monkeypatch.setitem(sys.modules, "pyreadstat", None)
-    assert decode(b"x", "xls") == decode(b"x", "sav") == {"error": "decoder_missing"}
-
-
-def test_statistics_files_become_text_through_a_stand_in_decoder(monkeypatch):
-    cases = pd.DataFrame({"id": ["007", "008"], "score": [1.5, None]})
-    monkeypatch.setitem(sys.modules, "pyreadstat", SimpleNamespace(read_sav=lambda file: (cases, None)))
-    assert decode(b"x", "sav") == {"header": ["id", "score"], "rows": [["007", "1.5"], ["008", ""]]}
-
-
 def test_files_are_read_from_the_folder_itself_only(spark, tmp_path):
     (tmp_path / "done").mkdir()
     (tmp_path / "done" / "old.csv").write_text("a")
