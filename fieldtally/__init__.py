@@ -1,3 +1,3 @@
 """Spark jobs for fieldwork operations: load questionnaires, check their quality and report on progress."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
