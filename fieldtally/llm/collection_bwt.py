@@ -3,7 +3,7 @@
 This is the construction of Bauer, Cox, Rosone and Sciortino (2012). The strings are the rows of a matrix. Each round
 takes one column, from the last to the first, and so inserts one more suffix of every string into the transform and
 into the array of longest common prefixes. No suffixes are ever compared. In the end, a window is repeated exactly
-if its suffix shares a window's length with a neighbour, or if its string has copies.
+if its suffix shares a window's length with a neighbour.
 
 A collection is one row of a Parquet table in the shared folder. A pass streams that table through the executors, runs
 a number of rounds on each row, and writes the next table, so a lost executor costs only a part of one pass.
@@ -30,7 +30,6 @@ _COLLECTION_BYTES = 200_000
 _FIELDS = {
     "anchors": np.int64,
     "digests": np.int64,
-    "has_copies": np.bool_,
     "lengths": np.int64,
     "columns": np.uint8,
     "places": np.int64,
@@ -38,6 +37,7 @@ _FIELDS = {
     "lcp": np.uint8,
 }
 _COLLECTIONS = ", ".join(f"{name} binary" for name in _FIELDS)
+_RUNS = "anchor long, digest long, start long, end long"
 
 _Collection = dict[str, np.ndarray]
 
@@ -45,18 +45,25 @@ _Collection = dict[str, np.ndarray]
 def repeated_runs(strings: DataFrame, window: int, longest: int, rounds_per_pass: int = ROUNDS_PER_PASS) -> DataFrame:
     """For each run of repeated windows: its string's `anchor` and `digest`, and the bytes from `start` to `end`.
 
-    `strings` has `anchor`, `digest`, `copies` and up to `longest` `bytes` of UTF-8. Strings that could share a window
+    `strings` has `anchor`, `digest` and up to `longest` `bytes` of UTF-8. Strings that could share a window
     must have the same anchor, and those of one anchor must be few enough for a task.
     """
-    ordered = strings.repartition("anchor").sortWithinPartitions("anchor")
-    collections = ordered.mapInArrow(_collect, _COLLECTIONS)
-    for stop in reversed(range(0, longest, rounds_per_pass)):
-        collections = collections.mapInArrow(partial(_insert_columns, window, stop), _COLLECTIONS)
-        collections = staged(collections) if stop else collections
-    return collections.mapInArrow(partial(_read_repeats, window), "anchor long, digest long, start long, end long")
+    stops = range(0, longest, rounds_per_pass)
+    table = strings.repartition("anchor").sortWithinPartitions("anchor")
+    for stop in reversed(stops):
+        run_pass = partial(_run_pass, window, stop, stop == stops[-1])
+        table = staged(table.mapInArrow(run_pass, _COLLECTIONS)) if stop else table.mapInArrow(run_pass, _RUNS)
+    return table
 
 
-def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_pass(window: int, stop: int, is_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take one collection at a time down to the column `stop`. The last pass yields repeats instead of transforms."""
+    for collection in _collect(batches) if is_first else _from_rows(batches):
+        advanced = _insert_columns(collection, window, stop)
+        yield _to_row(advanced) if stop else _read_repeats(advanced, window)
+
+
+def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[_Collection]:
     """Gather whole anchors into collections, longest string first. At first only the empty suffixes are in place."""
     for rows in arrays.whole_groups(batches, "anchor"):
         data, offsets = arrays.flat_bytes(rows["bytes"].cast(pa.binary()))
@@ -67,31 +74,26 @@ def _collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = members[np.argsort(-all_lengths[members])]
             lengths = all_lengths[members]
             columns = np.arange(lengths[0])[::-1, None]
-            yield _to_row(
-                {
-                    "anchors": anchors[members],
-                    "digests": rows["digest"].to_numpy()[members],
-                    "has_copies": rows["copies"].to_numpy()[members] > 1,
-                    "lengths": lengths,
-                    "columns": data[(offsets[members] + columns)[columns < lengths]] + 1,
-                    "places": np.arange(len(members)),
-                    "bwt": np.zeros(len(members)),
-                    "lcp": np.zeros(len(members) + 1),
-                }
-            )
-
-
-def _insert_columns(window: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield {
+                "anchors": anchors[members],
+                "digests": rows["digest"].to_numpy()[members],
+                "lengths": lengths,
+                "columns": data[(offsets[members] + columns)[columns < lengths]] + 1,
+                "places": np.arange(len(members)),
+                "bwt": np.zeros(len(members), np.uint8),
+                "lcp": np.zeros(len(members) + 1, np.uint8),
+            }
+
+
+def _insert_columns(collection: _Collection, window: int, stop: int) -> _Collection:
     """Run the rounds of all columns from `stop` on that are still to be inserted."""
-    for collection in _from_rows(batches):
-        pending, lengths = collection["columns"], collection["lengths"]
-        heights = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        remaining = np.searchsorted(arrays.offsets_of(heights), len(pending))
-        bwt, lcp, places = collection["bwt"].copy(), collection["lcp"], collection["places"].copy()
-        for height in heights[stop:remaining][::-1]:
-            bwt[places[:height]], pending = pending[:height], pending[height:]
-            bwt, lcp, places[:height] = _insert_suffixes(bwt, lcp, places[:height], window)
-        yield _to_row(collection | {"columns": pending, "places": places, "bwt": bwt, "lcp": lcp})
+    pending, heights = collection["columns"], _column_heights(collection["lengths"])
+    remaining = np.searchsorted(arrays.offsets_of(heights), len(pending))
+    bwt, lcp, places = collection["bwt"].copy(), collection["lcp"], collection["places"].copy()
+    for height in heights[stop:remaining][::-1]:
+        bwt[places[:height]], pending = pending[:height], pending[height:]
+        bwt, lcp, places[:height] = _insert_suffixes(bwt, lcp, places[:height], window)
+    return collection | {"columns": pending, "places": places, "bwt": bwt, "lcp": lcp}
 
 
 def _insert_suffixes(bwt: np.ndarray, lcp: np.ndarray, places: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -104,7 +106,7 @@ def _insert_suffixes(bwt: np.ndarray, lcp: np.ndarray, places: np.ndarray, windo
     by_symbol = np.argsort(bwt, kind="stable")
     is_extended = np.zeros(len(bwt), bool)
     is_extended[places] = True
-    ranks = np.flatnonzero(is_extended.take(by_symbol))
+    ranks = np.flatnonzero(is_extended.take(by_symbol, mode="wrap"))
     # From right to left, so that `reduceat` has nothing to do between one range and the next.
     ranks, strings = ranks[np.argsort(-by_symbol[ranks])], np.argsort(-places)
     here, before, after = (by_symbol.take(ranks + step, mode="clip") for step in (0, -1, 1))
@@ -127,24 +129,25 @@ def _insert_suffixes(bwt: np.ndarray, lcp: np.ndarray, places: np.ndarray, windo
     return new_bwt, new_lcp, new_places
 
 
-def _read_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_repeats(collection: _Collection, window: int) -> pa.RecordBatch:
     """Walk all strings backwards through the finished transform, which visits their suffixes' ranks in turn."""
-    for collection in _from_rows(batches):
-        lengths, shares_window = collection["lengths"], collection["lcp"] >= window
-        is_repeated = shares_window[:-1] | shares_window[1:]
-        longer = np.empty(len(is_repeated), np.int64)
-        longer[np.argsort(collection["bwt"], kind="stable")] = np.arange(len(longer))
-
-        places, repeated = np.arange(len(lengths)), np.zeros((lengths[0], len(lengths)), bool)
-        for column, height in reversed(list(enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))))):
-            places[:height] = longer[places[:height]]
-            repeated[column, :height] = is_repeated[places[:height]]
-        repeated |= collection["has_copies"] & (np.arange(lengths[0])[:, None] <= lengths - window)
-        strings, edges = np.nonzero(np.diff(repeated.T, prepend=False, append=False))
-        anchors, digests = collection["anchors"][strings[::2]], collection["digests"][strings[::2]]
-        yield pa.record_batch(
-            {"anchor": anchors, "digest": digests, "start": edges[::2], "end": edges[1::2] + window - 1}
-        )
+    heights, shares_window = _column_heights(collection["lengths"]), collection["lcp"] >= window
+    is_repeated = shares_window[:-1] | shares_window[1:]
+    longer = np.empty(len(is_repeated), np.int64)
+    longer[np.argsort(collection["bwt"], kind="stable")] = np.arange(len(longer))
+
+    places, repeated = np.arange(heights[0]), np.zeros((len(heights), heights[0]), bool)
+    for column, height in reversed(list(enumerate(heights))):
+        places[:height] = longer[places[:height]]
+        repeated[column, :height] = is_repeated[places[:height]]
+    strings, edges = np.nonzero(np.diff(repeated.T, prepend=False, append=False))
+    anchors, digests = collection["anchors"][strings[::2]], collection["digests"][strings[::2]]
+    return pa.record_batch({"anchor": anchors, "digest": digests, "start": edges[::2], "end": edges[1::2] + window - 1})
+
+
+def _column_heights(lengths: np.ndarray) -> np.ndarray:
+    """How many of the strings, which come longest first, reach each column."""
+    return np.searchsorted(-lengths, -np.arange(lengths[0]))
 
 
 def _to_row(collection: _Collection) -> pa.RecordBatch:

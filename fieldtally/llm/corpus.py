@@ -69,6 +69,14 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def join_by_row(rows: DataFrame, results: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join texts to what was found about them, which has one row per key and grows with the corpus.
+
+    Both sides are shuffled at every size, but the texts are not sorted. Spark splits the partition of a hot key.
+    """
+    return rows.join(results.hint("shuffle_hash"), key, how)
+
+
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Cut a batch of binary texts into runs of whole texts of about `budget` bytes."""
     for rows in even_slices(pc.binary_length(texts).to_numpy(), budget):

@@ -6,7 +6,8 @@ anchors. Consecutive windows with one anchor make a *fragment*, and only fragmen
 
 1. Anchors are counted. One that occurs once cannot be in a repeat, so most of the text is never shuffled or indexed.
 2. The other fragments are cut out, and equal ones are merged with a count, which absorbs groups of copies.
-3. `collection_bwt` sorts the suffixes of all these fragments and reports the repeated windows.
+3. `collection_bwt` sorts the suffixes of each anchor's fragments and reports the windows that they share. It is spared
+   only the anchors whose fragments all have copies, where no window is left in doubt.
 4. The windows are mapped back to the documents and merged into spans.
 
 An anchor with very many different fragments, such as a common line, would crowd one task. Its fragments go through
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.collection_bwt import ROUNDS_PER_PASS, repeated_runs
-from fieldtally.llm.corpus import doc_key, let, on_all_cores, staged, text_bytes, text_slices
-from fieldtally.operators.joins import attach
+from fieldtally.llm.corpus import doc_key, join_by_row, let, on_all_cores, staged, text_bytes, text_slices
+from fieldtally.operators.joins import salted_join
 
 # Hashing makes a dozen passes over eight bytes per byte of text, so it works on slices that stay in the cache.
 _HASHED_AT_ONCE = 1 << 16
@@ -97,13 +98,15 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 def _rows_with_spans(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     texts = on_all_cores(docs).select(doc_key().alias("key"), text_bytes().alias("bytes"), F.lit(1).alias("copies"))
     runs = _repeated_runs(texts, settings.window // 3, settings)
-    spans = runs.groupBy("key").agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged).alias("spans"))
-    rows = attach(docs.select(doc_key().alias("key"), F.struct("*").alias("row")), staged(spans), ["key"], "left")
+    gathered = runs.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    in_order = F.arrays_zip(*(F.sort_array(f"runs.{edge}").alias(edge) for edge in ("start", "end")))
+    spans = gathered.select("key", let(in_order, _merged).alias("spans"))
+    rows = join_by_row(docs.select(doc_key().alias("key"), F.struct("*").alias("row")), staged(spans), "key", "left")
     return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _merged(runs: Column) -> Column:
-    """Join sorted runs that touch. They consist of different windows of one length, so their ends are sorted too."""
+    """Join runs that touch. Their starts and ends were sorted separately, which leaves what they cover as it is."""
     opening = F.filter(runs, lambda run, at: F.coalesce(run["start"] > F.get(runs, at - 1)["end"], F.lit(True)))
     closing = F.filter(runs, lambda run, at: F.coalesce(run["end"] < F.get(runs, at + 1)["start"], F.lit(True)))
     return F.zip_with(
@@ -115,22 +118,18 @@ def _repeated_runs(texts: DataFrame, anchor_bytes: int, settings: RepeatSettings
     """Runs of repeated windows (`key`, `start`, `end`) in texts that have a `key`, `bytes` and a number of `copies`."""
     fragments = _shared_fragments(texts, anchor_bytes, settings.window)
     distinct = staged(fragments.groupBy("anchor", "digest", "bytes").agg(F.sum("copies").alias("copies")))
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > settings.fragments_per_anchor).drop("count")
-    index = partial(
-        repeated_runs,
-        window=settings.window,
-        longest=2 * settings.window - anchor_bytes,
-        rounds_per_pass=settings.rounds_per_pass,
-    )
-    if anchor_bytes == settings.window or (crowded := staged(crowded)).isEmpty():
-        runs = index(distinct)
-    else:
-        crowd = attach(distinct, crowded, ["anchor"]).select(
-            F.struct("anchor", "digest").alias("key"), "bytes", "copies"
-        )
-        parted = _repeated_runs(staged(crowd), settings.window, settings).select("key.*", "start", "end")
-        runs = index(attach(distinct, crowded, ["anchor"], "left_anti")).union(parted)
-    placed = attach(fragments.select("key", "offset", "anchor", "digest"), staged(runs), ["anchor", "digest"])
+    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("fragments"), F.min("copies").alias("fewest_copies"))
+    is_crowded = (F.col("fragments") > settings.fragments_per_anchor) & F.lit(anchor_bytes < settings.window)
+    open_anchors = staged(anchors.where(F.col("fewest_copies") == 1).select("anchor", is_crowded.alias("is_crowded")))
+    in_doubt = staged(salted_join(distinct, open_anchors, ["anchor"]))
+
+    longest = 2 * settings.window - anchor_bytes
+    runs = repeated_runs(in_doubt.where(~F.col("is_crowded")), settings.window, longest, settings.rounds_per_pass)
+    crowd = in_doubt.where("is_crowded").select(F.struct("anchor", "digest").alias("key"), "bytes", "copies")
+    if not crowd.isEmpty():
+        runs = runs.union(_repeated_runs(crowd, settings.window, settings).select("key.*", "start", "end"))
+    runs = runs.union(distinct.where(F.col("copies") > 1).select("anchor", "digest", F.lit(0), F.length("bytes")))
+    placed = salted_join(fragments.select("key", "offset", "anchor", "digest"), staged(runs), ["anchor", "digest"])
     return placed.select("key", *((F.col("offset") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end")))
 
 
@@ -140,13 +139,13 @@ def _shared_fragments(texts: DataFrame, anchor_bytes: int, window: int) -> DataF
     outlines = staged(texts.mapInArrow(partial(_outline_fragments, anchor_bytes, window), fields))
     occurrences = outlines.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
     shared = staged(occurrences.where(F.col("occurrences") > 1).select("anchor"))
-    wanted = attach(outlines, shared, ["anchor"]).groupBy("key")
+    wanted = salted_join(outlines, shared, ["anchor"]).groupBy("key")
     cuts = staged(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("cuts")))
 
     def fragment(cut: Column) -> Column:
         return cut.withField("bytes", F.substring("bytes", cut["offset"] + 1, cut["length"]))
 
-    fragments = attach(texts, cuts, ["key"]).select("key", "copies", F.inline(F.transform("cuts", fragment)))
+    fragments = join_by_row(texts, cuts, "key").select("key", "copies", F.inline(F.transform("cuts", fragment)))
     return staged(fragments.drop("length").withColumn("digest", F.xxhash64("bytes")))
 
 
