@@ -59,9 +59,14 @@ def attach(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over all tasks, copying only that key's lookup rows."""
+    """A `balanced_join`, unless the lookup is known to be tiny without measuring it."""
     if _is_tiny(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return balanced_join(rows, lookup, keys, how)
+
+
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads each hot key of `rows` over all tasks, copying only that key's lookup rows."""
     key_hash = F.xxhash64(*(named(key).cast("string") for key in keys))
     hot = _hot_hashes(rows, key_hash)
     if not hot:
