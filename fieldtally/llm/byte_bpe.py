@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
@@ -47,31 +47,42 @@ def encode(docs: DataFrame, ranks: Ranks, cached_pieces: int = CACHED_PIECES) ->
     Any run of tokens therefore decodes to the bytes between two offsets. Null and empty texts have no tokens, and
     the strings of special tokens are ordinary text. Columns of these two names are replaced; all others are kept.
     """
-    classes = class_table()
-    tokens = map_texts(
-        docs.sparkSession, lambda: Encoder(ranks, classes, cached_pieces), "ids array<int>, offsets array<int>"
-    )
-    encoded = on_all_cores(docs).withColumn("token_ids", tokens)
+    encoded = on_all_cores(docs).withColumn("token_ids", tokens(docs.sparkSession, ranks, cached_pieces))
     return encoded.withColumns({"token_ids": F.col("token_ids.ids"), "token_offsets": F.col("token_ids.offsets")})
 
 
+def tokens(spark: SparkSession, ranks: Ranks, cached_pieces: int = CACHED_PIECES) -> Column:
+    """The `ids` and `offsets` of the column `text` as one struct. An iterator UDF over it shares its Python worker."""
+    classes = class_table()
+    return map_texts(spark, lambda: Encoder(ranks, classes, cached_pieces), "ids array<int>, offsets array<int>")
+
+
 def decoded(token_ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. Null if the array is null or holds a null or unknown id."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    unknown = max(tokens) + 1
-    vocabulary = pa.array([tokens.get(rank) for rank in range(unknown + 1)], pa.binary())
+    decoder = Decoder(ranks)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in arrays.even_slices(lengths, SLICE_BYTES):
-                ids = lists[rows].flatten().fill_null(unknown).to_numpy()
-                pieces = vocabulary.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-                yield pc.binary_join(arrays.list_array(pieces, lengths[rows]), b"")
+            for rows in arrays.even_slices(lists.value_lengths().fill_null(0).to_numpy(), SLICE_BYTES):
+                yield decoder(lists[rows])
 
     return F.when(F.isnotnull(token_ids), F.arrow_udf(decode, "binary")(token_ids))
 
 
+class Decoder:
+    """Decodes slices of id lists, by gathering each token's bytes from the vocabulary."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._vocabulary = pa.array([by_id.get(rank) for rank in range(self._unknown + 1)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._vocabulary.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
+        return pc.binary_join(arrays.list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
+
+
 class Encoder:
     """Encodes slices of texts. It remembers the tokens of about `cached_pieces` pieces, then starts afresh."""
 

@@ -6,9 +6,9 @@ Tokenizer files are read from `tokenizer_dir`, by default the folder that the va
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
+from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.llm import byte_bpe, mixing, neighbours, repeats
+from fieldtally.llm.arrays import struct_array
 from fieldtally.llm.context_tree import context_tree_scores
-from fieldtally.llm.corpus import read_table, staged, text_bytes
+from fieldtally.llm.corpus import on_all_cores, read_table, staged, text_bytes
 from fieldtally.llm.simhash import near_duplicate_groups
 from fieldtally.llm.token_counts import count_tokens
 from fieldtally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -100,12 +101,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-level tokens, and digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    return byte_bpe.encode(read_table(spark, folder, "documents"), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
-    )
+    decoder = byte_bpe.Decoder(ranks)
+
+    def digest(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_round_trip_digests(tokens.field("ids"), decoder) for tokens in slices)
+
+    digests = F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = on_all_cores(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", digests(byte_bpe.tokens(spark, ranks)).alias("digests")).select("doc_id", "digests.*")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -137,7 +140,9 @@ def _n_bytes() -> Column:
     return F.length(text_bytes()).cast("long").alias("n_bytes")
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    ids = lists.values.to_numpy().astype("<u4")
-    digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(lists.offsets.to_pylist())]
-    return pa.array(digests, pa.string())
+def _round_trip_digests(lists: pa.Array, decoder: byte_bpe.Decoder) -> pa.Array:
+    return struct_array(
+        n_tokens=lists.value_lengths().cast(pa.int64()),
+        ids_sha256=pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]),
+        decoded_sha256=pa.array([sha256(text.as_buffer()).hexdigest() for text in decoder(lists)]),
+    )
