@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
@@ -26,6 +26,7 @@ _BITS = _LANES = 64
 _ALL_LANES = ~np.uint64(0)
 _MEAN_BUCKET_SIZE = 512
 _MOST_MATCHING_BLOCKS = 4
+_MOST_RECUTS = 6
 _PLANES_BETWEEN_CHECKS = 8
 _WORDS_AT_ONCE = 16_384
 
@@ -33,24 +34,38 @@ _WORDS_AT_ONCE = 16_384
 def near_links(fingerprints: DataFrame, radius: int, part_size: int = BUCKET_PART_SIZE) -> DataFrame:
     """Edges (`left`, `right`) that connect exactly those distinct values of `fingerprint` that links connect.
 
-    A bucket of over `part_size` values is cut into parts, and each pair of its parts is compared in a group of its own.
+    A crowd of near copies fills a few buckets. The worst of them are cut into blocks again, on the bits they leave
+    free. Any other bucket of over `part_size` values is cut into parts, and each pair of parts is a group of its own.
     """
     if not 0 <= radius < _BITS // 4:
         raise ValueError(f"radius must be from 0 to {_BITS // 4 - 1}, not {radius}")
-    fingerprint = F.col("fingerprint")
-    masks = _bucket_masks(fingerprints.count(), radius)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
-    members = fingerprints.select(fingerprint, F.explode(buckets).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / part_size).alias("parts")).where(F.col("parts") > 1)
+    masks = F.lit(_bucket_masks(fingerprints.count(), radius)).cast("array<long>")
+    groups = _groups(
+        fingerprints.select("fingerprint", F.explode(masks).alias("mask")), radius, part_size, _MOST_RECUTS
+    )
+    ordered = groups.repartition("group").sortWithinPartitions("group", "fingerprint")
+    return ordered.mapInArrow(partial(_spanning_forests, radius), "left long, right long")
+
+
+def _groups(members: DataFrame, radius: int, part_size: int, recuts: int) -> DataFrame:
+    """Small groups, such that two near values of `fingerprint` that agree under one `mask` share one of them."""
+    members = members.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    sizes = members.groupBy("bucket", "mask").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    # Cutting again copies each value radius + 1 times, so it pays only against many more parts than that.
+    is_recut = (F.col("parts") > 4 * (radius + 1)) & F.lit(recuts > 0)
+    finer = F.when(is_recut, _finer_masks(F.col("mask"), radius + 1)).alias("finer")
+    crowded = staged(sizes.where(F.col("parts") > 1).select("bucket", "parts", finer))
+    sized = attach(members, crowded, ["bucket"], "left")
 
     parts = F.coalesce("parts", F.lit(1))
-    own_part = F.pmod(F.xxhash64(fingerprint), parts)
+    own_part = F.pmod(F.xxhash64("fingerprint"), parts)
     partners = F.when(parts > 1, F.array_remove(F.sequence(F.lit(0), parts - 1), own_part)).otherwise(F.array(own_part))
-    paired = attach(members, staged(crowded), ["bucket"], "left").withColumn("partner", F.explode(partners))
-    group = F.xxhash64("bucket", F.least(own_part, "partner"), F.greatest(own_part, "partner"))
-    groups = paired.select(group.alias("group"), fingerprint).repartition("group")
-    ordered = groups.sortWithinPartitions("group", fingerprint)
-    return ordered.mapInArrow(partial(_spanning_forests, radius), "left long, right long")
+    group = F.xxhash64("bucket", F.least(own_part, "partner"), F.greatest(own_part, "partner")).alias("group")
+    groups = sized.where(F.isnull("finer")).withColumn("partner", F.explode(partners)).select(group, "fingerprint")
+    if crowded.where(F.isnotnull("finer")).isEmpty():
+        return groups
+    recut = staged(sized.select("fingerprint", F.explode("finer").alias("mask")))
+    return groups.union(_groups(recut, radius, part_size, recuts - 1))
 
 
 def _bucket_masks(count: int, radius: int) -> list[int]:
@@ -62,6 +77,18 @@ def _bucket_masks(count: int, radius: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, matching)], np.uint64).view(np.int64).tolist()
 
 
+def _finer_masks(mask: Column, blocks: int) -> Column:
+    """The mask with each one of so many blocks of its free bits."""
+    all_bits = F.lit([*(1 << bit for bit in range(_BITS - 1)), -1 << _BITS - 1])
+    free = F.filter(all_bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def with_block(block: Column) -> Column:
+        bits = F.filter(free, lambda _, place: place % blocks == block)
+        return F.aggregate(bits, mask, lambda longer, bit: longer.bitwiseOR(bit))
+
+    return F.array_distinct(F.transform(F.lit(list(range(blocks))), with_block))
+
+
 def _spanning_forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in arrays.whole_groups(batches, "group"):
         groups, values = rows["group"].to_numpy(), rows["fingerprint"].to_numpy()

@@ -1,7 +1,7 @@
 """Near-duplicate groups by SimHash (Charikar, 2002).
 
-Texts are read once and never shuffled. Equal fingerprints are merged before anything is compared, so a million copies
-cost as much as one. `hamming` links the distinct fingerprints, and groups are the connected components of those links.
+Texts are read once, and only fingerprints are shuffled. Equal ones are merged before anything is compared, so a
+million copies cost as much as one. `hamming` links the distinct ones, whose connected components are the groups.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fieldtally.llm import arrays
 from fieldtally.llm.corpus import doc_key, map_texts, on_all_cores, resample, staged
 from fieldtally.llm.hamming import near_links
 from fieldtally.operators.components import connected_components
-from fieldtally.operators.joins import attach
+from fieldtally.operators.joins import balanced_join
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -38,14 +38,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     """
     rows = _grouped(docs, shingle_words, radius)
     least = staged(rows.groupBy("group").agg(F.min("key.doc_id").alias("component_id")))
-    return attach(rows, least, ["group"]).select("key.doc_id", "fingerprint", "component_id")
+    return balanced_join(rows, least, ["group"]).select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that of the least id, null last, even if it repeats."""
     counts = _grouped(docs, shingle_words, radius).groupBy("group", "key").agg(F.count("*").alias("present"))
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
-    marked = attach(counts, staged(counts.groupBy("group").agg(first.alias("first"))), ["group"])
+    marked = balanced_join(counts, staged(counts.groupBy("group").agg(first.alias("first"))), ["group"])
     return resample(docs, doc_key(), marked.withColumn("wanted", (F.col("key") == F.col("first")).cast("long")))
 
 
@@ -56,7 +56,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     fingerprint = map_texts(docs.sparkSession, lambda: partial(_fingerprints, shingle_words), "long")
     rows = staged(on_all_cores(docs).select(doc_key().alias("key"), fingerprint.alias("fingerprint")))
     components = connected_components(near_links(staged(rows.select("fingerprint").distinct()), radius))
-    linked = attach(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    linked = balanced_join(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
     return staged(linked.select("key", "fingerprint", F.coalesce("component", "fingerprint").alias("group")))
 
 

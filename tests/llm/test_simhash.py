@@ -86,6 +86,14 @@ def test_links_connect_the_same_values_however_buckets_are_cut(strained_spark, m
     assert components(values, links.collect()) == components(values, all_links(values, 4))
 
 
+def test_a_crowd_that_varies_in_few_bits_is_cut_again_without_losing_a_link(strained_spark):
+    draw = random.Random(0)
+    unstable = [bit for bit in range(64) if bit % 5][-26:]
+    values = list({signed(sum(1 << bit for bit in unstable if draw.random() < 0.5)) for _ in range(1500)})
+    links = hamming.near_links(strained_spark.createDataFrame(zip(values), "fingerprint long"), 4, part_size=2)
+    assert components(values, links.collect()) == components(values, all_links(values, 4))
+
+
 def test_groups_match_a_comparison_of_all_pairs(strained_spark):
     expected = groups_by_hand(near_copies())
     groups = near_duplicate_groups(documents(strained_spark, near_copies()))
