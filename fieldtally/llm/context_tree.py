@@ -4,8 +4,9 @@ A byte is eight binary decisions. Each decision, with the bits before it, has a
 last two, and so on. A node mixes its Krichevsky-Trofimov estimate, half and half, with the product of its children,
 which weighs every pruning of the tree at once.
 
-These probabilities depend on counts, not on their order, so the corpus is counted in parallel. Subtrees below the
-last two bytes are weighted in separate tasks. Only the crown above them, at most 65,280 nodes, goes to the driver.
+These probabilities depend on counts, not on their order, so the corpus is counted in parallel. The subtrees below
+the last three bytes are weighted in separate tasks, and so is each decision's crown above them, which has at most
+65,536 lowest nodes. No task holds a whole tree.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.corpus import staged
 from fieldtally.llm.tallies import BROADCAST_KEYS, count_keys, sum_over_keys
 
-DEPTH = 4
+DEPTH = 5
 
-_CROWN_LEVELS = 2
+_CROWN_LEVELS = 3
 _GRAMS_PER_TASK = 200_000
-_NODES = "path long, zeros long, ones long, log_weighted double"
+_ROOTS = "task int, path long, zeros long, ones long, log_weighted double"
+_CROWN = "path long, zero double, one double, left_over double"
 
 
 class _Nodes(NamedTuple):
@@ -59,7 +61,7 @@ def context_tree_scores(
     probability includes an end mark, which also counts as a byte in `bits_per_byte`, so null and empty texts have
     one too. With nothing to learn from, a byte costs eight bits. `fold_case` reads A-Z as a-z.
 
-    `depth` is the longest context in bytes. A subtree holds at most 256^(depth - 1) byte strings, whatever the corpus.
+    `depth` is the longest context in bytes. A subtree holds at most 256^(depth - 2) byte strings, whatever the corpus.
     """
     if not _CROWN_LEVELS <= depth <= 6:
         raise ValueError(f"depth must be from {_CROWN_LEVELS} to 6, not {depth}")
@@ -87,31 +89,44 @@ def _code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """The `bits` of every gram that occurs in any text, learnt or not."""
     last_bytes = F.shiftright("key", 8 * (depth - _CROWN_LEVELS)).bitwiseAND(256**_CROWN_LEVELS - 1)
     tasks = max(counts.count() // _GRAMS_PER_TASK, counts.sparkSession.sparkContext.defaultParallelism)
-    dealt = counts.withColumn("task", F.pmod(F.hash(last_bytes), F.lit(tasks))).repartitionById(tasks, "task")
-    subtrees = dealt.groupBy("task")
+    grams = counts.withColumn("task", F.pmod(F.hash(last_bytes), F.lit(tasks)))
 
-    roots = subtrees.applyInArrow(lambda grams: _subtree_roots(grams, depth), _NODES)
-    below_crown = roots.groupBy("path").sum("zeros", "ones", "log_weighted").toArrow().sort_by("path")
-    paths, zeros, ones, log_weighted = (column.to_numpy() for column in below_crown.columns)
-    crown, _ = _weigh(_Nodes(paths, np.column_stack([zeros, ones]), log_weighted), _CROWN_LEVELS)
+    def by_task(df: DataFrame) -> GroupedData:
+        return df.repartitionById(tasks, "task").groupBy("task")
+
+    roots = staged(by_task(grams).applyInArrow(lambda rows: _subtree_roots(rows, depth), _ROOTS))
+    lowest = roots.groupBy("path").agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted")))
+    decisions = lowest.withColumn("decision", F.shiftright("path", 8 * (_CROWN_LEVELS - 1))).groupBy("decision")
+    crowns = roots.select("task", "path").distinct().join(decisions.applyInArrow(_weigh_crown, _CROWN), "path")
+    together = by_task(grams).cogroup(by_task(crowns))
     return staged(
-        subtrees.applyInArrow(lambda grams: _encode(grams, depth, paths, crown), "key long, seen long, bits double")
+        together.applyInArrow(lambda rows, crown: _encode(rows, crown, depth), "key long, seen long, bits double")
     )
 
 
 def _subtree_roots(grams: pa.Table, depth: int) -> pa.Table:
-    return pa.concat_tables(
-        pa.table([roots.paths, *roots.counts.T, roots.log_weighted], ["path", "zeros", "ones", "log_weighted"])
-        for *_, roots in _weigh_subtrees(grams, depth)
+    """The roots of a task's subtrees, each under the path of its parent."""
+    roots = pa.concat_tables(
+        pa.table([nodes.paths, *nodes.counts.T, nodes.log_weighted], ["path", "zeros", "ones", "log_weighted"])
+        for *_, nodes in _weigh_subtrees(grams, depth)
     )
+    return roots.add_column(0, "task", pa.repeat(grams["task"][0], len(roots)))
+
+
+def _weigh_crown(lowest: pa.Table) -> pa.Table:
+    paths, zeros, ones, log_weighted, _ = (column.to_numpy() for column in lowest.sort_by("path").columns)
+    crown, _ = _weigh(_Nodes(paths, np.column_stack([zeros, ones]), log_weighted), _CROWN_LEVELS)
+    return pa.table([paths, *crown.predicted.T, crown.left_over], ["path", "zero", "one", "left_over"])
 
 
-def _encode(grams: pa.Table, depth: int, crown_paths: np.ndarray, crown: _Mixture) -> pa.Table:
+def _encode(grams: pa.Table, crown: pa.Table, depth: int) -> pa.Table:
+    crown = crown.sort_by("path")
+    crown_paths, zero, one, left_over = (crown[name].to_numpy() for name in ("path", "zero", "one", "left_over"))
     lengths = np.zeros(len(grams))
     for order, paths, bits, subtree, _ in _weigh_subtrees(grams, depth):
         node = np.searchsorted(crown_paths, paths >> 8 * (depth - _CROWN_LEVELS + 1))
         deeper = subtree.predicted[np.arange(len(bits)), bits]
-        lengths[order] -= np.log2(crown.predicted[node, bits] + crown.left_over[node] * deeper)
+        lengths[order] -= np.log2(np.where(bits, one[node], zero[node]) + left_over[node] * deeper)
     return pa.table({"key": grams["key"], "seen": grams["seen"], "bits": lengths})
 
 

@@ -50,7 +50,7 @@ def is_learnt(doc_id: int | None) -> bool:
     return doc_id is not None and doc_id != 5
 
 
-@pytest.mark.parametrize("depth, broadcast_keys", [(2, 0), (4, 200), (6, 10**6)])
+@pytest.mark.parametrize("depth, broadcast_keys", [(3, 0), (5, 200), (6, 10**6)])
 def test_weighting_counts_in_parallel_equals_the_sequential_algorithm(strained_spark, depth, broadcast_keys):
     rows, tree = odd_rows(600), SequentialTree(depth)
     for doc_id, text in rows:
