@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import repeat
 from pathlib import Path
@@ -167,22 +168,22 @@ class Encoder:
         return id_at[id_at >= 0], np.diff(arrays.offsets_of(id_at >= 0)[offsets])
 
     def _merge_with_heap(self, piece: bytes) -> list[int]:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        heap: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(piece):
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, middle, end))
-
-        for middle in range(len(piece)):
-            offer(middle)
+        """Tokens are a linked list of byte offsets. A heap entry is a rank and a start, and may be out of date."""
+        size = len(piece)
+        end_of, start_of = array("q", range(1, size + 2)), array("q", range(-1, size))
+
+        def entry(start: int) -> int | None:
+            is_pair = start >= 0 and 0 <= end_of[start] < size
+            rank = self._ranks.get(piece[start : end_of[end_of[start]]]) if is_pair else None
+            return None if rank is None else rank * size + start
+
+        heap = sorted(offer for offer in map(entry, range(size)) if offer is not None)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if end_of.get(start) == middle and end_of[middle] == end:
-                end_of[start], start_of[end] = end_of.pop(middle), start_of.pop(middle)
-                offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+            best = heapq.heappop(heap)
+            if best == entry(start := best % size):
+                middle = end_of[start]
+                end_of[start], start_of[end_of[middle]], end_of[middle] = end_of[middle], start, -1
+                for offer in (entry(start_of[start]), entry(start)):
+                    if offer is not None:
+                        heapq.heappush(heap, offer)
+        return [self._ranks[piece[start:end]] for start, end in enumerate(end_of[:size]) if end >= 0]

@@ -26,6 +26,8 @@ from fieldtally.llm.pruned_graph import beam_search, build_links
 
 _NODES = "length int, shard int, node int, vec_ids array<long>, embedding array<double>, links array<int>"
 _QUERIES_IN_LOCK_STEP = 128
+# Beyond this, a task runs several searches of a block in a shard, one after another.
+_MOST_TASKS = 100_000
 
 # From a shard's points and links and some queries to a row of candidate nodes for each query, padded with -1.
 _Propose = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -93,11 +95,15 @@ def _best(index: DataFrame, queries: DataFrame, k: int, settings: GraphSettings,
     usable = _usable(queries)
     blocks = _groups_of(usable, settings.block_queries)
     shards = index.select(F.zeroifnull(F.max("shard")) + 1).first()[0]
-    first_task = F.pmod(F.hash("vec_id"), F.lit(blocks)) * shards
-    asking = usable.withColumn("task", F.explode(F.sequence(first_task, first_task + shards - 1)))
-    answering = index.withColumn("task", F.explode(F.sequence("shard", F.lit(blocks * shards - 1), F.lit(shards))))
+    first_search = F.pmod(F.hash("vec_id"), F.lit(blocks)).cast("long") * shards
+    asking = usable.withColumn("search", F.explode(F.sequence(first_search, first_search + shards - 1)))
+    searches = F.sequence(F.col("shard").cast("long"), F.lit(blocks * shards - 1), F.lit(shards))
+    tasks = min(blocks * shards, _MOST_TASKS)
     asked, nodes = (
-        side.repartitionById(blocks * shards, "task").groupBy("task", "length") for side in (asking, answering)
+        side.withColumn("task", (F.col("search") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "search", "length")
+        for side in (asking, index.withColumn("search", F.explode(searches)))
     )
     found = asked.cogroup(nodes).applyInArrow(
         lambda block, shard: _search_shard(block, shard, k, propose), "query_id long, vec_id long, score double"
