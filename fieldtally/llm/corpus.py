@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm.arrays import even_slices
 from fieldtally.operators.joins import attach
-from fieldtally.session import estimated_bytes, new_work_folder
+from fieldtally.session import estimated_bytes, write_out
 
 Step = Callable[[pa.Array], pa.Array]
 
@@ -58,15 +58,13 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 
 def staged(df: DataFrame) -> DataFrame:
     """Compute `df` into a table in the shared folder, which outlives any executor, and free its shuffle files."""
-    spark = df.sparkSession
-    folder = new_work_folder(spark)
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    settings = df.sparkSession.conf
+    cleanup = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        df.write.options(**_STAGING_OPTIONS).parquet(folder)
+        return write_out(df, _STAGING_OPTIONS)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
-    return spark.read.schema(df.schema).parquet(folder)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
 
 
 def join_by_row(rows: DataFrame, results: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -110,7 +108,7 @@ def resample(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     shares = counts.where(F.col("wanted") != F.col("present"))
     shares = staged(shares.selectExpr("key", "wanted div present AS each", "wanted % present AS remainder"))
-    even = _repeated(attach(rows, shares, ["key"], "left"), F.coalesce("each", F.lit(1)))
+    even = _repeated(join_by_row(rows, shares, "key", "left"), F.coalesce("each", F.lit(1)))
     uneven = shares.where(F.col("remainder") > 0)
     if uneven.isEmpty():
         return even

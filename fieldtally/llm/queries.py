@@ -24,7 +24,6 @@ from fieldtally.llm.token_counts import count_tokens
 from fieldtally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fieldtally.llm.transducer import read_merge_rules
 from fieldtally.llm.unigram import unigram_scores
-from fieldtally.operators.joins import attach
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
@@ -71,7 +70,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, learn_from = read_table(spark, folder, "documents"), _fold() != _LANGUAGE_TEST_FOLD
     base = unigram_scores(docs, learn_from).withColumnRenamed("log10_probability", "base_score")
     model = context_tree_scores(docs, learn_from, fold_case=True).withColumnRenamed("log10_probability", "score")
-    scores = attach(base, staged(model.dropDuplicates(["doc"])), ["doc"]).withColumn("doc_id", F.col("doc.doc_id"))
+    scores = staged(base).join(staged(model.dropDuplicates(["doc"])), "doc").withColumn("doc_id", F.col("doc.doc_id"))
     held_out = (~learn_from).alias("held_out")
     return scores.select(
         "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"

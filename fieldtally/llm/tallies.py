@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.corpus import SLICE_BYTES, doc_key, map_texts, on_all_cores, staged, text_bytes, text_slices
-from fieldtally.operators.joins import attach
 
 # From binary texts to all their 64-bit keys in order, and how many keys each text has: at least one.
 Extract = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -57,7 +56,7 @@ def sum_over_keys(docs: DataFrame, extract: Extract, table: DataFrame, broadcast
         (F.col("common")[place] + F.zeroifnull(name)).cast(rare_sums.schema[name].dataType).alias(name)
         for place, name in enumerate(values)
     )
-    return attach(texts.drop("rare"), staged(rare_sums), ["doc"], "left").select("doc", "n_keys", *totals)
+    return texts.drop("rare").join(staged(rare_sums), "doc", "left").select("doc", "n_keys", *totals)
 
 
 def _is_among_commonest(table: DataFrame, most_keys: int) -> Column:
