@@ -6,9 +6,9 @@ import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.numbers import total
@@ -122,23 +122,19 @@ def record_test_failures(warehouse: Warehouse, tables: Mapping[str, Report]) ->
 
 def key_report(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> DataFrame:
     """For each stored report, its rows, those with a null in the key, and the keys that are stored more than once."""
-
-    def keys_of(name: str) -> DataFrame:
-        key, rows = REPORTS[name].key, F.col("count")
-        has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-        return (
-            warehouse.read(name)
-            .groupBy(*key)
-            .count()
-            .agg(
-                F.lit(name).alias("table_name"),
-                total(rows).alias("row_count"),
-                total(F.when(has_null, rows)).alias("null_key_rows"),
-                F.count_if(rows > 1).alias("repeated_keys"),
-            )
-        )
-
-    return stack(map(keys_of, names))
+    rows, names = F.col("count"), list(names)
+    keys = (warehouse.read(name).select(F.lit(name), F.array(*map(_as_text, REPORTS[name].key))) for name in names)
+    counts = reduce(DataFrame.union, keys).toDF("table_name", "key").groupBy("table_name", "key").count()
+    even_if_empty = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
+    return stack([counts, even_if_empty]).groupBy("table_name").agg(
+        total(rows).alias("row_count"),
+        total(F.when(F.exists("key", F.isnull), rows)).alias("null_key_rows"),
+        F.count_if(rows > 1).alias("repeated_keys"),
+    )
+
+
+def _as_text(column: str) -> Column:
+    return F.col(column).cast("string")
 
 
 def _store(reports: Reports, chosen: Collection[str], forms: Collection[str] | None) -> None:

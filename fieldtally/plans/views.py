@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fieldtally.functions.text import quoted
-from fieldtally.ingest.form_tables import answer_columns, other_answers
-from fieldtally.operators.questions import Questions
-from fieldtally.reports.harmonize import with_clean_status
+from fieldtally.functions.text import named, quoted
+from fieldtally.ingest.form_tables import answer_columns
+from fieldtally.reports.harmonize import clean_status
 from fieldtally.sources.schemas import OTHER_ANSWERS
 from fieldtally.sources.submissions import read_current, read_submissions
 from fieldtally.sources.warehouse import Warehouse
@@ -22,16 +21,19 @@ def create_table_views(warehouse: Warehouse) -> None:
 def create_form_views(warehouse: Warehouse) -> None:
     """Offer each registered form to SQL as `raw_<table name>` and `clean_<table name>`, with only its questions."""
     submissions = read_submissions(warehouse)
-    questions, names = Questions(submissions), answer_columns(submissions)
-    unasked = F.array_compact(F.array(*(F.when(~questions.asks_any([name]).eqNullSafe(True), name) for name in names)))
-    forms = warehouse.read("registered_forms").join(questions.layout(names), "form_id", "left")
-    others = submissions.select("form_id", F.explode(F.map_keys(other_answers(submissions))).alias("name"))
-    others = others if OTHER_ANSWERS in submissions.columns else others.limit(0)
-    forms = forms.join(others.groupBy("form_id").agg(F.collect_set("name").alias("others")), "form_id", "left")
-    layers = {"raw": submissions, "clean": with_clean_status(submissions)}
-    for form_id, table_name, hidden, widened in forms.select("form_id", "table_name", unasked, "others").collect():
-        of_form = F.col("form_id") == form_id
-        added = [F.col(OTHER_ANSWERS)[name].alias(name) for name in sorted(widened or ())]
-        for layer, rows in layers.items():
-            wide = rows.select("*", *added) if added else rows
-            wide.where(of_form).drop(*hidden, OTHER_ANSWERS).createOrReplaceTempView(quoted(f"{layer}_{table_name}"))
+    names = answer_columns(submissions)
+    answered = F.array(*(F.count(named(name)) for name in names)).alias("answered")
+    shapes = submissions.groupBy("form_id").agg(F.count("*"), answered, F.lit(None).alias("others"))
+    if OTHER_ANSWERS in submissions.columns:
+        others = submissions.select("form_id", F.explode(F.map_keys(OTHER_ANSWERS)).alias("name")).groupBy("form_id")
+        shapes = shapes.drop("others").join(others.agg(F.collect_set("name").alias("others")), "form_id", "left")
+
+    status = [column.alias(name) for name, column in clean_status().items()]
+    for form in warehouse.read("registered_forms").join(shapes, "form_id", "left").collect():
+        asked = {name for name, count in zip(names, form.answered or ()) if count}
+        raw = submissions.where(F.col("form_id") == form.form_id)
+        if form.others:
+            raw = raw.select("*", *(F.col(OTHER_ANSWERS)[name].alias(name) for name in sorted(form.others)))
+        raw = raw.drop(*set(names) - asked, OTHER_ANSWERS)
+        raw.createOrReplaceTempView(quoted(f"raw_{form.table_name}"))
+        raw.select("*", *status).createOrReplaceTempView(quoted(f"clean_{form.table_name}"))

@@ -41,18 +41,20 @@ SOURCE_TESTS = (
 
 def failed_tests(read: Callable[[str], DataFrame], declared: Iterable[TableTests]) -> DataFrame:
     """One row per table, test, scope and offending value, with its `failing_rows`. Nulls show as empty text."""
-    return stack(
+    failures = stack(
         failures.select(F.lit(tests.table).alias("table_name"), "*")
         for tests in declared
         for failures in _failures(read(tests.table), tests)
     )
+    alike = failures.fillna("").groupBy("table_name", "test_name", "scope", "value")
+    return alike.agg(F.sum("failing_rows").alias("failing_rows"))
 
 
 def _failures(table: DataFrame, tests: TableTests) -> Iterator[DataFrame]:
     if tests.rules:
         scope = (F.col(tests.scope).cast("string") if tests.scope else F.lit("")).alias("scope")
-        broken = violations(table, tests.rules, [scope]).fillna("").withColumnRenamed("rule_name", "test_name")
-        yield broken.groupBy("test_name", "scope", "value").agg(F.count("*").alias("failing_rows"))
+        broken = violations(table, tests.rules, [scope, F.lit(1).alias("failing_rows")])
+        yield broken.withColumnRenamed("rule_name", "test_name")
     for name, column in tests.unique.items():
         yield unique(table, column).select(
             F.lit(name).alias("test_name"),

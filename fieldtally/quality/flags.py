@@ -22,7 +22,7 @@ from fieldtally.quality.answers import flag_outliers, flag_rejections
 from fieldtally.quality.locations import flag_clustered_enumerators, flag_out_of_region, flag_wrong_location
 from fieldtally.quality.phones import flag_duplicate_phones
 from fieldtally.quality.speed import flag_speeders
-from fieldtally.session import concurrently, empty_frame, materialize, write_out
+from fieldtally.session import concurrently, empty_frame, materialize, spread, write_out
 from fieldtally.settings import FIELD_NAMES, THRESHOLDS, FieldNames, Thresholds
 from fieldtally.sources.schemas import SUBMISSION_KEY
 
@@ -81,7 +81,8 @@ class QualityChecks:
         names = self._names
         point = (names.latitude, names.longitude)
         texts = ("review_status", names.checked_phone, names.region, *point, *names.respondent_id, *names.enumerator)
-        laid_out = Questions(attach(self._submissions, self._layout, ["form_id"], bounded_by=self._forms))
+        submissions = spread(self._submissions, "submission_uuid")
+        laid_out = Questions(attach(submissions, self._layout, ["form_id"], bounded_by=self._forms))
         return write_out(laid_out.narrowed(texts, [*point, names.duration, *names.measures], [names.checked_date]))
 
     def coverage(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.plans import nightly, publish
@@ -9,6 +11,7 @@ from fieldtally.plans.reports import build_reports, key_report
 from fieldtally.plans.views import create_form_views
 from fieldtally.queries.snapshot import report_time, reports
 from fieldtally.reports import respondents
+from fieldtally.session import concurrently
 from fieldtally.sources.warehouse import Warehouse
 
 
@@ -23,8 +26,9 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the forms as views, store and test all reports, and return each report's size and key violations."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    create_form_views(warehouse)
-    return key_report(warehouse, build_reports(warehouse, report_time(spark)))
+    build = partial(build_reports, warehouse, report_time(spark))
+    concurrently(spark, {"reports": build, "views": partial(create_form_views, warehouse)})
+    return key_report(warehouse)
 
 
 def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:

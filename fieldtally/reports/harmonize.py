@@ -66,16 +66,19 @@ def dating_questions(names: FieldNames) -> tuple[str, ...]:
     return *names.submitted, names.started, names.ended
 
 
-def with_clean_status(submissions: DataFrame) -> DataFrame:
-    """Add `review_status_clean`, which is a verdict in lower case or null, and `is_approved` and `is_rejected`."""
+def clean_status() -> dict[str, Column]:
+    """`review_status_clean`, which is a verdict in lower case or null, and `is_approved` and `is_rejected`."""
     status = F.lower("review_status")
-    return submissions.withColumns(
-        {
-            "review_status_clean": F.when(status.isin("approved", "rejected"), status),
-            "is_approved": status == "approved",
-            "is_rejected": status == "rejected",
-        }
-    )
+    return {
+        "review_status_clean": F.when(status.isin("approved", "rejected"), status),
+        "is_approved": status == "approved",
+        "is_rejected": status == "rejected",
+    }
+
+
+def with_clean_status(submissions: DataFrame) -> DataFrame:
+    """Add the columns of `clean_status`."""
+    return submissions.withColumns(clean_status())
 
 
 def form_table(submissions: DataFrame, form_id: str) -> DataFrame:

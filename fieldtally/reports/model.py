@@ -16,7 +16,7 @@ from fieldtally.operators.questions import ROW_COUNT, Questions
 from fieldtally.quality import scores
 from fieldtally.reports import health, progress, respondents, responses, star
 from fieldtally.reports.harmonize import harmonize
-from fieldtally.session import concurrently, materialize, write_out
+from fieldtally.session import concurrently, materialize, spread, write_out
 from fieldtally.settings import FIELD_NAMES, FieldNames
 from fieldtally.sources.submissions import of_forms, read_submissions
 from fieldtally.sources.warehouse import Warehouse
@@ -92,8 +92,11 @@ class Reports:
 
     @_table
     def harmonized(self) -> DataFrame:
-        rows = harmonize(self._laid_out, self.forms, self.warehouse.read("gps_boundaries"), self._names)
-        return write_out(rows) if self._shared else rows
+        lookups = self.forms, self.warehouse.read("gps_boundaries"), self._names
+        if not self._shared:
+            return harmonize(self.submissions, *lookups)
+        rows = attach(spread(self.submissions, "submission_uuid"), self._layout, ["form_id"])
+        return write_out(harmonize(rows, *lookups))
 
     @_table
     def state_totals(self) -> DataFrame:
@@ -140,7 +143,7 @@ class Reports:
 
     @_table
     def duplicate_respondents(self) -> DataFrame:
-        return self._keep(respondents.duplicate_respondents(self.harmonized))
+        return respondents.duplicate_respondents(self.harmonized)
 
     @_table
     def enumerator_scorecard(self) -> DataFrame:
@@ -163,13 +166,13 @@ class Reports:
         if self._only_forms is not None:
             unchanged = read("executive_overview").where(~F.col("form_id").isin(list(self._only_forms)))
             tallies = tallies.unionByName(health.aged_tallies(unchanged, flags, self.as_of))
-        return self._keep(health.executive_overview(freshness, tallies, read("form_versions"), self.as_of))
+        return health.executive_overview(freshness, tallies, read("form_versions"), self.as_of)
 
     # Star schema
 
     @_table
     def dim_project(self) -> DataFrame:
-        return star.dim_project(self.executive_overview)
+        return self._keep(star.dim_project(self.executive_overview))
 
     @_table
     def dim_state(self) -> DataFrame:
@@ -206,19 +209,14 @@ class Reports:
 
     @_table
     def fact_duplicates(self) -> DataFrame:
-        return star.fact_duplicates(self.duplicate_respondents)
+        return self._keep(star.fact_duplicates(self.duplicate_respondents))
 
     @_table
     def project_risk_summary(self) -> DataFrame:
-        summary = star.project_risk_summary(
-            self.dim_project,
-            self.quota_vs_achievement,
-            self.fact_duplicates,
-            self.enumerator_scores,
-            self.state_approval,
-            self.sync_health,
+        inputs = self.tables(
+            ["dim_project", "quota_vs_achievement", "fact_duplicates", "enumerator_scores", "state_approval"]
         )
-        return self._keep(summary)
+        return self._keep(star.project_risk_summary(*inputs.values(), self.sync_health))
 
     @_table
     def kpi_snapshot(self) -> DataFrame:
