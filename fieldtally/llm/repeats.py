@@ -11,7 +11,7 @@ anchors. Consecutive windows with one anchor make a *fragment*, and only fragmen
 4. The windows are mapped back to the documents and merged into spans.
 
 An anchor with very many different fragments, such as a common line, would crowd one task. Its fragments go through
-the same steps once more, with whole windows as anchors, which parts everything that is not equal.
+the same steps again with longer anchors, and if need be with whole windows, which part everything that is not equal.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from fieldtally.llm import arrays
 from fieldtally.llm.collection_bwt import ROUNDS_PER_PASS, repeated_runs
 from fieldtally.llm.corpus import doc_key, join_by_row, let, on_all_cores, staged, text_bytes, text_slices
-from fieldtally.operators.joins import salted_join
+from fieldtally.operators.joins import balanced_join
 
 # Hashing makes a dozen passes over eight bytes per byte of text, so it works on slices that stay in the cache.
 _HASHED_AT_ONCE = 1 << 16
+# A crowded fragment is cut into about this many.
+_SPLIT_FACTOR = 12
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,8 @@ class RepeatSettings:
 
     window: int = 200
     """The shortest repeat, in bytes."""
-    fragments_per_anchor: int = 2_000
-    """From how many different fragments on an anchor is split."""
+    fragments_per_anchor: int = 600
+    """An anchor with more different fragments is split. This many fill about one collection."""
     rounds_per_pass: int = ROUNDS_PER_PASS
     """How many columns are inserted between two writes of the partial transforms."""
 
@@ -98,15 +100,13 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 def _rows_with_spans(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     texts = on_all_cores(docs).select(doc_key().alias("key"), text_bytes().alias("bytes"), F.lit(1).alias("copies"))
     runs = _repeated_runs(texts, settings.window // 3, settings)
-    gathered = runs.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-    in_order = F.arrays_zip(*(F.sort_array(f"runs.{edge}").alias(edge) for edge in ("start", "end")))
-    spans = gathered.select("key", let(in_order, _merged).alias("spans"))
+    spans = runs.groupBy("key").agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged).alias("spans"))
     rows = join_by_row(docs.select(doc_key().alias("key"), F.struct("*").alias("row")), staged(spans), "key", "left")
     return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _merged(runs: Column) -> Column:
-    """Join runs that touch. Their starts and ends were sorted separately, which leaves what they cover as it is."""
+    """Join sorted runs that touch. They stem from consecutive fragments, so their ends are sorted too."""
     opening = F.filter(runs, lambda run, at: F.coalesce(run["start"] > F.get(runs, at - 1)["end"], F.lit(True)))
     closing = F.filter(runs, lambda run, at: F.coalesce(run["end"] < F.get(runs, at + 1)["start"], F.lit(True)))
     return F.zip_with(
@@ -121,15 +121,18 @@ def _repeated_runs(texts: DataFrame, anchor_bytes: int, settings: RepeatSettings
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("fragments"), F.min("copies").alias("fewest_copies"))
     is_crowded = (F.col("fragments") > settings.fragments_per_anchor) & F.lit(anchor_bytes < settings.window)
     open_anchors = staged(anchors.where(F.col("fewest_copies") == 1).select("anchor", is_crowded.alias("is_crowded")))
-    in_doubt = staged(salted_join(distinct, open_anchors, ["anchor"]))
+    in_doubt = staged(balanced_join(distinct, open_anchors, ["anchor"]))
 
     longest = 2 * settings.window - anchor_bytes
     runs = repeated_runs(in_doubt.where(~F.col("is_crowded")), settings.window, longest, settings.rounds_per_pass)
     crowd = in_doubt.where("is_crowded").select(F.struct("anchor", "digest").alias("key"), "bytes", "copies")
     if not crowd.isEmpty():
-        runs = runs.union(_repeated_runs(crowd, settings.window, settings).select("key.*", "start", "end"))
+        longer_anchor = settings.window - (settings.window - anchor_bytes) // _SPLIT_FACTOR
+        runs = runs.union(_repeated_runs(crowd, longer_anchor, settings).select("key.*", "start", "end"))
     runs = runs.union(distinct.where(F.col("copies") > 1).select("anchor", "digest", F.lit(0), F.length("bytes")))
-    placed = salted_join(fragments.select("key", "offset", "anchor", "digest"), staged(runs), ["anchor", "digest"])
+    # Any two windows of a fragment overlap, so it has one run, however many copies that is joined to.
+    one_each = staged(runs.groupBy("anchor", "digest").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    placed = balanced_join(fragments.select("key", "offset", "anchor", "digest"), one_each, ["anchor", "digest"])
     return placed.select("key", *((F.col("offset") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end")))
 
 
@@ -139,7 +142,7 @@ def _shared_fragments(texts: DataFrame, anchor_bytes: int, window: int) -> DataF
     outlines = staged(texts.mapInArrow(partial(_outline_fragments, anchor_bytes, window), fields))
     occurrences = outlines.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("occurrences"))
     shared = staged(occurrences.where(F.col("occurrences") > 1).select("anchor"))
-    wanted = salted_join(outlines, shared, ["anchor"]).groupBy("key")
+    wanted = balanced_join(outlines, shared, ["anchor"]).groupBy("key")
     cuts = staged(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("cuts")))
 
     def fragment(cut: Column) -> Column:
