@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.ingest.form_tables import answer_columns
+from fieldtally.ingest.form_tables import answer_columns, other_answers, other_questions
+from fieldtally.operators.joins import attach
 from fieldtally.operators.questions import Questions
 from fieldtally.operators.reshape import column_values, pivot, unpivot
+from fieldtally.session import materialize
 from fieldtally.settings import UNKNOWN
-from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.sources.schemas import OTHER_ANSWERS, SUBMISSION_KEY
 
 
 def answers_long(submissions: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def answers_long(submissions: DataFrame) -> DataFrame:
     asked = (F.when(questions.asks_any([name]), F.array(questions[name])).alias(name) for name in names)
     wide = questions.with_layout(names).select(*SUBMISSION_KEY, *asked)
     long = unpivot(wide, SUBMISSION_KEY, cast_to="array<string>").dropna(subset="value")
-    return long.withColumn("value", F.col("value")[0])
+    long = long.withColumn("value", F.col("value")[0])
+    return long.union(_other_answers_long(submissions)) if OTHER_ANSWERS in submissions.columns else long
 
 
 def answer_frequencies(submissions: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -47,3 +50,10 @@ def choice_crosstab(
     )
     by, respondents = ["form_id", "state_name"], F.count("*").alias("respondents")
     return pivot(answers, by, "picked", choices, respondents, matches=F.array_contains, prefix=prefix)
+
+
+def _other_answers_long(submissions: DataFrame) -> DataFrame:
+    rows = attach(submissions, materialize(other_questions(submissions)), ["form_id"])
+    asked = F.map_from_arrays("other_questions", "other_questions")
+    cells = F.map_zip_with(asked, other_answers(submissions), lambda _name, _asked, answer: answer)
+    return rows.select(*SUBMISSION_KEY, F.explode(cells))

@@ -83,6 +83,12 @@ def other_answers(submissions: DataFrame) -> Column:
     return F.coalesce(OTHER_ANSWERS, nothing) if OTHER_ANSWERS in submissions.columns else nothing
 
 
+def other_questions(submissions: DataFrame) -> DataFrame:
+    """For each form that has any, the sorted names of its `other_questions`, which have no column."""
+    names = submissions.select("form_id", F.explode(F.map_keys(other_answers(submissions))).alias("name"))
+    return names.groupBy("form_id").agg(F.sort_array(F.collect_set("name")).alias("other_questions"))
+
+
 def with_answer_list(submissions: DataFrame) -> DataFrame:
     """Fold all answers, whatever they are by now, into `answers`: a sorted array of `name=value`."""
     unanswered, others = F.lit(""), other_answers(submissions)

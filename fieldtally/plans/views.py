@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fieldtally.functions.text import named, quoted
-from fieldtally.ingest.form_tables import answer_columns
+from fieldtally.ingest.form_tables import answer_columns, other_questions
 from fieldtally.reports.harmonize import clean_status
 from fieldtally.sources.schemas import OTHER_ANSWERS
 from fieldtally.sources.submissions import read_current, read_submissions
@@ -23,17 +23,16 @@ def create_form_views(warehouse: Warehouse) -> None:
     submissions = read_submissions(warehouse)
     names = answer_columns(submissions)
     answered = F.array(*(F.count(named(name)) for name in names)).alias("answered")
-    shapes = submissions.groupBy("form_id").agg(F.count("*"), answered, F.lit(None).alias("others"))
+    shapes = submissions.groupBy("form_id").agg(F.count("*"), answered, F.lit(None).alias("other_questions"))
     if OTHER_ANSWERS in submissions.columns:
-        others = submissions.select("form_id", F.explode(F.map_keys(OTHER_ANSWERS)).alias("name")).groupBy("form_id")
-        shapes = shapes.drop("others").join(others.agg(F.collect_set("name").alias("others")), "form_id", "left")
+        shapes = shapes.drop("other_questions").join(other_questions(submissions), "form_id", "left")
 
     status = [column.alias(name) for name, column in clean_status().items()]
     for form in warehouse.read("registered_forms").join(shapes, "form_id", "left").collect():
         asked = {name for name, count in zip(names, form.answered or ()) if count}
         raw = submissions.where(F.col("form_id") == form.form_id)
-        if form.others:
-            raw = raw.select("*", *(F.col(OTHER_ANSWERS)[name].alias(name) for name in sorted(form.others)))
+        if form.other_questions:
+            raw = raw.select("*", *(F.col(OTHER_ANSWERS)[name].alias(name) for name in form.other_questions))
         raw = raw.drop(*set(names) - asked, OTHER_ANSWERS)
         raw.createOrReplaceTempView(quoted(f"raw_{form.table_name}"))
         raw.select("*", *status).createOrReplaceTempView(quoted(f"clean_{form.table_name}"))

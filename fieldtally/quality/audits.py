@@ -21,7 +21,7 @@ from fieldtally.operators.validation import Rule
 from fieldtally.quality.phones import UNREAL_PHONES
 from fieldtally.session import materialize
 from fieldtally.settings import FIELD_NAMES, FieldNames
-from fieldtally.sources.schemas import SUBMISSION_KEY
+from fieldtally.sources.schemas import OTHER_ANSWERS, SUBMISSION_KEY
 
 ANSWER_RULES = (
     validation.accepted_range("age_range", "age", 18, 99, read=as_number),
@@ -45,7 +45,10 @@ def column_completeness(submissions: DataFrame, min_share: float = 0.95) -> Data
     """
     question = ["form_id", "column_name"]
     answers = submissions.select("form_id", *map(named, answer_columns(submissions)))
-    cells = unpivot(answers, ["form_id"], "column_name").dropna(subset="value").withColumn("value", clean("value"))
+    cells = unpivot(answers, ["form_id"], "column_name").dropna(subset="value")
+    if OTHER_ANSWERS in submissions.columns:
+        cells = cells.union(submissions.select("form_id", F.explode(OTHER_ANSWERS)))
+    cells = cells.withColumn("value", clean("value"))
 
     fingerprint = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     filled = cells.groupBy(*question).agg(

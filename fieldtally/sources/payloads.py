@@ -51,7 +51,7 @@ def parse_members(payload: bytes | None) -> list[dict] | None:
 
 def _loaded(payload: bytes | None) -> object:
     """The value, with each number as the bytes that spell it. Half a surrogate pair, being no text, reads as U+FFFD."""
-    text = _ESCAPES.sub(lambda escape: escape[1] or r"�", (payload or b"").decode())
+    text = _ESCAPES.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", (payload or b"").decode())
     return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
 
 

@@ -12,6 +12,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fieldtally.analysis.extract import analyst_extract
+from fieldtally.analysis.tabulations import answers_long
 from fieldtally.ingest import feeds
 from fieldtally.ingest.drift import latest_versions, schema_fingerprints, schema_mismatches
 from fieldtally.ingest.form_tables import with_answer_list
@@ -20,8 +22,10 @@ from fieldtally.ingest.uploads import upload_table
 from fieldtally.plans import imports
 from fieldtally.plans.load import replay_dead_letters, sync_pulls, sync_status
 from fieldtally.plans.maintenance import compact, prepare_for_scans
+from fieldtally.quality.audits import column_completeness
 from fieldtally.queries.snapshot import SAMPLE_SECRET
 from fieldtally.reports.harmonize import form_table
+from fieldtally.settings import FieldNames
 from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Warehouse
 from tests.support import at, batch, form, frame, request, rows_of, workbook, write_tables
@@ -64,6 +68,15 @@ def test_a_late_batch_takes_effect_as_if_it_had_come_in_order(loaded):
     ]
 
 
+def test_questions_without_a_column_are_listed_and_audited_like_the_others(loaded):
+    rows = read_submissions(loaded)
+    roofs = rows_of(answers_long(rows).where("field_name = 'roof'"), "submission_uuid", "value")
+    assert roofs == [("a", "tin"), ("b", None), ("untouched", None)]
+    assert ("roof", 3, 1) in rows_of(column_completeness(rows), "column_name", "row_count", "filled_count")
+    extract = analyst_extract(rows, FieldNames(phone=("Q1.X",))).where("submission_uuid IN ('a', 'b')")
+    assert rows_of(extract, "other_answers") == [[], [("roof", "tin")]]
+
+
 def test_a_failed_or_late_run_does_not_move_the_cursor(loaded):
     assert rows_of(loaded.read("sync_state")) == [("../g", at(40), "success", at(40)), ("f", at(30), "failed", at(40))]
 
