@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
 from fieldtally.llm.corpus import staged
@@ -25,6 +26,8 @@ ROUNDS_PER_PASS = 128
 
 # A round scans a whole collection, which is fastest while that fits in the processor's cache.
 _COLLECTION_BYTES = 200_000
+# Every collection takes all the rounds, so a task should get enough to fill a few.
+_LEAST_STRINGS_PER_TASK = 2_000
 # The fields of a collection, as the bytes of arrays of these types. `columns` are the symbols still to be inserted,
 # in order, and `places` says where each string's longest suffix stands so far. Symbol 0 marks a string's start.
 _FIELDS = {
@@ -49,7 +52,9 @@ def repeated_runs(strings: DataFrame, window: int, longest: int, rounds_per_pass
     must have the same anchor, and those of one anchor must be few enough for a task.
     """
     stops = range(0, longest, rounds_per_pass)
-    table = strings.repartition("anchor").sortWithinPartitions("anchor")
+    most_tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(strings.count() // _LEAST_STRINGS_PER_TASK + 1, most_tasks)
+    table = strings.repartitionById(tasks, F.pmod(F.hash("anchor"), F.lit(tasks))).sortWithinPartitions("anchor")
     for stop in reversed(stops):
         run_pass = partial(_run_pass, window, stop, stop == stops[-1])
         table = staged(table.mapInArrow(run_pass, _COLLECTIONS)) if stop else table.mapInArrow(run_pass, _RUNS)
