@@ -89,14 +89,17 @@ def _code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """The `bits` of every gram that occurs in any text, learnt or not."""
     last_bytes = F.shiftright("key", 8 * (depth - _CROWN_LEVELS)).bitwiseAND(256**_CROWN_LEVELS - 1)
     tasks = max(counts.count() // _GRAMS_PER_TASK, counts.sparkSession.sparkContext.defaultParallelism)
-    grams = counts.withColumn("task", F.pmod(F.hash(last_bytes), F.lit(tasks)))
+
+    def task_of(value: Column) -> Column:
+        return F.pmod(F.hash(value), F.lit(tasks))
 
     def by_task(df: DataFrame) -> GroupedData:
         return df.repartitionById(tasks, "task").groupBy("task")
 
+    grams = counts.withColumn("task", task_of(last_bytes))
     roots = staged(by_task(grams).applyInArrow(lambda rows: _subtree_roots(rows, depth), _ROOTS))
     lowest = roots.groupBy("path").agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_weighted")))
-    decisions = lowest.withColumn("decision", F.shiftright("path", 8 * (_CROWN_LEVELS - 1))).groupBy("decision")
+    decisions = by_task(lowest.withColumn("task", task_of(F.shiftright("path", 8 * (_CROWN_LEVELS - 1)))))
     crowns = roots.select("task", "path").distinct().join(decisions.applyInArrow(_weigh_crown, _CROWN), "path")
     together = by_task(grams).cogroup(by_task(crowns))
     return staged(

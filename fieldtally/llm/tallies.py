@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm import arrays
-from fieldtally.llm.corpus import SLICE_BYTES, doc_key, map_texts, on_all_cores, staged, text_bytes, text_slices
+from fieldtally.llm.corpus import doc_key, map_texts, on_all_cores, staged, text_bytes, text_slices
 
 # From binary texts to all their 64-bit keys in order, and how many keys each text has: at least one.
 Extract = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BROADCAST_KEYS = 1_000_000
 
-_KEYS_HELD_BY_A_TASK = 1_000_000
+_KEYS_HELD_BY_A_TASK = 900_000
 _BANDS_PER_OCTAVE = 8
 
 
@@ -60,7 +60,7 @@ def sum_over_keys(docs: DataFrame, extract: Extract, table: DataFrame, broadcast
 
 
 def _is_among_commonest(table: DataFrame, most_keys: int) -> Column:
-    """A condition that at most `most_keys` rows meet. The driver sees one count per band, a few hundred at most."""
+    """A condition that at most `most_keys` rows meet. It takes one count per band, a few hundred at most."""
     band = F.floor(F.log2("seen") * _BANDS_PER_OCTAVE)
     for number, keys in sorted(table.groupBy(band).count().collect(), reverse=True):
         most_keys -= keys
@@ -72,7 +72,7 @@ def _is_among_commonest(table: DataFrame, most_keys: int) -> Column:
 def _count_in_task(extract: Extract, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally = _Tally()
     for batch in batches:
-        for rows, texts in text_slices(batch["text"], 2 * SLICE_BYTES):
+        for rows, texts in text_slices(batch["text"]):
             keys, lengths = extract(texts)
             tally.add(keys, batch["learnt"][rows].to_numpy(zero_copy_only=False).repeat(lengths))
             if len(tally.keys) > _KEYS_HELD_BY_A_TASK:
