@@ -102,9 +102,8 @@ def refresh_reports(
     wait for the next full build. Reports that were never built are built in full.
     """
     if all(map(warehouse.has, REPORTS)):
-        _store(
-            Reports(warehouse, as_of, names, shared=bool(forms), only_forms=forms), REPORTS if forms else CLOCKED, forms
-        )
+        reports = Reports(warehouse, as_of, names, shared=bool(forms), only_forms=forms)
+        _store(reports, REPORTS if forms else CLOCKED, forms)
     else:
         build_reports(warehouse, as_of, names=names)
 
