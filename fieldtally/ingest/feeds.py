@@ -41,20 +41,21 @@ _DELIVERY = ("source", "source_id", "form_id", "arrived_at", "payload", "outcome
 def pull_deliveries(batches: DataFrame) -> DataFrame:
     """Validate downloaded batches. A good one is a JSON array that is empty or starts with a record."""
     renamed = spread(batches, "batch_id").withColumnsRenamed({"batch_id": "source_id", "started_at": "arrived_at"})
+    refusal = F.when(~F.col("http_status").eqNullSafe(200), "http_error")
     outcome = (
-        F.when(~F.col("http_status").eqNullSafe(200), "http_error")
-        .when(F.isnull("document.kind"), "malformed")
+        F.when(F.isnull("document.kind"), "malformed")
         .when(F.col("document.kind") != "array", "not_array")
         .when((F.size("document.elements") > 0) & ~_starts_with_record(), "missing_key")
         .otherwise(ACCEPTED)
     )
-    return _deliveries(renamed.withColumn("payload", F.col("body").cast("binary")), F.lit("pull"), outcome)
+    return _deliveries(renamed.withColumn("payload", F.col("body").cast("binary")), F.lit("pull"), refusal, outcome)
 
 
 def push_deliveries(requests: DataFrame, registry: DataFrame, secret: str) -> DataFrame:
     """Authenticate, route and validate pushed requests, each once however often it was logged.
 
     A lone object counts as an array of one. A JSON scalar, such as a ping, is accepted and holds no elements.
+    A forged body is never parsed, so nobody without the secret can use up a task's memory with a costly one.
     """
     routes = registry.where(F.col("active") & F.col("form_id").rlike(r"^[A-Za-z0-9_-]+\z"))
     known = routes.select("form_id", F.lit(True).alias("known"))
@@ -68,19 +69,19 @@ def push_deliveries(requests: DataFrame, registry: DataFrame, secret: str) -> Da
         "known",
         is_authentic(F.col("body"), F.col("signature"), F.col("token"), key).alias("authentic"),
     )
+    refusal = F.when(~F.col("authentic"), "unauthorized").when(F.isnull("known"), "unknown_form")
     outcome = (
-        F.when(~F.col("authentic"), "unauthorized")
-        .when(F.isnull("known"), "unknown_form")
-        .when(F.isnull("document.kind"), "malformed")
+        F.when(F.isnull("document.kind"), "malformed")
         .when((F.col("document.kind") != "scalar") & ~_starts_with_record(), "missing_key")
         .otherwise(ACCEPTED)
     )
-    return _deliveries(checked, F.lit("push"), outcome)
+    return _deliveries(checked, F.lit("push"), refusal, outcome)
 
 
 def redeliveries(letters: DataFrame) -> DataFrame:
     """The deliveries in dead letters that had been accepted before their load failed."""
-    return _deliveries(letters.withColumnRenamed("received_at", "arrived_at"), F.col("source"), F.lit(ACCEPTED))
+    renamed = letters.withColumnRenamed("received_at", "arrived_at")
+    return _deliveries(renamed, F.col("source"), F.lit(None), F.lit(ACCEPTED))
 
 
 def set_aside(deliveries: DataFrame, errors: Mapping[str, str]) -> DataFrame:
@@ -213,9 +214,10 @@ def _starts_with_record() -> Column:
     return F.isnotnull(F.get("document.elements", 0)["key"])
 
 
-def _deliveries(rows: DataFrame, source: Column, outcome: Column) -> DataFrame:
-    """Parse each `payload` once, into the `document` that `outcome` judges."""
-    judged = with_computed(rows, document=documents.parsed_document("payload")).withColumn("outcome", outcome)
+def _deliveries(rows: DataFrame, source: Column, refusal: Column, outcome: Column) -> DataFrame:
+    """Unless it meets a `refusal`, parse each `payload` once, into the `document` that `outcome` judges."""
+    document = documents.parsed_document(F.when(refusal.isNull(), F.col("payload")))
+    judged = with_computed(rows, document=document).withColumn("outcome", F.coalesce(refusal, outcome))
     elements = F.when(F.col("outcome") == ACCEPTED, F.col("document.elements"))
     added = {"source": source, "elements": elements, "error": F.lit(None).cast("string")}
     return judged.withColumns(added).select(*_DELIVERY)

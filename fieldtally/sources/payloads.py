@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable, Iterable
 from json.encoder import encode_basestring
+from typing import TypeVar
+
+T = TypeVar("T")
 
 KEY_FIELD = "KEY"
 
@@ -21,6 +25,11 @@ DOCUMENT = (
 MEMBERS = "array<struct<name: string, text: string, settings: map<string,string>, switched_off: array<string>>>"
 
 _ESCAPES = re.compile(r"(\\\\|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F])|\\u[dD][89a-fA-F][0-9a-fA-F]{2}")
+_STRINGS_AND_BRACKETS = re.compile(r'"(?:[^"\\]++|\\.)*+"?|(?P<opening>[{[])|(?P<closing>[]}])')
+# Well within the interpreter's recursion limit, and far below the levels that become columns.
+_LAYER_DEPTH = 100
+# Stands for a container that was cut out. It is not JSON, so the `json` module asks what to make of it.
+_GAP = "NaN"
 
 
 def parse_document(payload: bytes | None) -> dict:
@@ -29,34 +38,75 @@ def parse_document(payload: bytes | None) -> dict:
     A lone object is its only element. An element that is an object has the `texts` of its fields, the items of those
     that are `arrays`, the names of those that are `objects`, and its `key` if that is a string. Any other is None.
     """
-    try:
-        match _loaded(payload):
-            case list(elements):
-                return {"kind": "array", "elements": list(map(_element, elements))}
-            case dict(element):
-                return {"kind": "object", "elements": [_element(element)]}
-        return {"kind": "scalar"}
-    except (ValueError, RecursionError):
-        return {"kind": None}
+    return _read(payload, _document) or {"kind": None}
 
 
 def parse_members(payload: bytes | None) -> list[dict] | None:
     """The members of a JSON object, each with its `text` if it is a string or its `settings` if it is an object."""
+    return _read(payload, _members)
+
+
+def _read(payload: bytes | None, shape: Callable[[object], T]) -> T | None:
+    """What `shape` makes of the value, or None unless it is JSON. Half a surrogate pair reads as U+FFFD."""
     try:
-        members = _loaded(payload)
-        return [_member(name, value) for name, value in members.items()] if isinstance(members, dict) else None
-    except (ValueError, RecursionError):
+        text = _ESCAPES.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", (payload or b"").decode())
+        try:
+            return shape(_loaded(text))
+        except RecursionError:
+            return shape(_loaded_in_layers(text))
+    except ValueError:
         return None
 
 
-def _loaded(payload: bytes | None) -> object:
-    """The value, with each number as the bytes that spell it. Half a surrogate pair, being no text, reads as U+FFFD."""
-    text = _ESCAPES.sub(lambda escape: escape[1] or "\N{REPLACEMENT CHARACTER}", (payload or b"").decode())
-    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+def _loaded(text: str, fillings: Iterable[bytes] = ()) -> object:
+    """The value, with each number as the bytes that spell it. Gaps take the `fillings`; any further one is an error."""
+    unused = iter(fillings)
+
+    def fill(constant: str) -> bytes:
+        if filling := next(unused, None):
+            return filling
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=fill)
+
+
+def _loaded_in_layers(text: str) -> object:
+    """`_loaded` for any depth. Deep containers are parsed alone, from the inside out, and kept as compact JSON."""
+    layers, depth, position = [([], [])], 0, 0
+
+    def finish_layer(end: int) -> object:
+        pieces, fillings = layers.pop()
+        return _loaded(_GAP.join([*pieces, text[position:end]]), fillings)
+
+    for mark in _STRINGS_AND_BRACKETS.finditer(text):
+        if mark["opening"]:
+            depth += 1
+            if depth == _LAYER_DEPTH * len(layers):
+                layers[-1][0].append(text[position : mark.start()])
+                layers.append(([], []))
+                position = mark.start()
+        elif mark["closing"]:
+            if depth == _LAYER_DEPTH * (len(layers) - 1) > 0:
+                inner = _compact(finish_layer(mark.end()))
+                layers[-1][1].append(inner.encode())
+                position = mark.end()
+            depth -= 1
+    if depth:
+        raise ValueError("the brackets do not match")
+    return finish_layer(len(text))
+
+
+def _document(value: object) -> dict:
+    match value:
+        case list():
+            return {"kind": "array", "elements": list(map(_element, value))}
+        case dict():
+            return {"kind": "object", "elements": [_element(value)]}
+    return {"kind": "scalar"}
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _members(value: object) -> list[dict] | None:
+    return [_member(name, member) for name, member in value.items()] if isinstance(value, dict) else None
 
 
 def _element(value: object) -> dict | None:

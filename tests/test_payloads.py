@@ -24,6 +24,7 @@ from tests.support import at, batch, form, frame, request, rows_of, write_tables
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=8)
 SCRAPS = st.sampled_from(["", *'[]{},:"\\\'-.eE01 \n\x00﻿', ',"x":1', "NaN", "Infinity", "//", "\\ud800", "\\u12"])
+DEEP_MARK = "<deep>"
 STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
 SCALAR = rf"{STRING}|true|false|null|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
@@ -54,6 +55,38 @@ def test_a_values_text_is_its_content_or_its_compact_json(value):
     assert element["texts"] == {"answer": value if isinstance(value, str | None) else compact}
 
 
+@settings(max_examples=200, deadline=None)
+@given(VALUES, st.floats(0, 1), st.integers(0, 2), SCRAPS)
+def test_deeply_nested_bodies_are_judged_alike(value, place, cut, scrap):
+    text = json.dumps([value, DEEP_MARK, value, {"k": DEEP_MARK}], ensure_ascii=False)
+    start = round(place * len(text))
+    mutated = text[:start] + scrap + text[start + cut :]
+    shallow, deep = (mutated.replace(f'"{DEEP_MARK}"', "[" * depth + "]" * depth) for depth in (1, 4_000))
+    assert (parse_document(deep.encode())["kind"] is not None) == is_json(shallow)
+
+
+@pytest.mark.parametrize("depth", [400, 1_001, 30_000])
+def test_an_answer_of_any_depth_keeps_its_text(depth):
+    answer = '{"a":[1.50,"]}\\"",' * depth + "[],{}" + "]}" * depth
+    (element,) = parse_document(f'[{{"KEY": "k", "deep": {answer.replace(",", ", ")}}}]'.encode())["elements"]
+    assert element["texts"] == {"KEY": "k", "deep": answer}
+    for broken in (answer[:-1], answer + "]", f"[{answer},NaN]", f"[NaN,{answer}]", answer.replace("[],", "NaN,")):
+        assert parse_document(broken.encode()) == {"kind": None}
+
+
+def test_bodies_that_are_refused_anyway_never_reach_the_parser(spark, monkeypatch):
+    def expect_nothing(payload):
+        return {"kind": None} if payload is None else pytest.fail("a refused body was parsed")
+
+    monkeypatch.setattr("fieldtally.sources.payloads.parse_document", expect_nothing)
+    pulls = frame(spark, "pull_batches", [batch(1, 0, "[]")]).withColumn("http_status", F.lit(500))
+    pushes = frame(spark, "push_requests", [request(1, 0, b"[]")])
+    ours, others = (frame(spark, "registered_forms", [form(name)]) for name in "fg")
+    assert rows_of(feeds.pull_deliveries(pulls), "outcome") == ["http_error"]
+    assert rows_of(feeds.push_deliveries(pushes, ours, SAMPLE_SECRET[::-1]), "outcome") == ["unauthorized"]
+    assert rows_of(feeds.push_deliveries(pushes, others, SAMPLE_SECRET), "outcome") == ["unknown_form"]
+
+
 def test_members_after_the_end_make_a_body_malformed(spark):
     registry = frame(spark, "registered_forms", [form("f")])
     pushes = frame(spark, "push_requests", [request(1, 0, b'{"KEY":"a"},"age":"30"')])
