@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldtally.functions.text import named, quoted
-from fieldtally.session import estimated_bytes
+from fieldtally.session import estimated_bytes, is_stored_within
 
 BROADCAST_BYTES_SETTING = "spark.fieldtally.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.fieldtally.hotKeyRows"
@@ -41,7 +41,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark `df` for broadcast if it fits. That is all a join needs when no key is repeated on its other side."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    return F.broadcast(df) if fits_broadcast(df) else _never_broadcast(df)
 
 
 def attach(
@@ -55,7 +55,7 @@ def attach(
     """
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, _never_broadcast(lookup) if bounded_by is None else lookup, keys, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,7 +84,12 @@ def _broadcast_limit(df: DataFrame) -> int:
 
 
 def _is_tiny(df: DataFrame) -> bool:
-    return estimated_bytes(df) * _GROWTH_WHEN_UNPACKED < _broadcast_limit(df)
+    return is_stored_within(df, _broadcast_limit(df) // _GROWTH_WHEN_UNPACKED)
+
+
+def _never_broadcast(df: DataFrame) -> DataFrame:
+    """Spark goes by its estimate, and where that is too low would broadcast what was measured to be too large."""
+    return df.hint("merge") if estimated_bytes(df) <= _broadcast_limit(df) else df
 
 
 def _leaves(path: str, data_type: T.DataType) -> Iterator[tuple[str, T.DataType]]:

@@ -23,6 +23,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 _BYTES_TO_BUSY_A_CORE = 32 * 1024 * 1024
+# The steps of a plan that can make any amount of data out of one row. Inlining a spelt-out array is not among them.
+_UNPACKING_STEP = re.compile(r"Generate (?!inline\(array\()|EvalPython|InArrow|InPandas")
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -94,6 +96,21 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_stored_within(df: DataFrame, most_bytes: int) -> bool:
+    """Whether the sizes of files alone show that `df` takes up less than so many bytes on storage.
+
+    The optimizer's estimate overlooks what an `explode` or a decoder adds, and a checkpoint inherits that error.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if estimated_bytes(df) >= most_bytes or _UNPACKING_STEP.search(plan.toString()):
+        return False
+    leaves = plan.collectLeaves()
+    rdds = (leaf.rdd() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRDD")
+    paths = (rdd.getCheckpointFile() for rdd in rdds)
+    checkpoints = (Folder(df.sparkSession, path.get()) for path in paths if path.isDefined())
+    return sum(folder.size_of("") for folder in checkpoints) < most_bytes
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is compact on disk but costly to decode.
 

@@ -14,6 +14,7 @@ from fieldtally.operators.components import connected_components
 from fieldtally.operators.joins import BROADCAST_BYTES_SETTING, attach, fits_broadcast
 from fieldtally.operators.ordering import with_next, with_previous, with_rank, with_row_number, with_running_total
 from fieldtally.operators.quantiles import exact_percentile, running_percentile
+from fieldtally.session import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -48,6 +49,18 @@ def test_long_texts_count_against_a_broadcast(spark):
     assert not fits_broadcast(session.range(100).select(F.struct(F.repeat(F.lit("x"), 100))))
 
 
+@pytest.mark.parametrize("prepare", [lambda df: df, materialize], ids=["lazy", "checkpointed"])
+def test_a_lookup_that_explodes_from_one_row_is_measured_and_not_broadcast(spark, capsys, prepare):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "5000")
+    lookup = prepare(session.range(1).select(F.explode(F.sequence("id", F.lit(9_999))).alias("id")))
+    joined = attach(session.range(9_990, 10_010), lookup, ["id"], "left_semi")
+    assert not fits_broadcast(lookup)
+    assert len(joined.collect()) == 10
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_running_totals_carry_across_slices(skewed):
     team = Window.partitionBy("team")
     expected = skewed.withColumns(
