@@ -41,13 +41,18 @@ def sync_pulls(warehouse: Warehouse, batches: DataFrame, forms: Collection[str]
 
 
 def new_pulls(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """The deliveries of the batches that have not been loaded. The others are not even parsed."""
-    return feeds.pull_deliveries(_not_loaded(warehouse, batches, "pull", "batch_id"))
+    """The deliveries of the batches that have not been loaded. The others are not even parsed.
+
+    The ids of exported lines are hashes, which coincide among billions, so a batch is known by its form and time too.
+    """
+    logged = _logged(warehouse, "pull").withColumnsRenamed({"source_id": "batch_id", "arrived_at": "started_at"})
+    return feeds.pull_deliveries(missing_rows(logged, batches, ["batch_id", "form_id", "started_at"]))
 
 
 def new_pushes(warehouse: Warehouse, requests: DataFrame, secret: str) -> DataFrame:
     """The deliveries of the requests that have not been loaded."""
-    new = _not_loaded(warehouse, requests, "push", "request_id")
+    logged = _logged(warehouse, "push").withColumnRenamed("source_id", "request_id")
+    new = missing_rows(logged, requests, ["request_id"])
     return feeds.push_deliveries(new, warehouse.read("registered_forms"), secret)
 
 
@@ -195,6 +200,5 @@ def _halves(forms: Sequence[str]) -> list[Sequence[str]]:
     return [half for half in (forms[: len(forms) // 2], forms[len(forms) // 2 :]) if half]
 
 
-def _not_loaded(warehouse: Warehouse, feed: DataFrame, source: str, id_column: str) -> DataFrame:
-    logged = warehouse.read("deliveries").where(F.col("source") == source)
-    return missing_rows(logged.withColumnRenamed("source_id", id_column), feed, [id_column])
+def _logged(warehouse: Warehouse, source: str) -> DataFrame:
+    return warehouse.read("deliveries").where(F.col("source") == source)

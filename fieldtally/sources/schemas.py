@@ -124,7 +124,7 @@ TABLES = {
     "raw_archive": Table(
         "source string, source_id bigint, client string, form_id string, arrived_at timestamp, payload binary, "
         "client_folder string, form_folder string, month string",
-        DELIVERY_KEY,
+        (*DELIVERY_KEY, "form_id", "arrived_at"),
         partition_by=("client_folder", "form_folder", "month"),
     ),
     "dead_letters": Table(

@@ -59,6 +59,15 @@ def loaded(spark, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
+def test_batches_whose_ids_coincide_are_each_loaded_and_archived_once(spark, tmp_path):
+    batches = [batch(1, 10, [{"KEY": "a"}]), batch(1, 20, [{"KEY": "b"}]), batch(1, 10, [{"KEY": "c"}], form_id="g")]
+    warehouse = Warehouse(spark, str(tmp_path))
+    for count in (1, 3):
+        sync_pulls(warehouse, frame(spark, "pull_batches", batches[:count]))
+    assert rows_of(read_submissions(warehouse), "submission_uuid") == ["a", "b", "c"]
+    assert warehouse.read("raw_archive").count() == warehouse.read("deliveries").count() == 3
+
+
 def test_a_late_batch_takes_effect_as_if_it_had_come_in_order(loaded):
     assert answers(loaded) == [
         ("a", "unknown", ["roof=tin", "ward=north"]),
