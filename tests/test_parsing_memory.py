@@ -64,3 +64,9 @@ def test_a_backlog_is_queued_and_replayed_in_bounded_memory(watched_parser, ware
     assert rows_of(sync_status(warehouse), *figures) == [(0, len(ids), 0)]
     assert replay_dead_letters(warehouse, NOW) == {}
     assert rows_of(sync_status(warehouse), *figures) == [(len(ids), 0, len(ids))]
+
+
+def test_due_records_are_selected_in_bounded_memory(watched_parser, warehouse, ids):
+    deliveries = feeds.pull_deliveries(warehouse.read("pull_batches"))
+    due = feeds.incremental_slice(deliveries, warehouse.read("sync_state"), statuses=["approved"])
+    assert sorted(rows_of(due, "source_id", "submission_uuid")) == [(number, f"k{number}") for number in ids[::2]]
