@@ -7,6 +7,7 @@ import weakref
 import pytest
 
 from fieldtally.ingest import feeds
+from fieldtally.ingest.drift import schema_fingerprints
 from fieldtally.plans.load import load_deliveries, new_pulls, replay_dead_letters, sync_status
 from fieldtally.sources import payloads
 from fieldtally.sources.warehouse import Warehouse
@@ -70,3 +71,9 @@ def test_due_records_are_selected_in_bounded_memory(watched_parser, warehouse, i
     deliveries = feeds.pull_deliveries(warehouse.read("pull_batches"))
     due = feeds.incremental_slice(deliveries, warehouse.read("sync_state"), statuses=["approved"])
     assert sorted(rows_of(due, "source_id", "submission_uuid")) == [(number, f"k{number}") for number in ids[::2]]
+
+
+def test_schemas_are_fingerprinted_in_bounded_memory(watched_parser, warehouse, ids):
+    fingerprints = schema_fingerprints(feeds.pull_deliveries(warehouse.read("pull_batches")))
+    expected = [(number, ["KEY", f"q{number % 3}", "review_status"]) for number in ids]
+    assert sorted(rows_of(fingerprints, "source_id", "column_manifest")) == expected
