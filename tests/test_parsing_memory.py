@@ -9,6 +9,7 @@ import pytest
 from fieldtally.ingest import feeds
 from fieldtally.ingest.drift import schema_fingerprints
 from fieldtally.plans.load import load_deliveries, new_pulls, replay_dead_letters, sync_status
+from fieldtally.plans.nightly import run_night
 from fieldtally.sources import payloads
 from fieldtally.sources.warehouse import Warehouse
 from tests.support import NOW, batch, form, rows_of, write_tables
@@ -77,3 +78,8 @@ def test_schemas_are_fingerprinted_in_bounded_memory(watched_parser, warehouse,
     fingerprints = schema_fingerprints(feeds.pull_deliveries(warehouse.read("pull_batches")))
     expected = [(number, ["KEY", f"q{number % 3}", "review_status"]) for number in ids]
     assert sorted(rows_of(fingerprints, "source_id", "column_manifest")) == expected
+
+
+def test_a_night_is_run_in_bounded_memory(watched_parser, warehouse, ids):
+    assert run_night(warehouse, warehouse.read("pull_batches"), NOW)
+    assert rows_of(sync_status(warehouse), "total_submissions", "last_run_status") == [(len(ids), "success")]
