Find refused forms without repeating the whole load

Symptom: When storage refused some forms, sync_outage_recovery reread the downloads and the stored submissions for every group of forms it tried.
Evidence: Each trial reran the full merge and wrote three tables. On sf0.01 the job passed 1,500 MB of Spark driver memory and was stopped mid-search, after 168,186 rows read, 199 scanning stages and 416 stages.
Fix: Stage the refused table's rows once, in folders by form, and retry only that write. Store the form tables first, so the other load steps run once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3359 -> 1689 s, shuffle 14.31 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 6.07 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 276 -> 212 MB; at 6 GB of input CPU 13453 -> 5144 s, shuffle 111.53 -> 40.62 GB, spill 0.00 -> 0.00 GB, read 195.42 -> 35.58 GB, longest task 35 -> 48 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 3559 -> 1496 s, shuffle 14.31 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 31.85 -> 6.07 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 276 -> 212 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from fieldtally.sources.warehouse import Changes, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
 Step = Callable[[Warehouse, DataFrame], Changes]
 
 _ERROR_LENGTH = 2_000
@@ -162,37 +164,92 @@ def _load(warehouse: Warehouse, deliveries: DataFrame, queue_step: Step) -> dict
     log.info("new deliveries by outcome: %s", outcomes)
     if not outcomes:
         return {}
-    steps = (form_changes, schema_changes, repeat_changes, archive_changes, cursor_changes, queue_step)
+    steps = (schema_changes, repeat_changes, archive_changes, cursor_changes, queue_step)
     errors: dict[str, str] = {}
     while True:
+        # The form tables go first, so that the other steps need not be repeated when storage refuses some forms.
         loadable = feeds.set_aside(parsed, errors)
-        results = concurrently(warehouse.spark, {step: partial(_attempt, warehouse, step, loadable) for step in steps})
+        try:
+            form_tables, refused = _append_by_form(warehouse, form_changes(warehouse, loadable))
+        except Exception as error:
+            errors |= _blame(warehouse, form_changes, loadable, error)
+            continue
+        errors |= refused
+        loadable = feeds.set_aside(parsed, errors)
+        attempts = {step: partial(_attempt, _write_step, warehouse, step, loadable) for step in steps}
+        results = concurrently(warehouse.spark, attempts)
         failed = next((step for step in steps if isinstance(results[step], Exception)), None)
         if failed is None:
-            warehouse.commit(*(written for step in steps for written in results[step]))
+            warehouse.commit(*form_tables, *(written for step in steps for written in results[step]))
             return errors
-        if not (blamed := _failing_forms(warehouse, failed, loadable)):
-            raise results[failed]
-        log.error("setting aside the deliveries of %s", ", ".join(blamed))
-        errors |= blamed
+        errors |= _blame(warehouse, failed, loadable, results[failed])
+
+
+def _append_by_form(warehouse: Warehouse, changes: Changes) -> tuple[list[Written], dict[str, str]]:
+    """Write the rows to append, less those of the forms that storage refuses. Returns these forms' errors as well.
+
+    No form's rows may depend on another's. The search for the refused forms then repeats only the writes that failed.
+    """
+
+    def write(tables: Mapping[str, DataFrame], forms: Sequence[str]) -> list[Written]:
+        own = {name: of_forms(rows, forms) for name, rows in tables.items()}
+        return warehouse.write_all(Changes(append=own, forms=forms)) if forms else []
+
+    attempts = {
+        name: partial(_attempt, warehouse.write, name, rows, False, changes.forms)
+        for name, rows in changes.append.items()
+    }
+    results = concurrently(warehouse.spark, attempts)
+    failed = [name for name, result in results.items() if isinstance(result, Exception)]
+    if not failed:
+        return list(results.values()), {}
+    staged = {name: _staged(name, changes.append[name]) for name in failed}
+    if not (errors := _failing_forms(warehouse, partial(write, staged), changes.forms)):
+        raise results[failed[0]]
+    return write({**changes.append, **staged}, [form for form in changes.forms if form not in errors]), errors
 
 
-def _attempt(warehouse: Warehouse, step: Step, deliveries: DataFrame) -> list[Written] | Exception:
+def _staged(name: str, rows: DataFrame) -> DataFrame:
+    """Compute a table's rows into the work folder, in that table's folders, so that each form can be read alone."""
+    scratch = Warehouse.scratch(rows.sparkSession)
+    written = scratch.write(name, rows, replaces=False)
+    scratch.root.delete_on_exit()
+    return scratch.read_written(written)
+
+
+def _write_step(
+    warehouse: Warehouse, step: Step, deliveries: DataFrame, forms: Collection[str] | None = None
+) -> list[Written]:
+    return warehouse.write_all(step(warehouse, of_forms(deliveries, forms)))
+
+
+def _attempt(action: Callable[..., T], *arguments: object) -> T | Exception:
     try:
-        return warehouse.write_all(step(warehouse, deliveries))
+        return action(*arguments)
     except Exception as error:
         return error
 
 
-def _failing_forms(warehouse: Warehouse, step: Step, deliveries: DataFrame) -> dict[str, str]:
-    """Find by halving the forms on which a step fails alone. Nothing that these trials write is committed."""
-    errors, suspects = {}, _halves(tuple(form_ids(deliveries.where(feeds.has_elements()))))
+def _blame(warehouse: Warehouse, step: Step, deliveries: DataFrame, error: Exception) -> dict[str, str]:
+    """The errors of the forms on which a failed step fails alone. If there are none, its own `error` is raised."""
+    suspects = form_ids(deliveries.where(feeds.has_elements()))
+    if not (errors := _failing_forms(warehouse, partial(_write_step, warehouse, step, deliveries), suspects)):
+        raise error
+    return errors
+
+
+def _failing_forms(
+    warehouse: Warehouse, trial: Callable[[Sequence[str]], object], candidates: Collection[str]
+) -> dict[str, str]:
+    """Find by halving the forms on which a trial fails alone. Nothing that these trials write is committed."""
+    errors, suspects = {}, _halves(tuple(candidates))
     while suspects:
-        trials = {forms: partial(_attempt, warehouse, step, of_forms(deliveries, forms)) for forms in suspects}
-        results = concurrently(warehouse.spark, trials)
+        results = concurrently(warehouse.spark, {forms: partial(_attempt, trial, forms) for forms in suspects})
         failures = {forms: result for forms, result in results.items() if isinstance(result, Exception)}
         errors |= {forms[0]: str(error)[:_ERROR_LENGTH] for forms, error in failures.items() if len(forms) == 1}
         suspects = [half for forms in failures if len(forms) > 1 for half in _halves(forms)]
+    if errors:
+        log.error("setting aside the deliveries of %s", ", ".join(errors))
     return errors
 
 

@@ -6,8 +6,10 @@ The broken payloads and the credentials are made up for the tests.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +21,7 @@ from fieldtally.ingest.drift import latest_versions, schema_fingerprints, schema
 from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.repeats import child_table
 from fieldtally.ingest.uploads import upload_table
-from fieldtally.plans import imports
+from fieldtally.plans import imports, load
 from fieldtally.plans.load import replay_dead_letters, sync_pulls, sync_status
 from fieldtally.plans.maintenance import compact, prepare_for_scans
 from fieldtally.quality.audits import column_completeness
@@ -182,6 +184,56 @@ def test_one_forms_error_leaves_the_others_loaded_and_can_be_replayed(spark, str
     assert letters == [("load_error", "replayed", 2, at(20)), ("malformed", "pending", 0, None)]
 
 
+class Refusing(Warehouse):
+    """Refuses any write to the tables that are `down` if it holds that table's form, and counts all writes."""
+
+    def __init__(self, spark, folder: Path, **down: str):
+        super().__init__(spark, str(folder / "warehouse"), write_tables(folder / "seed", submissions=STORED))
+        self.down, self.writes = down, []
+
+    def write(self, name, rows, *arguments):
+        self.writes.append(name)
+        if name in self.down and self.down[name] in rows_of(rows, "form_id"):
+            raise OSError(f"{name} is down")
+        return super().write(name, rows, *arguments)
+
+
+def test_refused_forms_are_found_without_merging_again_or_repeating_other_steps(spark, tmp_path):
+    warehouse = Refusing(spark, tmp_path, submissions="f")
+    body = [{"KEY": "a", "age": 1}, {"KEY": None}, None, {"KEY": "a", "age": None, "roof": ""}]
+    batches = [batch(number, 1, body, form_id) for number, form_id in enumerate(["f", "../g", "___g"])]
+    batches += [batch(3, 0, None), batch(4, 0, [], "h")]
+    with patch.object(load, "apply_writes", wraps=load.apply_writes) as merge:
+        assert sync_pulls(warehouse, frame(spark, "pull_batches", batches)) == {"f": "submissions is down"}
+    writes = Counter(warehouse.writes)
+    assert (merge.call_count, writes["record_writes"], writes["raw_archive"], writes["repeat_items"]) == (1, 2, 1, 1)
+    assert rows_of(sync_status(warehouse)) == [
+        ("../g", 1, 0, 0, "success", at(1)),
+        ("___g", 1, 0, 0, "success", at(1)),
+        ("f", 2, 2, 0, "failed", None),
+        ("h", 0, 0, 0, "success_no_data", None),
+    ]
+    assert set(rows_of(warehouse.read("record_writes"), "form_id")) == {"../g", "___g"}
+    assert answers(warehouse)[0] == ("a", "approved", ["Age=30", "ward=north"])
+
+    warehouse.down = {}
+    assert replay_dead_letters(warehouse, at(10)) == {}
+    assert answers(warehouse) == [
+        *[("a", "unknown", ["roof="])] * 2,
+        ("a", "unknown", ["roof=", "ward=north"]),
+        ("untouched", "rejected", ["Age=50"]),
+    ]
+
+
+def test_forms_that_fail_in_different_steps_all_keep_their_rows(spark, tmp_path):
+    warehouse = Refusing(spark, tmp_path, superseded="f", raw_archive="g")
+    before = answers(warehouse)
+    batches = frame(spark, "pull_batches", [batch(1, 1, [{"KEY": "a"}]), batch(2, 1, [{"KEY": "b"}], "g")])
+    assert sync_pulls(warehouse, batches) == {"f": "superseded is down", "g": "raw_archive is down"}
+    assert answers(warehouse) == before
+    assert rows_of(warehouse.read("dead_letters"), "form_id", "reason") == [("f", "load_error"), ("g", "load_error")]
+
+
 @pytest.mark.parametrize(
     ("expected", "failures"),
     [
