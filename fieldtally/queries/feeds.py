@@ -8,7 +8,7 @@ from fieldtally.ingest import drift, feeds, logs, uploads
 from fieldtally.ingest.cursors import advance_sync_state
 from fieldtally.ingest.form_tables import with_answer_list
 from fieldtally.ingest.profile import profile_fields
-from fieldtally.ingest.repeats import item_listing
+from fieldtally.ingest.repeats import item_listing, may_hold_items
 from fieldtally.plans import load
 from fieldtally.plans.quality import watch_growth
 from fieldtally.queries.snapshot import pulled, pushed, tables
@@ -70,7 +70,7 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_group_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the child tables from the downloaded repeat groups, and return their items as first written."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    warehouse.commit(load.repeat_changes(warehouse, pulled(warehouse)))
+    warehouse.commit(load.repeat_changes(warehouse, may_hold_items(pulled(warehouse))))
     return item_listing(warehouse.read("repeat_items")).drop("source").withColumnRenamed("source_id", "batch_id")
 
 
