@@ -11,7 +11,7 @@ from fieldtally.plans.load import new_pulls, sync_pulls
 from fieldtally.queries import all_queries
 from fieldtally.sources.submissions import read_submissions
 from fieldtally.sources.warehouse import Changes, Warehouse
-from tests.support import batch, frame
+from tests.support import batch, frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -109,3 +109,18 @@ def test_jobs_share_their_scans_of_the_submissions(spark, data_dir, tmp_path, na
     (tmp_path / "tables").symlink_to(data_dir / "sf0.001")
     all_queries()[name](session, str(tmp_path / "tables")).collect()
     assert 0 < scans_run(session, f"{tmp_path}/tables/submissions.parquet") <= most
+
+
+def test_a_load_scans_the_stored_submissions_and_their_earlier_writes_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    stored = [{"form_id": "f", "submission_uuid": key, "age": "30", "ward": None} for key in ("a", "a", "b", None)]
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), write_tables(tmp_path / "seed", submissions=stored))
+    sync_pulls(warehouse, frame(session, "pull_batches", [batch(1, 10, [{"KEY": "b", "age": None}, {"KEY": None}])]))
+    assert scans_run(session, f"{tmp_path}/seed/submissions.parquet") == 1
+
+    late = batch(2, 0, [{"KEY": "a", "age": 1, "ward": ""}, {"KEY": "b", "age": 2, "ward": "north"}])
+    sync_pulls(warehouse, frame(session, "pull_batches", [late]))
+    assert scans_run(session, f"{tmp_path}/warehouse/tables/record_writes") == 1
+    rows = rows_of(read_submissions(warehouse), "submission_uuid", "age", "ward")
+    assert rows == [(None, "30", None), ("a", "1", ""), ("a", "1", ""), ("b", None, "north")]
